@@ -41,6 +41,12 @@ def find_freed_files(flagged_versions: DataFrame, version_files: DataFrame) -> D
     return per_file.where("is_free").drop("is_free")
 
 
+def files_freed_by_expiry(table_versions: DataFrame, version_files: DataFrame, older_than: datetime) -> DataFrame:
+    """The files that are freed if all versions before `older_than` expire, except each table's current one."""
+    expired = ~F.col("is_current") & (F.col("committed_at") < as_utc(older_than))
+    return find_freed_files(flag_current(table_versions).withColumn("expired", expired), version_files)
+
+
 def find_orphan_files(
     lake_files: DataFrame, table_versions: DataFrame, version_files: DataFrame, older_than: datetime
 ) -> DataFrame:
@@ -57,9 +63,9 @@ def find_missing_files(lake_files: DataFrame, table_versions: DataFrame, version
     """The files of retained versions that are `missing` or have the `wrong_size`, once per version."""
     # Listed paths are unique, so a file has no more sizes than there are spellings of a URI scheme.
     listed = _with_file_key(lake_files).groupBy("file_key").agg(F.collect_set("size_bytes").alias("listed_sizes"))
-    versions = flag_current(table_versions.select("version_id", "target_name"))
-    checked = join_lookup(_files_of(versions, version_files), listed, ["file_key"])
-    return checked.where("array_contains(listed_sizes, size_bytes) IS NOT TRUE").selectExpr(
+    checked = join_lookup(_with_file_key(version_files), listed, ["file_key"])
+    problems = materialize(checked.where("array_contains(listed_sizes, size_bytes) IS NOT TRUE").drop("file_key"))
+    return _files_of(flag_current(table_versions.select("version_id", "target_name")), problems).selectExpr(
         "version_id",
         "file_path",
         "target_name",

@@ -8,7 +8,9 @@ that is logarithmic in the number of slices and does not depend on the length of
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,26 +50,37 @@ def _shrink_slices(versions: DataFrame) -> DataFrame:
     holds the current version.
     """
 
+    # These are nested so that they travel with the task, and executors need no copy of the package.
+    def doublings(parent):
+        """Each node's ancestor 1, 2, 4, ... links up. The last node is a dummy that stands for none."""
+        while (parent < len(parent) - 1).any():
+            yield parent
+            parent = parent[parent]
+
     def shrink(batch):
         batch = batch.sort_by("version_id").drop_columns("slice")
-        ids, targets, bases, current = (column.to_pylist() for column in batch.columns)
-        index_of, parents = {}, []
-        for index, (version, target, base) in enumerate(zip(ids, targets, bases)):
-            parents.append(index_of.get((target, base)))
-            index_of[target, version] = index
-        links = [(child, parent) for child, parent in enumerate(parents) if parent is not None]
-
-        n_below, on_path = [1] * len(ids), list(current)
-        for child, parent in reversed(links):
-            n_below[parent] += n_below[child]
-            on_path[parent] |= on_path[child]
-        heads, steps, places, taken = list(ids), [0] * len(ids), [0] * len(ids), [1] * len(ids)
-        for child, parent in links:
-            heads[child], steps[child], places[child] = heads[parent], steps[parent] + 1, places[parent] + taken[parent]
-            taken[parent] += n_below[child]
-
-        added = {"head": heads, "steps": steps, "place": places, "n_below": n_below, "on_path": on_path}
-        return pa.table({**dict(zip(batch.column_names, batch.columns)), **added})
+        ids, n = batch["version_id"].to_numpy(), len(batch)
+        bases = pc.coalesce(batch["base_version_id"], batch["version_id"]).to_numpy()
+        targets = batch["target_name"].combine_chunks().dictionary_encode().indices.to_numpy()
+        found = np.searchsorted(ids, np.minimum(bases, ids))
+        parent = np.append(np.where((bases < ids) & (ids[found] == bases) & (targets[found] == targets), found, n), n)
+
+        n_below, on_path = np.ones(n + 1, np.int64), np.append(batch["is_current"].to_numpy(), False)
+        for above in doublings(parent):
+            n_below[:n] += np.bincount(above, n_below, n + 1)[:n].astype(np.int64)
+            on_path[above[on_path]] = True
+
+        # A node comes one place after its parent, plus the subtrees of its earlier siblings.
+        by_parent = np.argsort(parent, kind="stable")
+        before = np.cumsum(n_below[by_parent]) - n_below[by_parent]
+        steps, place = (parent < n).astype(np.int64), np.zeros(n + 1, np.int64)
+        place[by_parent] = 1 + before - before[np.searchsorted(parent[by_parent], parent[by_parent])]
+        place, head = place * steps, np.arange(n + 1) * (1 - steps)
+        for above in doublings(parent):
+            steps, place, head = steps + steps[above], place + place[above], head + head[above]
+
+        added = {"head": ids[head[:n]], "steps": steps, "place": place, "n_below": n_below, "on_path": on_path}
+        return pa.table(dict(zip(batch.column_names, batch.columns)) | {name: added[name][:n] for name in added})
 
     in_slices = versions.repartitionByRange("target_name", "version_id").withColumn("slice", F.spark_partition_id())
     shrunk = "head bigint, steps bigint, place bigint, n_below bigint, on_path boolean"

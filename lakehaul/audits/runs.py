@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakehaul.functions.dates import count_placeholders, resolved_condition
 from lakehaul.functions.names import target_name, unicode_lower
 from lakehaul.functions.times import as_utc, utc_date
+from lakehaul.operators.frames import spread_if_small
 from lakehaul.operators.joins import join_lookup
 from lakehaul.operators.ordered import scan_groups
 
@@ -27,7 +28,8 @@ def with_lower_source_names(load_runs: DataFrame) -> DataFrame:
 def sent_conditions(load_runs: DataFrame) -> DataFrame:
     """The condition that each run sent to its source, resolved for the UTC date of its start."""
     condition = F.col("conds")
-    return load_runs.withColumn("run_date", utc_date("started_at")).select(
+    dated = load_runs.select("run_id", "conds", utc_date("started_at").alias("run_date"))
+    return spread_if_small(dated).select(
         "run_id",
         resolved_condition(condition, F.col("run_date")).alias("resolved_conds"),
         count_placeholders(condition).alias("n_placeholders"),
@@ -80,12 +82,14 @@ def find_overlaps(load_runs: DataFrame, now: datetime) -> DataFrame:
 
 def freshness(load_runs: DataFrame, now: datetime, interval: timedelta = timedelta(days=1)) -> DataFrame:
     """Per target: its last published load, the attempts that broke since, and whether a load is overdue."""
-    runs = with_target_name(load_runs).select("target_name", "outcome", "publish", "started_at", "ended_at")
-    good_end = "max(IF(outcome = 'ok' AND publish, ended_at, NULL)) AS last_loaded"
-    runs = join_lookup(runs, runs.groupBy("target_name").agg(F.expr(good_end)), ["target_name"])
-    report = runs.groupBy("target_name").agg(
-        F.expr("count(*) AS n_runs"),
-        F.expr("max(last_loaded) AS last_loaded"),
-        F.expr("count_if(outcome IN ('failed', 'killed') AND (started_at > last_loaded) IS NOT FALSE) AS broken_since"),
+    runs = with_target_name(load_runs)
+    targets = runs.groupBy("target_name").agg(
+        F.expr("count(*) AS n_runs"), F.expr("max(IF(outcome = 'ok' AND publish, ended_at, NULL)) AS last_loaded")
+    )
+    broken = runs.where("outcome IN ('failed', 'killed')").select("target_name", "started_at")
+    since = join_lookup(broken, targets, ["target_name"]).where("(started_at > last_loaded) IS NOT FALSE")
+    return targets.join(since.groupBy("target_name").count(), "target_name", "left").select(
+        *targets.columns,
+        F.expr("coalesce(count, 0) AS broken_since"),
+        F.coalesce(F.col("last_loaded") < as_utc(now) - interval, F.lit(True)).alias("is_overdue"),
     )
-    return report.withColumn("is_overdue", F.coalesce(F.col("last_loaded") < as_utc(now) - interval, F.lit(True)))

@@ -89,4 +89,5 @@ def resolved_condition(condition: Column, run_date: Column) -> Column:
     anchors, offsets = (F.regexp_extract_all(condition, F.lit(PLACEHOLDER), group) for group in (1, 2))
     dates = F.array_append(F.zip_with(anchors, offsets, date_text), "")
     pieces = F.zip_with(F.split(condition, PLACEHOLDER), dates, lambda text, day: F.concat(text, day))
-    return F.aggregate(pieces, F.lit(""), lambda so_far, piece: F.concat(so_far, piece))
+    resolved = F.aggregate(pieces, F.lit(""), lambda so_far, piece: F.concat(so_far, piece))
+    return F.when(condition.contains("{"), resolved).otherwise(condition)

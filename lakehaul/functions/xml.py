@@ -6,6 +6,8 @@ first bad value, and `from_xml` trims text and accepts some documents that were
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,39 +21,52 @@ def parse_elements(document: Column, text_depth: int = 0) -> Column:
     inside an element. It is given for leaves and, down to `text_depth`, for parents below the root.
     """
 
-    # The helpers are nested so that they travel with the task and executors need no copy of this package.
-    def elements_of(text):
-        from xml.parsers import expat
-
-        elements, open_elements, pieces = [], [], []
+    # This is nested so that it travels with the task, and executors need no copy of the package.
+    def parse_batch(documents):
+        paths, depths, texts = [], [], []
+        open_elements, pieces = [], []
 
         def start(name, _attributes):
-            parent = elements[open_elements[-1][0]]["path"] if open_elements else ""
-            open_elements.append((len(elements), len(pieces)))
-            elements.append({"path": f"{parent}/{name}", "depth": len(open_elements)})
+            paths.append(f"{paths[open_elements[-1][0]] if open_elements else ''}/{name}")
+            open_elements.append((len(texts), len(pieces)))
+            depths.append(len(open_elements))
+            texts.append(None)
 
         def end(_name):
             index, first_piece = open_elements.pop()
-            if index == len(elements) - 1 or 0 < len(open_elements) < text_depth:
-                elements[index]["text"] = "".join(pieces[first_piece:])
+            if index == len(texts) - 1 or 1 < depths[index] <= text_depth:
+                texts[index] = "".join(pieces[first_piece:])
 
         def refuse(*_declaration):
             raise expat.ExpatError("document type declaration")
 
-        parser = expat.ParserCreate()
-        parser.StartElementHandler, parser.EndElementHandler = start, end
-        parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = pieces.append, refuse
-        try:
-            parser.Parse(text, True)
-        except expat.ExpatError:
-            return None
-        return elements
-
-    def parse_batch(texts):
-        element = pa.struct([("path", pa.string()), ("depth", pa.int32()), ("text", pa.string())])
-        return pa.array([elements_of(text) if text else None for text in texts.to_pylist()], pa.list_(element))
-
-    return F.arrow_udf(parse_batch, "array<struct<path:string,depth:int,text:string>>")(document)
+        def parses(text):
+            parser = expat.ParserCreate()
+            parser.StartElementHandler, parser.EndElementHandler = start, end
+            parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = pieces.append, refuse
+            open_elements.clear()
+            pieces.clear()
+            try:
+                parser.Parse(text, True)
+            except expat.ExpatError:
+                return False
+            return True
+
+        offsets = []
+        for text in documents.to_pylist():
+            first = len(paths)
+            if text and parses(text):
+                offsets.append(first)
+            else:
+                offsets.append(None)
+                del paths[first:], depths[first:], texts[first:]
+        fields = [pa.array(paths, pa.string()), pa.array(depths, pa.int32()), pa.array(texts, pa.string())]
+        elements = pa.StructArray.from_arrays(fields, ["path", "depth", "text"])
+        return pa.ListArray.from_arrays(pa.array([*offsets, len(paths)], pa.int32()), elements)
+
+    parse = F.arrow_udf(parse_batch, "array<struct<path:string,depth:int,text:string>>")
+    # Otherwise the optimizer copies the call into filters on its result, and every value is parsed twice.
+    return parse.asNondeterministic()(document)
 
 
 def elements_at(elements: Column, path: str) -> Column:

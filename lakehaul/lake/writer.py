@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TARGET_FILE_BYTES = 128 * 2**20
+_MAX_FOOTERS_WITHOUT_JOB = 32
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,20 @@ def write_parquet(
         "maxRecordsPerFile": int(settings.target_file_bytes / row_bytes) + 1 if row_bytes else 0,
     }
     rows.write.options(**options).parquet(folder)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    counts = written.groupBy("_metadata.file_name", "_metadata.file_size").count()
-    return tuple(DataFile(*file) for file in sorted(counts.collect()))
+    return _measure_files(rows.sparkSession, folder)
+
+
+def _measure_files(spark: SparkSession, folder: str) -> tuple[DataFile, ...]:
+    """Name, size and rows of a folder's files. A few footers are read faster than a job starts; many take a job."""
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    path, settings = hadoop.fs.Path(folder, "part-*"), spark._jsparkSession.sessionState().newHadoopConf()
+    statuses = path.getFileSystem(settings).globStatus(path)
+    if len(statuses) > _MAX_FOOTERS_WITHOUT_JOB:
+        rows = spark.read.schema(StructType()).parquet(folder)
+        files = rows.groupBy("_metadata.file_name", "_metadata.file_size").count().collect()
+    else:
+        files, read_footer = [], parquet.ParquetFileReader.readFooter
+        for status in statuses:
+            n_rows = sum(group.getRowCount() for group in read_footer(settings, status).getBlocks().toArray())
+            files.append((status.getPath().getName(), status.getLen(), n_rows))
+    return tuple(DataFile(name, size, n_rows) for name, size, n_rows in sorted(files) if n_rows)

@@ -1,7 +1,7 @@
 """Compare a lake table with its source, or one version with another.
 
-Each comparison stacks the two sides and aggregates them, instead of joining them. Tasks reduce
-their own rows first, so a key that repeats a billion times costs no more than any other.
+The two sides are stacked and aggregated, so tasks reduce their own rows before the shuffle and a
+key that repeats a billion times costs no more than any other.
 """
 
 from __future__ import annotations
@@ -44,26 +44,24 @@ def compare_by_key(source: DataFrame, lake: DataFrame, keys: Sequence[str]) -> D
     `differing_columns` names the shared columns in which any lake row differs from the source's.
     """
     compared = sorted(name for name in lake.columns if name in source.columns and name not in keys)
-
-    def name_if_mixed(name: str):
-        value = quoted(name)
-        return F.when(F.expr(f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"), name)
-
-    per_key = (
-        _stacked(source, lake, [*keys, *compared])
-        .groupBy(*map(quoted, keys))
-        .agg(
-            F.expr("bool_or(_in_source) AS _in_source"),
-            F.expr("count_if(NOT _in_source) AS lake_rows"),
-            F.concat_ws(",", *map(name_if_mixed, compared)).alias("_mixed"),
-        )
+    originals = source.select(*map(quoted, keys), F.struct(F.lit(1), *map(quoted, compared)).alias("_original"))
+    differs = [f"NOT {quoted(name)} <=> _original.{quoted(name)} AS _{index}" for index, name in enumerate(compared)]
+    copies = join_lookup(select_names(lake, [*keys, *compared]), originals, keys)
+    marks = copies.selectExpr(*map(quoted, keys), "false AS _in_source", *differs).unionByName(
+        source.selectExpr(*map(quoted, keys), "true AS _in_source"), allowMissingColumns=True
+    )
+    differing = [F.when(F.bool_or(f"_{index}"), name) for index, name in enumerate(compared)]
+    per_key = marks.groupBy(*map(quoted, keys)).agg(
+        F.expr("bool_or(_in_source) AS _in_source"),
+        F.expr("count_if(NOT _in_source) AS lake_rows"),
+        F.concat_ws(",", *differing).alias("_differing"),
     )
     return per_key.selectExpr(
         *map(quoted, keys),
         """CASE WHEN lake_rows = 0 THEN 'missing' WHEN NOT _in_source THEN 'extra'
-                WHEN lake_rows > 1 THEN 'repeated' WHEN _mixed != '' THEN 'different' END AS finding""",
+                WHEN lake_rows > 1 THEN 'repeated' WHEN _differing != '' THEN 'different' END AS finding""",
         "lake_rows",
-        "IF(_in_source AND lake_rows > 0, _mixed, NULL) AS differing_columns",
+        "IF(_in_source AND lake_rows > 0, _differing, NULL) AS differing_columns",
     ).where("finding IS NOT NULL")
 
 

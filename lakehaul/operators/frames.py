@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType, TimestampType
 from lakehaul.functions.names import lake_names, quoted
 
 _COPIES_PER_TASK = 100_000
+_LEAST_WORTH_SPREADING = 128 * 2**10
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -52,6 +54,23 @@ def exact_sum(amount: str) -> Column:
     return F.expr(f"sum(CAST({quoted(amount)} AS DECIMAL(38,4)))")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects, which for a file scan comes from the files' lengths."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if their files are too small to give each core a split.
+
+    It pays before costly work on each row, such as parsing text that compresses well. Input of
+    any real size is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _LEAST_WORTH_SPREADING <= estimated_bytes(rows) < cores * _SMALLEST_SPLIT:
+        return rows
+    return rows.repartition(cores)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its column `copies` says, spreading a huge count over many tasks."""
     blocks = rows.where(f"{copies} > 0").withColumn(

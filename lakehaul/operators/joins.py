@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lakehaul.functions.names import quoted
-from lakehaul.operators.frames import select_names
+from lakehaul.operators.frames import estimated_bytes, select_names
 from lakehaul.scratch import materialize
 
 HOT_KEY_ROWS = 5_000
@@ -45,7 +45,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def _will_be_broadcast(lookup: DataFrame) -> bool:
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(lookup) <= threshold
 
 
 def _fingerprint(rows: DataFrame, on: Sequence[str]) -> str:

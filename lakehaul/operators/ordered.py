@@ -3,6 +3,9 @@
 A plain window sends each group to a single task, which stalls when one table or key holds a third
 of the rows. Here the rows are first cut into sorted slices of even size. Windows run inside a
 slice, and what crosses a slice's edge is carried over in a table of a few rows per slice.
+
+Slices are cut at sampled keys, so they are stored before use. Every later pass, and every task that
+runs again after a loss, then sees the same ones.
 """
 
 from __future__ import annotations
@@ -10,25 +13,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import quoted
 from lakehaul.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 0 in ascending `order` with one shuffle. Return them and their count."""
-    order = [quoted(column) for column in order]
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Slices are cut at sampled keys, so they must be stored before two passes can agree on them.
-    sliced = materialize(in_order.selectExpr("*", "spark_partition_id() _slice", "monotonically_increasing_id() _id"))
+def rank_keys(rows: DataFrame, key: str, name: str, in_ranges: bool = False) -> tuple[DataFrame, int]:
+    """Number the rows from 0 by their distinct `key`, and count them. A null key gets no number.
+
+    This takes one shuffle, or none if the partitions are already `in_ranges` of the key, in order.
+    """
+    key = quoted(key)
+    in_order = (rows if in_ranges else rows.repartitionByRange(key)).sortWithinPartitions(key)
+    position = f"IF({key} IS NULL, NULL, monotonically_increasing_id()) AS _id"
+    sliced = materialize(in_order.selectExpr("*", "spark_partition_id() AS _slice", position))
 
-    summary = sliced.groupBy("_slice").agg(F.count("*"), F.min("_id"))
+    summary = sliced.where("_id IS NOT NULL").groupBy("_slice").agg(F.count("*"), F.min("_id"))
     found = {number: (size, first_id) for number, size, first_id in summary.collect()}
     sizes, first_ids = zip(*[found.get(number, (0, 0)) for number in range(max(found, default=0) + 1)])
     shifts = ", ".join(f"{before - first_id}L" for before, first_id in zip(accumulate(sizes, initial=0), first_ids))
-    return sliced.withColumn(name, F.expr(f"_id + array({shifts})[_slice]")).drop("_slice", "_id"), sum(sizes)
+    ranked = sliced.withColumn(name, F.expr(f"_id + get(array({shifts}), _slice)"))
+    return ranked.drop("_slice", "_id"), sum(sizes)
 
 
 def scan_groups(
@@ -47,43 +54,45 @@ def scan_groups(
 
     - `totals`: the sum of a value over the earlier rows, 0 for the first row;
     - `previous`: the last non-null value among the earlier rows;
-    - `following`: the value in the next row.
+    - `following`: a value that is never null, taken from the next row.
     """
     totals, previous, following = totals or {}, previous or {}, following or {}
     by, order = [quoted(column) for column in by], [quoted(column) for column in order]
-    group = F.struct(*by) if by else F.lit(0)
-    # Slices are cut at sampled keys, so they must be stored before two passes can agree on them.
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_group": group})
+    place = {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumns(place))
+    n_slices = sliced.rdd.getNumPartitions()
+
+    inside = Window.partitionBy("_slice", "_group").orderBy(*order)
+    scanned = (sliced.repartitionById(n_slices, "_slice") if n_slices > 1 else sliced).withColumns(
+        _scan(inside, totals, previous, following)
     )
+    if n_slices > 1:
+        # Only the first and the last group of a slice can go on in another: at most two rows per slice.
+        carry = F.broadcast(_carry(sliced, F.struct(*order), totals, previous, following))
+        completed = {name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in totals}
+        completed |= {name: F.coalesce(name, f"_carried.{name}") for name in (*previous, *following)}
+        scanned = scanned.join(carry, ["_slice", "_group"], "left").withColumns(completed)
+    return scanned.drop("_slice", "_group", "_carried")
+
 
-    position = F.struct(*order)
-    summaries = sliced.groupBy("_slice", "_group").agg(
+def _scan(window: WindowSpec, totals: Mapping, previous: Mapping, following: Mapping) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()},
+        **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()},
+        **{name: F.lead(value).over(window) for name, value in following.items()},
+    }
+
+
+def _carry(sliced: DataFrame, position: Column, totals: Mapping, previous: Mapping, following: Mapping) -> DataFrame:
+    """For each part of a group that spans slices, the same scan over summaries of the group's parts."""
+    parts = sliced.groupBy("_slice", "_group").agg(
         *[F.sum(value).alias(name) for name, value in totals.items()],
         *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()],
         *[F.min_by(value, position).alias(name) for name, value in following.items()],
     )
     across = Window.partitionBy("_group").orderBy("_slice")
-    earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(
-        *[F.sum(name).over(earlier_slices).alias(name) for name in totals],
-        *[F.last(name, ignorenulls=True).over(earlier_slices).alias(name) for name in previous],
-        *[F.lead(name).over(across).alias(name) for name in following],
-    )
+    carried = _scan(across, *({name: name for name in names} for names in (totals, previous, following)))
     neighbour = F.coalesce(F.lag("_slice").over(across), F.lead("_slice").over(across))
-    carry = summaries.select("_slice", "_group", carried.alias("_carried"), neighbour.alias("_neighbour"))
-    # Only the first and the last group of a slice can go on in another: at most two rows per slice.
-    carry = F.broadcast(carry.where("_neighbour IS NOT NULL").drop("_neighbour"))
-
-    inside = Window.partitionBy("_slice", "_group").orderBy(*order)
-    earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
-    outside, zero = F.col("_carried"), F.lit(0)
-    added = {}
-    for name, value in totals.items():
-        added[name] = F.coalesce(F.sum(value).over(earlier_rows), zero) + F.coalesce(outside[name], zero)
-    for name, value in previous.items():
-        added[name] = F.coalesce(F.last(value, ignorenulls=True).over(earlier_rows), outside[name])
-    for name, value in following.items():
-        ends_slice = F.lead("_slice").over(inside).isNull()
-        added[name] = F.when(ends_slice, outside[name]).otherwise(F.lead(value).over(inside))
-    return sliced.join(carry, ["_slice", "_group"], "left").withColumns(added).drop("_slice", "_group", "_carried")
+    parts = parts.withColumns({**carried, "_neighbour": neighbour}).where("_neighbour IS NOT NULL")
+    return parts.select("_slice", "_group", F.struct(*carried).alias("_carried"))

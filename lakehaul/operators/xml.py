@@ -1,7 +1,7 @@
 """Turn XML columns, which a load lands as raw text, into ordinary columns and rows.
 
 A sparse column set is a run of elements without a root, one for each sparse column that is filled.
-Every operator here parses a value once and needs no shuffle.
+Every operator here parses each value once, and needs no shuffle on a large table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, IntegralType
 
 from lakehaul.functions.names import quoted
 from lakehaul.functions.xml import elements_at, first_text, parse_elements
+from lakehaul.operators.frames import spread_if_small
 
 _SET_ROOT = "set"
 
@@ -33,16 +34,16 @@ def shred_xml(
     added = {f"{column}_state": state}
     added |= {name: first_text(elements, path) for name, path in texts.items()}
     added |= {name: F.array_size(elements_at(elements, path)) for name, path in (counts or {}).items()}
-    return rows.withColumn("_elements", parse_elements(document, deepest)).withColumns(added).drop(column, "_elements")
+    return _with_elements(rows, document, deepest).withColumns(added).drop(column, "_elements")
 
 
 def flatten_xml(rows: DataFrame, column: str) -> DataFrame:
     """One row per element of every well-formed document, with its number, its path and a leaf's text."""
-    elements = F.posexplode(parse_elements(F.col(quoted(column)))).alias("_index", "_element")
-    flat = rows.select("*", elements).selectExpr(
+    parsed = _with_elements(rows, F.col(quoted(column)), text_depth=0)
+    flat = parsed.selectExpr("*", "posexplode(_elements) AS (_index, _element)").selectExpr(
         "*", "_index + 1 AS element_no", "_element.path AS element_path", "_element.text AS element_text"
     )
-    return flat.drop(column, "_index", "_element")
+    return flat.drop(column, "_elements", "_index", "_element")
 
 
 def expand_column_set(rows: DataFrame, column: str, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -55,23 +56,29 @@ def expand_column_set(rows: DataFrame, column: str, fields: Mapping[str, tuple[s
     added = {"malformed": F.col(quoted(column)).isNotNull() & elements.isNull()}
     for name, (element, type_name) in fields.items():
         added[name] = _strict_cast(first_text(elements, f"/{_SET_ROOT}/{element}"), DataType.fromDDL(type_name))
-    return rows.withColumn("_elements", _parse_column_set(column)).withColumns(added).drop(column, "_elements")
+    return _with_set_elements(rows, column).withColumns(added).drop(column, "_elements")
 
 
 def unpivot_column_set(rows: DataFrame, column: str) -> DataFrame:
     """One row per filled sparse column of every well-formed set, with its number, name and text."""
-    filled = F.filter(_parse_column_set(column), lambda element: element["depth"] == 2)
-    pairs = rows.select("*", F.posexplode(filled).alias("_index", "_element")).selectExpr(
+    filled = "posexplode(filter(_elements, element -> element.depth = 2)) AS (_index, _element)"
+    pairs = _with_set_elements(rows, column).selectExpr("*", filled)
+    pairs = pairs.selectExpr(
         "*",
         "_index + 1 AS element_no",
         "substring_index(_element.path, '/', -1) AS column_name",
         "_element.text AS column_value",
     )
-    return pairs.drop(column, "_index", "_element")
+    return pairs.drop(column, "_elements", "_index", "_element")
 
 
-def _parse_column_set(column: str) -> Column:
-    return parse_elements(F.concat(F.lit(f"<{_SET_ROOT}>"), quoted(column), F.lit(f"</{_SET_ROOT}>")), text_depth=2)
+def _with_elements(rows: DataFrame, document: Column, text_depth: int) -> DataFrame:
+    return spread_if_small(rows).withColumn("_elements", parse_elements(document, text_depth))
+
+
+def _with_set_elements(rows: DataFrame, column: str) -> DataFrame:
+    document = F.concat(F.lit(f"<{_SET_ROOT}>"), quoted(column), F.lit(f"</{_SET_ROOT}>"))
+    return _with_elements(rows, document, text_depth=2)
 
 
 def _strict_cast(text: Column, data_type: DataType) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import quoted
-from lakehaul.operators.ordered import number_rows, scan_groups
+from lakehaul.operators.ordered import rank_keys, scan_groups
 
 NULL_KEY_CHUNK = -1
 
@@ -28,16 +28,19 @@ def widened_chunk(n_keys: int, keys_per_chunk: int, max_chunks: int | None) -> i
     return keys_per_chunk * max(1, -(-n_keys // (keys_per_chunk * max_chunks)))
 
 
-def chunks_by_keys(key_counts: DataFrame, keys_per_chunk: int = 100, max_chunks: int | None = None) -> DataFrame:
-    """Runs of `keys_per_chunk` consecutive non-null keys; only the last may be shorter.
+def chunks_by_keys(
+    key_counts: DataFrame, keys_per_chunk: int = 100, max_chunks: int | None = None, in_ranges: bool = False
+) -> DataFrame:
+    """Runs of `keys_per_chunk` consecutive keys; only the last may be shorter. Null keys form chunk -1.
 
-    With `max_chunks`, neighbouring runs are joined until no more than so many are left.
+    With `max_chunks`, neighbouring runs are joined until no more than so many are left. Counts
+    that were read `in_ranges` of the key need no shuffle to be ranked.
     """
     if keys_per_chunk < 1:
         raise ValueError("a chunk needs at least one key")
-    ranked, n_keys = number_rows(key_counts.where("key IS NOT NULL"), ["key"], "_rank")
+    ranked, n_keys = rank_keys(key_counts, "key", "_rank", in_ranges)
     size = widened_chunk(n_keys, keys_per_chunk, max_chunks)
-    return _summarize(ranked.withColumn("chunk_id", F.expr(f"_rank DIV {size:d}")))
+    return _summarize(ranked.withColumn("chunk_id", F.expr(f"coalesce(_rank DIV {size:d}, {NULL_KEY_CHUNK})")))
 
 
 def chunks_by_rows(key_counts: DataFrame, rows_per_chunk: int = 1000) -> DataFrame:

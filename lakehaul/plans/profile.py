@@ -15,6 +15,8 @@ from lakehaul.functions.times import wall_clock_micros
 _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 _FREQUENT_ITEM_COUNTERS = 4_096
+# One task merges the sketches of all others, so a huge table is scanned by no more than this many.
+_MAX_SKETCHING_TASKS = 16_384
 
 
 def _row_per_candidate(rows: DataFrame, candidates: Sequence[str], figures: Sequence[Sequence[str]]) -> DataFrame:
@@ -57,10 +59,11 @@ def estimate_key_counts(
         for name in candidates
     ]
     month = F.expr(f"trunc(CAST({quoted(dated_by)} AS DATE), 'month') AS month")
-    monthly = rows.groupBy(month).agg(F.array(*sketches).alias("sketches")).selectExpr("month", "inline(sketches)")
+    monthly = rows.coalesce(_MAX_SKETCHING_TASKS).groupBy(month).agg(F.array(*sketches).alias("sketches"))
     periods = "explode(array(coalesce(substring_index(CAST(month AS STRING), '-', 2), 'none'), 'all')) AS period"
     return (
-        monthly.selectExpr("key_column", "sketch", periods)
+        monthly.selectExpr("month", "inline(sketches)")
+        .selectExpr("key_column", "sketch", periods)
         .groupBy("key_column", "period")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_keys"))
         .selectExpr("*", f"(approx_keys + {keys_per_chunk - 1:d}) DIV {keys_per_chunk:d} AS approx_chunks")
@@ -81,7 +84,7 @@ def estimate_hot_keys(rows: DataFrame, candidates: Sequence[str], share: float =
         for name in candidates
     ]
     return (
-        _row_per_candidate(rows, candidates, figures)
+        _row_per_candidate(rows.coalesce(_MAX_SKETCHING_TASKS), candidates, figures)
         .selectExpr("key_column", "table_rows", "inline(heaviest) AS (key_value, approx_rows)")
         .where(f"key_value IS NOT NULL AND approx_rows >= table_rows * {0.75 * share}")
         .drop("table_rows")
@@ -101,7 +104,8 @@ def estimate_split_points(rows: DataFrame, key: str, n_ranges: int = 8) -> DataF
         value.alias("moment"), wall_clock_micros(value).cast("double").alias("place")
     )
     fractions = [number / n_ranges for number in range(1, n_ranges)]
-    places = moments.agg(F.percentile_approx("place", fractions, _QUANTILE_ACCURACY)).first()[0] or [0.0]
+    quantiles = F.percentile_approx("place", fractions, _QUANTILE_ACCURACY)
+    places = moments.coalesce(_MAX_SKETCHING_TASKS).agg(quantiles).first()[0] or [0.0]
 
     def value_at(place: float) -> Column:
         return F.min(F.when(F.col("place") >= place, F.col("moment")))

@@ -8,9 +8,9 @@ from lakehaul.audits import files
 from lakehaul.lake.maintenance import Retention
 from lakehaul.lake.writer import TARGET_FILE_BYTES
 from lakehaul.plans.compaction import pack_files
-from lakehaul.queries.billing import NOW, read, read_all
+from lakehaul.queries.billing import NOW, read_all
 from lakehaul.queries.runs import RUNS_WITH_TARGET_SQL
-from lakehaul.queries.versions import EXPIRE_VERSIONS_SQL, expire_versions
+from lakehaul.queries.versions import EXPIRE_VERSIONS_SQL
 
 _LISTING_AND_LOGS = ("lake_files", "table_versions", "version_files")
 
@@ -29,7 +29,8 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that expiring versions now would free."""
-    return files.find_freed_files(expire_versions(spark, data_dir), read(spark, data_dir, "version_files"))
+    logs = read_all(spark, data_dir, "table_versions", "version_files")
+    return files.files_freed_by_expiry(*logs, NOW - Retention().version_age)
 
 
 FREED_FILES_SQL = f"""{USED_AND_LISTED_FILES_SQL}

@@ -16,7 +16,6 @@ from lakehaul.errors import UnsuitableKey
 from lakehaul.operators.frames import collect_values
 from lakehaul.plans.chunks import chunks_by_keys, widened_chunk
 from lakehaul.plans.ranges import equal_width_cuts, ranges_between
-from lakehaul.scratch import materialize
 from lakehaul.sources.dialects import is_time_of_day
 from lakehaul.sources.jdbc import JdbcTable
 
@@ -138,9 +137,9 @@ def _rank_in_spark(
 
     The database counts each key's rows, range by range in parallel, and Spark ranks the keys.
     """
-    counts = materialize(table.query(_key_counts(table, key), plan_ranges(table, key, connections, alias="key")))
-    chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks).select("lo", "n_rows")
-    found = dict(collect_values(chunks.union(counts.where("key IS NULL"))))
+    counts = table.query(_key_counts(table, key), plan_ranges(table, key, connections, alias="key"))
+    chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks, in_ranges=True)
+    found = dict(collect_values(chunks.select("lo", "n_rows")))
     null_rows = found.pop(None, 0)
     return sorted(found.items()), null_rows
 
