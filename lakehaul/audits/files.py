@@ -12,6 +12,7 @@ from lakehaul.audits.versions import flag_current
 from lakehaul.functions.paths import file_key, file_name, parent_folder
 from lakehaul.functions.times import as_utc
 from lakehaul.operators.joins import join_lookup
+from lakehaul.scratch import materialize
 
 
 def _with_file_key(files: DataFrame) -> DataFrame:
@@ -61,17 +62,17 @@ def find_orphan_files(
 
 def find_missing_files(lake_files: DataFrame, table_versions: DataFrame, version_files: DataFrame) -> DataFrame:
     """The files of retained versions that are `missing` or have the `wrong_size`, once per version."""
-    # Listed paths are unique, so a file has no more sizes than there are spellings of a URI scheme.
-    listed = _with_file_key(lake_files).groupBy("file_key").agg(F.collect_set("size_bytes").alias("listed_sizes"))
-    checked = join_lookup(_with_file_key(version_files), listed, ["file_key"])
-    problems = materialize(checked.where("array_contains(listed_sizes, size_bytes) IS NOT TRUE").drop("file_key"))
-    return _files_of(flag_current(table_versions.select("version_id", "target_name")), problems).selectExpr(
+    listed = _with_file_key(lake_files).select("file_key", "size_bytes")
+    problems = materialize(join_lookup(_with_file_key(version_files), listed.distinct(), listed.columns, "anti"))
+    sizes = listed.groupBy("file_key").agg(F.max("size_bytes").alias("found_bytes"))
+    versions = flag_current(table_versions.select("version_id", "target_name"))
+    return join_lookup(join_lookup(problems, sizes, ["file_key"]), versions, ["version_id"], "inner").selectExpr(
         "version_id",
         "file_path",
         "target_name",
-        "IF(listed_sizes IS NULL, 'missing', 'wrong_size') AS problem",
+        "IF(found_bytes IS NULL, 'missing', 'wrong_size') AS problem",
         "size_bytes AS expected_bytes",
-        "array_max(listed_sizes) AS found_bytes",
+        "found_bytes",
         "is_current",
     )
 

@@ -75,7 +75,7 @@ def _shrink_slices(versions: DataFrame) -> DataFrame:
         before = np.cumsum(n_below[by_parent]) - n_below[by_parent]
         steps, place = (parent < n).astype(np.int64), np.zeros(n + 1, np.int64)
         place[by_parent] = 1 + before - before[np.searchsorted(parent[by_parent], parent[by_parent])]
-        place, head = place * steps, np.arange(n + 1) * (1 - steps)
+        place, head = place * steps, np.append(np.arange(n), 0) * (1 - steps)
         for above in doublings(parent):
             steps, place, head = steps + steps[above], place + place[above], head + head[above]
 

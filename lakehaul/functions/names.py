@@ -42,6 +42,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def string_literal(text: str) -> str:
+    """Text as a Spark SQL literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def portable_name(name: str) -> str:
     """Spell a lower-case name with only the characters that every catalog and file system accepts.
 

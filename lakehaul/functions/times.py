@@ -6,7 +6,8 @@ wall-clock times which the zone skips when its clocks change.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def exact_literal(value: Any) -> Column:
+    """A value as a column. Unlike `lit`, this takes a time without a zone for a wall-clock time."""
+    if isinstance(value, datetime):
+        return F.expr(f"TIMESTAMP_LTZ '{as_utc(value)}'" if value.tzinfo else f"TIMESTAMP_NTZ '{value}'")
+    return F.expr(f"DATE '{value}'") if isinstance(value, date) else F.lit(value)
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division, toward minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

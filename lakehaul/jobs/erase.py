@@ -9,13 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
-from lakehaul.functions.names import quoted
 from lakehaul.lake.edits import delete_keys
 from lakehaul.lake.maintenance import Cleanup, Expiry, clear_orphans, expire
 from lakehaul.lake.table import LakeTable
 from lakehaul.lake.versions import Version
+from lakehaul.operators.frames import select_names
 from lakehaul.operators.joins import KeySet
 
 
@@ -38,15 +36,16 @@ class Purge:
 def erase_keys(table: LakeTable, keys: KeySet) -> Erasure:
     """Delete all rows with these keys as one new version, and count what went."""
     base = table.version()
-    found = keys.matching(table.scan(base)).agg(F.count_distinct(*map(quoted, keys.columns))).first()[0]
+    found = keys.matching(select_names(table.scan(base), keys.columns)).distinct().count()
     version = delete_keys(table, keys, base)
-    return Erasure(version, base.n_rows - version.n_rows, found)
+    return Erasure(version, base.size.n_rows - version.size.n_rows, found)
 
 
 def purge_history(table: LakeTable, erased_in: Version, grace: timedelta = timedelta(minutes=1)) -> Purge:
     """Expire the versions older than `grace`, and clear away every unused file from before the erasure.
 
-    The second part catches uploads that were never committed, which may hold erased rows too.
+    The second part catches uploads that were never committed, which may hold erased rows too. No
+    write that began before the erasure may therefore still be running.
     """
     expiry = expire(table, table.lake.now() - grace)
     leftovers = clear_orphans(table, erased_in.committed_at)

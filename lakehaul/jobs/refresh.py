@@ -25,7 +25,6 @@ from lakehaul.operators.joins import KeySet
 from lakehaul.plans.ranges import KeyRange
 from lakehaul.plans.windows import DateWindow
 from lakehaul.scratch import materialize
-from lakehaul.sources.dialects import SPARK_SQL
 from lakehaul.sources.partial import Source
 
 
@@ -36,7 +35,7 @@ def reload_range(table: LakeTable, source: Source, column: str, key_range: KeyRa
     at all. Where that can happen, use `upsert_modified`. Columns that the table lacks are not read.
     """
     schema = table.version().schema
-    in_range = F.expr(SPARK_SQL.within(column, key_range.as_type(schema[column].dataType)))
+    in_range = key_range.as_type(schema[column].dataType).holds(column)
     return overwrite_where(table, in_range, source.fetch_ranges(column, [key_range], schema.names))
 
 
@@ -108,7 +107,7 @@ def upsert_modified(table: LakeTable, source: Source, keys: Sequence[str], modif
     def upsert(rows: DataFrame) -> DataFrame:
         return changed.others(rows).unionByName(fetched, allowMissingColumns=True)
 
-    return table.rewrite("merge", changed.matching, upsert, base=base)
+    return table.rewrite("merge", changed, upsert, base=base)
 
 
 def sync_deletes(table: LakeTable, source: Source, keys: Sequence[str]) -> Version:
@@ -138,10 +137,10 @@ def repair_drift(
     drifted = materialize(compare_by_chunk(totals).where("NOT agrees").drop("agrees"))
     ranges = _covering_ranges(drifted, source.max_ranges)
     if ranges:
-        in_drifted = KeySet(drifted.select("chunk_id")).matching(totals)
+        in_drifted = KeySet(drifted.select("chunk_id")).matching(totals.select("chunk_id", "key"))
         keys = KeySet(materialize(in_drifted.select(F.col("key").alias(key))))
         fresh = keys.matching(source.fetch_ranges(key, ranges, base.schema.names))
-        table.rewrite("reload", keys.matching, lambda rows: keys.others(rows).unionByName(fresh), base=base)
+        table.rewrite("reload", keys, lambda rows: keys.others(rows).unionByName(fresh), base=base)
     return drifted
 
 

@@ -6,21 +6,20 @@ from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
-from lakehaul.functions.names import quoted
+from lakehaul.functions.names import quoted, string_literal
 from lakehaul.lake.versions import Segment, Version
-from lakehaul.sources.dialects import SPARK_SQL
 
 
-def point_view(spark: SparkSession, view: str, table_folder: str, version: Version) -> None:
+def point_view(spark: SparkSession, view: str, data_folder: str, version: Version) -> None:
     """Create or replace `view` so that it shows one version. Readers see the old rows or the new, never a mix."""
     by_width = defaultdict(list)
     for segment in version.segments:
         by_width[segment.n_columns].append(segment)
-    selects = [_select(version, width, _files(table_folder, segments)) for width, segments in by_width.items()]
+    selects = [_select(version, width, _files(data_folder, segments)) for width, segments in by_width.items()]
     body = " UNION ALL ".join(selects) or _select(version, 0, "WHERE false")
 
     properties = {**version.settings.table_properties, "lakehaul.version": str(version.number)}
-    listed = ", ".join(f"{SPARK_SQL.literal(name)} = {SPARK_SQL.literal(value)}" for name, value in properties.items())
+    listed = ", ".join(f"{string_literal(name)} = {string_literal(value)}" for name, value in properties.items())
     spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({listed}) AS {body}")
 
 
@@ -34,8 +33,8 @@ def _select(version: Version, n_stored: int, origin: str) -> str:
     return f"SELECT {', '.join(values)} {origin}"
 
 
-def _files(table_folder: str, segments: list[Segment]) -> str:
+def _files(data_folder: str, segments: list[Segment]) -> str:
     """Folders less their superseded files, which keeps the view short however many files there are."""
-    origin = "FROM parquet." + quoted(f"{table_folder}/{{{','.join(segment.folder for segment in segments)}}}")
-    superseded = ", ".join(SPARK_SQL.literal(name) for segment in segments for name in segment.superseded)
+    origin = "FROM parquet." + quoted(f"{data_folder}/{{{','.join(segment.folder for segment in segments)}}}")
+    superseded = ", ".join(string_literal(name) for segment in segments for name in segment.superseded)
     return f"{origin} WHERE _metadata.file_name NOT IN ({superseded})" if superseded else origin

@@ -15,35 +15,32 @@ from lakehaul.operators.joins import KeySet
 
 def delete_where(table: LakeTable, condition: Column) -> Version:
     """Delete the rows for which `condition` is true; those for which it is unknown stay."""
-    return table.rewrite("delete", lambda rows: rows.where(condition), lambda rows: without_rows(rows, condition))
+    return table.rewrite("delete", condition, lambda rows: without_rows(rows, condition))
 
 
 def delete_keys(table: LakeTable, keys: KeySet, base: Version | None = None) -> Version:
     """Delete every row that has one of the keys."""
-    return table.rewrite("delete", keys.matching, keys.others, base=base)
+    return table.rewrite("delete", keys, keys.others, base=base)
 
 
 def update_where(table: LakeTable, condition: Column, assignments: Mapping[str, Column]) -> Version:
     """Set columns where `condition` is true. Every assignment sees the old row."""
-    return table.rewrite(
-        "update", lambda rows: rows.where(condition), lambda rows: with_assignments(rows, condition, assignments)
-    )
+    return table.rewrite("update", condition, lambda rows: with_assignments(rows, condition, assignments))
 
 
 def merge_changes(table: LakeTable, changes: ChangeSet, batch: StreamBatch | None = None) -> Version:
     """Apply inserts, updates and deletes by key."""
-    return table.rewrite("merge", changes.keys.matching, changes.apply, batch=batch)
+    return table.rewrite("merge", changes.keys, changes.apply, batch=batch)
 
 
 def overwrite_where(table: LakeTable, condition: Column, fresh: DataFrame) -> Version:
     """Put `fresh` in the place of the rows for which `condition` is true."""
-    return table.rewrite(
-        "reload", lambda rows: rows.where(condition), lambda rows: without_rows(rows, condition).unionByName(fresh)
-    )
+    return table.rewrite("reload", condition, lambda rows: without_rows(rows, condition).unionByName(fresh))
 
 
 def changes_between(table: LakeTable, old: int, new: int) -> DataFrame:
     """The rows removed and added from one version to another. Files that both use are not read."""
     before, after = table.version(old), table.version(new)
-    old_files, new_files = ({file.name for file in version.files} for version in (before, after))
-    return changed_rows(table.scan(before, only=old_files - new_files), table.scan(after, only=new_files - old_files))
+    shared = table.files(before).keys() & table.files(after).keys()
+    (_, only_before), (_, only_after) = table.split(before, shared), table.split(after, shared)
+    return changed_rows(table.scan(before, only_before), table.scan(after, only_after))

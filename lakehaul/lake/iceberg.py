@@ -12,11 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.errors import NameCollision
-from lakehaul.functions.names import quoted
+from lakehaul.functions.names import quoted, string_literal
 from lakehaul.functions.times import as_utc
 from lakehaul.lake.maintenance import Retention
 from lakehaul.lake.root import LoadTarget
-from lakehaul.sources.dialects import SPARK_SQL
 
 # Table properties beyond the write settings: no shuffle on write, hashed object keys, cheap row changes.
 ICEBERG_PROPERTIES = {
@@ -26,8 +25,6 @@ ICEBERG_PROPERTIES = {
     "write.update.mode": "merge-on-read",
     "write.merge.mode": "merge-on-read",
 }
-# Options of compaction: keep finished groups if the job stops, and rewrite every file.
-REWRITE_OPTIONS = {"partial-progress.enabled": "true", "rewrite-all": "true"}
 _SOURCE_PROPERTY = "lakehaul.source"
 
 
@@ -42,13 +39,13 @@ class IcebergLake(LoadTarget):
     def table(self, name: str) -> IcebergTable:
         return IcebergTable(self, name.lower())
 
-    def maintain(self, name: str, retention: Retention = Retention()) -> list[str]:
+    def maintain(self, name: str, retention: Retention = Retention(), rewrite_all: bool = True) -> list[str]:
         """Compact a table, and return the statements that expire its snapshots and remove its orphans.
 
         Those two delete files of earlier runs, which this library leaves to the table's owner.
         """
         table = self.table(name)
-        table.compact()
+        table.compact(rewrite_all)
         return table.cleanup_statements(retention)
 
 
@@ -89,10 +86,10 @@ class IcebergTable:
             writer = writer.tableProperty(name, value)
         writer.createOrReplace()
 
-    def compact(self) -> DataFrame:
-        """Rewrite all data files. The result is the procedure's report."""
-        options = ", ".join(SPARK_SQL.literal(text) for pair in REWRITE_OPTIONS.items() for text in pair)
-        return self.lake.spark.sql(self._call("rewrite_data_files", options=f"map({options})"))
+    def compact(self, rewrite_all: bool = True) -> DataFrame:
+        """Rewrite data files, keeping finished groups if the job stops. The result is the procedure's report."""
+        options = f"map('partial-progress.enabled', 'true', 'rewrite-all', '{str(rewrite_all).lower()}')"
+        return self.lake.spark.sql(self._call("rewrite_data_files", options=options))
 
     def cleanup_statements(self, retention: Retention = Retention()) -> list[str]:
         now = self.lake.now()
@@ -103,7 +100,7 @@ class IcebergTable:
         ]
 
     def _call(self, procedure: str, **arguments: str) -> str:
-        arguments = {"table": SPARK_SQL.literal(self.catalog_name), **arguments}
+        arguments = {"table": string_literal(self.catalog_name), **arguments}
         listed = ", ".join(f"{name} => {value}" for name, value in arguments.items())
         return f"CALL {quoted(self.lake.catalog)}.system.{procedure}({listed})"
 

@@ -16,9 +16,9 @@ from lakehaul.storage import Storage
 if TYPE_CHECKING:
     from lakehaul.lake.root import Lake
 
-_RECORD = """version_id bigint, target_name string, base_version_id bigint, run_id bigint, committed_at timestamp,
-    operation string, n_rows bigint,
-    segments array<struct<folder: string, files: array<struct<name: string, size_bytes: bigint>>>>"""
+_VERSION = """version_id bigint, target_name string, base_version_id bigint, run_id bigint, committed_at timestamp,
+    operation string, size struct<n_rows: bigint>, segments array<struct<folder: string, superseded: array<string>>>"""
+_WRITTEN = "folder string, name string, size_bytes bigint"
 _LISTED = "file_path string, size_bytes bigint, modified_at timestamp"
 
 
@@ -27,23 +27,29 @@ class Inventory:
 
     def __init__(self, lake: Lake, tables: Sequence[LakeTable] | None = None):
         self._lake = lake
-        tables = lake.tables() if tables is None else tables
-        paths = [table.log.path(number) for table in tables for number in table.log.retained()]
-        if paths:
-            records = lake.spark.read.schema(_RECORD).json(paths, mode="FAILFAST")
-            self._records = records.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS table_folder")
-        else:
-            self._records = local_frame(lake.spark, [], f"{_RECORD}, table_folder string")
+        logs = [table.log for table in (lake.tables() if tables is None else tables)]
+        self._versions = self._read([log.path(number) for log in logs for number in log.retained()], _VERSION)
+        self._written = self._read([log.file_lists for log in logs if lake.storage.exists(log.file_lists)], _WRITTEN)
 
     def table_versions(self) -> DataFrame:
         """One row per retained version."""
-        return self._records.drop("segments", "table_folder")
+        return self._versions.withColumn("n_rows", F.col("size.n_rows")).drop("size", "segments", "record_path")
 
     def version_files(self) -> DataFrame:
         """One row per retained version and data file, with the size that the file had when committed."""
-        segments = self._records.selectExpr("version_id", "table_folder", "inline(segments)")
-        path = F.concat_ws("/", F.lit(f"{self._lake.storage.root}/tables"), "table_folder", "folder", "name")
-        return segments.selectExpr("*", "inline(files)").select("version_id", path.alias("file_path"), "size_bytes")
+        segments = self._versions.selectExpr("version_id", "inline(segments)")
+        superseded = segments.selectExpr("version_id", "folder", "explode(superseded) AS name")
+        in_folders = segments.select("version_id", "folder").join(self._written, "folder")
+        data_folder = F.expr("split_part(record_path, '/', -4) || '/data'")
+        path = F.concat_ws("/", F.lit(f"{self._lake.storage.root}/tables"), data_folder, "folder", "name")
+        used = in_folders.join(superseded, superseded.columns, "anti")
+        return used.select("version_id", path.alias("file_path"), "size_bytes")
+
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
+        spark = self._lake.spark
+        if not paths:
+            return local_frame(spark, [], f"{schema}, record_path string")
+        return spark.read.json(paths, schema, mode="FAILFAST").selectExpr("*", "_metadata.file_path AS record_path")
 
 
 def list_lake(lake: Lake) -> DataFrame:

@@ -19,7 +19,7 @@ from lakehaul.functions.paths import file_key
 from lakehaul.functions.times import as_utc
 from lakehaul.lake.inventory import Inventory, list_table
 from lakehaul.lake.table import LakeTable
-from lakehaul.lake.writer import write_parquet
+from lakehaul.lake.writer import Size, write_parquet
 from lakehaul.operators.frames import local_frame
 
 _log = logging.getLogger(__name__)
@@ -40,10 +40,8 @@ class Retention:
 
 @dataclass(frozen=True)
 class Compaction:
-    files_before: int
-    bytes_before: int
-    files_after: int
-    bytes_after: int
+    before: Size
+    after: Size
 
 
 @dataclass(frozen=True)
@@ -68,24 +66,30 @@ class MaintenanceReport:
     orphans: Cleanup
 
 
-def maintain(table: LakeTable, retention: Retention = Retention()) -> MaintenanceReport:
+def maintain(table: LakeTable, retention: Retention = Retention(), rewrite_all: bool = True) -> MaintenanceReport:
     """Compact, expire, then clear orphans. Compaction makes the old files obsolete and expiry frees them."""
-    compaction = compact(table)
+    compaction = compact(table, rewrite_all)
     now = table.lake.now()
     expiry = expire(table, now - retention.version_age, retention.keep_versions)
     return MaintenanceReport(compaction, expiry, clear_orphans(table, now - retention.orphan_age))
 
 
-def compact(table: LakeTable) -> Compaction:
-    """Rewrite all current files into files of the table's target size, as a new version with the same rows.
+def compact(table: LakeTable, rewrite_all: bool = True) -> Compaction:
+    """Rewrite the current files into files of the table's target size, as a new version with the same rows.
 
     Nothing is shuffled: the scan packs small files, and splits large ones, into one task per new file.
+    Without `rewrite_all` only files under half the target size are touched, which is what a very
+    large table needs day to day. Rows that a stream appends meanwhile stay as they are.
     """
     before = table.version()
-    packing = _packing_session(table.spark, before.settings.target_file_bytes)
-    names = {file.name for file in before.files}
-    after = table.swap_files("compact", before, names, table.scan(before, session=packing))
-    return Compaction(before.n_files, before.n_bytes, after.n_files, after.n_bytes)
+    target_bytes, chosen, kept = before.settings.target_file_bytes, before.segments, ()
+    if not rewrite_all:
+        small = {path for path, file in table.files(before).items() if file.size_bytes < target_bytes / 2}
+        if len(small) < 2:
+            return Compaction(before.size, before.size)
+        chosen, kept = table.split(before, small)
+    rows = table.scan(before, chosen, _packing_session(table.spark, target_bytes))
+    return Compaction(before.size, table.swap("compact", before, kept, rows, despite_appends=True).size)
 
 
 def expire(table: LakeTable, older_than: datetime, keep: int = 1) -> Expiry:
@@ -129,7 +133,7 @@ def _release(table: LakeTable, unused: DataFrame, dry_run: bool = False) -> Clea
     n_listed, removal_list = found.pop(None, 0), None
     if n_listed:
         removal_list = storage.new_folder(f"{table.folder}/_removals")
-        write_parquet(marked.where("own_index IS NULL").drop("own_index"), removal_list, table.lake.settings)
+        write_parquet(marked.where("own_index IS NULL").drop("own_index"), storage, removal_list, table.lake.settings)
         _log.warning("%d unused files of %s remain; they are listed in %s", n_listed, table.name, removal_list)
     return Cleanup(storage.discard_files([own_paths[index] for index in found]), n_listed, removal_list)
 

@@ -56,7 +56,7 @@ class LoadTarget(ABC):
         """A table, existing or not, that offers `check_source`, `replace` and `read`."""
 
     @abstractmethod
-    def maintain(self, name: str, retention: Retention = Retention()):
+    def maintain(self, name: str, retention: Retention = Retention(), rewrite_all: bool = True):
         """Do a table's upkeep and report on it."""
 
 
@@ -84,6 +84,6 @@ class Lake(LoadTarget):
         newest = [VersionLog(self.storage, log).newest() for log in logs]
         return [self.table(name) for name in sorted(version.target_name for version in newest if version)]
 
-    def maintain(self, name: str, retention: Retention = Retention()) -> MaintenanceReport:
+    def maintain(self, name: str, retention: Retention = Retention(), rewrite_all: bool = True) -> MaintenanceReport:
         """Compact a table, expire its old versions and clear away its orphan files."""
-        return maintain(self.table(name), retention)
+        return maintain(self.table(name), retention, rewrite_all)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakehaul.errors import IncompleteStaging, SchemaMismatch
-from lakehaul.lake.writer import DataFile, WriteSettings, bytes_per_row, write_parquet
+from lakehaul.lake.writer import Size, WriteSettings, write_parquet
 from lakehaul.storage import Storage
 
 _log = logging.getLogger(__name__)
@@ -28,11 +28,11 @@ class Staging:
     def __init__(self, spark: SparkSession, storage: Storage, folder: str, settings: WriteSettings):
         self.folder = folder
         self.batches: list[str] = []
+        self.size = Size()
         self._spark = spark
         self._storage = storage
         self._settings = settings
         self._schema: StructType | None = None
-        self._files: list[DataFile] = []
         self._is_kept = False
 
     @classmethod
@@ -45,25 +45,18 @@ class Staging:
         staging = cls(spark, storage, storage.root, WriteSettings())
         staging.batches = [f"{storage.root}/{name}" for name in summary["batches"]]
         staging._schema = StructType.fromJson(summary["schema"])
-        staging._files = [DataFile(**file) for file in summary["files"]]
+        staging.size = Size(**summary["size"])
         staging._is_kept = True
         return staging
 
-    @property
-    def n_rows(self) -> int:
-        return sum(file.n_rows for file in self._files)
-
-    @property
-    def row_bytes(self) -> float | None:
-        return bytes_per_row(self._files)
-
     def add(self, rows: DataFrame) -> str:
         """Write one batch and return its folder, which gets a `_SUCCESS` file once it is complete."""
         self._schema = self._schema or rows.schema.toNullable()
         if rows.schema.simpleString() != self._schema.simpleString():
             raise SchemaMismatch(f"batch is {rows.schema.simpleString()}, not {self._schema.simpleString()}")
         batch = f"{self.folder}/batch-{len(self.batches):05d}"
-        self._files += write_parquet(rows, batch, self._settings, self.row_bytes, marker=True)
+        files = write_parquet(rows, self._storage, batch, self._settings, self.size.row_bytes, marker=True)
+        self.size += Size.of(files)
         self.batches.append(batch)
         return batch
 
@@ -78,7 +71,7 @@ class Staging:
         summary = {
             "schema": self.read().schema.jsonValue(),
             "batches": [batch.rpartition("/")[2] for batch in self.batches],
-            "files": [asdict(file) for file in self._files],
+            "size": asdict(self.size),
         }
         self._storage.create_once(f"{self.folder}/{_SUMMARY}", json.dumps(summary))
         self._is_kept = True

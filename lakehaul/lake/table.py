@@ -1,27 +1,32 @@
-"""A lake table: immutable Parquet files, and a log that says which of them form each version."""
+"""A lake table: folders of Parquet files that never change, and a log that says which form each version."""
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Set
+from collections.abc import Callable, Sequence, Set
+from dataclasses import replace
 from datetime import datetime
 from typing import TYPE_CHECKING, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from lakehaul.errors import CommitConflict, NameCollision, SchemaMismatch, UnknownVersion
-from lakehaul.functions.names import portable_name, quoted
+from lakehaul.functions.names import portable_name, quoted, string_literal
 from lakehaul.functions.times import as_utc
 from lakehaul.lake.catalog import point_view
 from lakehaul.lake.versions import Segment, Version, VersionLog, new_id
-from lakehaul.lake.writer import WriteSettings, bytes_per_row, write_parquet
-from lakehaul.operators.frames import local_frame
-from lakehaul.sources.dialects import SPARK_SQL
+from lakehaul.lake.writer import DataFile, Size, WriteSettings, write_parquet
+from lakehaul.operators.frames import local_frame, select_names
+from lakehaul.operators.joins import KeySet
 
 if TYPE_CHECKING:
     from lakehaul.lake.root import Lake
 
+Segments = tuple[Segment, ...]
+
+# A task that rewrites one full file may go this far past the target size rather than leave a tiny second file.
+_REWRITE_SLACK = 1.25
 _REGISTERING = threading.Lock()
 
 
@@ -40,6 +45,7 @@ class LakeTable:
         self.spark = lake.spark
         self.name = name.lower()
         self.folder = f"{lake.storage.root}/tables/{portable_name(self.name)}"
+        self.data_folder = f"{self.folder}/data"
         self.catalog_name = lake.namespace and f"{quoted(lake.namespace)}.{quoted(portable_name(self.name))}"
         self.log = VersionLog(lake.storage, f"{self.folder}/_log")
 
@@ -69,33 +75,48 @@ class LakeTable:
         """The rows of a version, chosen as in `version`. Later commits do not alter the result."""
         return self.scan(self.version(version, as_of))
 
-    def scan(self, version: Version, only: Set[str] | None = None, session: SparkSession | None = None) -> DataFrame:
-        """The rows in a version's files, or in `only` those with the given names."""
-        session = session or self.spark
-        paths = [
-            f"{self.folder}/{segment.folder}/{file.name}"
-            for segment in version.segments
-            for file in segment.files
-            if only is None or file.name in only
-        ]
+    def scan(self, version: Version, part: Segments | None = None, session: SparkSession | None = None) -> DataFrame:
+        """The rows of a version, or of the `part` of it that `split` gave."""
+        session, paths = session or self.spark, []
+        for segment in version.segments if part is None else part:
+            folder = f"{self.data_folder}/{segment.folder}"
+            paths += [f"{folder}/{file.name}" for file in self.log.files(segment)] if segment.superseded else [folder]
         if not paths:
             return local_frame(session, [], version.schema)
         return session.read.schema(version.schema).parquet(*paths)
 
+    def files(self, version: Version) -> dict[str, DataFile]:
+        """A version's files, by their paths under `data_folder`."""
+        return {f"{part.folder}/{file.name}": file for part in version.segments for file in self.log.files(part)}
+
+    def split(self, version: Version, paths: Set[str]) -> tuple[Segments, Segments]:
+        """The part of a version that lies in the files with these paths, and the rest."""
+        folders = {path.partition("/")[0] for path in paths}
+        inside, outside = [], []
+        for segment in version.segments:
+            if segment.folder not in folders:
+                outside.append(segment)
+                continue
+            named, others = [], []
+            for file in self.log.files(segment):
+                (named if f"{segment.folder}/{file.name}" in paths else others).append(file)
+            inside += _narrowed(segment, named, others)
+            outside += _narrowed(segment, others, named)
+        return tuple(inside), tuple(outside)
+
     def has_applied(self, batch: StreamBatch) -> bool:
         newest = self.log.newest()
         return newest is not None and newest.stream_batches.get(batch.stream_id, -1) >= batch.batch_id
 
     def check_source(self, source_name: str | None) -> None:
         """Refuse a source other than the one that this table was loaded from."""
-        newest = self.log.newest()
-        if source_name and newest and newest.source_name and newest.source_name.lower() != source_name.lower():
+        newest = source_name and self.log.newest()
+        if newest and newest.source_name and newest.source_name.lower() != source_name.lower():
             raise NameCollision(f"{self.name} holds {newest.source_name}; loading {source_name} would overwrite it")
 
     def create(self, schema: StructType) -> Version:
         """Make the table, without rows, unless it exists. Return its current version."""
-        self._try_commit(None, "create", _plain(schema), (), self.lake.settings)
-        return self.version()
+        return self._commit_after(None, "create", _plain(schema), ()) or self.version()
 
     def replace(
         self,
@@ -111,29 +132,26 @@ class LakeTable:
         current. A table loaded from one source refuses a load from another whose name flattens alike.
         """
         self.check_source(source_name)
-        settings, schema = self.lake.settings, _plain(rows.schema)
-        segments = self._write(rows, settings, row_bytes)
-        origin = {"source_name": source_name, "run_id": run_id}
+        schema, segments = _plain(rows.schema), self._write(rows, self.lake.settings, row_bytes)
         while True:
-            if version := self._try_commit(self.log.newest(), "replace", schema, segments, settings, **origin):
+            head = self.log.newest()
+            if version := self._commit_after(head, "replace", schema, segments, source_name=source_name, run_id=run_id):
                 return version
 
     def append(self, rows: DataFrame, *, batch: StreamBatch | None = None) -> Version:
         """Add rows with the table's schema. No existing file is read or rewritten."""
         head = self.version()
         self._check_schema(rows, head, may_grow=False)
-        added = self._write(rows, head.settings, bytes_per_row(head.files))
-        while True:
-            segments = head.segments + added
-            if version := self._try_commit(head, "append", head.schema, segments, head.settings, head, batch):
-                return version
+        added = self._write(rows, head.settings, head.size.row_bytes)
+        while not (version := self._commit_after(head, "append", head.schema, head.segments + added, head, batch)):
             head = self.version()
             self._check_schema(rows, head, may_grow=False)
+        return version
 
     def rewrite(
         self,
         operation: str,
-        affected: Callable[[DataFrame], DataFrame],
+        affected: Column | KeySet,
         change: Callable[[DataFrame], DataFrame],
         *,
         base: Version | None = None,
@@ -141,37 +159,50 @@ class LakeTable:
     ) -> Version:
         """Edit the table, rewriting only the files that the edit touches.
 
-        `affected` filters the table's rows down to those that go or change. `change` gets all rows
+        `affected` is a condition on the rows that go or change, or their keys. `change` gets all rows
         of the files that hold such rows and returns what takes their place, new rows included. It
-        may add columns at the end. If the table has moved on from `base` (by default the version
-        current at the call), nothing is committed and `CommitConflict` is raised.
+        may add columns at the end. A table no larger than one file is rewritten without a search.
+        If the table has moved on from `base`, by default the version that is current at the call,
+        nothing is committed and `CommitConflict` is raised.
         """
         base = base or self.version()
-        touched = set()
-        if base.n_files:
-            located = affected(self.scan(base).selectExpr("*", "_metadata.file_name AS _file"))
-            touched = {name for (name,) in located.select("_file").distinct().collect()}
-        return self.swap_files(operation, base, touched, change(self.scan(base, only=touched)), batch=batch)
-
-    def swap_files(
-        self, operation: str, base: Version, names: Set[str], rows: DataFrame, *, batch: StreamBatch | None = None
+        touched, kept = base.segments, ()
+        if base.size.n_bytes > base.settings.target_file_bytes:
+            touched, kept = self.split(base, self._files_holding(base, affected))
+        return self.swap(operation, base, kept, change(self.scan(base, touched)), batch=batch)
+
+    def swap(
+        self,
+        operation: str,
+        base: Version,
+        kept: Segments,
+        rows: DataFrame,
+        *,
+        batch: StreamBatch | None = None,
+        despite_appends: bool = False,
     ) -> Version:
-        """Commit `base` with `rows` in the place of the named files, or raise `CommitConflict` if it is outdated."""
+        """Commit the `kept` part of `base` and `rows` as the next version.
+
+        If another writer has committed meanwhile, this raises `CommitConflict`. With
+        `despite_appends`, rows that were only added are no conflict and stay in the table.
+        """
         self._check_schema(rows, base, may_grow=True)
-        added = self._write(rows, base.settings, bytes_per_row(base.files))
-        kept = tuple(rest for segment in base.segments if (rest := segment.without(names)).files)
-        version = self._try_commit(base, operation, _plain(rows.schema), kept + added, base.settings, base, batch)
-        if version is None:
-            for segment in added:
-                self.lake.storage.discard(f"{self.folder}/{segment.folder}")
-            raise CommitConflict(f"{self.name} changed after version {base.number}; run the {operation} again")
-        return version
+        row_bytes = base.size.row_bytes and base.size.row_bytes / _REWRITE_SLACK
+        head, added = base, self._write(rows, base.settings, row_bytes)
+        while head is base or (despite_appends and head.extends(base)):
+            segments = kept + added + head.segments[len(base.segments) :]
+            if version := self._commit_after(head, operation, _plain(rows.schema), segments, head, batch):
+                return version
+            head = self.version()
+        for segment in added:
+            self.lake.storage.discard(f"{self.data_folder}/{segment.folder}")
+        raise CommitConflict(f"{self.name} changed after version {base.number}; run the {operation} again")
 
     def rollback(self, number: int) -> Version:
         """Commit a new version with the rows and schema of an earlier one. No data is copied."""
         while True:
             head, old = self.version(), self.version(number)
-            if version := self._try_commit(head, "rollback", old.schema, old.segments, head.settings, old):
+            if version := self._commit_after(head, "rollback", old.schema, old.segments, old):
                 return version
 
     def register(self) -> None:
@@ -179,11 +210,11 @@ class LakeTable:
         if not self.catalog_name:
             return
         with _REGISTERING:
-            location = SPARK_SQL.literal(f"{self.lake.storage.root}/_catalog")
+            location = string_literal(f"{self.lake.storage.root}/_catalog")
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.lake.namespace)} LOCATION {location}")
             shown = None
             while (current := self.version()).number != shown:
-                point_view(self.spark, self.catalog_name, self.folder, current)
+                point_view(self.spark, self.catalog_name, self.data_folder, current)
                 shown = current.number
 
     def _number_as_of(self, moment: datetime, newest: Version) -> int:
@@ -193,39 +224,50 @@ class LakeTable:
                 return number
         raise UnknownVersion(f"{self.name} has no version from {moment} or before")
 
+    def _files_holding(self, version: Version, affected: Column | KeySet) -> set[str]:
+        """The paths of the files with affected rows. Only the columns that decide this are read."""
+        rows = self.scan(version).selectExpr("*", "_metadata.file_path AS _file")
+        if isinstance(affected, KeySet):
+            found = affected.matching(select_names(rows, [*affected.columns, "_file"]))
+        else:
+            found = rows.where(affected)
+        paths = found.select("_file").distinct().selectExpr("substring_index(_file, '/', -2)")
+        return {path for (path,) in paths.collect()}
+
     def _check_schema(self, rows: DataFrame, version: Version, may_grow: bool) -> None:
         given, expected = _plain(rows.schema).fields, version.schema.fields
         if (given[: len(expected)] if may_grow else given) != expected:
             raise SchemaMismatch(f"{self.name} is {version.schema.simpleString()}, not {rows.schema.simpleString()}")
 
-    def _write(self, rows: DataFrame, settings: WriteSettings, row_bytes: float | None) -> tuple[Segment, ...]:
+    def _write(self, rows: DataFrame, settings: WriteSettings, row_bytes: float | None) -> Segments:
         """Write rows to a new folder that no version uses yet. Without rows, or on failure, none is left."""
         storage = self.lake.storage
-        folder, files = storage.new_folder(f"{self.folder}/data"), ()
+        folder, files = storage.new_folder(self.data_folder), []
         try:
-            files = write_parquet(rows, folder, settings, row_bytes)
+            files = write_parquet(rows, storage, folder, settings, row_bytes)
         finally:
             if not files:
                 storage.discard(folder)
         if not files:
             return ()
         storage.record_written(folder, [file.name for file in files])
-        return (Segment(folder.removeprefix(f"{self.folder}/"), len(rows.columns), files),)
+        segment = Segment(folder.rpartition("/")[2], len(rows.columns), Size.of(files))
+        self.log.record_files(segment.folder, files)
+        return (segment,)
 
-    def _try_commit(
+    def _commit_after(
         self,
         head: Version | None,
         operation: str,
         schema: StructType,
-        segments: tuple[Segment, ...],
-        settings: WriteSettings,
+        segments: Segments,
         base: Version | None = None,
         batch: StreamBatch | None = None,
         *,
         source_name: str | None = None,
         run_id: int | None = None,
     ) -> Version | None:
-        """Commit the version after `head`, made from `base`. None if another writer got there first."""
+        """Commit the version that follows `head` and was made from `base`. None if another writer was first."""
         version = Version(
             target_name=self.name,
             number=head.number + 1 if head else 1,
@@ -233,9 +275,9 @@ class LakeTable:
             base_version_id=base.version_id if base else None,
             operation=operation,
             committed_at=self.lake.now(),
-            n_rows=sum(file.n_rows for segment in segments for file in segment.files),
+            size=sum((segment.size for segment in segments), Size()),
             schema=schema,
-            settings=settings,
+            settings=base.settings if base else self.lake.settings,
             segments=segments,
             source_name=source_name or (head.source_name if head else None),
             run_id=run_id,
@@ -247,6 +289,12 @@ class LakeTable:
         return version
 
 
+def _narrowed(segment: Segment, used: Sequence[DataFile], unused: Sequence[DataFile]) -> list[Segment]:
+    """A segment with only some of its files, or none if no file is left."""
+    superseded = segment.superseded + tuple(file.name for file in unused)
+    return [replace(segment, size=Size.of(used), superseded=superseded)] if used else []
+
+
 def _plain(schema: StructType) -> StructType:
     """Names and types only, as a Parquet scan reports them."""
     return StructType([StructField(column.name, column.dataType) for column in schema.toNullable()])

@@ -1,7 +1,8 @@
-"""A table's log: one JSON record per version, naming the Parquet files that make it up.
+"""A table's log: one small JSON record per version, naming the Parquet folders that make it up.
 
 Records and data files are never changed. A commit creates the record with the next number, and of
-two writers that want the same number only one can.
+two writers that want the same number only one can. A folder's files are listed once, when it is
+written, so a commit costs no more on a table of a million files than on one of ten.
 """
 
 from __future__ import annotations
@@ -9,13 +10,13 @@ from __future__ import annotations
 import json
 import secrets
 import time
-from collections.abc import Iterator, Mapping, Set
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql.types import StructType
 
-from lakehaul.lake.writer import DataFile, WriteSettings
+from lakehaul.lake.writer import DataFile, Size, WriteSettings
 from lakehaul.storage import Storage
 
 
@@ -26,21 +27,16 @@ def new_id() -> int:
 
 @dataclass(frozen=True)
 class Segment:
-    """What a version uses of the folder that one write made.
+    """What a version uses of the folder that one write made: all files but those `superseded` by edits.
 
-    The files have the table's first `n_columns`. `superseded` names those that later edits rewrote.
+    The files have the table's first `n_columns`.
     """
 
     folder: str
     n_columns: int
-    files: tuple[DataFile, ...]
+    size: Size
     superseded: tuple[str, ...] = ()
 
-    def without(self, names: Set[str]) -> Segment:
-        kept = tuple(file for file in self.files if file.name not in names)
-        dropped = tuple(file.name for file in self.files if file.name in names)
-        return replace(self, files=kept, superseded=self.superseded + dropped)
-
 
 @dataclass(frozen=True)
 class Version:
@@ -52,7 +48,7 @@ class Version:
     base_version_id: int | None
     operation: str
     committed_at: datetime
-    n_rows: int
+    size: Size
     schema: StructType = field(repr=False)
     settings: WriteSettings
     segments: tuple[Segment, ...] = field(repr=False)
@@ -60,17 +56,9 @@ class Version:
     run_id: int | None
     stream_batches: Mapping[str, int]
 
-    @property
-    def files(self) -> Iterator[DataFile]:
-        return (file for segment in self.segments for file in segment.files)
-
-    @property
-    def n_files(self) -> int:
-        return sum(len(segment.files) for segment in self.segments)
-
-    @property
-    def n_bytes(self) -> int:
-        return sum(file.size_bytes for file in self.files)
+    def extends(self, earlier: Version) -> bool:
+        """Whether this version is an earlier one with rows added, and no other change."""
+        return self.schema == earlier.schema and self.segments[: len(earlier.segments)] == earlier.segments
 
     def to_json(self) -> str:
         plain = replace(self, committed_at=self.committed_at.isoformat(), schema=self.schema.json())
@@ -80,15 +68,11 @@ class Version:
     def from_json(cls, text: str) -> Version:
         record = json.loads(text)
         record["committed_at"] = datetime.fromisoformat(record["committed_at"])
+        record["size"] = Size(**record["size"])
         record["schema"] = StructType.fromJson(json.loads(record["schema"]))
         record["settings"] = WriteSettings(**record["settings"])
         record["segments"] = tuple(
-            Segment(
-                part["folder"],
-                part["n_columns"],
-                tuple(DataFile(**file) for file in part["files"]),
-                tuple(part["superseded"]),
-            )
+            Segment(part["folder"], part["n_columns"], Size(**part["size"]), tuple(part["superseded"]))
             for part in record["segments"]
         )
         return cls(**record)
@@ -100,6 +84,7 @@ class VersionLog:
     def __init__(self, storage: Storage, folder: str):
         self._storage = storage
         self._folder = folder
+        self.file_lists = f"{folder}/files"
 
     def path(self, number: int, suffix: str = "json") -> str:
         return f"{self._folder}/{number:010d}.{suffix}"
@@ -132,3 +117,15 @@ class VersionLog:
 
     def expire(self, number: int) -> None:
         self._storage.create_once(self.path(number, "expired"), "")
+
+    def record_files(self, folder: str, files: Iterable[DataFile]) -> None:
+        """Note the files of a new data folder, before any version uses it."""
+        lines = [json.dumps({"folder": folder, **file._asdict()}) for file in files]
+        self._storage.create_once(f"{self.file_lists}/{folder}.json", "\n".join(lines))
+
+    def files(self, segment: Segment) -> list[DataFile]:
+        """The files that a segment uses."""
+        superseded = set(segment.superseded)
+        records = map(json.loads, self._storage.read_text(f"{self.file_lists}/{segment.folder}.json").splitlines())
+        files = (DataFile(record["name"], record["size_bytes"], record["n_rows"]) for record in records)
+        return [file for file in files if file.name not in superseded]

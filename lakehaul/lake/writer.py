@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lakehaul.storage import Storage
+
 TARGET_FILE_BYTES = 128 * 2**20
+# So few footers are read faster than a Spark job starts.
 _MAX_FOOTERS_WITHOUT_JOB = 32
 
 
@@ -43,25 +47,41 @@ class WriteSettings:
         return rows if self.max_writers is None else rows.coalesce(self.max_writers)
 
 
-@dataclass(frozen=True, slots=True)
-class DataFile:
-    """A Parquet file. Its name holds the id of the job that wrote it, so it is unique in the lake."""
-
+class DataFile(NamedTuple):
     name: str
     size_bytes: int
     n_rows: int
 
 
-def bytes_per_row(files: Iterable[DataFile]) -> float | None:
-    """How many bytes a row takes in these files; None if they hold no rows."""
-    files = list(files)
-    n_rows = sum(file.n_rows for file in files)
-    return sum(file.size_bytes for file in files) / n_rows if n_rows else None
+@dataclass(frozen=True)
+class Size:
+    """How much some Parquet files hold."""
+
+    n_files: int = 0
+    n_bytes: int = 0
+    n_rows: int = 0
+
+    @classmethod
+    def of(cls, files: Collection[DataFile]) -> Size:
+        return cls(len(files), sum(file.size_bytes for file in files), sum(file.n_rows for file in files))
+
+    def __add__(self, other: Size) -> Size:
+        return Size(self.n_files + other.n_files, self.n_bytes + other.n_bytes, self.n_rows + other.n_rows)
+
+    @property
+    def row_bytes(self) -> float | None:
+        """The bytes that a row takes on average; None without rows."""
+        return self.n_bytes / self.n_rows if self.n_rows else None
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, settings: WriteSettings, row_bytes: float | None = None, marker: bool = False
-) -> tuple[DataFile, ...]:
+    rows: DataFrame,
+    storage: Storage,
+    folder: str,
+    settings: WriteSettings,
+    row_bytes: float | None = None,
+    marker: bool = False,
+) -> list[DataFile]:
     """Write rows to a new folder, without a shuffle, and return the files that hold any.
 
     Spark can end a file only after so many rows, so aiming at the target size takes an estimate
@@ -75,20 +95,8 @@ def write_parquet(
         "maxRecordsPerFile": int(settings.target_file_bytes / row_bytes) + 1 if row_bytes else 0,
     }
     rows.write.options(**options).parquet(folder)
-    return _measure_files(rows.sparkSession, folder)
-
-
-def _measure_files(spark: SparkSession, folder: str) -> tuple[DataFile, ...]:
-    """Name, size and rows of a folder's files. A few footers are read faster than a job starts; many take a job."""
-    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
-    path, settings = hadoop.fs.Path(folder, "part-*"), spark._jsparkSession.sessionState().newHadoopConf()
-    statuses = path.getFileSystem(settings).globStatus(path)
-    if len(statuses) > _MAX_FOOTERS_WITHOUT_JOB:
-        rows = spark.read.schema(StructType()).parquet(folder)
-        files = rows.groupBy("_metadata.file_name", "_metadata.file_size").count().collect()
-    else:
-        files, read_footer = [], parquet.ParquetFileReader.readFooter
-        for status in statuses:
-            n_rows = sum(group.getRowCount() for group in read_footer(settings, status).getBlocks().toArray())
-            files.append((status.getPath().getName(), status.getLen(), n_rows))
-    return tuple(DataFile(name, size, n_rows) for name, size, n_rows in sorted(files) if n_rows)
+    files = storage.parquet_footers(folder, _MAX_FOOTERS_WITHOUT_JOB)
+    if files is None:
+        written = rows.sparkSession.read.schema(StructType()).parquet(folder)
+        files = written.groupBy("_metadata.file_name", "_metadata.file_size").count().collect()
+    return [DataFile(name, size, n_rows) for name, size, n_rows in sorted(files) if n_rows]

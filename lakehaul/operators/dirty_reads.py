@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import quoted
 from lakehaul.operators.frames import repeat_rows, select_names
-from lakehaul.operators.joins import KeySet
+from lakehaul.operators.joins import KeySet, join_lookup
 from lakehaul.scratch import materialize
 
 
@@ -32,23 +32,36 @@ def split_damaged(
     """Divide an extract into sound rows, whose keys are unique, and rejected rows with a `reason`.
 
     `parents` has the values that the extract's columns of the same names must refer to. A row is
-    rejected for the first of: `orphan_reason` if it has no parent; `conflicting_key` if a different
-    row has its key; `extra_copy` if it is not the first of several identical rows. No row is lost.
+    rejected for the first of: `null_key`; `orphan_reason` if it has no parent; `conflicting_key` if
+    a different row has its key; `extra_copy` if it is not the first of several identical rows.
+    No row is lost.
+
+    Damage is rare, so the doubtful keys are found from the key columns alone, and only their rows
+    are compared whole.
     """
-    variants = materialize(extract.groupBy(*map(quoted, extract.columns)).agg(F.count("*").alias("_copies")))
-    conflicts = KeySet.of(variants.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n")).where("_n > 1"), keys)
-    unmatched = select_names(variants, parents.columns).distinct().join(parents.distinct(), parents.columns, "anti")
-    orphans = KeySet(materialize(unmatched))
+    has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
+    keyed, known = extract.where(has_key), parents.distinct().withColumn("_has_parent", F.lit(True))
+
+    links = _counted(keyed, dict.fromkeys([*keys, *parents.columns]))
+    per_key = join_lookup(links, known, parents.columns).groupBy(*map(quoted, keys))
+    in_doubt = per_key.agg(F.expr("sum(_copies) > 1 OR count(_has_parent) = 0 AS _in_doubt")).where("_in_doubt")
+    doubtful = KeySet(materialize(select_names(in_doubt, keys)))
 
-    judged = orphans.flag(conflicts.flag(variants, "_conflict"), "_orphan")
-    no_parent_named = " OR ".join(f"{quoted(name)} IS NULL" for name in parents.columns)
-    fault = F.when(F.expr(f"_orphan OR {no_parent_named}"), orphan_reason).when(F.col("_conflict"), "conflicting_key")
-    judged = judged.withColumn("_fault", fault)
+    variants = materialize(_counted(doubtful.matching(keyed), extract.columns))
+    conflicts = variants.groupBy(*map(quoted, keys)).agg(F.expr("count(*) > 1 AS _conflict")).where("_conflict")
+    fault = F.when(F.isnull("_has_parent"), orphan_reason).when(F.col("_conflict"), "conflicting_key")
+    checked = join_lookup(join_lookup(variants, known, parents.columns), conflicts, keys)
+    judged = materialize(checked.withColumn("_fault", fault))
 
-    sound = select_names(judged.where("_fault IS NULL"), extract.columns)
+    sound = doubtful.others(keyed).unionByName(select_names(judged.where("_fault IS NULL"), extract.columns))
     rejected = judged.selectExpr(
         *map(quoted, extract.columns),
         "coalesce(_fault, 'extra_copy') AS reason",
         "_copies - IF(_fault IS NULL, 1, 0) AS _copies",
     )
-    return sound, repeat_rows(rejected, "_copies")
+    without_key = extract.where(~has_key).withColumn("reason", F.lit("null_key"))
+    return sound, repeat_rows(rejected, "_copies").unionByName(without_key)
+
+
+def _counted(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from lakehaul.functions.names import lake_names, quoted
 
-_COPIES_PER_TASK = 100_000
+_ROWS_PER_TASK = 100_000
 _LEAST_WORTH_SPREADING = 128 * 2**10
 _SMALLEST_SPLIT = 4 * 2**20
 
@@ -71,12 +71,17 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def gather_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Join partitions, without a shuffle, so that writing a few stored rows does not make a file of each."""
+    return rows.coalesce(n_rows // _ROWS_PER_TASK + 1)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its column `copies` says, spreading a huge count over many tasks."""
     blocks = rows.where(f"{copies} > 0").withColumn(
-        "_done", F.expr(f"explode(sequence(0L, {copies} - 1, {_COPIES_PER_TASK}L))")
+        "_done", F.expr(f"explode(sequence(0L, {copies} - 1, {_ROWS_PER_TASK}L))")
     )
     repeated = blocks.repartition(*map(quoted, blocks.columns)).withColumn(
-        "_copy", F.expr(f"explode(sequence(1L, least({copies} - _done, {_COPIES_PER_TASK}L)))")
+        "_copy", F.expr(f"explode(sequence(1L, least({copies} - _done, {_ROWS_PER_TASK}L)))")
     )
     return repeated.drop(copies, "_done", "_copy")

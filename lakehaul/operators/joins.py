@@ -1,11 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Whether a side may be broadcast is always decided by the session's `spark.sql.autoBroadcastJoinThreshold`.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,11 +17,19 @@ from lakehaul.functions.names import quoted
 from lakehaul.operators.frames import estimated_bytes, select_names
 from lakehaul.scratch import materialize
 
-HOT_KEY_ROWS = 5_000
-MAX_BROADCAST_BYTES = 32 * 2**20
+HOT_KEY_ROWS = 2_000
 _PROBE_FRACTION = 0.01
 # A key that is not among the thousand heaviest holds under 0.1% of the rows and joins well unsalted.
 _MAX_SALTED_KEYS = 1_000
+# What one column of one key takes in a broadcast hash table, besides its value.
+_KEY_OVERHEAD_BYTES = 16
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast to have; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,11 +37,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     Where Spark will broadcast the lookup this is a plain join. Otherwise one pass over the key
     columns finds the hot keys. Their rows are dealt out over several tasks, each of which gets a
-    copy of the key's lookup row. The result is the same whichever keys are found.
+    copy of the key's lookup row. The result is the same whichever keys are found. Dealing reads
+    every column of `rows`, so drop those that are not needed first.
     """
     on = list(on)
     added = [name for name in lookup.columns if name not in on] if how in ("inner", "left") else []
-    salts = {} if _will_be_broadcast(lookup) else _salts_of_hot_keys(rows, on)
+    is_small = estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession)
+    salts = {} if is_small else _salts_of_hot_keys(rows, on)
     if not salts:
         return select_names(rows.join(lookup, on, how), rows.columns + added)
 
@@ -37,17 +51,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     is_hot = f"{key} IN ({', '.join(f'{hot}L' for hot in salts)})"
     n_salts = f"map({', '.join(f'{hot}L, {count}' for hot, count in salts.items())})[{key}]"
     # Unlike a random number, this salt is the same when a lost task is run again.
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))}), {n_salts})"
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), {n_salts})"
     salted = rows.withColumn("_salt", F.expr(f"IF({is_hot}, {salt}, 0)"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, IF({is_hot}, {n_salts} - 1, 0)))"))
     return select_names(salted.join(copied, [*on, "_salt"], how), rows.columns + added)
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(lookup) <= threshold
-
-
 def _fingerprint(rows: DataFrame, on: Sequence[str]) -> str:
     """A hash of the key in the types that it has in `rows`, so that it is equal on both sides."""
     parts = [f"TRY_CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on]
@@ -68,41 +78,37 @@ class KeySet:
     """Distinct keys that a large table is checked against, often more than once.
 
     The set is measured when it is made. A small one is broadcast, so that the table is never
-    shuffled; a large one takes the salted join.
+    shuffled; a large one takes the salted join. A key with a null in it matches nothing.
     """
 
     def __init__(self, keys: DataFrame):
         """Wrap keys that are already distinct and cheap to read again. Otherwise use `of`."""
         self.columns = keys.columns
         self._keys = keys
-        first = quoted(self.columns[0])
-        width = " + ".join(f"16 + coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in self.columns)
-        has_span = isinstance(keys.schema[0].dataType, IntegralType)
-        span = f"'{{}} BETWEEN ' || min({first}) || ' AND ' || max({first})" if has_span else "NULL"
-        self.n_keys, self._n_bytes, self._span = keys.selectExpr("count(*)", f"coalesce(sum({width}), 0)", span).first()
+        lengths = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in self.columns]
+        key_bytes = " + ".join(f"{length} + {_KEY_OVERHEAD_BYTES}" for length in lengths)
+        spanned = quoted(self.columns[0]) if isinstance(keys.schema[0].dataType, IntegralType) else "NULL"
+        figures = keys.selectExpr("count(*)", f"coalesce(sum({key_bytes}), 0)", f"min({spanned})", f"max({spanned})")
+        self.n_keys, self._n_bytes, self._lo, self._hi = figures.first()
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> KeySet:
-        """The distinct values that `rows` has in `columns`. A key with a null in it matches nothing."""
+        """The distinct values that `rows` has in `columns`."""
         return cls(materialize(select_names(rows, columns).distinct()))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. A scan skips row groups outside the span of integer keys."""
-        if self._span:
-            rows = rows.where(self._span.format(quoted(self.columns[0])))
-        return self._join(rows, self._keys, "semi")
+        if self._lo is not None:
+            rows = rows.where(f"{quoted(self.columns[0])} BETWEEN {self._lo} AND {self._hi}")
+        return self._join(rows, "semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
-        return self._join(rows, self._keys, "anti")
-
-    def flag(self, rows: DataFrame, name: str) -> DataFrame:
-        """All rows, with a boolean column that tells whether their key is in the set."""
-        flagged = self._join(rows, self._keys.withColumn(name, F.lit(True)), "left")
-        return flagged.withColumn(name, F.isnotnull(name))
-
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        if self._n_bytes > MAX_BROADCAST_BYTES:
-            return join_lookup(rows, keys, self.columns, how)
-        joined = rows.join(F.broadcast(keys), self.columns, how)
-        return select_names(joined, rows.columns + keys.columns[len(self.columns) :])
+        return self._join(rows, "anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self.n_keys:
+            return rows if how == "anti" else rows.where("false")
+        if self._n_bytes > broadcast_limit(rows.sparkSession):
+            return join_lookup(rows, self._keys, self.columns, how)
+        return select_names(rows.join(F.broadcast(self._keys), self.columns, how), rows.columns)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+import operator
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 from itertools import groupby
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from lakehaul.functions.names import quoted
-from lakehaul.functions.times import as_utc
+from lakehaul.functions.times import as_utc, exact_literal
 from lakehaul.operators.frames import local_frame
 from lakehaul.scratch import materialize
 
@@ -41,13 +43,22 @@ class KeyRange:
 
         return KeyRange(convert(self.lo), convert(self.hi), self.closed)
 
-
-def ranges_between(cuts: Sequence[Any]) -> list[KeyRange]:
-    """Ranges that meet at ascending `cuts` and are open at both ends.
-
-    Every value falls in exactly one, even if the cuts are stale or were cut to fewer digits.
-    """
-    return [KeyRange(lo, hi) for lo, hi in zip([None, *cuts], [*cuts, None])]
+    def cut_at(self, cuts: Sequence[Any]) -> list[KeyRange]:
+        """Ranges that meet at ascending `cuts` inside this one.
+
+        Every value of this range falls in exactly one, even if the cuts are stale or lost some digits.
+        """
+        *inner, last = [KeyRange(lo, hi) for lo, hi in zip([self.lo, *cuts], [*cuts, self.hi])]
+        return [*inner, replace(last, closed=self.closed)]
+
+    def holds(self, column: str) -> Column:
+        """Whether a column lies in the range, as a filter that reaches the scan."""
+        value, terms = F.col(quoted(column)), []
+        if self.lo is not None:
+            terms.append(value >= exact_literal(self.lo))
+        if self.hi is not None:
+            terms.append(value <= exact_literal(self.hi) if self.closed else value < exact_literal(self.hi))
+        return reduce(operator.and_, terms or [value.isNotNull()])
 
 
 def equal_width_cuts(lo: Any, hi: Any, n_ranges: int) -> list[Any]:

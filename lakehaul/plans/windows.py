@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.dates import RelativeDate
-from lakehaul.functions.names import quoted
+from lakehaul.functions.names import quoted, string_literal
 from lakehaul.functions.times import cut_to_seconds
 from lakehaul.operators.frames import exact_sum
 from lakehaul.plans.ranges import KeyRange
-from lakehaul.sources.dialects import SPARK_SQL
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class DateWindow:
 
     def holds(self, column: str, run_date: date) -> Column:
         """Whether a date or wall-clock column is in the window, as a filter that reaches the scan."""
-        return F.expr(SPARK_SQL.within(column, self.on(run_date)))
+        return self.on(run_date).holds(column)
 
 
 def window_bounds(
@@ -44,15 +43,18 @@ def window_bounds(
 
     None stands for a load without a condition, which also takes undated rows.
     """
-    records = []
-    for name, window in windows.items():
-        only = f"FILTER (WHERE {SPARK_SQL.within(dated_by, window.on(run_date))})" if window else ""
-        records.append(
-            f"""struct({SPARK_SQL.literal(name)} AS window_name, count(*) {only} AS n_rows,
-                       min({quoted(key)}) {only} AS min_key, max({quoted(key)}) {only} AS max_key,
-                       min({quoted(dated_by)}) {only} AS _min, max({quoted(dated_by)}) {only} AS _max)"""
-        )
-    bounds = rows.selectExpr(f"array({', '.join(records)}) AS records").selectExpr("inline(records)")
+    flags = {
+        f"_in_{index}": window.holds(dated_by, run_date) if window else F.lit(True)
+        for index, window in enumerate(windows.values())
+    }
+    flagged = rows.withColumns({"_key": F.col(quoted(key)), "_time": F.col(quoted(dated_by)), **flags})
+    records = [
+        f"""struct({string_literal(name)} AS window_name, count_if({inside}) AS n_rows,
+                   min(_key) FILTER (WHERE {inside}) AS min_key, max(_key) FILTER (WHERE {inside}) AS max_key,
+                   min(_time) FILTER (WHERE {inside}) AS _min, max(_time) FILTER (WHERE {inside}) AS _max)"""
+        for name, inside in zip(windows, flags)
+    ]
+    bounds = flagged.selectExpr(f"array({', '.join(records)}) AS records").selectExpr("inline(records)")
     in_seconds = {f"{edge}_{dated_by}": cut_to_seconds(F.col(f"_{edge}")) for edge in ("min", "max")}
     return bounds.withColumns(in_seconds).drop("_min", "_max")
 

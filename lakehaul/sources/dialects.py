@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql.types import DateType, StructField, TimestampNTZType
 
-from lakehaul.functions.names import TableName, quoted
+from lakehaul.functions.names import TableName
 from lakehaul.functions.times import MICROS_PER_DAY
 from lakehaul.plans.ranges import KeyRange
 
@@ -153,22 +153,6 @@ class Derby(Dialect):
         return isinstance(field.dataType, TimestampNTZType) and not is_time_of_day(field)
 
 
-class SparkSql(Dialect):
-    """Spark's own spelling, so that one range can filter both a source and its lake table."""
-
-    def quote(self, name: str) -> str:
-        return quoted(name)
-
-    def _text(self, text: str) -> str:
-        return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-    def _timestamp(self, text: str, zoned: bool) -> str:
-        return f"{'TIMESTAMP_LTZ' if zoned else 'TIMESTAMP_NTZ'} '{text}'"
-
-
-SPARK_SQL = SparkSql()
-
-
 def dialect_for(url: str) -> Dialect:
     """The dialect for a JDBC URL; standard SQL for a database that has none of its own here."""
     known = {"sqlserver": SqlServer, "derby": Derby}

@@ -133,6 +133,10 @@ class JdbcTable:
                 return column
         raise UnsuitableKey(f"{self.name} has no column {name!r}")
 
+    def quoted(self, name: str) -> str:
+        """A column's name as it must stand in a statement."""
+        return self.database.dialect.quote(self.column(name).name)
+
     def where(self, condition: str | None) -> JdbcTable:
         """Narrow the rows by trusted SQL text in the source's dialect. None or blank text keeps all."""
         if condition is None or not condition.strip():
@@ -148,6 +152,9 @@ class JdbcTable:
         found = self.column(column)
         return self.database.dialect.within(found.name, key_range.as_type(found.dataType))
 
+    def null_condition(self, column: str) -> str:
+        return f"{self.quoted(column)} IS NULL"
+
     def select(self, expressions: str) -> str:
         """A statement over these rows. Each condition is enclosed, so an OR in one cannot escape another."""
         dialect = self.database.dialect
@@ -157,8 +164,7 @@ class JdbcTable:
 
     def key_bounds(self, key: str) -> DataFrame:
         """One row with `lo` and `hi`, the smallest and greatest key, found inside the database."""
-        quote = self.database.dialect.quote
-        column = quote(self.column(key).name)
+        quote, column = self.database.dialect.quote, self.quoted(key)
         return self.query(self.select(f"MIN({column}) AS {quote('lo')}, MAX({column}) AS {quote('hi')}"))
 
     def query(self, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:

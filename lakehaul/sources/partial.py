@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakehaul.errors import UnsuitableKey
 from lakehaul.operators.frames import select_names
 from lakehaul.plans.ranges import KeyRange
 from lakehaul.scratch import materialize
-from lakehaul.sources.dialects import SPARK_SQL
 from lakehaul.sources.jdbc import JdbcTable
-from lakehaul.sources.scans import range_scan, read_over_connections, sorts_like_spark
+from lakehaul.sources.scans import read_splits
+from lakehaul.sources.splits import Split, plan_chunks, plan_ranges, sorts_like_spark, spread_heavy
 
 
 class Source(Protocol):
@@ -36,18 +39,28 @@ class JdbcSource:
     table: JdbcTable
     split_key: str
     connections: int = 8
+    spread_key: str | None = None
     max_ranges: int = 10_000
 
     def fetch(self, columns: Sequence[str] | None = None) -> DataFrame:
-        return materialize(range_scan(self.table, self.split_key, self.connections, columns))
+        return self._fetch_all(self.table, columns)
 
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
         if not sorts_like_spark(self.table, by):
             raise UnsuitableKey(f"the database may order {by!r} differently, so its ranges would not match the lake's")
         if len(ranges) == 1:
-            return materialize(range_scan(self.table.within(by, ranges[0]), self.split_key, self.connections, columns))
-        conditions = [self.table.range_condition(by, part) for part in ranges] or ["1 = 0"]
-        return materialize(read_over_connections(self.table, conditions, self.connections, columns))
+            return self._fetch_all(self.table.within(by, ranges[0]), columns)
+        splits = [Split(self.table.range_condition(by, part), 0) for part in ranges] or [Split("1 = 0", 0)]
+        return materialize(read_splits(self.table, splits, self.connections, columns))
+
+    def _fetch_all(self, table: JdbcTable, columns: Sequence[str] | None) -> DataFrame:
+        if sorts_like_spark(table, self.split_key):
+            splits = plan_ranges(table, self.split_key, self.connections)
+        else:
+            splits = plan_chunks(table, self.split_key, 1, self.connections, max_chunks=self.connections)
+        if self.spread_key:
+            splits = spread_heavy(table, splits, self.spread_key, self.connections)
+        return materialize(read_splits(table, splits, self.connections, columns))
 
 
 @dataclass(frozen=True)
@@ -61,5 +74,5 @@ class FrameSource:
         return select_names(self.rows, columns or self.rows.columns)
 
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
-        condition = " OR ".join(SPARK_SQL.within(by, part.as_type(self.rows.schema[by].dataType)) for part in ranges)
-        return select_names(self.rows.where(condition or "false"), columns or self.rows.columns)
+        inside = [part.as_type(self.rows.schema[by].dataType).holds(by) for part in ranges]
+        return select_names(self.rows.where(reduce(operator.or_, inside, F.lit(False))), columns or self.rows.columns)

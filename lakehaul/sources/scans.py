@@ -1,76 +1,33 @@
-"""Read a whole source table over several connections, in one pass or in key chunks.
-
-Either way the statements cover every row exactly once, rows with a null key included. Bounds and
-chunk starts only divide the work, so they may be stale by the time the rows are read.
-"""
+"""Read a whole source table over a limited number of connections, in one pass or in key chunks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from lakehaul.errors import UnsuitableKey
-from lakehaul.operators.frames import collect_values
-from lakehaul.plans.chunks import chunks_by_keys, widened_chunk
-from lakehaul.plans.ranges import equal_width_cuts, ranges_between
-from lakehaul.sources.dialects import is_time_of_day
 from lakehaul.sources.jdbc import JdbcTable
-
-# Beyond this many chunks, neighbours are joined. That bounds the plan and leaves no row out.
-MAX_CHUNKS = 100_000
-
-
-class Chunk(NamedTuple):
-    """One statement's share of a table: its condition, and about how many rows it holds."""
-
-    condition: str
-    n_rows: int
+from lakehaul.sources.splits import Split, plan_chunks, plan_ranges, spread_heavy
 
 
-def sorts_like_spark(table: JdbcTable, key: str) -> bool:
-    """Whether every database orders this column as Spark does. Text follows the database's collation."""
-    column = table.column(key)
-    is_measurable = isinstance(column.dataType, NumericType | DateType | TimestampNTZType | TimestampType)
-    return is_measurable and not is_time_of_day(column)
-
-
-def plan_ranges(table: JdbcTable, key: str, connections: int = 8, alias: str | None = None) -> list[str]:
-    """Conditions for up to `connections` equal-width ranges of a number, date or timestamp key.
+def range_scan(
+    table: JdbcTable,
+    key: str,
+    connections: int = 8,
+    *,
+    columns: Sequence[str] | None = None,
+    spread_key: str | None = None,
+    balanced: bool = True,
+) -> DataFrame:
+    """Read a table in one parallel pass over ranges of `key`, as planned by `plan_ranges`.
 
-    They name the key by `alias` if they are meant for a statement that renames it.
+    With `spread_key`, an integer column that does not change, the rows of a hot key are shared
+    among all connections.
     """
-    if not sorts_like_spark(table, key):
-        raise UnsuitableKey(f"{key!r} has no width to divide; load {table.name} in chunks or by another key")
-    [(lo, hi)] = collect_values(table.key_bounds(key))
-    dialect, column = table.database.dialect, alias or table.column(key).name
-    first, *rest = (dialect.within(column, part) for part in ranges_between(equal_width_cuts(lo, hi, connections)))
-    return [f"{first} OR {dialect.quote(column)} IS NULL", *rest]
-
-
-def range_scan(table: JdbcTable, key: str, connections: int = 8, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a table in one parallel pass over equal-width ranges of `key`."""
-    return table.read(columns, plan_ranges(table, key, connections))
-
-
-def plan_chunks(
-    table: JdbcTable, key: str, keys_per_chunk: int = 100, connections: int = 8, max_chunks: int = MAX_CHUNKS
-) -> list[Chunk]:
-    """Chunks of `keys_per_chunk` distinct keys in key order, followed by one for the null key."""
-    if keys_per_chunk < 1:
-        raise ValueError("a chunk needs at least one key")
-    if sorts_like_spark(table, key):
-        starts, null_rows = _rank_in_spark(table, key, keys_per_chunk, connections, max_chunks)
-    elif isinstance(table.column(key).dataType, StringType):
-        starts, null_rows = _rank_in_database(table, key, keys_per_chunk, connections, max_chunks)
-    else:
-        raise UnsuitableKey(f"{key!r} is not a number, date, timestamp or text column")
-    ranges = ranges_between([lo for lo, _ in starts[1:]])
-    sizes = [n_rows for _, n_rows in starts] or [0]
-    keyed = [Chunk(table.range_condition(key, part), n_rows) for part, n_rows in zip(ranges, sizes)]
-    return [*keyed, Chunk(f"{table.database.dialect.quote(table.column(key).name)} IS NULL", null_rows)]
+    splits = plan_ranges(table, key, connections, balanced)
+    if spread_key:
+        splits = spread_heavy(table, splits, spread_key, connections)
+    return read_splits(table, splits, connections, columns)
 
 
 def chunked_scan(
@@ -78,98 +35,42 @@ def chunked_scan(
     key: str,
     keys_per_chunk: int = 100,
     connections: int = 8,
+    *,
     spread_key: str | None = None,
     chunks_per_batch: int = 1_000,
 ) -> Iterator[DataFrame]:
-    """Read a table as batches of key chunks, each batch one Spark job over at most `connections`.
+    """Read a table as batches of key chunks, each batch one Spark job. `spread_key` is as in `range_scan`.
 
     Short statements spare the database, and a lost executor repeats only its share of one batch.
-    With `spread_key`, an integer column that does not change, a chunk that holds a hot key is
-    shared among all connections instead of keeping one busy long after the others are done.
     """
-    if connections < 1 or chunks_per_batch < 1:
-        raise ValueError("a scan needs at least one connection and one chunk per batch")
-    shares = _shares(table, spread_key, connections) if spread_key else []
-    chunks = plan_chunks(table, key, keys_per_chunk, connections)
-    heavy = _heavy_rows(sum(chunk.n_rows for chunk in chunks), connections)
-    conditions = []
-    for chunk in chunks:
-        pieces = [f"{chunk.condition} AND {share}" for share in shares if chunk.n_rows > heavy]
-        conditions += pieces or [chunk.condition]
-    for first in range(0, len(conditions), chunks_per_batch):
-        yield read_over_connections(table, conditions[first : first + chunks_per_batch], connections)
-
-
-def read_over_connections(
-    table: JdbcTable, conditions: Sequence[str], connections: int, columns: Sequence[str] | None = None
+    if chunks_per_batch < 1:
+        raise ValueError("a batch needs at least one chunk")
+    splits = plan_chunks(table, key, keys_per_chunk, connections)
+    for first in range(0, len(splits), chunks_per_batch):
+        batch = splits[first : first + chunks_per_batch]
+        if spread_key:
+            batch = spread_heavy(table, batch, spread_key, connections)
+        yield read_splits(table, batch, connections)
+
+
+def read_splits(
+    table: JdbcTable, splits: Sequence[Split], connections: int, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read the rows of disjoint conditions with no more than `connections` statements open at once."""
-    # A coalesced task takes consecutive statements. Dealing them out keeps heavy neighbours apart.
-    dealt = [condition for lane in range(connections) for condition in conditions[lane::connections]]
-    return table.read(columns, dealt).coalesce(connections)
-
-
-def _heavy_rows(n_rows: int, connections: int) -> int:
-    """A chunk is heavy if it has over half the rows that one connection should read in all."""
-    return n_rows // (2 * connections)
-
-
-def _shares(table: JdbcTable, spread_key: str, n_shares: int) -> list[str]:
-    """Conditions that between them take every row once, by the remainder of `spread_key`."""
-    dialect, column = table.database.dialect, table.column(spread_key)
-    if not isinstance(column.dataType, IntegralType):
-        raise UnsuitableKey(f"{spread_key!r} is not an integer column")
-    remainder = dialect.remainder(f"COALESCE({dialect.quote(column.name)}, 0)", n_shares)
-    return [f"ABS({remainder}) = {share}" for share in range(n_shares)]
-
-
-def _key_counts(table: JdbcTable, key: str) -> str:
-    dialect = table.database.dialect
-    column = dialect.quote(table.column(key).name)
-    counted = f"{column} AS {dialect.quote('key')}, {dialect.count}(*) AS {dialect.quote('n_rows')}"
-    return f"{table.select(counted)} GROUP BY {column}"
-
-
-def _rank_in_spark(
-    table: JdbcTable, key: str, keys_per_chunk: int, connections: int, max_chunks: int
-) -> tuple[list[tuple[Any, int]], int]:
-    """First key and rows of each chunk, and the rows with a null key.
-
-    The database counts each key's rows, range by range in parallel, and Spark ranks the keys.
-    """
-    counts = table.query(_key_counts(table, key), plan_ranges(table, key, connections, alias="key"))
-    chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks, in_ranges=True)
-    found = dict(collect_values(chunks.select("lo", "n_rows")))
-    null_rows = found.pop(None, 0)
-    return sorted(found.items()), null_rows
-
-
-def _rank_in_database(
-    table: JdbcTable, key: str, keys_per_chunk: int, connections: int, max_chunks: int
-) -> tuple[list[tuple[str, int]], int]:
-    """As `_rank_in_spark`, for text keys.
-
-    Ranges planned in one collation and applied in another would overlap or leave gaps, so the
-    database ranks the keys itself. It returns only those that begin a chunk, as every hot key does.
-    """
-    dialect = table.database.dialect
-    quote, count, column = dialect.quote, dialect.count, dialect.quote(table.column(key).name)
-    totals = f"{count}(DISTINCT {column}) AS n_keys, {count}({column}) AS keyed_rows, {count}(*) AS all_rows"
-    n_keys, keyed_rows, all_rows = table.query(table.select(totals)).first()
-
-    numbered = dialect.numbered(_key_counts(table.where(f"{column} IS NOT NULL"), key), "key", "place")
-    place_in_chunk = dialect.remainder(f"{quote('place')} - 1", widened_chunk(n_keys, keys_per_chunk, max_chunks))
-    is_hot = f"{quote('n_rows')} > {_heavy_rows(all_rows, connections)}"
-    found = table.query(f"SELECT * FROM ({numbered}) n WHERE {place_in_chunk} = 0 OR {is_hot}").collect()
-    starts = sorted((start for start in found if _survives_as_literal(start.key)), key=lambda start: start.place)
-    other_rows = (keyed_rows - sum(start.n_rows for start in starts)) // max(len(starts), 1)
-    return [(start.key, start.n_rows + other_rows) for start in starts], all_rows - keyed_rows
+    """Read disjoint splits with no more than `connections` statements open at once."""
+    conditions = [split.condition for lane in deal_splits(splits, connections) for split in lane]
+    return table.read(columns, conditions).coalesce(connections)
 
 
-def _survives_as_literal(text: str) -> bool:
-    """Whether every database reads the quoted text back unchanged.
+def deal_splits(splits: Sequence[Split], n_lanes: int) -> list[list[Split]]:
+    """Deal splits into lanes of about equal rows, the heaviest first.
 
-    Some treat backslashes and control characters specially, and `?` or U+FFFD may stand for a
-    character lost in transport. Such a key just does not begin a chunk; the one before takes its rows.
+    `coalesce` gives each task a run of consecutive partitions, so each lane gets as many splits as
+    its run is long. Only the balance depends on that, never the rows.
     """
-    return text.isprintable() and not any(character in text for character in "\\?\ufffd")
+    room = [(lane + 1) * len(splits) // n_lanes - lane * len(splits) // n_lanes for lane in range(n_lanes)]
+    lanes, rows = [[] for _ in range(n_lanes)], [0] * n_lanes
+    for split in sorted(splits, key=lambda split: -split.n_rows):
+        lightest = min((lane for lane in range(n_lanes) if len(lanes[lane]) < room[lane]), key=rows.__getitem__)
+        lanes[lightest].append(split)
+        rows[lightest] += split.n_rows + 1
+    return lanes

@@ -10,11 +10,14 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 _DELETE_THREADS = 8
+# Spark's readers take these characters in a path for a pattern.
+_GLOB_CHARACTERS = frozenset("*?[]{}")
 _RENAMING = threading.Lock()
 
 
@@ -26,8 +29,12 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if _GLOB_CHARACTERS.intersection(root):
+            raise ValueError(f"{root!r} would be read as a file pattern")
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(self._settings)
         self._made: set[str] = set()
         self.root: str = self._fs.makeQualified(self._path(root)).toString()
 
@@ -52,36 +59,49 @@ class Storage:
             modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
             yield status.getPath().toString(), status.getLen(), modified_at
 
+    def parquet_footers(self, folder: str, at_most: int) -> list[tuple[str, int, int]] | None:
+        """Name, size and rows of each Parquet file that Spark wrote to a folder; None if there are too many."""
+        statuses = self._fs.globStatus(self._path(folder, "part-*"))
+        if len(statuses) > at_most:
+            return None
+        read_footer, files = self._apache.parquet.hadoop.ParquetFileReader.readFooter, []
+        for status in statuses:
+            row_groups = read_footer(self._settings, status).getBlocks().toArray()
+            files.append((status.getPath().getName(), status.getLen(), sum(part.getRowCount() for part in row_groups)))
+        return files
+
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_once(self, path: str, text: str) -> bool:
-        """Make a file appear whole. Return false, and change nothing, if it is already there."""
+        """Make a file appear whole. Return false, and change nothing, if it is already there.
+
+        Between processes this holds where the file system has hard links or a rename that refuses
+        to overwrite, as HDFS does. On other stores it holds only among the threads of one process.
+        """
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
         self._made.add(draft)
         try:
-            try:
+            with closing(self._fs.create(self._path(draft), False)) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
-            return self._claim_name(draft, path)
+            is_posix = os.name == "posix" and self.root.startswith("file:")
+            return self._link(draft, path) if is_posix else self._rename(draft, path)
         finally:
             self.discard(draft)
 
-    def _claim_name(self, draft: str, path: str) -> bool:
-        if os.name == "posix" and self.root.startswith("file:"):
-            # A POSIX rename overwrites its target, while a hard link fails on it.
-            try:
-                os.link(draft.removeprefix("file:"), path.removeprefix("file:"))
-            except FileExistsError:
-                return False
-            return True
+    def _link(self, draft: str, path: str) -> bool:
+        """A POSIX rename overwrites its target, while a hard link fails on it. Some network mounts have no links."""
+        try:
+            os.link(draft.removeprefix("file:"), path.removeprefix("file:"))
+        except FileExistsError:
+            return False
+        except OSError:
+            return self._rename(draft, path)
+        return True
+
+    def _rename(self, draft: str, path: str) -> bool:
         with _RENAMING:
             if self.exists(path):
                 return False

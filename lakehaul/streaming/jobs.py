@@ -14,6 +14,7 @@ from lakehaul.lake.edits import merge_changes
 from lakehaul.lake.table import LakeTable, StreamBatch
 from lakehaul.operators.changes import UPDATE, ChangeSet
 from lakehaul.operators.feeds import FeedLayout, hourly_lag, latest_changes
+from lakehaul.operators.frames import gather_if_few
 from lakehaul.scratch import materialize
 from lakehaul.streaming.runner import Progress, start
 
@@ -47,11 +48,12 @@ def land_changes(
     quarantine.create(judged.schema)
 
     def route(rows: DataFrame, batch: StreamBatch) -> None:
-        rows = materialize(rows)
+        stored = materialize(rows)
+        rows = gather_if_few(stored, stored.count())
         if not quarantine.has_applied(batch):
-            quarantine.append(rows.where("reason IS NOT NULL").hint("rebalance"), batch=batch)
+            quarantine.append(rows.where("reason IS NOT NULL"), batch=batch)
         if not table.has_applied(batch):
-            table.append(rows.where("reason IS NULL").drop("reason").hint("rebalance"), batch=batch)
+            table.append(rows.where("reason IS NULL").drop("reason"), batch=batch)
 
     return start(judged, route, progress)
 
@@ -68,7 +70,7 @@ def track_lag(
 def _merge_updates(updates: DataFrame, layout: FeedLayout, table: LakeTable, progress: Progress) -> StreamingQuery:
     def merge(rows: DataFrame, batch: StreamBatch) -> None:
         # A replayed batch must be computed as well, or the stream's state would miss it.
-        changes = ChangeSet(rows, layout.keys, layout.op)
+        changes = ChangeSet(rows, layout.keys, layout.op, check=False)
         if not table.has_applied(batch):
             merge_changes(table, changes, batch)
 
