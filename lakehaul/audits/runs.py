@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul.functions.dates import count_placeholders, resolved_condition
+from lakehaul.functions.dates import count_placeholders, mistyped_placeholders, resolved_condition
 from lakehaul.functions.names import target_name, unicode_lower
 from lakehaul.functions.times import as_utc, utc_date
 from lakehaul.operators.frames import spread_if_small
@@ -36,6 +36,19 @@ def sent_conditions(load_runs: DataFrame) -> DataFrame:
     )
 
 
+def find_mistyped_placeholders(load_runs: DataFrame) -> DataFrame:
+    """Per target, each text in braces that is no placeholder, such as `{hoje-3}`, and so reached the source as typed.
+
+    A database may well accept it as ordinary text and select the wrong rows, so `n_ok` counts the
+    runs that nevertheless succeeded.
+    """
+    typos = F.explode(F.array_distinct(mistyped_placeholders(F.col("conds")))).alias("typed")
+    uses = with_target_name(load_runs).select("target_name", "outcome", "started_at", typos)
+    return uses.groupBy("target_name", "typed").agg(
+        F.expr("count(*) AS n_runs"), F.expr("count_if(outcome = 'ok') AS n_ok"), F.expr("max(started_at) last_started")
+    )
+
+
 def find_name_collisions(load_runs: DataFrame) -> DataFrame:
     """The sources that share their target with another source, so that their loads overwrite each other."""
     sources = with_target_name(
@@ -48,14 +61,19 @@ def find_name_collisions(load_runs: DataFrame) -> DataFrame:
     return colliding.select(*SOURCE_NAME_PARTS, "target_name", "n_sources", "n_runs", "last_started")
 
 
+def _timed_runs(load_runs: DataFrame, now: datetime) -> DataFrame:
+    """The runs that took some time. One that is running lasts until `now`; when a killed one ended is unknown."""
+    end = F.coalesce("ended_at", F.when(F.col("outcome") == "running", F.lit(as_utc(now))))
+    return load_runs.withColumn("ended_at", end).where("ended_at > started_at")
+
+
 def find_overlaps(load_runs: DataFrame, now: datetime) -> DataFrame:
     """The runs that overlapped others on their target: how many, and the connections open at their start.
 
     No pairs are formed. A run overlaps those that start before its end, less those that had ended
     by its start, and both counts are running totals over the target's starts and ends.
     """
-    end = F.coalesce("ended_at", F.when(F.col("outcome") == "running", F.lit(as_utc(now))))
-    runs = with_target_name(load_runs).withColumn("ended_at", end).where("ended_at > started_at")
+    runs = with_target_name(_timed_runs(load_runs, now))
     # At one instant ends come first, then starts, then each starting run looks at what is in progress.
     events = runs.selectExpr(
         "target_name",
@@ -80,6 +98,24 @@ def find_overlaps(load_runs: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def connection_peaks(load_runs: DataFrame, now: datetime) -> DataFrame:
+    """Per source server and UTC day on which loads started: the most connections open at one of these starts.
+
+    Each load keeps to its own limit, but a server feels their sum. `peak_at` is the first start
+    that reached the peak. Connections are a running total over the server's starts and ends.
+    """
+    events = _timed_runs(load_runs, now).select(
+        unicode_lower("server_name").alias("server_name"),
+        F.expr("stack(2, started_at, 1, BIGINT(cores), ended_at, 0, -BIGINT(cores)) AS (moment, started, opened)"),
+    )
+    moments = events.groupBy("server_name", "moment").agg(F.expr("sum(started) started"), F.expr("sum(opened) opened"))
+    starts = scan_groups(moments, ["server_name"], ["moment"], totals={"before": F.col("opened")}).where("started > 0")
+    days = starts.groupBy("server_name", utc_date("moment").alias("run_date")).agg(
+        F.expr("sum(started) AS n_runs"), F.expr("min(struct(-(before + opened) AS minus_open, moment)) AS peak")
+    )
+    return days.selectExpr("*", "-peak.minus_open AS peak_connections", "peak.moment AS peak_at").drop("peak")
+
+
 def freshness(load_runs: DataFrame, now: datetime, interval: timedelta = timedelta(days=1)) -> DataFrame:
     """Per target: its last published load, the attempts that broke since, and whether a load is overdue."""
     runs = with_target_name(load_runs)

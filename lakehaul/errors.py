@@ -5,6 +5,10 @@ class LakehaulError(Exception):
     """Base class of the errors that this library raises on purpose."""
 
 
+class InvalidConfig(LakehaulError):
+    """The lake's description cannot be read, or lacks or misspells a setting."""
+
+
 class NameCollision(LakehaulError):
     """Two columns, or two source tables, would get the same name in the lake."""
 

@@ -74,6 +74,12 @@ def count_placeholders(condition: Column) -> Column:
     return F.coalesce(F.regexp_count(condition, F.lit(PLACEHOLDER)), F.lit(0))
 
 
+def mistyped_placeholders(condition: Column) -> Column:
+    """The texts in innermost braces that are not placeholders, as an array."""
+    braced = F.regexp_extract_all(condition, F.lit(r"\{[^{}]*\}"), 0)
+    return F.filter(braced, lambda text: ~text.rlike(PLACEHOLDER))
+
+
 def resolved_condition(condition: Column, run_date: Column) -> Column:
     """`resolve_condition` for columns. It gives null where a date leaves the years 1 to 9999."""
     anchor_dates = F.create_map(

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakehaul.errors import NameCollision
 from lakehaul.functions.names import quoted, string_literal
 from lakehaul.functions.times import as_utc
-from lakehaul.lake.maintenance import Retention
 from lakehaul.lake.root import LoadTarget
 
 # Table properties beyond the write settings: no shuffle on write, hashed object keys, cheap row changes.
@@ -39,14 +38,14 @@ class IcebergLake(LoadTarget):
     def table(self, name: str) -> IcebergTable:
         return IcebergTable(self, name.lower())
 
-    def maintain(self, name: str, retention: Retention = Retention(), rewrite_all: bool = True) -> list[str]:
+    def maintain(self, name: str, rewrite_all: bool = True) -> list[str]:
         """Compact a table, and return the statements that expire its snapshots and remove its orphans.
 
         Those two delete files of earlier runs, which this library leaves to the table's owner.
         """
         table = self.table(name)
         table.compact(rewrite_all)
-        return table.cleanup_statements(retention)
+        return table.cleanup_statements()
 
 
 @dataclass(frozen=True)
@@ -91,8 +90,8 @@ class IcebergTable:
         options = f"map('partial-progress.enabled', 'true', 'rewrite-all', '{str(rewrite_all).lower()}')"
         return self.lake.spark.sql(self._call("rewrite_data_files", options=options))
 
-    def cleanup_statements(self, retention: Retention = Retention()) -> list[str]:
-        now = self.lake.now()
+    def cleanup_statements(self) -> list[str]:
+        now, retention = self.lake.now(), self.lake.retention
         expired_before, orphaned_before = _instant(now - retention.version_age), _instant(now - retention.orphan_age)
         return [
             self._call("expire_snapshots", older_than=expired_before, retain_last=str(retention.keep_versions)),

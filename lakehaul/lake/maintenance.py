@@ -66,10 +66,10 @@ class MaintenanceReport:
     orphans: Cleanup
 
 
-def maintain(table: LakeTable, retention: Retention = Retention(), rewrite_all: bool = True) -> MaintenanceReport:
+def maintain(table: LakeTable, rewrite_all: bool = True) -> MaintenanceReport:
     """Compact, expire, then clear orphans. Compaction makes the old files obsolete and expiry frees them."""
     compaction = compact(table, rewrite_all)
-    now = table.lake.now()
+    now, retention = table.lake.now(), table.lake.retention
     expiry = expire(table, now - retention.version_age, retention.keep_versions)
     return MaintenanceReport(compaction, expiry, clear_orphans(table, now - retention.orphan_age))
 

@@ -33,10 +33,12 @@ class LoadTarget(ABC):
         *,
         staging_root: str | None = None,
         settings: WriteSettings = WriteSettings(),
+        retention: Retention = Retention(),
         clock: Callable[[], datetime] = utc_now,
     ):
         self.spark = spark
         self.settings = settings
+        self.retention = retention
         self.clock = clock
         self.storage = Storage(spark, root)
         self.staging_storage = Storage(spark, staging_root or f"{self.storage.root}/staging")
@@ -56,8 +58,8 @@ class LoadTarget(ABC):
         """A table, existing or not, that offers `check_source`, `replace` and `read`."""
 
     @abstractmethod
-    def maintain(self, name: str, retention: Retention = Retention(), rewrite_all: bool = True):
-        """Do a table's upkeep and report on it."""
+    def maintain(self, name: str, rewrite_all: bool = True):
+        """Do a table's upkeep under the lake's retention, and report on it."""
 
 
 class Lake(LoadTarget):
@@ -84,6 +86,6 @@ class Lake(LoadTarget):
         newest = [VersionLog(self.storage, log).newest() for log in logs]
         return [self.table(name) for name in sorted(version.target_name for version in newest if version)]
 
-    def maintain(self, name: str, retention: Retention = Retention(), rewrite_all: bool = True) -> MaintenanceReport:
+    def maintain(self, name: str, rewrite_all: bool = True) -> MaintenanceReport:
         """Compact a table, expire its old versions and clear away its orphan files."""
-        return maintain(self.table(name), retention, rewrite_all)
+        return maintain(self.table(name), rewrite_all)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.operators.joins import join_lookup
@@ -45,17 +45,21 @@ def _join_light_bins(bins: DataFrame, group_bytes: int) -> DataFrame:
     than there are classes. The others keep a group to themselves.
     """
     n_light = _SIZE_CLASSES + 1
-    ranked = scan_groups(bins, ["target_name"], ["_bytes", "_bin"], totals={"_rank": F.lit(1)})
-    ranked = materialize(ranked)
-    fits = f"size(state.numbers) > 0 AND state.filled + bytes <= {group_bytes}"
-    numbers = f"""aggregate(
-        array_sort(collect_list(_bytes)),
-        struct(CAST(array() AS ARRAY<BIGINT>) AS numbers, -1L AS last, 0L AS filled),
-        (state, bytes) -> IF({fits},
-            struct(array_append(state.numbers, state.last) AS numbers, state.last AS last,
-                   state.filled + bytes AS filled),
-            struct(array_append(state.numbers, state.last + 1) AS numbers, state.last + 1 AS last, bytes AS filled)),
-        state -> state.numbers) AS _numbers"""
-    light = ranked.where(f"_rank < {n_light}").groupBy("target_name").agg(F.expr(numbers))
-    group_no = f"IF(_rank < {n_light}, _numbers[CAST(_rank AS INT)], array_max(_numbers) + 1 + _rank - {n_light})"
-    return join_lookup(ranked, light, ["target_name"], "inner").selectExpr("target_name", "_bin", f"{group_no} group_no")
+    ranked = materialize(scan_groups(bins, ["target_name"], ["_bytes", "_bin"], totals={"_rank": F.lit(1)}))
+    light = ranked.where(F.col("_rank") < n_light).groupBy("target_name").agg(F.collect_list("_bytes").alias("_sizes"))
+    numbered = light.select("target_name", _next_fit(F.array_sort("_sizes"), group_bytes).alias("_numbers"))
+    group_no = f"IF(_rank < {n_light}, _numbers[INT(_rank)], array_max(_numbers) + 1 + _rank - {n_light}) AS group_no"
+    return join_lookup(ranked, numbered, ["target_name"], "inner").selectExpr("target_name", "_bin", group_no)
+
+
+def _next_fit(sizes: Column, group_bytes: int) -> Column:
+    """The group of each size in an array, if a group is closed as soon as the next size does not fit."""
+
+    def place(placed: Column, size: Column) -> Column:
+        last = F.element_at(placed, -1)
+        joined = F.struct(last["number"].alias("number"), (last["filled"] + size).alias("filled"))
+        alone = F.struct((last["number"] + 1).alias("number"), size.alias("filled"))
+        return F.array_append(placed, F.when(joined["filled"] <= group_bytes, joined).otherwise(alone))
+
+    before_first = F.expr("array(struct(-1L AS number, BIGINT(NULL) AS filled))")
+    return F.slice(F.aggregate(sizes, before_first, place)["number"], 2, F.size(sizes))

@@ -49,6 +49,20 @@ def resolve_load_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.sent_conditions(read(spark, data_dir, "load_runs"))
 
 
+def mistyped_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled date placeholders that were sent to a source unresolved, per target."""
+    return runs.find_mistyped_placeholders(read(spark, data_dir, "load_runs"))
+
+
+MISTYPED_PLACEHOLDERS_SQL = f"""
+SELECT target_name, typed, count(*) AS n_runs, count(*) FILTER (outcome = 'ok') AS n_ok, max(started_at) AS last_started
+FROM (SELECT *, unnest(list_distinct(regexp_extract_all(conds, '[{{][^{{}}]*[}}]'))) AS typed
+      FROM ({RUNS_WITH_TARGET_SQL}))
+WHERE NOT regexp_full_match(typed[2:-2], '(hoje|ontem|inicio_mes|inicio_ano)([+-][0-9]+d)?')
+GROUP BY target_name, typed
+"""
+
+
 def target_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different source tables whose loads overwrite each other."""
     return runs.find_name_collisions(read(spark, data_dir, "load_runs"))
@@ -69,10 +83,12 @@ def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.find_overlaps(read(spark, data_dir, "load_runs"), NOW)
 
 
-OVERLAPPING_RUNS_SQL = f"""
+TIMED_RUNS_SQL = f"""
 WITH runs AS (
     SELECT *, coalesce(ended_at, IF(outcome = 'running', TIMESTAMPTZ '2024-03-15 12:00:00+00', NULL)) AS stopped_at
     FROM ({RUNS_WITH_TARGET_SQL}) WHERE stopped_at > started_at)
+"""
+OVERLAPPING_RUNS_SQL = f"""{TIMED_RUNS_SQL}
 SELECT a.run_id, a.target_name, count(*) - 1 AS n_overlaps,
        (sum(b.cores) FILTER (b.started_at <= a.started_at))::BIGINT AS connections_at_start
 FROM runs a JOIN runs b ON a.target_name = b.target_name AND a.started_at < b.stopped_at AND b.started_at < a.stopped_at
@@ -81,6 +97,23 @@ HAVING count(*) > 1
 """
 
 
+def source_connection_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most connections that loads held open on each source server, per day."""
+    return runs.connection_peaks(read(spark, data_dir, "load_runs"), NOW)
+
+
+SOURCE_CONNECTION_PEAKS_SQL = f"""{TIMED_RUNS_SQL},
+starts AS (
+    SELECT a.run_id, lower(a.server_name) AS server_name, a.started_at, sum(b.cores)::BIGINT AS connections
+    FROM runs a JOIN runs b
+      ON lower(a.server_name) = lower(b.server_name) AND b.started_at <= a.started_at AND a.started_at < b.stopped_at
+    GROUP BY 1, 2, 3)
+SELECT server_name, make_timestamp(epoch_us(started_at))::DATE AS run_date, count(*) AS n_runs,
+       max(connections) AS peak_connections, first(started_at ORDER BY connections DESC, started_at) AS peak_at
+FROM starts GROUP BY 1, 2
+"""
+
+
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tables have missed their daily load, and how many attempts broke since the last good one."""
     return runs.freshness(read(spark, data_dir, "load_runs"), NOW)
