@@ -59,6 +59,12 @@ class Commands:
         window = DateWindow(self._args.start, self._args.end)
         _print_version(refresh.reload_window(*self._table_and_source(), self._args.dated_by, window, self._run_date))
 
+    def backfill(self) -> None:
+        """Catch up on the missed daily runs of a listed table, each of which reloads the day before it."""
+        columns, runs = (self._args.dated_by, self._args.amount), (self._args.first_run, self._run_date)
+        for day in sorted(refresh.backfill_days(*self._table_and_source(), *columns, *runs).collect()):
+            _print(target=self._args.target, **day.asDict())
+
     def upsert(self) -> None:
         """Upsert the rows of a listed table that were modified since its last load."""
         _print_version(refresh.upsert_modified(*self._table_and_source(), self._args.keys, self._args.modified_at))
@@ -147,6 +153,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("--start", required=True, help="the window's first day, such as {hoje-3d}")
     add("--end", help="the day after the window, such as {hoje} (default: no end)")
 
+    add = command(Commands.backfill)
+    add("--dated-by", required=True, help="the date or timestamp column")
+    add("--amount", required=True, help="the column to add up in the report")
+    add("--first-run", required=True, type=date.fromisoformat, help="the first missed run; the last is the run date")
+
     add = command(Commands.upsert)
     add("--keys", required=True, nargs="+", help="the columns that identify a row")
     add("--modified-at", required=True, help="the column with a row's last edit")

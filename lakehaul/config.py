@@ -61,16 +61,21 @@ class Config:
 
     def spec(self, options: Mapping[str, Any]) -> LoadSpec:
         """A load from the fields of `LoadSpec`. `database` names a section, by default the table's first part."""
-        where = f"table {options.get('table', 'without a name')}"
-        name = _build(where, TableName.of, {"name": options.get("table", "")})
-        return _build(where, LoadSpec, {**options, "database": self.database(options.get("database", name.database))})
+        name = _table_name(options)
+        database = self.database(options.get("database", name.database))
+        return _build(f"table {name}", LoadSpec, {**options, "database": database})
 
     def specs(self, targets: Sequence[str] = ()) -> list[LoadSpec]:
         """The listed loads that go to these targets, or all of them."""
-        specs, wanted = [self.spec(options) for options in self.tables], {target.lower() for target in targets}
-        if unknown := sorted(wanted - {spec.target for spec in specs}):
+        listed = [_table_name(options).target for options in self.tables]
+        wanted = {target.lower() for target in targets or listed}
+        if unknown := sorted(wanted.difference(listed)):
             raise InvalidConfig(f"no listed table is loaded into {', '.join(unknown)}")
-        return [spec for spec in specs if spec.target in wanted or not wanted]
+        return [self.spec(options) for options, target in zip(self.tables, listed) if target in wanted]
+
+
+def _table_name(options: Mapping[str, Any]) -> TableName:
+    return _build("[[tables]]", TableName.of, {"name": options.get("table", "")})
 
 
 def _build[T](where: str, make: Callable[..., T], options: Mapping[str, Any]) -> T:

@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from lakehaul.errors import NameCollision
+from lakehaul.errors import NameCollision, UnsuitableKey
 
 
 class TableName(NamedTuple):
@@ -73,6 +74,14 @@ def lake_names(source_names: Sequence[str]) -> list[str]:
     return lowered
 
 
+def find_column(schema: StructType, name: str) -> StructField:
+    """A column by its name in any case, so that the source's spelling and the lake's both work."""
+    for column in schema:
+        if column.name.lower() == name.lower():
+            return column
+    raise UnsuitableKey(f"there is no column {name!r} among {schema.names}")
+
+
 def unicode_lower(text: Column | str) -> Column:
     """Lower case by the Unicode rules alone. Plain `lower` follows the JVM's locale."""
     return F.lower(F.collate(text, "UNICODE")).cast("string")

@@ -12,7 +12,7 @@ def file_key(path: Column | str) -> Column:
     Logs and listings spell one file as `s3://` or `s3a://`, `file:/` or `file:///`. Compared as
     written, every live file would look unused.
     """
-    return F.regexp_replace(path, r"\A(?:[^:]*+:)?/*", "")
+    return F.ltrim(F.substr(path, F.instr(path, ":") + 1), F.lit("/"))
 
 
 def file_name(path: Column | str) -> Column:

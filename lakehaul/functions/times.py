@@ -48,6 +48,11 @@ def wall_clock_micros(wall_clock: Column) -> Column:
     return (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
+def wall_clock_at(micros: Column) -> Column:
+    """The reverse of `wall_clock_micros`."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def utc_instant(wall_clock: Column) -> Column:
     """The instant at which a clock in UTC shows this `timestamp_ntz`."""
     return F.timestamp_micros(wall_clock_micros(wall_clock))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from lakehaul.errors import EmptySource
-from lakehaul.functions.names import quoted
+from lakehaul.functions.names import find_column, quoted
 from lakehaul.functions.times import utc_date
 from lakehaul.lake.edits import delete_keys, overwrite_where
 from lakehaul.lake.table import LakeTable
@@ -22,7 +22,7 @@ from lakehaul.lake.versions import Version
 from lakehaul.operators.compare import compare_by_chunk, control_totals_by_key
 from lakehaul.operators.frames import collect_values, exact_sum, select_names, union_all
 from lakehaul.operators.joins import KeySet
-from lakehaul.plans.ranges import KeyRange
+from lakehaul.plans.ranges import KeyRange, key_span
 from lakehaul.plans.windows import DateWindow
 from lakehaul.scratch import materialize
 from lakehaul.sources.partial import Source
@@ -35,7 +35,7 @@ def reload_range(table: LakeTable, source: Source, column: str, key_range: KeyRa
     at all. Where that can happen, use `upsert_modified`. Columns that the table lacks are not read.
     """
     schema = table.version().schema
-    in_range = key_range.as_type(schema[column].dataType).holds(column)
+    in_range = key_range.as_type(find_column(schema, column).dataType).holds(column)
     return overwrite_where(table, in_range, source.fetch_ranges(column, [key_range], schema.names))
 
 
@@ -69,8 +69,8 @@ def backfill_days(
         after = reload_range(table, source, dated_by, days)
 
     def daily_totals(version: Version, is_new: bool) -> DataFrame:
-        value = F.col(quoted(dated_by))
-        day = utc_date(value) if isinstance(version.schema[dated_by].dataType, TimestampType) else value.cast("date")
+        is_instant = isinstance(find_column(version.schema, dated_by).dataType, TimestampType)
+        day = utc_date(quoted(dated_by)) if is_instant else F.col(quoted(dated_by)).cast("date")
         day_no = F.datediff(day, F.lit(str(first_day)))
         reloaded_by = F.when(day_no.between(0, n_days - 1), day_no).otherwise(n_days).alias("reloaded_by")
         totals = table.scan(version).groupBy(reloaded_by).agg(F.count("*").alias("n"), exact_sum(amount).alias("total"))
@@ -99,8 +99,8 @@ def upsert_modified(table: LakeTable, source: Source, keys: Sequence[str], modif
     they are. Deletions go unnoticed; `sync_deletes` is for those.
     """
     base = table.version()
-    [(mark,)] = collect_values(table.scan(base).agg(F.max(quoted(modified_at))))
-    fetched = source.fetch() if mark is None else source.fetch_ranges(modified_at, [KeyRange(mark)])
+    loaded = key_span(table.scan(base), modified_at)
+    fetched = source.fetch_ranges(modified_at, [KeyRange(lo=loaded.hi)]) if loaded else source.fetch()
     fetched = select_names(fetched, dict.fromkeys([*base.schema.names, *fetched.columns]))
     changed = KeySet.of(fetched, keys)
 

@@ -101,6 +101,8 @@ def expire(table: LakeTable, older_than: datetime, keep: int = 1) -> Expiry:
     if not expiring:
         return Expiry((), Cleanup())
 
+    # A writer that was killed just after its commit has left the catalog showing a version that is about to go.
+    table.register()
     inventory = Inventory(table.lake, [table])
     for number in expiring:
         table.log.expire(number)

@@ -250,7 +250,11 @@ class LakeTable:
                 storage.discard(folder)
         if not files:
             return ()
-        storage.record_written(folder, [file.name for file in files])
+        # The first task writes a file even if it has no rows. Left there, it would later pass for an orphan.
+        names = {file.name for file in files}
+        empty = {path.rpartition("/")[2] for path in storage.matches(f"{folder}/part-00000-*")} - names
+        storage.record_written(folder, names | empty)
+        storage.discard_files([f"{folder}/{name}" for name in empty])
         segment = Segment(folder.rpartition("/")[2], len(rows.columns), Size.of(files))
         self.log.record_files(segment.folder, files)
         return (segment,)

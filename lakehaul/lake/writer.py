@@ -14,6 +14,8 @@ from lakehaul.storage import Storage
 TARGET_FILE_BYTES = 128 * 2**20
 # So few footers are read faster than a Spark job starts.
 _MAX_FOOTERS_WITHOUT_JOB = 32
+# Without an estimate of their size, this many rows still end a file: one connection may read terabytes.
+_MAX_ROWS_UNSIZED = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def write_parquet(
         "compression": settings.codec,
         "parquet.compression.codec.zstd.level": settings.level,
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": marker,
-        "maxRecordsPerFile": int(settings.target_file_bytes / row_bytes) + 1 if row_bytes else 0,
+        "maxRecordsPerFile": int(settings.target_file_bytes / row_bytes) + 1 if row_bytes else _MAX_ROWS_UNSIZED,
     }
     rows.write.options(**options).parquet(folder)
     files = storage.parquet_footers(folder, _MAX_FOOTERS_WITHOUT_JOB)

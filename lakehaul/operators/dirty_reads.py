@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import quoted
-from lakehaul.operators.frames import repeat_rows, select_names
+from lakehaul.operators.frames import repeat_rows, select_names, union_all
 from lakehaul.operators.joins import KeySet, join_lookup
 from lakehaul.scratch import materialize
 
@@ -36,32 +36,41 @@ def split_damaged(
     a different row has its key; `extra_copy` if it is not the first of several identical rows.
     No row is lost.
 
-    Damage is rare, so the doubtful keys are found from the key columns alone, and only their rows
-    are compared whole.
+    Repeated keys and unknown parents are found from the key columns alone. Only the rows of repeated
+    keys are compared whole, so an extract with little damage is never shuffled.
     """
-    has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
-    keyed, known = extract.where(has_key), parents.distinct().withColumn("_has_parent", F.lit(True))
-
-    links = _counted(keyed, dict.fromkeys([*keys, *parents.columns]))
-    per_key = join_lookup(links, known, parents.columns).groupBy(*map(quoted, keys))
-    in_doubt = per_key.agg(F.expr("sum(_copies) > 1 OR count(_has_parent) = 0 AS _in_doubt")).where("_in_doubt")
-    doubtful = KeySet(materialize(select_names(in_doubt, keys)))
-
-    variants = materialize(_counted(doubtful.matching(keyed), extract.columns))
-    conflicts = variants.groupBy(*map(quoted, keys)).agg(F.expr("count(*) > 1 AS _conflict")).where("_conflict")
-    fault = F.when(F.isnull("_has_parent"), orphan_reason).when(F.col("_conflict"), "conflicting_key")
-    checked = join_lookup(join_lookup(variants, known, parents.columns), conflicts, keys)
-    judged = materialize(checked.withColumn("_fault", fault))
-
-    sound = doubtful.others(keyed).unionByName(select_names(judged.where("_fault IS NULL"), extract.columns))
-    rejected = judged.selectExpr(
-        *map(quoted, extract.columns),
-        "coalesce(_fault, 'extra_copy') AS reason",
-        "_copies - IF(_fault IS NULL, 1, 0) AS _copies",
-    )
-    without_key = extract.where(~has_key).withColumn("reason", F.lit("null_key"))
-    return sound, repeat_rows(rejected, "_copies").unionByName(without_key)
+    has_key, has_link = _all_filled(keys), _all_filled(parents.columns)
+    keyed = extract.where(has_key)
+    repeated = KeySet(materialize(_repeated_keys(keyed, keys)))
+    links = select_names(keyed.where(has_link), parents.columns).distinct()
+    unknown = KeySet(materialize(links.join(parents.distinct(), parents.columns, "anti")))
+
+    def by_parent(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        orphans = unknown.matching(rows).unionByName(rows.where(~has_link))
+        return unknown.others(rows.where(has_link)), orphans.withColumn("reason", F.lit(orphan_reason))
+
+    singles, single_orphans = map(repeated.others, by_parent(keyed))
+    variants, variant_orphans = by_parent(_variants(repeated.matching(keyed), keys))
+    first_copies = variants.where("reason = 'extra_copy'")
+    others = variants.withColumn("_copies", F.expr("_copies - IF(reason = 'extra_copy', 1, 0)"))
+    rejected = [
+        repeat_rows(others.unionByName(variant_orphans), "_copies"),
+        single_orphans,
+        extract.where(~has_key).withColumn("reason", F.lit("null_key")),
+    ]
+    return singles.unionByName(select_names(first_copies, extract.columns)), union_all(rejected)
+
+
+def _all_filled(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
+def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
 
 
-def _counted(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("_copies"))
+def _variants(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of repeated keys, each with its `_copies` and the `reason` that counts against them."""
+    variants = materialize(rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies")))
+    conflicts = _repeated_keys(variants, keys).withColumn("reason", F.lit("conflicting_key"))
+    return materialize(join_lookup(variants, conflicts, keys).fillna({"reason": "extra_copy"}))

@@ -60,7 +60,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 def _fingerprint(rows: DataFrame, on: Sequence[str]) -> str:
     """A hash of the key in the types that it has in `rows`, so that it is equal on both sides."""
-    parts = [f"TRY_CAST({quoted(name)} AS {rows.schema[name].dataType.simpleString()})" for name in on]
+    parts = [f"TRY_CAST({quoted(name)} AS {kind})" for name, kind in select_names(rows, on).dtypes]
     return f"xxhash64({', '.join(parts)})"
 
 

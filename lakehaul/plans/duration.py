@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROWS, _CORES, _CHUNKED, _CHUNK = "log1p(rows_read)", "ln(cores)", "IF(chunked, 1D, 0D)", "ln(chunk_keys)"
 # Terms of a power law in rows, connections and chunk size.
-_PLAIN_TERMS = ["1D", _ROWS, _CORES, _CHUNKED, f"{_CHUNKED} * {_CHUNK}"]
+_PLAIN_TERMS = ["1D", "log1p(rows_read)", "ln(cores)", "IF(chunked, 1D, 0D)", "IF(chunked, ln(chunk_keys), 0D)"]
 # Start-up time dominates small loads, so every effect grows with the size of the load.
-_TERMS = _PLAIN_TERMS + [f"{_ROWS} * {term}" for term in _PLAIN_TERMS[1:]]
+_TERMS = _PLAIN_TERMS + [f"log1p(rows_read) * {term}" for term in _PLAIN_TERMS[1:]]
 _MIN_RUNS_PER_TERM = 5
 _LOG_SECONDS_LIMIT = 50
+# How far beyond the training runs the curved fit is still trusted, on the logarithmic scale of the terms.
+_TRUSTED_MARGIN = 0.5
 
 
 def timed_runs(load_runs: DataFrame) -> DataFrame:
@@ -26,9 +28,15 @@ def timed_runs(load_runs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A least-squares fit of the logarithm of a load's duration."""
+    """Two least-squares fits of the logarithm of a load's duration.
 
-    weights: tuple[float, ...]
+    The `curved` fit is the better one among runs like those seen in training, whose `spans` it
+    keeps. Beyond them it would run away, so there the `power_law` answers.
+    """
+
+    power_law: tuple[float, ...]
+    curved: tuple[float, ...]
+    spans: tuple[tuple[float, float], ...]
 
     @classmethod
     def fit(cls, runs: DataFrame) -> DurationModel | None:
@@ -40,24 +48,41 @@ class DurationModel:
         terms = [*_TERMS, "ln(actual_seconds)"]
         upper = np.triu_indices(len(terms))
         design = runs.selectExpr(*[f"{term} AS x{index}" for index, term in enumerate(terms)])
-        sums = design.selectExpr(*[f"sum(x{row} * x{column})" for row, column in zip(*upper)]).first()
-        if sums[0] is None:
+        products = ", ".join(f"sum(x{row} * x{column})" for row, column in zip(*upper))
+        extremes = ", ".join(f"array(min(x{index}), max(x{index}))" for index in range(len(_PLAIN_TERMS)))
+        n_runs, sums, spans = design.selectExpr("count(*)", f"array({products})", f"array({extremes})").first()
+        if not n_runs:
             return None
         moments = np.zeros((len(terms), len(terms)))
         moments[upper] = moments.T[upper] = sums
-        n_runs = moments[0, 0]
-
-        def solve(n_terms: int) -> tuple[float, tuple[float, ...]]:
-            weights = np.linalg.lstsq(moments[:n_terms, :n_terms], moments[:n_terms, -1], rcond=1e-12)[0]
-            squared_error = max(moments[-1, -1] - weights @ moments[:n_terms, -1], 1e-9 * n_runs)
-            return n_runs * np.log(squared_error / n_runs) + n_terms * np.log(n_runs), tuple(weights.tolist())
 
-        fits = [solve(len(_PLAIN_TERMS))]
+        fits = [_solve(moments, len(_PLAIN_TERMS))]
         if n_runs >= _MIN_RUNS_PER_TERM * len(_TERMS):
-            fits.append(solve(len(_TERMS)))
-        return cls(min(fits)[1])
+            fits.append(_solve(moments, len(_TERMS)))
+        return cls(fits[0].weights, min(fits).weights, tuple(map(tuple, spans)))
 
     def predicted_seconds(self) -> Column:
         """The expected duration, from the columns `rows_read`, `cores`, `chunked` and `chunk_keys`."""
-        log_seconds = " + ".join(f"({weight!r}D) * {term}" for weight, term in zip(self.weights, _TERMS))
+        is_familiar = " AND ".join(
+            f"{term} BETWEEN {lo - _TRUSTED_MARGIN!r}D AND {hi + _TRUSTED_MARGIN!r}D"
+            for term, (lo, hi) in zip(_PLAIN_TERMS, self.spans)
+        )
+        log_seconds = f"IF({is_familiar}, {_weighted_sum(self.curved)}, {_weighted_sum(self.power_law)})"
         return F.expr(f"exp(greatest(-{_LOG_SECONDS_LIMIT}, least({_LOG_SECONDS_LIMIT}, {log_seconds})))")
+
+
+class _Fit(NamedTuple):
+    information_criterion: float
+    weights: tuple[float, ...]
+
+
+def _solve(moments: np.ndarray, n_terms: int) -> _Fit:
+    """Fit the first `n_terms`, given the sums of products of all terms and, last, the logarithm of the duration."""
+    n_runs = moments[0, 0]
+    weights = np.linalg.lstsq(moments[:n_terms, :n_terms], moments[:n_terms, -1], rcond=1e-12)[0]
+    squared_error = max(moments[-1, -1] - weights @ moments[:n_terms, -1], 1e-9 * n_runs)
+    return _Fit(n_runs * np.log(squared_error / n_runs) + n_terms * np.log(n_runs), tuple(weights.tolist()))
+
+
+def _weighted_sum(weights: tuple[float, ...]) -> str:
+    return " + ".join(f"({weight!r}D) * {term}" for weight, term in zip(weights, _TERMS))

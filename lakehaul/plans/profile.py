@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import quoted
-from lakehaul.functions.times import wall_clock_micros
+from lakehaul.functions.times import wall_clock_at, wall_clock_micros
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 2_000
+# A quantile sketch of this size misses a rank by under 0.1% of the rows.
+_QUANTILE_SKETCH_SIZE = 4_096
 _FREQUENT_ITEM_COUNTERS = 4_096
 # One task merges the sketches of all others, so a huge table is scanned by no more than this many.
 _MAX_SKETCHING_TASKS = 16_384
@@ -92,23 +93,18 @@ def estimate_hot_keys(rows: DataFrame, candidates: Sequence[str], share: float =
 
 
 def estimate_split_points(rows: DataFrame, key: str, n_ranges: int = 8) -> DataFrame:
-    """Values of a wall-clock key that cut its rows into `n_ranges` of about equal size.
+    """Values of a wall-clock key that cut its rows into `n_ranges` of about equal size, in one scan.
 
-    The quantile sketch works on doubles, which blur the microseconds of far-off placeholder dates.
-    A second scan therefore picks, for each estimate, a value that really occurs.
+    The sketch holds whole microseconds, so every cut really occurs. `percentile_approx` works on
+    doubles and would blur far-off placeholder dates.
     """
     if n_ranges < 2:
         raise ValueError("cutting needs at least two ranges")
-    value = F.col(quoted(key))
-    moments = rows.where(value.isNotNull()).select(
-        value.alias("moment"), wall_clock_micros(value).cast("double").alias("place")
+    micros, sketch = wall_clock_micros(F.col(quoted(key))), F.col("sketch")
+    sketched = rows.coalesce(_MAX_SKETCHING_TASKS).agg(
+        F.kll_sketch_agg_bigint(micros, _QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    fractions = [number / n_ranges for number in range(1, n_ranges)]
-    quantiles = F.percentile_approx("place", fractions, _QUANTILE_ACCURACY)
-    places = moments.coalesce(_MAX_SKETCHING_TASKS).agg(quantiles).first()[0] or [0.0]
-
-    def value_at(place: float) -> Column:
-        return F.min(F.when(F.col("place") >= place, F.col("moment")))
-
-    cuts = moments.agg(F.array(*map(value_at, places)).alias("cuts")).selectExpr("posexplode(cuts) AS (i, cut_at)")
-    return cuts.where("cut_at IS NOT NULL").selectExpr("i + 1 AS cut_no", "cut_at")
+    fractions = F.lit([number / n_ranges for number in range(1, n_ranges)])
+    quantiles = F.when(F.kll_sketch_get_n_bigint(sketch) > 0, F.kll_sketch_get_quantile_bigint(sketch, fractions))
+    cuts = sketched.select(F.posexplode(quantiles).alias("index", "micros"))
+    return cuts.select(F.expr("index + 1 AS cut_no"), wall_clock_at(F.col("micros")).alias("cut_at"))

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from lakehaul.functions.names import quoted
 from lakehaul.functions.times import as_utc, exact_literal
-from lakehaul.operators.frames import local_frame
+from lakehaul.operators.frames import collect_values, local_frame
 from lakehaul.scratch import materialize
 
 _HISTOGRAM_CELLS = 8_192
@@ -61,6 +61,12 @@ class KeyRange:
         return reduce(operator.and_, terms or [value.isNotNull()])
 
 
+def key_span(rows: DataFrame, key: str) -> KeyRange | None:
+    """The range from the smallest to the greatest key, both included; None if there is no key."""
+    [(lo, hi)] = collect_values(rows.agg(F.min(quoted(key)), F.max(quoted(key))))
+    return None if lo is None else KeyRange(lo, hi, closed=True)
+
+
 def equal_width_cuts(lo: Any, hi: Any, n_ranges: int) -> list[Any]:
     """Distinct cuts that divide numbers, dates or timestamps from `lo` to `hi` into up to `n_ranges`.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakehaul.functions.dates import relative_date
 from lakehaul.plans import chunks, profile, ranges, windows
 from lakehaul.plans.windows import DateWindow
 from lakehaul.queries.billing import RUN_DATE, read
@@ -31,6 +33,34 @@ def month_to_date_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTH_TO_DATE_LINES_SQL = "SELECT * FROM invoice_lines WHERE sold_at >= '2024-03-01' AND sold_at < '2024-03-15'"
 
 
+def window_starts_of_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each invoice, where the monthly and the yearly load window that hold it begin."""
+    starts = {anchor: relative_date(anchor, run_date=F.col("sold_on")) for anchor in ("month_start", "year_start")}
+    return read(spark, data_dir, "invoices").select("invoice_id", "sold_on").withColumns(starts)
+
+
+WINDOW_STARTS_OF_INVOICES_SQL = """
+SELECT invoice_id, sold_on, date_trunc('month', sold_on)::DATE AS month_start,
+       date_trunc('year', sold_on)::DATE AS year_start
+FROM invoices
+"""
+
+
+def doubtful_invoices_in_key_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative or overpaid invoices within the span of keys sold this month. The OR cannot escape the span."""
+    invoices = read(spark, data_dir, "invoices")
+    this_month = invoices.where(USUAL_WINDOWS["month_to_date"].holds("sold_on", RUN_DATE))
+    span = ranges.key_span(this_month, "invoice_id")
+    return (invoices.where(span.holds("invoice_id")) if span else this_month).where("total < 0 OR paid > total")
+
+
+DOUBTFUL_INVOICES_IN_KEY_SPAN_SQL = """
+WITH span AS (SELECT min(invoice_id) AS lo, max(invoice_id) AS hi FROM invoices
+              WHERE sold_on >= '2024-03-01' AND sold_on < '2024-03-15')
+SELECT i.* FROM invoices i JOIN span ON invoice_id BETWEEN lo AND hi WHERE total < 0 OR paid > total
+"""
+
+
 def window_key_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, invoice bounds and sale-time bounds of each usual load window."""
     return windows.window_bounds(_lines(spark, data_dir), "invoice_id", "sold_at", USUAL_WINDOWS, RUN_DATE)

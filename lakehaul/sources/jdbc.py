@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lakehaul.errors import NameCollision, UnsuitableKey
-from lakehaul.functions.names import TableName, lake_names, quoted
+from lakehaul.errors import NameCollision
+from lakehaul.functions.names import TableName, find_column, lake_names, quoted
 from lakehaul.functions.times import utc_instant
 from lakehaul.operators.frames import lowercase_columns
 from lakehaul.plans.ranges import KeyRange
@@ -128,10 +128,7 @@ class JdbcTable:
 
     def column(self, name: str) -> StructField:
         """A column as the source spells and types it."""
-        for column in self.schema:
-            if column.name.lower() == name.lower():
-                return column
-        raise UnsuitableKey(f"{self.name} has no column {name!r}")
+        return find_column(self.schema, name)
 
     def quoted(self, name: str) -> str:
         """A column's name as it must stand in a statement."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.errors import UnsuitableKey
+from lakehaul.functions.names import find_column
 from lakehaul.operators.frames import select_names
 from lakehaul.plans.ranges import KeyRange
 from lakehaul.scratch import materialize
@@ -74,5 +75,5 @@ class FrameSource:
         return select_names(self.rows, columns or self.rows.columns)
 
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
-        inside = [part.as_type(self.rows.schema[by].dataType).holds(by) for part in ranges]
+        inside = [part.as_type(find_column(self.rows.schema, by).dataType).holds(by) for part in ranges]
         return select_names(self.rows.where(reduce(operator.or_, inside, F.lit(False))), columns or self.rows.columns)

@@ -24,7 +24,7 @@ def append_batches(staged: DataFrame, table: LakeTable, progress: Progress) -> S
     table.create(staged.schema)
 
     def append(rows: DataFrame, batch: StreamBatch) -> None:
-        if not table.has_applied(batch):
+        if _is_due(batch, table):
             table.append(rows, batch=batch)
 
     return start(staged, append, progress)
@@ -50,9 +50,9 @@ def land_changes(
     def route(rows: DataFrame, batch: StreamBatch) -> None:
         stored = materialize(rows)
         rows = gather_if_few(stored, stored.count())
-        if not quarantine.has_applied(batch):
+        if _is_due(batch, quarantine):
             quarantine.append(rows.where("reason IS NOT NULL"), batch=batch)
-        if not table.has_applied(batch):
+        if _is_due(batch, table):
             table.append(rows.where("reason IS NULL").drop("reason"), batch=batch)
 
     return start(judged, route, progress)
@@ -71,7 +71,15 @@ def _merge_updates(updates: DataFrame, layout: FeedLayout, table: LakeTable, pro
     def merge(rows: DataFrame, batch: StreamBatch) -> None:
         # A replayed batch must be computed as well, or the stream's state would miss it.
         changes = ChangeSet(rows, layout.keys, layout.op, check=False)
-        if not table.has_applied(batch):
+        if _is_due(batch, table):
             merge_changes(table, changes, batch)
 
     return start(updates, merge, progress, mode="update")
+
+
+def _is_due(batch: StreamBatch, table: LakeTable) -> bool:
+    """Whether a table still lacks a batch. If not, the job stopped after the commit, and the catalog may lag behind."""
+    if table.has_applied(batch):
+        table.register()
+        return False
+    return True

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakehaul.errors import LakehaulError
 from lakehaul.functions.names import TableName, quoted
+from lakehaul.functions.times import wall_clock_at
 from lakehaul.scratch import scratch_path
 from lakehaul.sources.jdbc import Database
 from lakehaul.storage import Storage
@@ -25,6 +26,7 @@ _DERBY_TYPES = {
     "tinyint": "SMALLINT",
     "float": "REAL",
 }
+_LARGE_OBJECTS = {"string": "CLOB", "binary": "BLOB"}
 
 
 class EmbeddedDatabase:
@@ -68,8 +70,7 @@ class EmbeddedDatabase:
     def create_table(self, name: str | Sequence[str], rows: DataFrame, indexes: Sequence[str] = ()) -> None:
         """Make the table `database.schema.table` with these rows. Instants are stored as their time in UTC."""
         instants = [column for column, kind in rows.dtypes if kind == "timestamp"]
-        since_epoch = "TIMESTAMP_NTZ '1970-01-01' + unix_micros({}) * INTERVAL 1 MICROSECOND"
-        rows = rows.withColumns({column: F.expr(since_epoch.format(quoted(column))) for column in instants})
+        rows = rows.withColumns({column: wall_clock_at(F.unix_micros(quoted(column))) for column in instants})
         name, types = TableName.of(name), _derby_types(rows)
         folder = self._export(rows)
 
@@ -117,7 +118,8 @@ class EmbeddedDatabase:
 
 
 def _derby_types(rows: DataFrame) -> dict[str, str]:
+    """Large objects can be neither compared nor indexed, so a column becomes one only if a value needs it."""
     types = {column: _DERBY_TYPES.get(kind, kind.upper()) for column, kind in rows.dtypes}
-    texts = [column for column, kind in rows.dtypes if kind == "string"]
-    lengths = rows.selectExpr(*[f"max(octet_length({quoted(column)}))" for column in texts]).first() if texts else []
-    return types | {column: "CLOB" for column, length in zip(texts, lengths) if (length or 0) > _LONGEST_VARCHAR}
+    large = {column: _LARGE_OBJECTS[kind] for column, kind in rows.dtypes if kind in _LARGE_OBJECTS}
+    lengths = rows.selectExpr(*[f"max(octet_length({quoted(column)}))" for column in large]).first() if large else []
+    return types | {column: large[column] for column, length in zip(large, lengths) if (length or 0) > _LONGEST_VARCHAR}
