@@ -11,20 +11,30 @@ from dataclasses import asdict, fields, is_dataclass
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from lakehaul.config import Config
 from lakehaul.errors import InvalidConfig, LakehaulError
+from lakehaul.functions.dates import RelativeDate
+from lakehaul.functions.names import lake_names
 from lakehaul.jobs import refresh
 from lakehaul.jobs.load import LoadResult, LoadSpec, load_table, load_tables, open_source, publish_staging
 from lakehaul.lake.root import Lake, LoadTarget
 from lakehaul.lake.staging import Staging
 from lakehaul.lake.table import LakeTable
 from lakehaul.lake.versions import Version
+from lakehaul.operators.compare import compare_by_key
+from lakehaul.operators.feeds import FeedLayout
+from lakehaul.plans.profile import profile_keys
 from lakehaul.plans.windows import DateWindow
 from lakehaul.reports import REPORTS, run_report
 from lakehaul.session import build_session
 from lakehaul.sources.partial import JdbcSource
+from lakehaul.streaming.jobs import append_batches, mirror_changes
+from lakehaul.streaming.runner import Progress, landed_files
 
 _SHOWN_ROWS = 100
+_OUTPUT_HELP = f"a new folder for the whole report, as Parquet (default: show {_SHOWN_ROWS} rows)"
 
 
 class Commands:
@@ -70,7 +80,7 @@ class Commands:
         _print_version(refresh.upsert_modified(*self._table_and_source(), self._args.keys, self._args.modified_at))
 
     def sync_deletes(self) -> None:
-        """Delete the rows of a listed table whose key the source no longer has."""
+        """Delete the rows of a listed table whose key is gone from the source or no longer meets its condition."""
         _print_version(refresh.sync_deletes(*self._table_and_source(), self._args.keys))
 
     def repair(self) -> None:
@@ -79,6 +89,28 @@ class Commands:
         drifted = refresh.repair_drift(*self._table_and_source(), *figures, self._args.keys_per_chunk)
         _print(target=self._args.target, chunks_reloaded=drifted.count())
 
+    def reconcile(self) -> None:
+        """Report the keys of a listed table that are missing, left over, repeated or different in the lake."""
+        table, source = self._table_and_source()
+        self._deliver(compare_by_key(source.fetch(), table.read(), lake_names(self._args.keys)))
+
+    def profile(self) -> None:
+        """Report how fit some columns of a lake table are to be its split key or merge key."""
+        self._deliver(profile_keys(self._lake.table(self._args.target).read(), self._args.columns))
+
+    def follow(self) -> None:
+        """Append the Parquet files that land in a folder to a table, or with --keys merge them in as a change feed."""
+        table, progress = self._table(), Progress(self._args.progress, self._args.every)
+        schema = table.version().schema
+        if self._args.keys:
+            layout = FeedLayout(tuple(lake_names(self._args.keys)), self._args.position, self._args.op)
+            schema = schema.add(layout.position, "long").add(layout.op, "string")
+            stream = mirror_changes(landed_files(table.spark, self._args.folder, schema), layout, table, progress)
+        else:
+            stream = append_batches(landed_files(table.spark, self._args.folder, schema), table, progress)
+        stream.awaitTermination()
+        _print_version(table.version())
+
     def maintain(self) -> None:
         """Compact a table, expire its old versions and find its unused files."""
         report = self._lake.maintain(self._args.target, rewrite_all=not self._args.small_files_only)
@@ -86,16 +118,18 @@ class Commands:
 
     def history(self) -> None:
         """List a table's retained versions."""
-        for version in self._parquet_lake().table(self._args.target).history():
+        for version in self._table().history():
             _print_version(version)
 
     def rollback(self) -> None:
         """Make an earlier version of a table current again, as a new version."""
-        _print_version(self._parquet_lake().table(self._args.target).rollback(self._args.version))
+        _print_version(self._table().rollback(self._args.version))
 
     def report(self) -> None:
-        """Show the first rows of a report on the whole lake, or write all of it as Parquet."""
-        rows = run_report(self._parquet_lake(), self._args.name)
+        """Report on the whole lake: its runs, schemas, versions or files."""
+        self._deliver(run_report(self._parquet_lake(), self._args.name))
+
+    def _deliver(self, rows: DataFrame) -> None:
         if self._args.output:
             rows.write.parquet(self._args.output)
         else:
@@ -106,14 +140,23 @@ class Commands:
             raise InvalidConfig("this command is for Parquet lakes; Iceberg has SQL of its own for it")
         return self._lake
 
+    def _table(self) -> LakeTable:
+        return self._parquet_lake().table(self._args.target)
+
     def _table_and_source(self) -> tuple[LakeTable, JdbcSource]:
-        spec = self._config.specs([self._args.target])[0]
-        table = self._parquet_lake().table(spec.target)
+        """The source is what a full load would read, so the listed condition applies."""
+        spec, table = self._config.specs([self._args.target])[0], self._table()
         table.check_source(spec.source_name)
         rows = open_source(self._lake.spark, spec, self._run_date)
         return table, JdbcSource(rows, spec.split_key, spec.connections, spec.spread_key)
 
 
+def placeholder(text: str) -> str:
+    """An argument type that refuses a mistyped placeholder before Spark is started."""
+    RelativeDate.parse(text)
+    return text
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakehaul", description=__doc__)
     parser.add_argument("-c", "--config", default="lake.toml", help="the lake's description (default: %(default)s)")
@@ -150,8 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(Commands.reload)
     add("--dated-by", required=True, help="the date or timestamp column")
-    add("--start", required=True, help="the window's first day, such as {hoje-3d}")
-    add("--end", help="the day after the window, such as {hoje} (default: no end)")
+    add("--start", required=True, type=placeholder, help="the window's first day, such as {hoje-3d}")
+    add("--end", type=placeholder, help="the day after the window, such as {hoje} (default: no end)")
 
     add = command(Commands.backfill)
     add("--dated-by", required=True, help="the date or timestamp column")
@@ -171,6 +214,22 @@ def build_parser() -> argparse.ArgumentParser:
     add("--modified-at", required=True, help="the column with a row's last edit")
     add("--keys-per-chunk", type=int, default=100, help="keys per compared chunk (default: %(default)s)")
 
+    add = command(Commands.reconcile)
+    add("--keys", required=True, nargs="+", help="the columns that identify a row")
+    add("--output", help=_OUTPUT_HELP)
+
+    add = command(Commands.profile)
+    add("columns", nargs="+", help="the candidate keys")
+    add("--output", help=_OUTPUT_HELP)
+
+    add = command(Commands.follow)
+    add("folder", help="where the files land; they have the table's columns")
+    add("--progress", required=True, help="the folder in which the job saves how far it has come")
+    add("--every", help="an interval such as '1 minute' (default: take what has landed, then end)")
+    add("--keys", nargs="+", help="the columns that identify a row of a change feed")
+    add("--position", default=FeedLayout.position, help="a feed's column with the log position (default: %(default)s)")
+    add("--op", default=FeedLayout.op, help="a feed's column with I, U or D (default: %(default)s)")
+
     add = command(Commands.maintain)
     add("--small-files-only", action="store_true", help="leave files of at least half the target size alone")
 
@@ -181,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command(Commands.report, has_target=False)
     add("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
-    add("--output", help="a new folder for the whole report")
+    add("--output", help=_OUTPUT_HELP)
     return parser
 
 

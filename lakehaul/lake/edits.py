@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from lakehaul.lake.table import LakeTable, StreamBatch
 from lakehaul.lake.versions import Version
 from lakehaul.operators.changes import ChangeSet, with_assignments, without_rows
-from lakehaul.operators.compare import changed_rows
 from lakehaul.operators.joins import KeySet
 
 
@@ -36,11 +35,3 @@ def merge_changes(table: LakeTable, changes: ChangeSet, batch: StreamBatch | Non
 def overwrite_where(table: LakeTable, condition: Column, fresh: DataFrame) -> Version:
     """Put `fresh` in the place of the rows for which `condition` is true."""
     return table.rewrite("reload", condition, lambda rows: without_rows(rows, condition).unionByName(fresh))
-
-
-def changes_between(table: LakeTable, old: int, new: int) -> DataFrame:
-    """The rows removed and added from one version to another. Files that both use are not read."""
-    before, after = table.version(old), table.version(new)
-    shared = table.files(before).keys() & table.files(after).keys()
-    (_, only_before), (_, only_after) = table.split(before, shared), table.split(after, shared)
-    return changed_rows(table.scan(before, only_before), table.scan(after, only_after))

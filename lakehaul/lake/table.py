@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Sequence, Set
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from typing import TYPE_CHECKING, NamedTuple
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from lakehaul.errors import CommitConflict, NameCollision, SchemaMismatch, UnknownVersion
 from lakehaul.functions.names import portable_name, quoted, string_literal
 from lakehaul.functions.times import as_utc
-from lakehaul.lake.catalog import point_view
+from lakehaul.lake.catalog import outside_files, point_view
 from lakehaul.lake.versions import Segment, Version, VersionLog, new_id
 from lakehaul.lake.writer import DataFile, Size, WriteSettings, write_parquet
 from lakehaul.operators.frames import local_frame, select_names
@@ -25,8 +27,10 @@ if TYPE_CHECKING:
 
 Segments = tuple[Segment, ...]
 
+_log = logging.getLogger(__name__)
 # A task that rewrites one full file may go this far past the target size rather than leave a tiny second file.
 _REWRITE_SLACK = 1.25
+_RETRIES = 3
 _REGISTERING = threading.Lock()
 
 
@@ -76,14 +80,22 @@ class LakeTable:
         return self.scan(self.version(version, as_of))
 
     def scan(self, version: Version, part: Segments | None = None, session: SparkSession | None = None) -> DataFrame:
-        """The rows of a version, or of the `part` of it that `split` gave."""
-        session, paths = session or self.spark, []
+        """The rows of a version, or of the `part` of it that `split` gave.
+
+        Spark looks up every path by itself, so a folder's files are named only if they are the lesser part of it.
+        """
+        session, paths, skipped = session or self.spark, [], []
         for segment in version.segments if part is None else part:
             folder = f"{self.data_folder}/{segment.folder}"
-            paths += [f"{folder}/{file.name}" for file in self.log.files(segment)] if segment.superseded else [folder]
+            if segment.size.n_files <= len(segment.superseded):
+                paths += [f"{folder}/{file.name}" for file in self.log.files(segment)]
+            else:
+                paths.append(folder)
+                skipped += segment.superseded
         if not paths:
             return local_frame(session, [], version.schema)
-        return session.read.schema(version.schema).parquet(*paths)
+        rows = session.read.schema(version.schema).parquet(*paths)
+        return rows.where(outside_files(skipped)) if skipped else rows
 
     def files(self, version: Version) -> dict[str, DataFile]:
         """A version's files, by their paths under `data_folder`."""
@@ -162,9 +174,13 @@ class LakeTable:
         `affected` is a condition on the rows that go or change, or their keys. `change` gets all rows
         of the files that hold such rows and returns what takes their place, new rows included. It
         may add columns at the end. A table no larger than one file is rewritten without a search.
-        If the table has moved on from `base`, by default the version that is current at the call,
-        nothing is committed and `CommitConflict` is raised.
+
+        An edit that was worked out from a certain version names it as `base`, and raises
+        `CommitConflict` if the table has moved on. Any other edit starts over a few times first.
         """
+        for _ in range(0 if base else _RETRIES):
+            with suppress(CommitConflict):
+                return self.rewrite(operation, affected, change, base=self.version(), batch=batch)
         base = base or self.version()
         touched, kept = base.segments, ()
         if base.size.n_bytes > base.settings.target_file_bytes:
@@ -214,7 +230,7 @@ class LakeTable:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.lake.namespace)} LOCATION {location}")
             shown = None
             while (current := self.version()).number != shown:
-                point_view(self.spark, self.catalog_name, self.data_folder, current)
+                point_view(self.spark, self.catalog_name, current, self.data_folder, self.log.path(current.number))
                 shown = current.number
 
     def _number_as_of(self, moment: datetime, newest: Version) -> int:
@@ -289,6 +305,7 @@ class LakeTable:
         )
         if not self.log.add(version):
             return None
+        _log.info("%s: %s committed as version %d, %d rows", self.name, operation, version.number, version.size.n_rows)
         self.register()
         return version
 

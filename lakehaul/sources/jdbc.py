@@ -162,7 +162,9 @@ class JdbcTable:
     def key_bounds(self, key: str) -> DataFrame:
         """One row with `lo` and `hi`, the smallest and greatest key, found inside the database."""
         quote, column = self.database.dialect.quote, self.quoted(key)
-        return self.query(self.select(f"MIN({column}) AS {quote('lo')}, MAX({column}) AS {quote('hi')}"))
+        # The condition changes nothing in the result, but leads some databases to the key's index.
+        keyed = self.within(key, KeyRange())
+        return self.query(keyed.select(f"MIN({column}) AS {quote('lo')}, MAX({column}) AS {quote('hi')}"))
 
     def query(self, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:
         return self.database.query(self.spark, statement, predicates)

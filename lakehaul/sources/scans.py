@@ -24,9 +24,7 @@ def range_scan(
     With `spread_key`, an integer column that does not change, the rows of a hot key are shared
     among all connections.
     """
-    splits = plan_ranges(table, key, connections, balanced)
-    if spread_key:
-        splits = spread_heavy(table, splits, spread_key, connections)
+    splits = spread_heavy(table, plan_ranges(table, key, connections, balanced), spread_key, connections)
     return read_splits(table, splits, connections, columns)
 
 
@@ -47,9 +45,7 @@ def chunked_scan(
         raise ValueError("a batch needs at least one chunk")
     splits = plan_chunks(table, key, keys_per_chunk, connections)
     for first in range(0, len(splits), chunks_per_batch):
-        batch = splits[first : first + chunks_per_batch]
-        if spread_key:
-            batch = spread_heavy(table, batch, spread_key, connections)
+        batch = spread_heavy(table, splits[first : first + chunks_per_batch], spread_key, connections)
         yield read_splits(table, batch, connections)
 
 

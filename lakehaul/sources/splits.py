@@ -6,6 +6,7 @@ counts only divide the work, so they may be stale by the time the rows are read.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -18,6 +19,7 @@ from lakehaul.plans.ranges import KeyRange, equal_width_cuts
 from lakehaul.sources.dialects import is_time_of_day
 from lakehaul.sources.jdbc import JdbcTable
 
+_log = logging.getLogger(__name__)
 # Beyond this many chunks, neighbours are joined. That bounds the plan and leaves no row out.
 MAX_CHUNKS = 100_000
 # A range with fewer rows is read faster than it is counted and divided again.
@@ -60,27 +62,13 @@ def plan_ranges(table: JdbcTable, key: str, connections: int = 8, balanced: bool
     """One equal-width range of the key per connection.
 
     A gap in the keys or a placeholder date leaves nearly all rows in one such range. If `balanced`,
-    the database therefore counts the ranges, and a heavy one is divided again between its own
-    bounds. Each pass costs one statement that reads only the key's index.
+    the database therefore counts the ranges, and heavy ones are divided again.
     """
-    ranges = equal_width_ranges(table, key, connections)
     if not balanced or connections == 1:
-        first, *rest = (table.range_condition(key, part) for part in ranges)
+        first, *rest = (table.range_condition(key, part) for part in equal_width_ranges(table, key, connections))
         return [Split(condition, 0) for condition in (f"{first} OR {table.null_condition(key)}", *rest)]
-
-    counted, null_rows = _count_ranges(table, key, ranges)
-    fair_rows = (sum(part.n_rows for part in counted) + null_rows) / connections
-    most_rows, settled = max(1.5 * fair_rows, MIN_ROWS_TO_DIVIDE), []
-    for _ in range(_MAX_DIVIDING_PASSES):
-        heavy, pieces = [], []
-        for part in counted:
-            if part.n_rows > most_rows and (cuts := equal_width_cuts(part.lo, part.hi, connections)):
-                heavy.append(table.range_condition(key, part.key_range))
-                pieces += part.key_range.cut_at(cuts)
-            else:
-                settled.append(part)
-        counted = _count_ranges(table.where(" OR ".join(heavy)), key, pieces)[0] if heavy else []
-    keyed = [Split(table.range_condition(key, part.key_range), part.n_rows) for part in (*settled, *counted)]
+    counted, null_rows = _balanced_ranges(table, key, connections)
+    keyed = [Split(table.range_condition(key, part.key_range), part.n_rows) for part in counted]
     return [*keyed, Split(table.null_condition(key), null_rows)]
 
 
@@ -102,16 +90,21 @@ def plan_chunks(
     return [*keyed, Split(table.null_condition(key), null_rows)]
 
 
-def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str, connections: int) -> list[Split]:
+def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | None, connections: int) -> list[Split]:
     """Share each heavy split among all connections, by the remainder of the integer column `spread_key`.
 
-    No range can divide the rows of one hot key, or those with a null key. This can.
+    No range can divide the rows of one hot key, or those with a null key. This can. The column is
+    never guessed, since a row whose value in it changes during the load could be missed.
     """
-    dialect, column = table.database.dialect, table.column(spread_key)
-    if not isinstance(column.dataType, IntegralType):
+    most_rows = _hot_rows(sum(split.n_rows for split in splits), connections)
+    if spread_key is None:
+        if (heaviest := max(split.n_rows for split in splits)) > max(2 * most_rows, MIN_ROWS_TO_DIVIDE):
+            _log.warning("one connection has to read %d rows of %s; a spread_key would share them", heaviest, table.name)
+        return list(splits)
+
+    if not isinstance(table.column(spread_key).dataType, IntegralType):
         raise UnsuitableKey(f"{spread_key!r} is not an integer column")
-    remainder = dialect.remainder(f"COALESCE({dialect.quote(column.name)}, 0)", connections)
-    most_rows, spread = _hot_rows(sum(split.n_rows for split in splits), connections), []
+    remainder, spread = table.database.dialect.remainder(f"COALESCE({table.quoted(spread_key)}, 0)", connections), []
     for condition, n_rows in splits:
         if n_rows > most_rows:
             shares = (f"({condition}) AND ABS({remainder}) = {share}" for share in range(connections))
@@ -126,6 +119,35 @@ def _hot_rows(n_rows: int, connections: int) -> int:
     return 5 * n_rows // (4 * connections)
 
 
+def _balanced_ranges(table: JdbcTable, key: str, connections: int) -> tuple[list[_CountedRange], int]:
+    """Ranges in key order of which none has much more than a connection's share, and the rows with a null key.
+
+    A heavy range is divided between its own bounds. Each pass costs one statement that reads only the key's index.
+    """
+    counted, null_rows = _count_ranges(table, key, equal_width_ranges(table, key, connections))
+    fair_rows = (sum(part.n_rows for part in counted) + null_rows) / connections
+    most_rows, settled = max(1.5 * fair_rows, MIN_ROWS_TO_DIVIDE), []
+    for _ in range(_MAX_DIVIDING_PASSES):
+        heavy, pieces = [], []
+        for part in counted:
+            if part.n_rows > most_rows and (cuts := equal_width_cuts(part.lo, part.hi, connections)):
+                heavy.append(table.range_condition(key, part.key_range))
+                pieces += part.key_range.cut_at(cuts)
+            else:
+                settled.append(part)
+        counted = _count_ranges(table.where(" OR ".join(heavy)), key, pieces)[0] if heavy else []
+    return sorted(settled + counted, key=lambda part: (part.key_range.lo is not None, part.key_range.lo)), null_rows
+
+
+def _join_neighbours(counted: Sequence[_CountedRange], n_ranges: int) -> list[KeyRange]:
+    """Up to `n_ranges` ranges of about equal rows. Each given range goes to the share that its middle row is in."""
+    all_rows, rows_before, starts = sum(part.n_rows for part in counted), 0, {}
+    for part in counted:
+        starts.setdefault((rows_before + part.n_rows // 2) * n_ranges // (all_rows + 1), part.key_range.lo)
+        rows_before += part.n_rows
+    return KeyRange().cut_at(list(starts.values())[1:])
+
+
 def _count_ranges(table: JdbcTable, key: str, ranges: Sequence[KeyRange]) -> tuple[list[_CountedRange], int]:
     """Have the database count disjoint ranges, and the rows outside them, in one statement."""
     dialect, column = table.database.dialect, table.quoted(key)
@@ -150,13 +172,10 @@ def _rank_in_spark(
 
     The database counts each key's rows, range by range in parallel, and Spark ranks the keys.
     """
-    dialect = table.database.dialect
-    first, *rest = (dialect.within("key", part) for part in equal_width_ranges(table, key, connections))
-    counts = table.query(_key_counts(table, key), [f"{first} OR {dialect.quote('key')} IS NULL", *rest])
-    chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks, in_ranges=True)
-    found = dict(collect_values(chunks.select("lo", "n_rows")))
-    null_rows = found.pop(None, 0)
-    return sorted(found.items()), null_rows
+    counted, null_rows = _balanced_ranges(table, key, connections)
+    shares = [table.database.dialect.within("key", part) for part in _join_neighbours(counted, connections)]
+    chunks = chunks_by_keys(table.query(_key_counts(table, key), shares), keys_per_chunk, max_chunks, in_ranges=True)
+    return sorted(collect_values(chunks.select("lo", "n_rows"))), null_rows
 
 
 def _rank_in_database(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakehaul.lake.edits import merge_changes
 from lakehaul.lake.table import LakeTable, StreamBatch
 from lakehaul.operators.changes import UPDATE, ChangeSet
-from lakehaul.operators.feeds import FeedLayout, hourly_lag, latest_changes
+from lakehaul.operators.feeds import FeedLayout, distinct_changes, hourly_lag, latest_changes
 from lakehaul.operators.frames import gather_if_few
 from lakehaul.scratch import materialize
 from lakehaul.streaming.runner import Progress, start
@@ -43,7 +43,7 @@ def land_changes(
     feed: DataFrame, layout: FeedLayout, table: LakeTable, quarantine: LakeTable, progress: Progress
 ) -> StreamingQuery:
     """Append each change once: to `table` if it is usable, otherwise to `quarantine` with a `reason`."""
-    judged = feed.dropDuplicates([layout.position]).withColumn("reason", layout.defect)
+    judged = distinct_changes(feed, layout.position).withColumn("reason", layout.defect)
     table.create(feed.schema)
     quarantine.create(judged.schema)
 

@@ -12,14 +12,15 @@ from lakehaul import Lake
 from lakehaul.session import build_session
 from lakehaul.testing import EmbeddedDatabase
 from tests import billing_data
-from tests.support import LARGE_DATA_SETTINGS, Clock, session_settings
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, Clock, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # A task gets two attempts, as it gets several on a cluster.
+        "spark.master": "local[*,2]",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -34,13 +35,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make a few rows take the paths of a large table: no broadcasts, and many partitions."""
-    with session_settings(spark, LARGE_DATA_SETTINGS):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark) -> Iterator[None]:
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, FAR_FROM_UTC):
         yield
 
 

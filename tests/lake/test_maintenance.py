@@ -57,6 +57,19 @@ def test_well_sized_files_can_be_left_alone(spark, lake):
     assert table.read().count() == 20_050
 
 
+def test_rows_appended_during_a_compaction_stay(spark, lake, monkeypatch):
+    table = lake.table("numbers")
+    table.replace(spark.range(0, 100, numPartitions=4))
+
+    def append_first(*arguments, **options):
+        lake.table("numbers").append(spark.range(100, 110, numPartitions=1))
+        return LakeTable.swap(table, *arguments, **options)
+
+    monkeypatch.setattr(table, "swap", append_first)
+    assert compact(table).after.n_files == 2
+    assert bag(table.read()) == bag(spark.range(110))
+
+
 @pytest.mark.parametrize(("minutes", "keep", "expired"), [(0, 1, ()), (1, 1, (1,)), (9, 1, (1, 2)), (9, 2, (1,))])
 def test_versions_expire_strictly_before_the_cutoff_and_the_newest_stay(spark, lake, clock, minutes, keep, expired):
     table, start = lake.table("numbers"), clock.now

@@ -6,12 +6,14 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakehaul import Lake, WriteSettings
 from lakehaul.errors import CommitConflict, NameCollision, SchemaMismatch, UnknownVersion
-from lakehaul.lake.edits import changes_between, delete_where, merge_changes, update_where
+from lakehaul.lake.edits import delete_where, merge_changes, update_where
+from lakehaul.lake.history import changes_between, measure_versions
 from lakehaul.operators.changes import ChangeSet
 from lakehaul.operators.frames import local_frame
 from tests.support import bag, parquet_files
@@ -53,13 +55,15 @@ def test_unknown_versions_are_refused(spark, lake, clock):
 def test_a_rollback_restores_rows_and_schema_without_copying(spark, lake):
     table = lake.table("numbers")
     good = table.replace(spark.range(3))
-    table.replace(spark.range(0).selectExpr("id AS other"))
-    assert spark.table(table.catalog_name).columns == ["other"]
+    table.replace(spark.range(0).selectExpr("id", "id AS other"))
+    assert spark.table(table.catalog_name).columns == ["id", "other"]
 
     restored = table.rollback(good.number)
     assert table.files(restored) == table.files(good)
-    assert [version.operation for version in table.history()] == ["replace", "replace", "rollback"]
-    assert bag(spark.table(table.catalog_name).select("id")) == bag(spark.range(3))
+    assert bag(spark.table(table.catalog_name)) == bag(spark.range(3))
+    assert bag(measure_versions(table, "id")) == bag(
+        [(1, "replace", 1, 3, 3, False), (2, "replace", 2, 0, None, False), (3, "rollback", 1, 3, 3, True)]
+    )
 
 
 def test_odd_table_and_column_names_work_in_the_catalog(spark, lake):
@@ -90,6 +94,18 @@ def test_a_failed_write_leaves_no_trace(spark, lake):
     assert bag(spark.table(table.catalog_name)) == bag(spark.range(3))
 
 
+def test_tasks_that_are_lost_midway_leave_no_rows_behind(spark, lake):
+    def lose_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows, table = spark.range(0, 100_000, numPartitions=2), lake.table("numbers")
+    version = table.replace(rows.mapInArrow(lose_the_first_attempt, rows.schema), row_bytes=10_000)
+    assert (version.size.n_rows, version.size.n_files) == (100_000, len(parquet_files(table.folder)))
+    assert bag(table.read()) == bag(rows)
+
+
 def test_a_task_without_rows_leaves_no_file(spark, lake):
     table = lake.table("numbers")
     table.replace(spark.range(0, 100, numPartitions=2).where("id >= 50"))
@@ -133,6 +149,33 @@ def test_an_edit_of_a_stale_version_is_refused(spark, four_files):
     assert parquet_files(four_files.folder) == files
 
 
+def test_an_edit_starts_over_if_another_writer_commits_first(spark, four_files):
+    latecomers = [spark.range(0, 2).selectExpr("id", "id AS value")]
+
+    def delete_while_another_appends(rows):
+        if latecomers:
+            four_files.append(latecomers.pop())
+        return rows.where("id > 0")
+
+    assert four_files.rewrite("delete", F.expr("id = 0"), delete_while_another_appends).number == 3
+    assert bag(four_files.read().select("id")) == bag(spark.range(1, 400)) + bag([(1,)])
+
+
+def test_superseded_files_are_not_even_opened(spark, four_files):
+    first_file = parquet_files(four_files.folder)[0]
+    delete_where(four_files, F.expr("id = 0"))
+    # The damage is made up for the test.
+    first_file.write_bytes(b"not Parquet")
+    assert four_files.read().agg(F.sum("id")).first()[0] == sum(range(400))
+
+
+def test_a_view_stays_short_when_many_files_are_superseded(spark, four_files, monkeypatch):
+    monkeypatch.setattr("lakehaul.lake.catalog.MAX_NAMES_IN_VIEW", 1)
+    delete_where(four_files, F.expr("id IN (0, 399)"))
+    assert "part-" not in spark.sql(f"SHOW CREATE TABLE {four_files.catalog_name}").first()[0]
+    assert bag(spark.table(four_files.catalog_name).select("id")) == bag(spark.range(1, 399))
+
+
 def test_appends_that_race_all_land(spark, lake):
     lake.table("numbers").create(spark.range(0).schema)
 

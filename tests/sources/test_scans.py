@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from lakehaul import JdbcSource, JdbcTable
 from lakehaul.errors import NameCollision, UnsuitableKey
 from lakehaul.operators.frames import union_all
+from lakehaul.plans.chunks import chunks_by_keys
 from lakehaul.plans.ranges import KeyRange
 from lakehaul.queries.billing import read
 from lakehaul.sources.scans import chunked_scan, deal_splits, range_scan, read_splits
@@ -97,6 +99,15 @@ def test_gaps_and_a_hot_key_do_not_leave_one_connection_with_all_the_work(spark,
     assert largest_partition_share(next(chunked_scan(table, "hot", 2000, spread_key="gapped"))) < 0.2
 
 
+def test_chunks_are_planned_on_even_shares_of_a_gapped_key(spark, source, monkeypatch):
+    source.create_table("Erp.dbo.Gapped", spark.range(40_000).selectExpr("IF(id = 0, 9000000000000000, id) AS ID"))
+    planner = Mock(wraps=chunks_by_keys)
+    monkeypatch.setattr("lakehaul.sources.splits.chunks_by_keys", planner)
+    splits = plan_chunks(JdbcTable.open(spark, source.database, "Erp.dbo.Gapped"), "id", keys_per_chunk=3000)
+    assert [split.n_rows for split in splits] == [3000] * 13 + [1000, 0]
+    assert largest_partition_share(planner.call_args.args[0]) < 0.2
+
+
 @pytest.mark.parametrize("key", ["branch", "is_return", "no_such_column"])
 def test_a_key_without_width_is_refused_for_ranges(table, key):
     with pytest.raises(UnsuitableKey):

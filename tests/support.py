@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -16,10 +18,13 @@ from pyspark.sql import functions as F
 
 from lakehaul.scratch import materialize
 
-LARGE_DATA_SETTINGS = {
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/New_York"}
+AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+_PRINTING = threading.Lock()
 
 
 @dataclass
@@ -60,7 +65,7 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 
@@ -96,3 +101,16 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
         assert rows.columns == expected_columns, f"expected the columns {expected_columns}, got {rows.columns}"
         surplus, lacking = only_in("actual", "expected"), only_in("expected", "actual")
         assert not surplus and not lacking, f"surplus rows: {surplus}\nlacking rows: {lacking}"
+
+
+def check_queries(spark: SparkSession, queries: Mapping[str, tuple[Callable, str]], data_dir: str) -> dict[str, Future]:
+    """Check queries against their SQL, and give each one's outcome. Small jobs leave cores idle, so they overlap."""
+
+    def check(query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
+        result = query(spark, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        plan = plan_of(result)
+        assert not any(step in plan for step in STEPS_THAT_DO_NOT_SCALE), plan
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, query, sql) for name, (query, sql) in queries.items()}

@@ -79,11 +79,26 @@ def test_partial_loads_follow_the_source_under_its_own_column_names(lake, source
     assert amounts() == [2] * 9
 
 
-def test_a_report_is_written_whole(spark, tmp_path, run):
+def test_reports_are_written_whole(spark, tmp_path, source, run):
+    def report(command: str, *columns: str):
+        folder = str(tmp_path / command.split()[0])
+        run(f"{command} --output {folder}")
+        return bag(spark.read.parquet(folder).select(*columns))
+
+    run("load-all")
+    source.execute(f"UPDATE {SALES} SET amount = 2 WHERE id = 3")
+    assert report("report freshness", "target_name", "is_overdue") == bag([("erp_dbo_sales", False)])
+    assert report("reconcile erp_dbo_sales --keys ID", "id", "differing_columns") == bag([(3, "amount")])
+    assert report("profile erp_dbo_sales id amount", "key_column", "is_unique") == bag([("id", True), ("amount", False)])
+
+
+def test_landed_files_are_appended_or_merged(tmp_path, lake, run):
     run("load-all")
-    run(f"report freshness --output {tmp_path}/report")
-    report = spark.read.parquet(f"{tmp_path}/report").select("target_name", "n_runs", "is_overdue")
-    assert bag(report) == bag([("erp_dbo_sales", 1, False)])
+    sales = lake.table("erp_dbo_sales").read()
+    sales.withColumn("id", sales.id + 10).write.parquet(f"{tmp_path}/more")
+    sales.where("id < 3").selectExpr("*", "id AS change_id", "'D' AS op").write.parquet(f"{tmp_path}/feed")
+    assert run(f"follow erp_dbo_sales {tmp_path}/more --progress {tmp_path}/appended")[0]["n_rows"] == 20
+    assert run(f"follow erp_dbo_sales {tmp_path}/feed --progress {tmp_path}/merged --keys ID")[0]["n_rows"] == 17
 
 
 @pytest.mark.parametrize(

@@ -5,32 +5,26 @@ from __future__ import annotations
 import pytest
 
 from lakehaul.queries import edits, files, planning, publishing, quality, refresh, runs, versions
-from tests.support import assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, FAR_FROM_UTC, check_queries, plan_of, session_settings
 
-WITH_SQL = [
-    pytest.param(query, sql, id=name)
+WITH_SQL = {
+    name: (query, sql)
     for module in (edits, files, planning, publishing, quality, refresh, runs, versions)
     for name, query in vars(module).items()
     if (sql := getattr(module, f"{name.upper()}_SQL", None)) and query.__module__ == module.__name__
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_usual_data(spark, usual_data, query, sql):
-    assert_matches_sql(query(spark, usual_data), sql, usual_data)
+@pytest.fixture(scope="module", params=["usual_data", "awkward_data", "empty_data"])
+def outcomes(spark, request):
+    """The awkward data also takes the paths of large tables, in a time zone other than UTC."""
+    with session_settings(spark, AS_IF_LARGE | FAR_FROM_UTC if request.param == "awkward_data" else {}):
+        return check_queries(spark, WITH_SQL, request.getfixturevalue(request.param))
 
 
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_awkward_data_on_the_paths_of_large_tables(spark, awkward_data, as_if_large, far_from_utc, query, sql):
-    result = query(spark, awkward_data)
-    assert_matches_sql(result, sql, awkward_data)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
-
-
-@pytest.mark.parametrize(("query", "sql"), WITH_SQL)
-def test_no_data(spark, empty_data, query, sql):
-    assert_matches_sql(query(spark, empty_data), sql, empty_data)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_a_query_matches_its_sql(outcomes, name):
+    outcomes[name].result()
 
 
 def test_a_window_and_its_columns_reach_the_scan(spark, usual_data):
