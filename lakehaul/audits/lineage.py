@@ -50,37 +50,32 @@ def _shrink_slices(versions: DataFrame) -> DataFrame:
     holds the current version.
     """
 
-    # These are nested so that they travel with the task, and executors need no copy of the package.
-    def doublings(parent):
-        """Each node's ancestor 1, 2, 4, ... links up. The last node is a dummy that stands for none."""
-        while (parent < len(parent) - 1).any():
-            yield parent
-            parent = parent[parent]
-
-    def shrink(batch):
-        batch = batch.sort_by("version_id").drop_columns("slice")
-        ids, n = batch["version_id"].to_numpy(), len(batch)
-        bases = pc.coalesce(batch["base_version_id"], batch["version_id"]).to_numpy()
-        targets = batch["target_name"].combine_chunks().dictionary_encode().indices.to_numpy()
-        found = np.searchsorted(ids, np.minimum(bases, ids))
-        parent = np.append(np.where((bases < ids) & (ids[found] == bases) & (targets[found] == targets), found, n), n)
-
-        n_below, on_path = np.ones(n + 1, np.int64), np.append(batch["is_current"].to_numpy(), False)
-        for above in doublings(parent):
-            n_below[:n] += np.bincount(above, n_below, n + 1)[:n].astype(np.int64)
-            on_path[above[on_path]] = True
-
-        # A node comes one place after its parent, plus the subtrees of its earlier siblings.
-        by_parent = np.argsort(parent, kind="stable")
-        before = np.cumsum(n_below[by_parent]) - n_below[by_parent]
-        steps, place = (parent < n).astype(np.int64), np.zeros(n + 1, np.int64)
-        place[by_parent] = 1 + before - before[np.searchsorted(parent[by_parent], parent[by_parent])]
-        place, head = place * steps, np.append(np.arange(n), 0) * (1 - steps)
-        for above in doublings(parent):
-            steps, place, head = steps + steps[above], place + place[above], head + head[above]
-
-        added = {"head": ids[head[:n]], "steps": steps, "place": place, "n_below": n_below, "on_path": on_path}
-        return pa.table(dict(zip(batch.column_names, batch.columns)) | {name: added[name][:n] for name in added})
+    # This is nested so that it travels with the task, and executors need no copy of the package.
+    def shrink(rows):
+        rows = rows.sort_by("version_id").drop_columns("slice")
+        ids = rows["version_id"].to_numpy()
+        bases = pc.coalesce(rows["base_version_id"], rows["version_id"]).to_numpy()
+        targets = rows["target_name"].combine_chunks().dictionary_encode().indices.to_numpy()
+        base_rows = np.searchsorted(ids, np.minimum(bases, ids))
+        children = np.flatnonzero((bases < ids) & (ids[base_rows] == bases) & (targets[base_rows] == targets))
+        links = list(zip(children.tolist(), base_rows[children].tolist()))
+
+        head = ids.tolist()
+        on_path = rows["is_current"].to_numpy().tolist()
+        steps = [0] * len(ids)
+        place = [0] * len(ids)
+        n_below = [1] * len(ids)
+        # A parent is older than its children, so one pass from the newest version and one from the oldest suffice.
+        for child, parent in reversed(links):
+            place[child] = n_below[parent]
+            n_below[parent] += n_below[child]
+            on_path[parent] |= on_path[child]
+        for child, parent in links:
+            head[child], steps[child] = head[parent], steps[parent] + 1
+            place[child] += place[parent]
+
+        added = {"head": head, "steps": steps, "place": place, "n_below": n_below, "on_path": on_path}
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
 
     in_slices = versions.repartitionByRange("target_name", "version_id").withColumn("slice", F.spark_partition_id())
     shrunk = "head bigint, steps bigint, place bigint, n_below bigint, on_path boolean"

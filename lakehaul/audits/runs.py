@@ -13,15 +13,18 @@ from lakehaul.functions.times import as_utc, utc_date
 from lakehaul.operators.frames import spread_if_small
 from lakehaul.operators.joins import join_lookup
 from lakehaul.operators.ordered import scan_groups
+from lakehaul.scratch import materialize
 
 SOURCE_NAME_PARTS = ["server_name", "database_name", "schema_name", "table_name"]
 
 
 def with_target_name(load_runs: DataFrame) -> DataFrame:
+    """Add `target_name`, the lake table that each run loads."""
     return load_runs.withColumn("target_name", target_name("database_name", "schema_name", "table_name"))
 
 
 def with_lower_source_names(load_runs: DataFrame) -> DataFrame:
+    """Lower-case the names of each run's source, so that two spellings of it compare equal."""
     return load_runs.withColumns({part: unicode_lower(part) for part in SOURCE_NAME_PARTS})
 
 
@@ -51,11 +54,9 @@ def find_mistyped_placeholders(load_runs: DataFrame) -> DataFrame:
 
 def find_name_collisions(load_runs: DataFrame) -> DataFrame:
     """The sources that share their target with another source, so that their loads overwrite each other."""
-    sources = with_target_name(
-        with_lower_source_names(load_runs)
-        .groupBy(*SOURCE_NAME_PARTS)
-        .agg(F.count("*").alias("n_runs"), F.max("started_at").alias("last_started"))
-    )
+    figures = [F.count("*").alias("n_runs"), F.max("started_at").alias("last_started")]
+    by_source = with_lower_source_names(load_runs).groupBy(*SOURCE_NAME_PARTS).agg(*figures)
+    sources = materialize(with_target_name(by_source))
     shared = sources.groupBy("target_name").agg(F.count("*").alias("n_sources")).where("n_sources > 1")
     colliding = join_lookup(sources, shared, ["target_name"], "inner")
     return colliding.select(*SOURCE_NAME_PARTS, "target_name", "n_sources", "n_runs", "last_started")

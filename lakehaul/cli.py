@@ -6,8 +6,9 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, fields, is_dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, fields, is_dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -67,32 +68,38 @@ class Commands:
     def reload(self) -> None:
         """Reload one date window of a listed table and keep its other rows."""
         window = DateWindow(self._args.start, self._args.end)
-        _print_version(refresh.reload_window(*self._table_and_source(), self._args.dated_by, window, self._run_date))
+        with self._reading_source() as (table, source):
+            _print_version(refresh.reload_window(table, source, self._args.dated_by, window, self._run_date))
 
     def backfill(self) -> None:
         """Catch up on the missed daily runs of a listed table, each of which reloads the day before it."""
-        columns, runs = (self._args.dated_by, self._args.amount), (self._args.first_run, self._run_date)
-        for day in sorted(refresh.backfill_days(*self._table_and_source(), *columns, *runs).collect()):
-            _print(target=self._args.target, **day.asDict())
+        args = self._args
+        with self._reading_source() as (table, source):
+            days = refresh.backfill_days(table, source, args.dated_by, args.amount, args.first_run, self._run_date)
+        for day in sorted(days.collect()):
+            _print(target=table.name, **day.asDict())
 
     def upsert(self) -> None:
         """Upsert the rows of a listed table that were modified since its last load."""
-        _print_version(refresh.upsert_modified(*self._table_and_source(), self._args.keys, self._args.modified_at))
+        with self._reading_source() as (table, source):
+            _print_version(refresh.upsert_modified(table, source, self._args.keys, self._args.modified_at))
 
     def sync_deletes(self) -> None:
         """Delete the rows of a listed table whose key is gone from the source or no longer meets its condition."""
-        _print_version(refresh.sync_deletes(*self._table_and_source(), self._args.keys))
+        with self._reading_source() as (table, source):
+            _print_version(refresh.sync_deletes(table, source, self._args.keys))
 
     def repair(self) -> None:
         """Reload the key chunks of a listed table whose control totals differ from the source's."""
-        figures = self._args.key, self._args.amount, self._args.modified_at
-        drifted = refresh.repair_drift(*self._table_and_source(), *figures, self._args.keys_per_chunk)
-        _print(target=self._args.target, chunks_reloaded=drifted.count())
+        args = self._args
+        with self._reading_source() as (table, source):
+            drifted = refresh.repair_drift(table, source, args.key, args.amount, args.modified_at, args.keys_per_chunk)
+        _print(target=table.name, chunks_reloaded=drifted.count())
 
     def reconcile(self) -> None:
         """Report the keys of a listed table that are missing, left over, repeated or different in the lake."""
-        table, source = self._table_and_source()
-        self._deliver(compare_by_key(source.fetch(), table.read(), lake_names(self._args.keys)))
+        with self._reading_source(publish=False) as (table, source):
+            self._deliver(compare_by_key(source.fetch(), table.read(), lake_names(self._args.keys)))
 
     def profile(self) -> None:
         """Report how fit some columns of a lake table are to be its split key or merge key."""
@@ -100,7 +107,8 @@ class Commands:
 
     def follow(self) -> None:
         """Append the Parquet files that land in a folder to a table, or with --keys merge them in as a change feed."""
-        table, progress = self._table(), Progress(self._args.progress, self._args.every)
+        table = self._table()
+        progress = Progress(self._args.progress, self._args.every)
         schema = table.version().schema
         if self._args.keys:
             layout = FeedLayout(tuple(lake_names(self._args.keys)), self._args.position, self._args.op)
@@ -143,12 +151,16 @@ class Commands:
     def _table(self) -> LakeTable:
         return self._parquet_lake().table(self._args.target)
 
-    def _table_and_source(self) -> tuple[LakeTable, JdbcSource]:
-        """The source is what a full load would read, so the listed condition applies."""
-        spec, table = self._config.specs([self._args.target])[0], self._table()
-        table.check_source(spec.source_name)
-        rows = open_source(self._lake.spark, spec, self._run_date)
-        return table, JdbcSource(rows, spec.split_key, spec.connections, spec.spread_key)
+    @contextmanager
+    def _reading_source(self, publish: bool = True) -> Iterator[tuple[LakeTable, JdbcSource]]:
+        """A run in the journal, with the target and the rows that a full load of it would read."""
+        table = self._table()
+        spec = replace(self._config.specs([table.name])[0], chunked=False, publish=publish, maintain=False)
+        with self._lake.journal.record(spec.journal_entry) as run:
+            table.check_source(spec.source_name)
+            rows = open_source(table.spark, spec, self._run_date)
+            run.source_schema = rows.schema
+            yield table, JdbcSource(rows, spec.split_key, spec.connections, spec.spread_key)
 
 
 def placeholder(text: str) -> str:
@@ -158,6 +170,7 @@ def placeholder(text: str) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The arguments of every command. A command's help is the docstring of its method in `Commands`."""
     parser = argparse.ArgumentParser(prog="lakehaul", description=__doc__)
     parser.add_argument("-c", "--config", default="lake.toml", help="the lake's description (default: %(default)s)")
     parser.add_argument("--run-date", type=date.fromisoformat, help="the day that {hoje} means (default: today in UTC)")

@@ -34,6 +34,7 @@ class RelativeDate:
 
     @classmethod
     def of(cls, anchor: str, offset: int | str | None = None) -> RelativeDate:
+        """An anchor, by its name in a placeholder or in English, moved by `offset` days."""
         name = ALIASES.get(anchor, anchor)
         if name not in ANCHORS:
             raise ValueError(f"unknown date anchor {anchor!r}")
@@ -42,6 +43,7 @@ class RelativeDate:
 
     @classmethod
     def parse(cls, placeholder: str) -> RelativeDate:
+        """Read one placeholder, such as `{hoje-3d}`. Any other text is a `ValueError`."""
         parts = re.fullmatch(PLACEHOLDER, placeholder)
         if parts is None:
             raise ValueError(f"{placeholder!r} is not a date placeholder")
@@ -71,6 +73,7 @@ def resolve_condition(condition: str | None, run_date: date) -> str | None:
 
 
 def count_placeholders(condition: Column) -> Column:
+    """The placeholders in a condition, repeats included; 0 for null."""
     return F.coalesce(F.regexp_count(condition, F.lit(PLACEHOLDER)), F.lit(0))
 
 

@@ -19,6 +19,8 @@ from lakehaul.operators.joins import KeySet
 
 @dataclass(frozen=True)
 class Erasure:
+    """The version that deleted the rows, how many they were, and how many distinct keys they had."""
+
     version: Version
     rows_erased: int
     keys_erased: int

@@ -20,12 +20,12 @@ from lakehaul.lake.edits import delete_keys, overwrite_where
 from lakehaul.lake.table import LakeTable
 from lakehaul.lake.versions import Version
 from lakehaul.operators.compare import compare_by_chunk, control_totals_by_key
-from lakehaul.operators.frames import collect_values, exact_sum, select_names, union_all
+from lakehaul.operators.frames import collect_values, exact_sum, local_frame, select_names, union_all
 from lakehaul.operators.joins import KeySet
 from lakehaul.plans.ranges import KeyRange, key_span
 from lakehaul.plans.windows import DateWindow
 from lakehaul.scratch import materialize
-from lakehaul.sources.partial import Source
+from lakehaul.sources.partial import FrameSource, Source
 
 
 def reload_range(table: LakeTable, source: Source, column: str, key_range: KeyRange) -> Version:
@@ -62,32 +62,40 @@ def backfill_days(
     """
     if last_run < first_run or days_per_commit < 1:
         raise ValueError("a backfill needs at least one run date and one day per commit")
-    first_day, n_days = first_run - timedelta(days=1), (last_run - first_run).days + 1
-    before = table.version()
-    for start in range(0, n_days, days_per_commit):
-        days = KeyRange(*(first_day + timedelta(days=n) for n in (start, min(start + days_per_commit, n_days))))
-        after = reload_range(table, source, dated_by, days)
-
-    def daily_totals(version: Version, is_new: bool) -> DataFrame:
-        is_instant = isinstance(find_column(version.schema, dated_by).dataType, TimestampType)
-        day = utc_date(quoted(dated_by)) if is_instant else F.col(quoted(dated_by)).cast("date")
-        day_no = F.datediff(day, F.lit(str(first_day)))
-        reloaded_by = F.when(day_no.between(0, n_days - 1), day_no).otherwise(n_days).alias("reloaded_by")
-        totals = table.scan(version).groupBy(reloaded_by).agg(F.count("*").alias("n"), exact_sum(amount).alias("total"))
-        return totals.withColumn("is_new", F.lit(is_new))
-
+    first_day = first_run - timedelta(days=1)
+    commit_starts = range(days_per_commit, (last_run - first_day).days, days_per_commit)
+    days = KeyRange(first_day, last_run)
+    before = table.read()
+    for part in days.cut_at([first_day + timedelta(days=start) for start in commit_starts]):
+        after = reload_range(table, source, dated_by, part)
+    reloaded = FrameSource(table.scan(after)).fetch_ranges(dated_by, [days])
+    return _daily_report(before, reloaded, dated_by, amount, days)
+
+
+def _daily_report(before: DataFrame, reloaded: DataFrame, dated_by: str, amount: str, days: KeyRange) -> DataFrame:
+    """What the runs would have done one by one, from the table before the first and the rows that they brought."""
+    n_runs = (days.hi - days.lo).days
+    is_instant = isinstance(find_column(before.schema, dated_by).dataType, TimestampType)
+    day = utc_date(quoted(dated_by)) if is_instant else F.col(quoted(dated_by)).cast("date")
+    day_no = F.datediff(day, F.lit(str(days.lo)))
+    reloaded_by = F.when(day_no.between(0, n_runs - 1), day_no).otherwise(n_runs).alias("reloaded_by")
+    figures = [F.count("*").alias("n"), exact_sum(amount).alias("total")]
+    totals = [
+        before.groupBy(reloaded_by).agg(*figures, F.lit(False).alias("is_new")),
+        reloaded.groupBy(reloaded_by).agg(*figures, F.lit(True).alias("is_new")),
+    ]
     # A total of no rows keeps every run date in the report, even for an empty table.
-    nothing = table.spark.range(1, numPartitions=1).selectExpr("0 reloaded_by", "0L n", "NULL total", "false is_new")
-    present = "is_new = (reloaded_by <= run_no)"
+    totals.append(local_frame(before.sparkSession, [(0, 0, None, False)], totals[0].schema))
+    is_present = "is_new = (reloaded_by <= run_no)"
     return (
-        union_all([daily_totals(before, False), daily_totals(after, True), nothing])
-        .selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS run_no")
-        .groupBy(F.expr(f"date_add(DATE '{first_run}', run_no) AS run_date"))
+        union_all(totals)
+        .selectExpr("*", f"explode(sequence(0, {n_runs - 1})) AS run_no")
+        .groupBy(F.expr(f"date_add(DATE '{days.lo}', run_no + 1) AS run_date"))
         .agg(
             F.expr("sum(IF(NOT is_new AND reloaded_by = run_no, n, 0)) AS rows_removed"),
             F.expr("sum(IF(is_new AND reloaded_by = run_no, n, 0)) AS rows_added"),
-            F.expr(f"sum(IF({present}, n, 0)) AS rows_after"),
-            F.expr(f"sum(IF({present}, total, NULL)) AS total_after"),
+            F.expr(f"sum(IF({is_present}, n, 0)) AS rows_after"),
+            F.expr(f"sum(IF({is_present}, total, NULL)) AS total_after"),
         )
     )
 
@@ -155,7 +163,8 @@ def _covering_ranges(chunks: DataFrame, max_ranges: int) -> list[KeyRange]:
     spans = chunks.groupBy(F.expr(f"chunk_id DIV {width}")).agg(
         F.min("chunk_id"), F.max("chunk_id"), F.min("lo"), F.max("hi")
     )
-    ranges, next_id = [], None
+    ranges = []
+    next_id = None
     for _, first, last, lo, hi in sorted(collect_values(spans)):
         ranges.append(KeyRange(ranges.pop().lo if first == next_id else lo, hi, closed=True))
         next_id = last + 1

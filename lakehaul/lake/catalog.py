@@ -15,14 +15,15 @@ MAX_NAMES_IN_VIEW = 1_000
 
 
 def point_view(spark: SparkSession, view: str, version: Version, data_folder: str, record_path: str) -> None:
-    """Create or replace `view` so that it shows one version. Readers see the old rows or the new, never a mix.
+    """Make `view` show one version. Readers see the old rows or the new, never a mix.
 
     The view names folders less their superseded files, so it stays short however many files there are.
     """
     folders_by_width = defaultdict(list)
     for segment in version.segments:
         folders_by_width[segment.n_columns].append(segment.folder)
-    selects, in_use = [], _in_use(version, record_path)
+    selects = []
+    in_use = _in_use(version, record_path)
     for width, folders in folders_by_width.items():
         pattern = data_folder + "/{" + ",".join(folders) + "}"
         selects.append(f"{_select(version, width)} FROM parquet.{quoted(pattern)} WHERE {in_use}")
@@ -30,7 +31,12 @@ def point_view(spark: SparkSession, view: str, version: Version, data_folder: st
 
     properties = {**version.settings.table_properties, "lakehaul.version": str(version.number)}
     listed = ", ".join(f"{string_literal(name)} = {string_literal(value)}" for name, value in properties.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({listed}) AS {body}")
+    if spark.catalog.tableExists(view):
+        # Replacing would drop the view first, and a reader could then find no table.
+        spark.sql(f"ALTER VIEW {view} AS {body}")
+        spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ({listed})")
+    else:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({listed}) AS {body}")
 
 
 def outside_files(names: Sequence[str]) -> str:

@@ -50,6 +50,8 @@ class IcebergLake(LoadTarget):
 
 @dataclass(frozen=True)
 class IcebergTable:
+    """One table of an `IcebergLake`, which need not exist yet."""
+
     lake: IcebergLake
     name: str
 
@@ -91,8 +93,11 @@ class IcebergTable:
         return self.lake.spark.sql(self._call("rewrite_data_files", options=options))
 
     def cleanup_statements(self) -> list[str]:
-        now, retention = self.lake.now(), self.lake.retention
-        expired_before, orphaned_before = _instant(now - retention.version_age), _instant(now - retention.orphan_age)
+        """The SQL that would expire snapshots and remove orphan files under the lake's retention."""
+        now = self.lake.now()
+        retention = self.lake.retention
+        expired_before = _instant(now - retention.version_age)
+        orphaned_before = _instant(now - retention.orphan_age)
         return [
             self._call("expire_snapshots", older_than=expired_before, retain_last=str(retention.keep_versions)),
             self._call("remove_orphan_files", older_than=orphaned_before),

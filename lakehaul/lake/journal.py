@@ -48,7 +48,8 @@ class Journal:
     @contextmanager
     def record(self, arguments: Mapping[str, Any]) -> Iterator[Run]:
         """Note a run's start, and its outcome when the block ends."""
-        run, outcome = Run(), "failed"
+        run = Run()
+        outcome = "failed"
         self._write("started", run, {**arguments, "started_at": self._now().isoformat()})
         try:
             yield run

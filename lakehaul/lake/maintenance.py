@@ -40,6 +40,8 @@ class Retention:
 
 @dataclass(frozen=True)
 class Compaction:
+    """The table's files, bytes and rows before and after."""
+
     before: Size
     after: Size
 
@@ -55,12 +57,16 @@ class Cleanup:
 
 @dataclass(frozen=True)
 class Expiry:
+    """The numbers of the versions that expired, and what became of the files that only they used."""
+
     versions: tuple[int, ...]
     files: Cleanup
 
 
 @dataclass(frozen=True)
 class MaintenanceReport:
+    """The outcome of the three steps of `maintain`."""
+
     compaction: Compaction
     expiry: Expiry
     orphans: Cleanup
@@ -69,7 +75,8 @@ class MaintenanceReport:
 def maintain(table: LakeTable, rewrite_all: bool = True) -> MaintenanceReport:
     """Compact, expire, then clear orphans. Compaction makes the old files obsolete and expiry frees them."""
     compaction = compact(table, rewrite_all)
-    now, retention = table.lake.now(), table.lake.retention
+    now = table.lake.now()
+    retention = table.lake.retention
     expiry = expire(table, now - retention.version_age, retention.keep_versions)
     return MaintenanceReport(compaction, expiry, clear_orphans(table, now - retention.orphan_age))
 
@@ -82,7 +89,9 @@ def compact(table: LakeTable, rewrite_all: bool = True) -> Compaction:
     large table needs day to day. Rows that a stream appends meanwhile stay as they are.
     """
     before = table.version()
-    target_bytes, chosen, kept = before.settings.target_file_bytes, before.segments, ()
+    target_bytes = before.settings.target_file_bytes
+    chosen = before.segments
+    kept = ()
     if not rewrite_all:
         small = {path for path, file in table.files(before).items() if file.size_bytes < target_bytes / 2}
         if len(small) < 2:
@@ -132,7 +141,8 @@ def _release(table: LakeTable, unused: DataFrame, dry_run: bool = False) -> Clea
     # All files of other runs fall in the null group, so this is no longer than the list of own paths.
     found = dict(marked.groupBy("own_index").count().collect())
 
-    n_listed, removal_list = found.pop(None, 0), None
+    n_listed = found.pop(None, 0)
+    removal_list = None
     if n_listed:
         removal_list = storage.new_folder(f"{table.folder}/_removals")
         write_parquet(marked.where("own_index IS NULL").drop("own_index"), storage, removal_list, table.lake.settings)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import datetime
+from typing import Protocol
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.functions.names import portable_name
 from lakehaul.functions.times import as_utc, utc_now
@@ -14,12 +15,24 @@ from lakehaul.lake.journal import Journal
 from lakehaul.lake.maintenance import MaintenanceReport, Retention, maintain
 from lakehaul.lake.staging import Staging
 from lakehaul.lake.table import LakeTable
-from lakehaul.lake.versions import VersionLog
+from lakehaul.lake.versions import Version, VersionLog
 from lakehaul.lake.writer import WriteSettings
 from lakehaul.scratch import scratch_path
 from lakehaul.storage import Storage
 
 
+class TargetTable(Protocol):
+    """What a load needs of a table. `LakeTable` explains the methods."""
+
+    def check_source(self, source_name: str | None) -> None: ...
+
+    def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame: ...
+
+    def replace(
+        self, rows: DataFrame, *, row_bytes: float | None, source_name: str | None, run_id: int | None
+    ) -> Version | None: ...
+
+
 class LoadTarget(ABC):
     """What a load needs of a lake. `root` and `staging_root` may be any URIs that all executors reach.
 
@@ -54,8 +67,8 @@ class LoadTarget(ABC):
         return Staging(self.spark, storage, folder, self.settings)
 
     @abstractmethod
-    def table(self, name: str):
-        """A table, existing or not, that offers `check_source`, `replace` and `read`."""
+    def table(self, name: str) -> TargetTable:
+        """The table with this name, whether it exists yet or not."""
 
     @abstractmethod
     def maintain(self, name: str, rewrite_all: bool = True):

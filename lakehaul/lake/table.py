@@ -84,7 +84,9 @@ class LakeTable:
 
         Spark looks up every path by itself, so a folder's files are named only if they are the lesser part of it.
         """
-        session, paths, skipped = session or self.spark, [], []
+        session = session or self.spark
+        paths = []
+        skipped = []
         for segment in version.segments if part is None else part:
             folder = f"{self.data_folder}/{segment.folder}"
             if segment.size.n_files <= len(segment.superseded):
@@ -117,6 +119,7 @@ class LakeTable:
         return tuple(inside), tuple(outside)
 
     def has_applied(self, batch: StreamBatch) -> bool:
+        """Whether this micro-batch, or a later one of its stream, has been committed."""
         newest = self.log.newest()
         return newest is not None and newest.stream_batches.get(batch.stream_id, -1) >= batch.batch_id
 
@@ -144,7 +147,8 @@ class LakeTable:
         current. A table loaded from one source refuses a load from another whose name flattens alike.
         """
         self.check_source(source_name)
-        schema, segments = _plain(rows.schema), self._write(rows, self.lake.settings, row_bytes)
+        schema = _plain(rows.schema)
+        segments = self._write(rows, self.lake.settings, row_bytes)
         while True:
             head = self.log.newest()
             if version := self._commit_after(head, "replace", schema, segments, source_name=source_name, run_id=run_id):
@@ -182,7 +186,8 @@ class LakeTable:
             with suppress(CommitConflict):
                 return self.rewrite(operation, affected, change, base=self.version(), batch=batch)
         base = base or self.version()
-        touched, kept = base.segments, ()
+        touched = base.segments
+        kept = ()
         if base.size.n_bytes > base.settings.target_file_bytes:
             touched, kept = self.split(base, self._files_holding(base, affected))
         return self.swap(operation, base, kept, change(self.scan(base, touched)), batch=batch)
@@ -204,7 +209,8 @@ class LakeTable:
         """
         self._check_schema(rows, base, may_grow=True)
         row_bytes = base.size.row_bytes and base.size.row_bytes / _REWRITE_SLACK
-        head, added = base, self._write(rows, base.settings, row_bytes)
+        head = base
+        added = self._write(rows, base.settings, row_bytes)
         while head is base or (despite_appends and head.extends(base)):
             segments = kept + added + head.segments[len(base.segments) :]
             if version := self._commit_after(head, operation, _plain(rows.schema), segments, head, batch):
@@ -217,7 +223,8 @@ class LakeTable:
     def rollback(self, number: int) -> Version:
         """Commit a new version with the rows and schema of an earlier one. No data is copied."""
         while True:
-            head, old = self.version(), self.version(number)
+            head = self.version()
+            old = self.version(number)
             if version := self._commit_after(head, "rollback", old.schema, old.segments, old):
                 return version
 
@@ -251,14 +258,16 @@ class LakeTable:
         return {path for (path,) in paths.collect()}
 
     def _check_schema(self, rows: DataFrame, version: Version, may_grow: bool) -> None:
-        given, expected = _plain(rows.schema).fields, version.schema.fields
+        given = _plain(rows.schema).fields
+        expected = version.schema.fields
         if (given[: len(expected)] if may_grow else given) != expected:
             raise SchemaMismatch(f"{self.name} is {version.schema.simpleString()}, not {rows.schema.simpleString()}")
 
     def _write(self, rows: DataFrame, settings: WriteSettings, row_bytes: float | None) -> Segments:
         """Write rows to a new folder that no version uses yet. Without rows, or on failure, none is left."""
         storage = self.lake.storage
-        folder, files = storage.new_folder(self.data_folder), []
+        folder = storage.new_folder(self.data_folder)
+        files = []
         try:
             files = write_parquet(rows, storage, folder, settings, row_bytes)
         finally:

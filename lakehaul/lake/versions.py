@@ -103,10 +103,12 @@ class VersionLog:
 
     def newest(self) -> Version | None:
         """The current version. Numbers have no gaps, so a search finds it without listing a long log."""
-        known, step = 0, 1
+        known = 0
+        step = 1
         while step:
             if self._storage.exists(self.path(known + step)):
-                known, step = known + step, step * 2
+                known = known + step
+                step = step * 2
             else:
                 step //= 2
         return self.read(known) if known else None
@@ -116,6 +118,7 @@ class VersionLog:
         return self._storage.create_once(self.path(version.number), version.to_json())
 
     def expire(self, number: int) -> None:
+        """Mark a version as no longer readable. Its files are left to the caller."""
         self._storage.create_once(self.path(number, "expired"), "")
 
     def record_files(self, folder: str, files: Iterable[DataFile]) -> None:

@@ -46,10 +46,13 @@ class WriteSettings:
         }
 
     def limit_writers(self, rows: DataFrame) -> DataFrame:
+        """Join partitions, without a shuffle, until there are at most `max_writers`."""
         return rows if self.max_writers is None else rows.coalesce(self.max_writers)
 
 
 class DataFile(NamedTuple):
+    """A Parquet file, by its name within its folder."""
+
     name: str
     size_bytes: int
     n_rows: int

@@ -39,7 +39,8 @@ def split_damaged(
     Repeated keys and unknown parents are found from the key columns alone. Only the rows of repeated
     keys are compared whole, so an extract with little damage is never shuffled.
     """
-    has_key, has_link = _all_filled(keys), _all_filled(parents.columns)
+    has_key = _all_filled(keys)
+    has_link = _all_filled(parents.columns)
     keyed = extract.where(has_key)
     repeated = KeySet(materialize(_repeated_keys(keyed, keys)))
     links = select_names(keyed.where(has_link), parents.columns).distinct()

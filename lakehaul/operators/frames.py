@@ -36,6 +36,7 @@ def collect_values(rows: DataFrame) -> list[tuple]:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, repeats included. Columns are matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -56,8 +56,11 @@ def scan_groups(
     - `previous`: the last non-null value among the earlier rows;
     - `following`: a value that is never null, taken from the next row.
     """
-    totals, previous, following = totals or {}, previous or {}, following or {}
-    by, order = [quoted(column) for column in by], [quoted(column) for column in order]
+    totals = totals or {}
+    previous = previous or {}
+    following = following or {}
+    by = [quoted(column) for column in by]
+    order = [quoted(column) for column in order]
     place = {"_slice": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumns(place))
     n_slices = sliced.rdd.getNumPartitions()

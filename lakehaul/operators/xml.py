@@ -28,7 +28,8 @@ def shred_xml(
     element; `counts` gives how many there are. `<column>_state` is `missing`, `malformed` or `ok`,
     and unless it is `ok` the new columns are null.
     """
-    document, elements = F.col(quoted(column)), F.col("_elements")
+    document = F.col(quoted(column))
+    elements = F.col("_elements")
     deepest = max((path.count("/") for path in texts.values()), default=0)
     state = F.when(document.isNull(), "missing").when(elements.isNull(), "malformed").otherwise("ok")
     added = {f"{column}_state": state}

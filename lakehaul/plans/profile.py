@@ -79,7 +79,8 @@ def estimate_hot_keys(rows: DataFrame, candidates: Sequence[str], share: float =
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
-    n_listed, n_counters = math.ceil(2 / share), max(_FREQUENT_ITEM_COUNTERS, math.ceil(16 / share))
+    n_listed = math.ceil(2 / share)
+    n_counters = max(_FREQUENT_ITEM_COUNTERS, math.ceil(16 / share))
     figures = [
         [f"approx_top_k({quoted(name)}, {n_listed}, {n_counters}) AS heaviest", "count(*) AS table_rows"]
         for name in candidates
@@ -100,7 +101,8 @@ def estimate_split_points(rows: DataFrame, key: str, n_ranges: int = 8) -> DataF
     """
     if n_ranges < 2:
         raise ValueError("cutting needs at least two ranges")
-    micros, sketch = wall_clock_micros(F.col(quoted(key))), F.col("sketch")
+    micros = wall_clock_micros(F.col(quoted(key)))
+    sketch = F.col("sketch")
     sketched = rows.coalesce(_MAX_SKETCHING_TASKS).agg(
         F.kll_sketch_agg_bigint(micros, _QUANTILE_SKETCH_SIZE).alias("sketch")
     )

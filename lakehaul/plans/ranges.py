@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 from functools import reduce
@@ -53,7 +53,8 @@ class KeyRange:
 
     def holds(self, column: str) -> Column:
         """Whether a column lies in the range, as a filter that reaches the scan."""
-        value, terms = F.col(quoted(column)), []
+        value = F.col(quoted(column))
+        terms = []
         if self.lo is not None:
             terms.append(value >= exact_literal(self.lo))
         if self.hi is not None:
@@ -77,15 +78,33 @@ def equal_width_cuts(lo: Any, hi: Any, n_ranges: int) -> list[Any]:
     if lo is None or hi is None:
         return []
     if isinstance(lo, datetime):
-        origin, step = lo.replace(microsecond=0), timedelta(seconds=1)
+        origin = lo.replace(microsecond=0)
+        step = timedelta(seconds=1)
     elif isinstance(lo, date):
-        origin, step = lo, timedelta(days=1)
+        origin = lo
+        step = timedelta(days=1)
     else:
-        origin, hi, step = math.floor(lo), math.floor(hi), 1
+        origin = math.floor(lo)
+        hi = math.floor(hi)
+        step = 1
     width = (hi - origin) // step + 1
     return [origin + offset * step for offset in sorted(set(_cut_offsets(width, n_ranges))) if offset < width]
 
 
+def equal_row_cuts(rows_by_key: Mapping[Any, int], n_ranges: int) -> list[Any]:
+    """Keys at which to cut so that up to `n_ranges` hold about equal rows.
+
+    A key goes to the share in which its middle row lies, so a hot one gets a range to itself.
+    """
+    all_rows = sum(rows_by_key.values())
+    rows_before = 0
+    first_keys = {}
+    for key, n_rows in sorted(rows_by_key.items()):
+        first_keys.setdefault((rows_before + n_rows // 2) * n_ranges // all_rows, key)
+        rows_before += n_rows
+    return list(first_keys.values())[1:]
+
+
 def _cut_offsets(width: int, n_ranges: int) -> list[int]:
     """Where ranges 1, 2, ... begin if the value at offset v is in range `v * n_ranges // width`."""
     return [-(-number * width // n_ranges) for number in range(1, n_ranges)]

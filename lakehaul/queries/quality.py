@@ -30,7 +30,8 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sound invoice lines, set the others aside, and show where each line went."""
     lines, invoices = read_all(spark, data_dir, "invoice_lines", "invoices")
     lake = Lake.temporary(spark)
-    target, quarantine = lake.table("invoice_lines"), lake.table("invoice_lines_quarantine")
+    target = lake.table("invoice_lines")
+    quarantine = lake.table("invoice_lines_quarantine")
     publish_sound_rows(lines, target, quarantine, ["line_id"], invoices.select("invoice_id"), "no_invoice")
     published = target.read().withColumn("destination", F.lit("target"))
     set_aside = quarantine.read().withColumn("destination", F.lit("quarantine"))

@@ -32,6 +32,7 @@ class Dialect:
     unlocked_hint = ""
 
     def quote(self, name: str) -> str:
+        """A name as an identifier, whatever characters it holds."""
         return '"' + name.replace('"', '""') + '"'
 
     def table(self, name: TableName) -> str:
@@ -53,7 +54,8 @@ class Dialect:
 
     def within(self, column: str, key_range: KeyRange) -> str:
         """The condition that `column` lies in a range."""
-        name, terms = self.quote(column), []
+        name = self.quote(column)
+        terms = []
         if key_range.lo is not None:
             terms.append(f"{name} >= {self.literal(key_range.lo)}")
         if key_range.hi is not None:
@@ -61,6 +63,7 @@ class Dialect:
         return " AND ".join(terms) or f"{name} IS NOT NULL"
 
     def remainder(self, number: str, divisor: int) -> str:
+        """The remainder of an integer expression. It has the sign of `number`."""
         return f"MOD({number}, {divisor:d})"
 
     def numbered(self, statement: str, by: str, name: str) -> str:
@@ -92,6 +95,8 @@ class Dialect:
 
 
 class SqlServer(Dialect):
+    """Transact-SQL. A plain `COUNT` would overflow beyond two billion rows."""
+
     count = "COUNT_BIG"
     unlocked_session = "SET TRANSACTION ISOLATION LEVEL READ UNCOMMITTED"
     unlocked_hint = " WITH (NOLOCK)"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from lakehaul.errors import NameCollision
 from lakehaul.functions.names import TableName, find_column, lake_names, quoted
 from lakehaul.functions.times import utc_instant
-from lakehaul.operators.frames import lowercase_columns
+from lakehaul.operators.frames import lowercase_columns, union_all
 from lakehaul.plans.ranges import KeyRange
 from lakehaul.sources.dialects import Dialect, dialect_for
 
@@ -70,15 +70,26 @@ class Database:
         Each of the `predicates`, conditions on the result's columns, is read by a task of its own.
         Without them one connection reads everything. The statement is trusted input.
         """
+        sent, received = self._transport(self.describe(spark, statement))
+        return self._open(spark, f"SELECT {sent} FROM ({statement}\n) q", predicates).selectExpr(*received)
+
+    def query_all(self, spark: SparkSession, statements: Sequence[str]) -> DataFrame:
+        """The results of several statements with the same columns, as one partition each, in their order."""
+        sent, received = self._transport(self.describe(spark, statements[0]))
+        results = [self._open(spark, f"SELECT {sent} FROM ({statement}\n) q") for statement in statements]
+        return union_all(results).selectExpr(*received)
+
+    def _transport(self, schema: StructType) -> tuple[str, list[str]]:
+        """What the database is to send for these columns, and the expressions by which Spark gets them back."""
         sent, received = [], []
-        for index, column in enumerate(self.describe(spark, statement)):
+        for index, column in enumerate(schema):
             sent.append(self.dialect.quote(column.name))
             value = f"CAST({quoted(column.name)} AS {_lake_type(column)})"
             if exported := self.dialect.export(column):
                 sent.append(f"{exported} AS {self.dialect.quote(f'exported__{index}')}")
                 value = self.dialect.restore(column, f"exported__{index}")
             received.append(f"{value} AS {quoted(column.name)}")
-        return self._open(spark, f"SELECT {', '.join(sent)} FROM ({statement}\n) q", predicates).selectExpr(*received)
+        return ", ".join(sent), received
 
     def _open(self, spark: SparkSession, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": str(FETCH_ROWS)}
@@ -161,14 +172,21 @@ class JdbcTable:
 
     def key_bounds(self, key: str) -> DataFrame:
         """One row with `lo` and `hi`, the smallest and greatest key, found inside the database."""
-        quote, column = self.database.dialect.quote, self.quoted(key)
-        # The condition changes nothing in the result, but leads some databases to the key's index.
-        keyed = self.within(key, KeyRange())
-        return self.query(keyed.select(f"MIN({column}) AS {quote('lo')}, MAX({column}) AS {quote('hi')}"))
+        quote = self.database.dialect.quote
+        column = self.quoted(key)
+        lo = f"MIN({column}) AS {quote('lo')}"
+        hi = f"MAX({column}) AS {quote('hi')}"
+        if self.conditions:
+            return self.query(self.select(f"{lo}, {hi}"))
+        # Each bound lies at one end of the key's index, which some databases see only if asked for one at a time.
+        return self.query(f"SELECT * FROM ({self.select(lo)}) low_end, ({self.select(hi)}) high_end")
 
     def query(self, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:
         return self.database.query(self.spark, statement, predicates)
 
+    def query_all(self, statements: Sequence[str]) -> DataFrame:
+        return self.database.query_all(self.spark, statements)
+
     def read(self, columns: Sequence[str] | None = None, predicates: Sequence[str] | None = None) -> DataFrame:
         """The rows under their lake names, one task per predicate. Only `columns` leave the database."""
         rows = lowercase_columns(self.query(self.select("*"), predicates))

@@ -64,7 +64,8 @@ def deal_splits(splits: Sequence[Split], n_lanes: int) -> list[list[Split]]:
     its run is long. Only the balance depends on that, never the rows.
     """
     room = [(lane + 1) * len(splits) // n_lanes - lane * len(splits) // n_lanes for lane in range(n_lanes)]
-    lanes, rows = [[] for _ in range(n_lanes)], [0] * n_lanes
+    lanes = [[] for _ in range(n_lanes)]
+    rows = [0] * n_lanes
     for split in sorted(splits, key=lambda split: -split.n_rows):
         lightest = min((lane for lane in range(n_lanes) if len(lanes[lane]) < room[lane]), key=rows.__getitem__)
         lanes[lightest].append(split)

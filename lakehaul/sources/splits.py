@@ -7,7 +7,9 @@ counts only divide the work, so they may be stale by the time the rows are read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
@@ -15,16 +17,19 @@ from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, T
 from lakehaul.errors import UnsuitableKey
 from lakehaul.operators.frames import collect_values
 from lakehaul.plans.chunks import chunks_by_keys, widened_chunk
-from lakehaul.plans.ranges import KeyRange, equal_width_cuts
+from lakehaul.plans.ranges import KeyRange, equal_row_cuts, equal_width_cuts
 from lakehaul.sources.dialects import is_time_of_day
 from lakehaul.sources.jdbc import JdbcTable
 
 _log = logging.getLogger(__name__)
 # Beyond this many chunks, neighbours are joined. That bounds the plan and leaves no row out.
 MAX_CHUNKS = 100_000
-# A range with fewer rows is read faster than it is counted and divided again.
-MIN_ROWS_TO_DIVIDE = 5_000
-_MAX_DIVIDING_PASSES = 6
+# A range with fewer rows is not worth dividing.
+MIN_ROWS_TO_DIVIDE = 1_000
+# Ids that step by 2 or 10 leave only some remainders of 8, unless that of a prime is taken first.
+_PRIME = 997
+# The rows between landmarks. Each stride takes over once a hundred of it lie behind.
+_STRIDES = [10**power for power in range(2, 12)]
 
 
 class Split(NamedTuple):
@@ -34,15 +39,6 @@ class Split(NamedTuple):
     n_rows: int
 
 
-class _CountedRange(NamedTuple):
-    """A range with its rows and the smallest and greatest key that it really holds."""
-
-    key_range: KeyRange
-    n_rows: int = 0
-    lo: Any = None
-    hi: Any = None
-
-
 def sorts_like_spark(table: JdbcTable, key: str) -> bool:
     """Whether every database orders this column as Spark does. Text follows the database's collation."""
     column = table.column(key)
@@ -50,26 +46,21 @@ def sorts_like_spark(table: JdbcTable, key: str) -> bool:
     return is_measurable and not is_time_of_day(column)
 
 
-def equal_width_ranges(table: JdbcTable, key: str, n_ranges: int) -> list[KeyRange]:
-    """Up to `n_ranges` ranges of equal width between the bounds of a number, date or timestamp key."""
-    if not sorts_like_spark(table, key):
-        raise UnsuitableKey(f"{key!r} has no width to divide; load {table.name} in chunks or by another key")
-    [(lo, hi)] = collect_values(table.key_bounds(key))
-    return KeyRange().cut_at(equal_width_cuts(lo, hi, n_ranges))
-
-
 def plan_ranges(table: JdbcTable, key: str, connections: int = 8, balanced: bool = True) -> list[Split]:
-    """One equal-width range of the key per connection.
+    """One equal-width range of a number, date or timestamp key per connection.
 
     A gap in the keys or a placeholder date leaves nearly all rows in one such range. If `balanced`,
-    the database therefore counts the ranges, and heavy ones are divided again.
+    one pass over the key's index tells whether that is so, and the cuts then move to even out the rows.
     """
+    cuts = _cuts_between_bounds(table, key, connections)
     if not balanced or connections == 1:
-        first, *rest = (table.range_condition(key, part) for part in equal_width_ranges(table, key, connections))
+        first, *rest = (table.range_condition(key, part) for part in KeyRange().cut_at(cuts))
         return [Split(condition, 0) for condition in (f"{first} OR {table.null_condition(key)}", *rest)]
-    counted, null_rows = _balanced_ranges(table, key, connections)
-    keyed = [Split(table.range_condition(key, part.key_range), part.n_rows) for part in counted]
-    return [*keyed, Split(table.null_condition(key), null_rows)]
+
+    landmarks, null_rows = _landmarks(table, key, cuts, connections)
+    if max(_rows_between(cuts, landmarks)) > max(_hot_rows(landmarks.total(), connections), MIN_ROWS_TO_DIVIDE):
+        cuts = equal_row_cuts(landmarks, connections)
+    return _splits(table, key, cuts, _rows_between(cuts, landmarks), null_rows)
 
 
 def plan_chunks(
@@ -84,10 +75,7 @@ def plan_chunks(
         starts, null_rows = _rank_in_database(table, key, keys_per_chunk, connections, max_chunks)
     else:
         raise UnsuitableKey(f"{key!r} is not a number, date, timestamp or text column")
-    ranges = KeyRange().cut_at([lo for lo, _ in starts[1:]])
-    sizes = [n_rows for _, n_rows in starts] or [0]
-    keyed = [Split(table.range_condition(key, part), n_rows) for part, n_rows in zip(ranges, sizes)]
-    return [*keyed, Split(table.null_condition(key), null_rows)]
+    return _splits(table, key, [lo for lo, _ in starts[1:]], [n_rows for _, n_rows in starts] or [0], null_rows)
 
 
 def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | None, connections: int) -> list[Split]:
@@ -99,12 +87,14 @@ def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | No
     most_rows = _hot_rows(sum(split.n_rows for split in splits), connections)
     if spread_key is None:
         if (heaviest := max(split.n_rows for split in splits)) > max(2 * most_rows, MIN_ROWS_TO_DIVIDE):
-            _log.warning("one connection has to read %d rows of %s; a spread_key would share them", heaviest, table.name)
+            _log.warning("one connection reads %d rows of %s; a spread_key would share them", heaviest, table.name)
         return list(splits)
 
     if not isinstance(table.column(spread_key).dataType, IntegralType):
         raise UnsuitableKey(f"{spread_key!r} is not an integer column")
-    remainder, spread = table.database.dialect.remainder(f"COALESCE({table.quoted(spread_key)}, 0)", connections), []
+    dialect = table.database.dialect
+    spread = []
+    remainder = dialect.remainder(dialect.remainder(f"COALESCE({table.quoted(spread_key)}, 0)", _PRIME), connections)
     for condition, n_rows in splits:
         if n_rows > most_rows:
             shares = (f"({condition}) AND ABS({remainder}) = {share}" for share in range(connections))
@@ -119,48 +109,50 @@ def _hot_rows(n_rows: int, connections: int) -> int:
     return 5 * n_rows // (4 * connections)
 
 
-def _balanced_ranges(table: JdbcTable, key: str, connections: int) -> tuple[list[_CountedRange], int]:
-    """Ranges in key order of which none has much more than a connection's share, and the rows with a null key.
+def _splits(table: JdbcTable, key: str, cuts: Sequence[Any], sizes: Sequence[int], null_rows: int) -> list[Split]:
+    conditions = [table.range_condition(key, part) for part in KeyRange().cut_at(cuts)]
+    return [*map(Split._make, zip(conditions, sizes, strict=True)), Split(table.null_condition(key), null_rows)]
+
 
-    A heavy range is divided between its own bounds. Each pass costs one statement that reads only the key's index.
+def _cuts_between_bounds(table: JdbcTable, key: str, n_ranges: int) -> list[Any]:
+    if not sorts_like_spark(table, key):
+        raise UnsuitableKey(f"{key!r} has no width to divide; load {table.name} in chunks or by another key")
+    [(lo, hi)] = collect_values(table.key_bounds(key))
+    return equal_width_cuts(lo, hi, n_ranges)
+
+
+def _landmarks(table: JdbcTable, key: str, cuts: Sequence[Any], connections: int) -> tuple[Counter, int]:
+    """Keys that outline where the rows lie, each with the rows that it stands for; and about how many keys are null.
+
+    The database numbers the rows of each range in key order, the ranges side by side, and returns
+    one key per stride. That is under a thousand keys for each tenfold of rows, and right to 1%.
     """
-    counted, null_rows = _count_ranges(table, key, equal_width_ranges(table, key, connections))
-    fair_rows = (sum(part.n_rows for part in counted) + null_rows) / connections
-    most_rows, settled = max(1.5 * fair_rows, MIN_ROWS_TO_DIVIDE), []
-    for _ in range(_MAX_DIVIDING_PASSES):
-        heavy, pieces = [], []
-        for part in counted:
-            if part.n_rows > most_rows and (cuts := equal_width_cuts(part.lo, part.hi, connections)):
-                heavy.append(table.range_condition(key, part.key_range))
-                pieces += part.key_range.cut_at(cuts)
-            else:
-                settled.append(part)
-        counted = _count_ranges(table.where(" OR ".join(heavy)), key, pieces)[0] if heavy else []
-    return sorted(settled + counted, key=lambda part: (part.key_range.lo is not None, part.key_range.lo)), null_rows
-
-
-def _join_neighbours(counted: Sequence[_CountedRange], n_ranges: int) -> list[KeyRange]:
-    """Up to `n_ranges` ranges of about equal rows. Each given range goes to the share that its middle row is in."""
-    all_rows, rows_before, starts = sum(part.n_rows for part in counted), 0, {}
-    for part in counted:
-        starts.setdefault((rows_before + part.n_rows // 2) * n_ranges // (all_rows + 1), part.key_range.lo)
-        rows_before += part.n_rows
-    return KeyRange().cut_at(list(starts.values())[1:])
-
-
-def _count_ranges(table: JdbcTable, key: str, ranges: Sequence[KeyRange]) -> tuple[list[_CountedRange], int]:
-    """Have the database count disjoint ranges, and the rows outside them, in one statement."""
-    dialect, column = table.database.dialect, table.quoted(key)
-    cases = " ".join(f"WHEN {table.range_condition(key, part)} THEN {number}" for number, part in enumerate(ranges))
-    placed = table.select(f"{column} AS key_value, CASE {cases} ELSE -1 END AS range_no")
-    figures = f"range_no, {dialect.count}(*) AS n_rows, MIN(key_value) AS lo, MAX(key_value) AS hi"
-    totals = collect_values(table.query(f"SELECT {figures} FROM ({placed}) placed GROUP BY range_no"))
-    found = {number: own for number, *own in totals}
-    return [_CountedRange(part, *found.get(number, ())) for number, part in enumerate(ranges)], found.get(-1, [0])[0]
+    dialect = table.database.dialect
+    place = table.database.dialect.quote("place")
+    on_stride = [f"{dialect.remainder(place, _STRIDES[0])} = 0"]
+    on_stride += [f"({place} <= {100 * stride} OR {dialect.remainder(place, stride)} = 0)" for stride in _STRIDES[1:]]
+
+    def statement(rows: JdbcTable) -> str:
+        numbered = dialect.numbered(rows.select(f"{rows.quoted(key)} AS {dialect.quote('key')}"), "key", "place")
+        return f"SELECT * FROM ({numbered}) n WHERE {' AND '.join(on_stride)}"
+
+    parts = [table.where(table.null_condition(key)), *(table.within(key, part) for part in KeyRange().cut_at(cuts))]
+    landmarks = Counter()
+    for value, number in collect_values(table.query_all(list(map(statement, parts))).coalesce(connections)):
+        landmarks[value] += max((stride for stride in _STRIDES if 100 * stride < number), default=_STRIDES[0])
+    return landmarks, landmarks.pop(None, 0)
+
+
+def _rows_between(cuts: Sequence[Any], landmarks: Mapping[Any, int]) -> list[int]:
+    sizes = [0] * (len(cuts) + 1)
+    for value, n_rows in landmarks.items():
+        sizes[bisect_right(cuts, value)] += n_rows
+    return sizes
 
 
 def _key_counts(table: JdbcTable, key: str) -> str:
-    dialect, column = table.database.dialect, table.quoted(key)
+    dialect = table.database.dialect
+    column = table.quoted(key)
     counted = f"{column} AS {dialect.quote('key')}, {dialect.count}(*) AS {dialect.quote('n_rows')}"
     return f"{table.select(counted)} GROUP BY {column}"
 
@@ -172,9 +164,10 @@ def _rank_in_spark(
 
     The database counts each key's rows, range by range in parallel, and Spark ranks the keys.
     """
-    counted, null_rows = _balanced_ranges(table, key, connections)
-    shares = [table.database.dialect.within("key", part) for part in _join_neighbours(counted, connections)]
-    chunks = chunks_by_keys(table.query(_key_counts(table, key), shares), keys_per_chunk, max_chunks, in_ranges=True)
+    landmarks, null_rows = _landmarks(table, key, _cuts_between_bounds(table, key, connections), connections)
+    shares = KeyRange().cut_at(equal_row_cuts(landmarks, connections))
+    counts = table.query_all([_key_counts(table.within(key, share), key) for share in shares])
+    chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks, in_ranges=True)
     return sorted(collect_values(chunks.select("lo", "n_rows"))), null_rows
 
 
@@ -186,8 +179,10 @@ def _rank_in_database(
     Ranges planned in one collation and applied in another would overlap or leave gaps, so the
     database ranks the keys itself. It returns only those that begin a chunk, as every hot key does.
     """
-    dialect, column = table.database.dialect, table.quoted(key)
-    quote, count = dialect.quote, dialect.count
+    dialect = table.database.dialect
+    column = table.quoted(key)
+    quote = dialect.quote
+    count = dialect.count
     totals = f"{count}(DISTINCT {column}) AS n_keys, {count}({column}) AS keyed_rows, {count}(*) AS all_rows"
     n_keys, keyed_rows, all_rows = table.query(table.select(totals)).first()
 

@@ -64,7 +64,8 @@ class Storage:
         statuses = self._fs.globStatus(self._path(folder, "part-*"))
         if len(statuses) > at_most:
             return None
-        read_footer, files = self._apache.parquet.hadoop.ParquetFileReader.readFooter, []
+        read_footer = self._apache.parquet.hadoop.ParquetFileReader.readFooter
+        files = []
         for status in statuses:
             row_groups = read_footer(self._settings, status).getBlocks().toArray()
             files.append((status.getPath().getName(), status.getLen(), sum(part.getRowCount() for part in row_groups)))

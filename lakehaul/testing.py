@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from lakehaul.errors import LakehaulError
 from lakehaul.functions.names import TableName, quoted
 from lakehaul.functions.times import wall_clock_at
+from lakehaul.operators.frames import spread_if_small
 from lakehaul.scratch import scratch_path
 from lakehaul.sources.jdbc import Database
-from lakehaul.storage import Storage
 
 _LONGEST_VARCHAR = 32_672
 # Spark types that Derby spells differently.
@@ -62,6 +63,7 @@ class EmbeddedDatabase:
             connection.close()
 
     def execute(self, *statements: str) -> None:
+        """Run statements in Derby's SQL, committing each."""
         with self.connect() as connection:
             runner = connection.createStatement()
             for statement in statements:
@@ -71,14 +73,16 @@ class EmbeddedDatabase:
         """Make the table `database.schema.table` with these rows. Instants are stored as their time in UTC."""
         instants = [column for column, kind in rows.dtypes if kind == "timestamp"]
         rows = rows.withColumns({column: wall_clock_at(F.unix_micros(quoted(column))) for column in instants})
-        name, types = TableName.of(name), _derby_types(rows)
+        name = TableName.of(name)
+        types = _derby_types(rows)
         folder = self._export(rows)
 
-        self._create_and_import(name, types, f"{folder}/as_text=false")
+        self._create_and_import(name, types, folder / "as_text=false")
         # Derby's import shifts times that the JVM's calendar lacks, while its DATE and TIMESTAMP functions keep them.
-        dialect, landing = self.database.dialect, name._replace(table=f"{name.table} as text")
+        dialect = self.database.dialect
+        landing = name._replace(table=f"{name.table} as text")
         timed = [column for column, kind in types.items() if kind in ("DATE", "TIMESTAMP")]
-        self._create_and_import(landing, types | dict.fromkeys(timed, "VARCHAR(32)"), f"{folder}/as_text=true")
+        self._create_and_import(landing, types | dict.fromkeys(timed, "VARCHAR(32)"), folder / "as_text=true")
         values = [f"{kind if column in timed else ''}({dialect.quote(column)})" for column, kind in types.items()]
         self.execute(
             f"INSERT INTO {dialect.table(name)} SELECT {', '.join(values)} FROM {dialect.table(landing)}",
@@ -88,14 +92,16 @@ class EmbeddedDatabase:
             self.create_index(name, column)
 
     def create_index(self, name: str | Sequence[str], column: str) -> None:
-        dialect, name = self.database.dialect, TableName.of(name)
+        dialect = self.database.dialect
+        name = TableName.of(name)
         index = dialect.table(name._replace(table=f"{name.table} by {column}"))
         self.execute(f"CREATE INDEX {index} ON {dialect.table(name)} ({dialect.quote(column)})")
 
-    def _export(self, rows: DataFrame) -> str:
+    def _export(self, rows: DataFrame) -> Path:
         """Write rows in Derby's import format, setting apart those whose times need the longer way."""
         zone = self._java.time.ZoneId.systemDefault().toString()
-        fields, odd_times = [], ["false"]
+        fields = []
+        odd_times = ["false"]
         for column, kind in ((quoted(column), kind) for column, kind in rows.dtypes):
             text = f"hex({column})" if kind == "binary" else f"CAST({column} AS STRING)"
             fields.append(f"""coalesce('"' || replace({text}, '"', '""') || '"', '')""")
@@ -104,16 +110,22 @@ class EmbeddedDatabase:
             if kind == "timestamp_ntz":
                 odd_times.append(f"convert_timezone('{zone}', '{zone}', {column}) != {column}")
         folder = scratch_path(self._spark, "embedded")
-        line, as_text = f"concat_ws(',', {', '.join(fields)})", f"({' OR '.join(odd_times)}) IS TRUE AS as_text"
-        rows.selectExpr(f"{line} AS line", as_text).write.partitionBy("as_text").text(folder)
-        return folder
+        line = f"concat_ws(',', {', '.join(fields)})"
+        as_text = f"({' OR '.join(odd_times)}) IS TRUE AS as_text"
+        spread_if_small(rows).selectExpr(f"{line} AS line", as_text).write.partitionBy("as_text").text(folder)
+        return Path(folder.removeprefix("file:"))
 
-    def _create_and_import(self, name: TableName, types: dict[str, str], folder: str) -> None:
+    def _create_and_import(self, name: TableName, types: dict[str, str], folder: Path) -> None:
         dialect = self.database.dialect
         columns = ", ".join(f"{dialect.quote(column)} {kind}" for column, kind in types.items())
         self.execute(f"CREATE TABLE {dialect.table(name)} ({columns})")
-        for path in sorted(Storage(self._spark, folder).matches(f"{folder}/part-*")):
-            arguments = ", ".join(map(dialect.literal, (name.schema, name.table, path.removeprefix("file:"))))
+        if parts := sorted(folder.glob("part-*")):
+            # Only the first import into a table skips Derby's log, so the files are joined into one.
+            joined = folder / "all-parts"
+            with joined.open("xb") as sink:
+                for part in parts:
+                    sink.write(part.read_bytes())
+            arguments = ", ".join(map(dialect.literal, (name.schema, name.table, str(joined))))
             self.execute(f"CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE({arguments}, NULL, NULL, 'UTF-8', 0)")
 
 

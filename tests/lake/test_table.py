@@ -66,6 +66,16 @@ def test_a_rollback_restores_rows_and_schema_without_copying(spark, lake):
     )
 
 
+def test_the_catalog_name_never_vanishes_during_a_commit(spark, lake):
+    table = lake.table("numbers")
+    table.replace(spark.range(3))
+    with ThreadPoolExecutor(1) as pool:
+        commits = pool.submit(lambda: [table.rollback(1) for _ in range(15)])
+        while not commits.done():
+            assert spark.catalog.tableExists(table.catalog_name)
+    assert commits.result()[-1].number == 16
+
+
 def test_odd_table_and_column_names_work_in_the_catalog(spark, lake):
     table = lake.table("Preço Médio/../x")
     table.replace(spark.range(2).toDF("a.b `c`"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from lakehaul.operators.frames import local_frame
-from lakehaul.plans.ranges import KeyRange, bisect_ranges, equal_width_cuts, key_span
+from lakehaul.plans.ranges import KeyRange, bisect_ranges, equal_row_cuts, equal_width_cuts, key_span
 from lakehaul.plans.windows import DateWindow
 from tests.support import bag
 
@@ -34,6 +34,12 @@ def test_ranges_have_equal_width():
     assert equal_width_cuts(5, 5, 8) == equal_width_cuts(None, None, 8) == []
 
 
+def test_ranges_of_equal_rows_ignore_gaps_and_set_a_hot_key_apart():
+    assert equal_row_cuts({1: 5, 2: 5, 3: 5, 10**12: 5}, 2) == [3]
+    assert equal_row_cuts({1: 5, 2: 5, 3: 80, 4: 5, 5: 5}, 4) == [3, 4]
+    assert equal_row_cuts({}, 4) == []
+
+
 def test_timestamps_are_cut_at_whole_seconds():
     lo, hi = datetime(2024, 1, 1, 0, 0, 0, 900_000), datetime(2024, 1, 1, 0, 0, 3, 100_000)
     assert equal_width_cuts(lo, hi, 2) == [datetime(2024, 1, 1, 0, 0, 2)]

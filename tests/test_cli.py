@@ -77,6 +77,7 @@ def test_partial_loads_follow_the_source_under_its_own_column_names(lake, source
     assert amounts() == [1] * 5 + [2] * 4
     assert run("repair erp_dbo_sales --key ID --amount AMOUNT --modified-at EDITED")[0]["chunks_reloaded"] == 1
     assert amounts() == [2] * 9
+    assert bag(lake.journal.load_runs().select("outcome", "publish")) == {("ok", True): 6}
 
 
 def test_reports_are_written_whole(spark, tmp_path, source, run):
@@ -89,7 +90,8 @@ def test_reports_are_written_whole(spark, tmp_path, source, run):
     source.execute(f"UPDATE {SALES} SET amount = 2 WHERE id = 3")
     assert report("report freshness", "target_name", "is_overdue") == bag([("erp_dbo_sales", False)])
     assert report("reconcile erp_dbo_sales --keys ID", "id", "differing_columns") == bag([(3, "amount")])
-    assert report("profile erp_dbo_sales id amount", "key_column", "is_unique") == bag([("id", True), ("amount", False)])
+    uniqueness = report("profile erp_dbo_sales id amount", "key_column", "is_unique")
+    assert uniqueness == bag([("id", True), ("amount", False)])
 
 
 def test_landed_files_are_appended_or_merged(tmp_path, lake, run):
