@@ -9,7 +9,7 @@ import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, fields, is_dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from lakehaul.errors import InvalidConfig, LakehaulError
 from lakehaul.functions.dates import RelativeDate
 from lakehaul.functions.names import lake_names
 from lakehaul.jobs import refresh
+from lakehaul.jobs.erase import erase_keys, purge_history
 from lakehaul.jobs.load import LoadResult, LoadSpec, load_table, load_tables, open_source, publish_staging
 from lakehaul.lake.root import Lake, LoadTarget
 from lakehaul.lake.staging import Staging
@@ -26,6 +27,7 @@ from lakehaul.lake.table import LakeTable
 from lakehaul.lake.versions import Version
 from lakehaul.operators.compare import compare_by_key
 from lakehaul.operators.feeds import FeedLayout
+from lakehaul.operators.joins import KeySet
 from lakehaul.plans.profile import profile_keys
 from lakehaul.plans.windows import DateWindow
 from lakehaul.reports import REPORTS, run_report
@@ -59,6 +61,11 @@ class Commands:
         for result in load_tables(self._lake, specs, self._run_date, self._args.at_once):
             _print_load(result)
 
+    def resume(self) -> None:
+        """Finish a killed load of a listed table, without reading its staged batches from the source again."""
+        spec = self._config.specs([self._args.target])[0]
+        _print_load(load_table(self._lake, spec, self._run_date, resume=self._args.staging))
+
     def publish(self) -> None:
         """Replace a lake table with an extract that an earlier run staged and kept."""
         staging = Staging.reopen(self._lake.spark, self._args.staging)
@@ -124,6 +131,14 @@ class Commands:
         report = self._lake.maintain(self._args.target, rewrite_all=not self._args.small_files_only)
         _print(target=self._args.target, maintenance=report)
 
+    def erase(self) -> None:
+        """Delete all rows with certain keys for good: their earlier versions expire at once."""
+        table = self._table()
+        requests = table.spark.read.parquet(self._args.requests)
+        erasure = erase_keys(table, KeySet.of(requests, self._args.keys))
+        purge = purge_history(table, erasure.version, grace=timedelta())
+        _print(target=table.name, version=erasure.version.number, rows_erased=erasure.rows_erased, purge=purge)
+
     def history(self) -> None:
         """List a table's retained versions."""
         for version in self._table().history():
@@ -200,6 +215,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("targets", nargs="*", help="lake names of the tables to load (default: all)")
     add("--at-once", type=int, default=1, help="tables to load side by side (default: %(default)s)")
 
+    add = command(Commands.resume)
+    add("staging", help="the folder that the killed load named in its log")
+
     add = command(Commands.publish)
     add("staging", help="the folder that a load with --no-publish printed")
     add("--allow-empty", action="store_true", help="let an extract without rows empty the table")
@@ -246,6 +264,10 @@ def build_parser() -> argparse.ArgumentParser:
     add = command(Commands.maintain)
     add("--small-files-only", action="store_true", help="leave files of at least half the target size alone")
 
+    add = command(Commands.erase)
+    add("requests", help="Parquet files with the keys to erase")
+    add("--keys", required=True, nargs="+", help="the columns that the requests and the table share")
+
     command(Commands.history)
 
     add = command(Commands.rollback)

@@ -38,4 +38,4 @@ class CommitConflict(LakehaulError):
 
 
 class IncompleteStaging(LakehaulError):
-    """A staging folder belongs to an extract that never finished."""
+    """A staging folder does not hold what was expected: it is unfinished, lacks files, or is another load's."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from lakehaul.lake.inventory import Inventory, list_table
 from lakehaul.lake.table import LakeTable
 from lakehaul.lake.writer import Size, write_parquet
 from lakehaul.operators.frames import local_frame
+from lakehaul.scratch import materialize
+
+if TYPE_CHECKING:
+    from lakehaul.lake.root import Lake
 
 _log = logging.getLogger(__name__)
 
@@ -119,7 +124,8 @@ def expire(table: LakeTable, older_than: datetime, keep: int = 1) -> Expiry:
     freed = find_freed_files(versions, inventory.version_files())
     folder = F.lit(table.folder)
     path = F.concat(folder, F.substr("file_key", F.length(file_key(folder)) + 1))
-    return Expiry(tuple(expiring), _release(table, freed.select(path.alias("file_path"), "size_bytes")))
+    cleanup = _release(table.lake, table.folder, freed.select(path.alias("file_path"), "size_bytes"))
+    return Expiry(tuple(expiring), cleanup)
 
 
 def clear_orphans(table: LakeTable, older_than: datetime, dry_run: bool = False) -> Cleanup:
@@ -130,13 +136,37 @@ def clear_orphans(table: LakeTable, older_than: datetime, dry_run: bool = False)
     listing = list_table(table)
     inventory = Inventory(table.lake, [table])
     orphans = find_orphan_files(listing, inventory.table_versions(), inventory.version_files(), older_than)
-    return _release(table, orphans.select("file_path", "size_bytes"), dry_run)
+    return _release(table.lake, table.folder, orphans.select("file_path", "size_bytes"), dry_run)
+
 
+def sweep_orphans(
+    lake_files: DataFrame,
+    table_versions: DataFrame,
+    version_files: DataFrame,
+    older_than: datetime,
+    *,
+    dry_run: bool = True,
+    lake: Lake | None = None,
+) -> DataFrame:
+    """`clear_orphans` for all tables at once, from a listing such as an object store's inventory. Return the orphans.
 
-def _release(table: LakeTable, unused: DataFrame, dry_run: bool = False) -> Cleanup:
-    storage = table.lake.storage
-    own_paths = [] if dry_run else storage.made_under(table.folder)
-    own = local_frame(table.spark, enumerate(own_paths), "own_index bigint, file_path string")
+    The listing must be no newer than the logs. A dry run only finds the files, and needs no `lake`.
+    """
+    orphans = find_orphan_files(lake_files, table_versions, version_files, older_than)
+    if dry_run:
+        return orphans
+    if lake is None:
+        raise ValueError("name the lake whose files are to be cleared away")
+    orphans = materialize(orphans)
+    _release(lake, lake.storage.root, orphans.select("file_path", "size_bytes"))
+    return orphans
+
+
+def _release(lake: Lake, folder: str, unused: DataFrame, dry_run: bool = False) -> Cleanup:
+    """Delete those unused files under `folder` that this run wrote, and name the others in a removal list there."""
+    storage = lake.storage
+    own_paths = [] if dry_run else storage.made_under(folder)
+    own = local_frame(lake.spark, enumerate(own_paths), "own_index bigint, file_path string")
     marked = unused.join(own, "file_path", "left")
     # All files of other runs fall in the null group, so this is no longer than the list of own paths.
     found = dict(marked.groupBy("own_index").count().collect())
@@ -144,9 +174,9 @@ def _release(table: LakeTable, unused: DataFrame, dry_run: bool = False) -> Clea
     n_listed = found.pop(None, 0)
     removal_list = None
     if n_listed:
-        removal_list = storage.new_folder(f"{table.folder}/_removals")
-        write_parquet(marked.where("own_index IS NULL").drop("own_index"), storage, removal_list, table.lake.settings)
-        _log.warning("%d unused files of %s remain; they are listed in %s", n_listed, table.name, removal_list)
+        removal_list = storage.new_folder(f"{folder}/_removals")
+        write_parquet(marked.where("own_index IS NULL").drop("own_index"), storage, removal_list, lake.settings)
+        _log.warning("%d unused files remain; they are listed in %s", n_listed, removal_list)
     return Cleanup(storage.discard_files([own_paths[index] for index in found]), n_listed, removal_list)
 
 

@@ -1,7 +1,7 @@
 """The folder in which one run collects its extract before the lake table is touched.
 
 Staging frees the source database early, and a failed extract leaves the table as it was. Every run
-has a folder of its own, so batches left by a killed or concurrent run are never published with it.
+has a folder of its own, so batches left by a killed or concurrent run are never published by chance.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import asdict
+from typing import Any
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,14 @@ from lakehaul.lake.writer import Size, WriteSettings, write_parquet
 from lakehaul.storage import Storage
 
 _log = logging.getLogger(__name__)
-_SUMMARY = "_extract.json"
+_FINISHED = "finished"
 
 
 class Staging:
-    """Parquet batches of one schema. As a context manager it cleans up after itself unless kept."""
+    """Parquet batches of one schema. As a context manager it cleans up after itself unless kept.
+
+    After each batch a small note says what has been staged so far, so that another run can pick it up.
+    """
 
     def __init__(self, spark: SparkSession, storage: Storage, folder: str, settings: WriteSettings):
         self.folder = folder
@@ -34,48 +38,76 @@ class Staging:
         self._settings = settings
         self._schema: StructType | None = None
         self._is_kept = False
+        self._has_older_batches = False
 
     @classmethod
-    def reopen(cls, spark: SparkSession, folder: str) -> Staging:
-        """Open a folder that an earlier run has kept. Its files are only read."""
+    def reopen(cls, spark: SparkSession, folder: str, unfinished: bool = False) -> Staging:
+        """Open the extract that an earlier run has kept or, if `unfinished`, as much as a killed run had staged.
+
+        The files are only read.
+        """
         storage = Storage(spark, folder)
-        if not storage.exists(f"{storage.root}/{_SUMMARY}"):
-            raise IncompleteStaging(f"{folder} does not hold a finished extract")
-        summary = json.loads(storage.read_text(f"{storage.root}/{_SUMMARY}"))
         staging = cls(spark, storage, storage.root, WriteSettings())
-        staging.batches = [f"{storage.root}/{name}" for name in summary["batches"]]
-        staging._schema = StructType.fromJson(summary["schema"])
-        staging.size = Size(**summary["size"])
-        staging._is_kept = True
+        notes = storage.matches(f"{storage.root}/_staged-*.json")
+        if not notes or not (unfinished or staging.read_note(_FINISHED)):
+            raise IncompleteStaging(f"{folder} does not hold {'any batch' if unfinished else 'a finished extract'}")
+        staged = json.loads(storage.read_text(max(notes)))
+        staging.batches = staged["batches"]
+        staging.size = Size(**staged["size"])
+        staging._schema = StructType.fromJson(staged["schema"])
+        staging._has_older_batches = True
         return staging
 
+    def continue_from(self, earlier: Staging) -> None:
+        """Begin with the batches of another run. They stay where they are, also when this run cleans up."""
+        self.batches = list(earlier.batches)
+        self.size = earlier.size
+        self._schema = earlier._schema
+        self._has_older_batches = True
+        self._note_progress()
+
     def add(self, rows: DataFrame) -> str:
         """Write one batch and return its folder, which gets a `_SUCCESS` file once it is complete."""
         self._schema = self._schema or rows.schema.toNullable()
         if rows.schema.simpleString() != self._schema.simpleString():
             raise SchemaMismatch(f"batch is {rows.schema.simpleString()}, not {self._schema.simpleString()}")
-        batch = f"{self.folder}/batch-{len(self.batches):05d}"
+        batch = f"{self.folder}/batch-{len(self.batches):06d}"
         files = write_parquet(rows, self._storage, batch, self._settings, self.size.row_bytes, marker=True)
         self.size += Size.of(files)
         self.batches.append(batch)
+        self._note_progress()
         return batch
 
     def read(self) -> DataFrame:
-        """All rows of all batches. Nothing is deduplicated."""
+        """All rows of all batches. Nothing is deduplicated.
+
+        Batches of an earlier run are counted first, since a cleanup may have taken some of their files.
+        """
         if not self.batches:
             raise IncompleteStaging(f"nothing was staged in {self.folder}")
-        return self._spark.read.schema(self._schema).parquet(*self.batches)
+        rows = self._spark.read.schema(self._schema).parquet(*self.batches)
+        if self._has_older_batches and (n_rows := rows.count()) != self.size.n_rows:
+            raise IncompleteStaging(f"{self.folder} has {n_rows} rows of the {self.size.n_rows} that were staged")
+        return rows
 
     def keep(self) -> None:
         """Mark the extract as finished and leave it in place, for a later run to publish."""
-        summary = {
-            "schema": self.read().schema.jsonValue(),
-            "batches": [batch.rpartition("/")[2] for batch in self.batches],
-            "size": asdict(self.size),
-        }
-        self._storage.create_once(f"{self.folder}/{_SUMMARY}", json.dumps(summary))
+        self.write_note(_FINISHED, True)
         self._is_kept = True
 
+    def write_note(self, name: str, content: Any) -> None:
+        """Leave a small JSON file beside the batches."""
+        self._storage.create_once(f"{self.folder}/_{name}.json", json.dumps(content))
+
+    def read_note(self, name: str) -> Any:
+        """What `write_note` left under this name; None if nothing."""
+        path = f"{self.folder}/_{name}.json"
+        return json.loads(self._storage.read_text(path)) if self._storage.exists(path) else None
+
+    def _note_progress(self) -> None:
+        staged = {"batches": self.batches, "size": asdict(self.size), "schema": self._schema.jsonValue()}
+        self.write_note(f"staged-{len(self.batches):06d}", staged)
+
     def __enter__(self) -> Staging:
         return self
 

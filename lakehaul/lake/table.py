@@ -182,15 +182,19 @@ class LakeTable:
         An edit that was worked out from a certain version names it as `base`, and raises
         `CommitConflict` if the table has moved on. Any other edit starts over a few times first.
         """
-        for _ in range(0 if base else _RETRIES):
+
+        def attempt(version: Version) -> Version:
+            touched, kept = version.segments, ()
+            if version.size.n_bytes > version.settings.target_file_bytes:
+                touched, kept = self.split(version, self._files_holding(version, affected))
+            return self.swap(operation, version, kept, change(self.scan(version, touched)), batch=batch)
+
+        if base:
+            return attempt(base)
+        for _ in range(_RETRIES):
             with suppress(CommitConflict):
-                return self.rewrite(operation, affected, change, base=self.version(), batch=batch)
-        base = base or self.version()
-        touched = base.segments
-        kept = ()
-        if base.size.n_bytes > base.settings.target_file_bytes:
-            touched, kept = self.split(base, self._files_holding(base, affected))
-        return self.swap(operation, base, kept, change(self.scan(base, touched)), batch=batch)
+                return attempt(self.version())
+        return attempt(self.version())
 
     def swap(
         self,
@@ -297,6 +301,9 @@ class LakeTable:
         run_id: int | None = None,
     ) -> Version | None:
         """Commit the version that follows `head` and was made from `base`. None if another writer was first."""
+        stream_batches = dict(head.stream_batches) if head else {}
+        if batch:
+            stream_batches[batch.stream_id] = batch.batch_id
         version = Version(
             target_name=self.name,
             number=head.number + 1 if head else 1,
@@ -310,7 +317,7 @@ class LakeTable:
             segments=segments,
             source_name=source_name or (head.source_name if head else None),
             run_id=run_id,
-            stream_batches={**(head.stream_batches if head else {}), **dict([batch] if batch else [])},
+            stream_batches=stream_batches,
         )
         if not self.log.add(version):
             return None

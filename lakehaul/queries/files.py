@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.audits import files
-from lakehaul.lake.maintenance import Retention
+from lakehaul.lake.maintenance import Retention, sweep_orphans
 from lakehaul.lake.writer import TARGET_FILE_BYTES
 from lakehaul.plans.compaction import pack_files
 from lakehaul.queries.billing import NOW, read_all
@@ -43,7 +43,7 @@ GROUP BY file_key
 
 def orphan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of orphan cleanup for the whole lake: unused table files older than three days."""
-    return files.find_orphan_files(*read_all(spark, data_dir, *_LISTING_AND_LOGS), NOW - Retention().orphan_age)
+    return sweep_orphans(*read_all(spark, data_dir, *_LISTING_AND_LOGS), NOW - Retention().orphan_age, dry_run=True)
 
 
 ORPHAN_FILES_SQL = f"""{USED_AND_LISTED_FILES_SQL}

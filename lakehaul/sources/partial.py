@@ -18,7 +18,7 @@ from lakehaul.plans.ranges import KeyRange
 from lakehaul.scratch import materialize
 from lakehaul.sources.jdbc import JdbcTable
 from lakehaul.sources.scans import read_splits
-from lakehaul.sources.splits import Split, plan_chunks, plan_ranges, sorts_like_spark, spread_heavy
+from lakehaul.sources.splits import Split, plan_chunks, plan_ranges, sorts_like_spark
 
 
 class Source(Protocol):
@@ -59,8 +59,7 @@ class JdbcSource:
             splits = plan_ranges(table, self.split_key, self.connections)
         else:
             splits = plan_chunks(table, self.split_key, 1, self.connections, max_chunks=self.connections)
-        splits = spread_heavy(table, splits, self.spread_key, self.connections)
-        return materialize(read_splits(table, splits, self.connections, columns))
+        return materialize(read_splits(table, splits, self.connections, columns, self.spread_key))
 
 
 @dataclass(frozen=True)

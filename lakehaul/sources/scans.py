@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +25,7 @@ def range_scan(
     With `spread_key`, an integer column that does not change, the rows of a hot key are shared
     among all connections.
     """
-    splits = spread_heavy(table, plan_ranges(table, key, connections, balanced), spread_key, connections)
-    return read_splits(table, splits, connections, columns)
+    return read_splits(table, plan_ranges(table, key, connections, balanced), connections, columns, spread_key)
 
 
 def chunked_scan(
@@ -41,20 +41,20 @@ def chunked_scan(
 
     Short statements spare the database, and a lost executor repeats only its share of one batch.
     """
-    if chunks_per_batch < 1:
-        raise ValueError("a batch needs at least one chunk")
-    splits = plan_chunks(table, key, keys_per_chunk, connections)
-    for first in range(0, len(splits), chunks_per_batch):
-        batch = spread_heavy(table, splits[first : first + chunks_per_batch], spread_key, connections)
-        yield read_splits(table, batch, connections)
+    for batch in batched(plan_chunks(table, key, keys_per_chunk, connections), chunks_per_batch):
+        yield read_splits(table, batch, connections, spread_key=spread_key)
 
 
 def read_splits(
-    table: JdbcTable, splits: Sequence[Split], connections: int, columns: Sequence[str] | None = None
+    table: JdbcTable,
+    splits: Sequence[Split],
+    connections: int,
+    columns: Sequence[str] | None = None,
+    spread_key: str | None = None,
 ) -> DataFrame:
     """Read disjoint splits with no more than `connections` statements open at once."""
-    conditions = [split.condition for lane in deal_splits(splits, connections) for split in lane]
-    return table.read(columns, conditions).coalesce(connections)
+    lanes = deal_splits(spread_heavy(table, splits, spread_key, connections), connections)
+    return table.read(columns, [split.condition for lane in lanes for split in lane]).coalesce(connections)
 
 
 def deal_splits(splits: Sequence[Split], n_lanes: int) -> list[list[Split]]:

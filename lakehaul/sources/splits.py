@@ -93,8 +93,8 @@ def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | No
     if not isinstance(table.column(spread_key).dataType, IntegralType):
         raise UnsuitableKey(f"{spread_key!r} is not an integer column")
     dialect = table.database.dialect
-    spread = []
     remainder = dialect.remainder(dialect.remainder(f"COALESCE({table.quoted(spread_key)}, 0)", _PRIME), connections)
+    spread = []
     for condition, n_rows in splits:
         if n_rows > most_rows:
             shares = (f"({condition}) AND ABS({remainder}) = {share}" for share in range(connections))
@@ -111,7 +111,7 @@ def _hot_rows(n_rows: int, connections: int) -> int:
 
 def _splits(table: JdbcTable, key: str, cuts: Sequence[Any], sizes: Sequence[int], null_rows: int) -> list[Split]:
     conditions = [table.range_condition(key, part) for part in KeyRange().cut_at(cuts)]
-    return [*map(Split._make, zip(conditions, sizes, strict=True)), Split(table.null_condition(key), null_rows)]
+    return [*map(Split, conditions, sizes), Split(table.null_condition(key), null_rows)]
 
 
 def _cuts_between_bounds(table: JdbcTable, key: str, n_ranges: int) -> list[Any]:
@@ -128,7 +128,7 @@ def _landmarks(table: JdbcTable, key: str, cuts: Sequence[Any], connections: int
     one key per stride. That is under a thousand keys for each tenfold of rows, and right to 1%.
     """
     dialect = table.database.dialect
-    place = table.database.dialect.quote("place")
+    place = dialect.quote("place")
     on_stride = [f"{dialect.remainder(place, _STRIDES[0])} = 0"]
     on_stride += [f"({place} <= {100 * stride} OR {dialect.remainder(place, stride)} = 0)" for stride in _STRIDES[1:]]
 
@@ -140,7 +140,8 @@ def _landmarks(table: JdbcTable, key: str, cuts: Sequence[Any], connections: int
     landmarks = Counter()
     for value, number in collect_values(table.query_all(list(map(statement, parts))).coalesce(connections)):
         landmarks[value] += max((stride for stride in _STRIDES if 100 * stride < number), default=_STRIDES[0])
-    return landmarks, landmarks.pop(None, 0)
+    null_rows = landmarks.pop(None, 0)
+    return landmarks, null_rows
 
 
 def _rows_between(cuts: Sequence[Any], landmarks: Mapping[Any, int]) -> list[int]:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lakehaul import Lake, Retention, WriteSettings
 from lakehaul.errors import UnknownVersion
 from lakehaul.lake.edits import delete_where
-from lakehaul.lake.maintenance import Cleanup, clear_orphans, compact, expire, maintain
+from lakehaul.lake.inventory import Inventory, list_lake
+from lakehaul.lake.maintenance import Cleanup, clear_orphans, compact, expire, maintain, sweep_orphans
 from lakehaul.lake.table import LakeTable
 from tests.support import bag, local_path, parquet_files
 
@@ -113,6 +114,24 @@ def test_an_orphan_goes_only_when_it_is_old_and_not_in_a_dry_run(spark, lake, cl
     assert table.read().count() == 5
 
 
+def test_all_tables_can_be_swept_at_once(spark, lake, clock):
+    tables = [lake.table("first"), lake.table("second")]
+    for table in tables:
+        table.replace(noise(spark, 5, 1))
+    orphans = [uncommitted_upload(table) for table in tables]
+
+    def sweep(**options) -> list[str]:
+        listing, logs, tomorrow = list_lake(lake), Inventory(lake), clock.now + timedelta(days=1)
+        found = sweep_orphans(listing, logs.table_versions(), logs.version_files(), tomorrow, **options)
+        return sorted(file.file_path for file in found.collect())
+
+    assert sweep(dry_run=True, lake=lake) == orphans
+    assert len(parquet_files(lake.storage.root)) == 4
+    assert sweep(dry_run=False, lake=lake) == orphans
+    assert not any(map(lake.storage.exists, orphans))
+    assert [table.read().count() for table in tables] == [5, 5]
+
+
 def test_files_of_earlier_runs_are_listed_and_never_deleted(spark, lake, clock):
     lake.table("numbers").replace(noise(spark, 50, 3))
     uncommitted_upload(lake.table("numbers"))

@@ -6,7 +6,7 @@ from lakehaul import WriteSettings
 from lakehaul.errors import IncompleteStaging, SchemaMismatch
 from lakehaul.jobs.load import publish_staging
 from lakehaul.lake.staging import Staging
-from tests.support import bag
+from tests.support import bag, parquet_files
 
 
 def test_a_run_publishes_and_removes_only_its_own_batches(spark, lake):
@@ -44,3 +44,13 @@ def test_only_a_finished_extract_can_be_reopened_and_it_is_never_removed(spark,
     with Staging.reopen(spark, staging.folder) as reopened:
         assert reopened.size == staging.size
     assert bag(reopened.read()) == bag(spark.range(3))
+
+
+def test_a_kept_extract_that_has_lost_a_file_is_not_published(spark, lake):
+    staging = lake.staging("numbers")
+    staging.add(spark.range(0, 10, numPartitions=2))
+    staging.keep()
+    parquet_files(staging.folder)[0].unlink()
+    with pytest.raises(IncompleteStaging, match="5 rows of the 10"):
+        publish_staging(lake, "numbers", Staging.reopen(spark, staging.folder))
+    assert lake.tables() == []

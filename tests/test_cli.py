@@ -58,6 +58,7 @@ def test_a_kept_extract_is_published_by_a_later_run(lake, run):
     [kept] = run("load Erp.dbo.Sales --split-key id --no-publish")
     assert lake.tables() == []
     assert run(f"publish erp_dbo_sales {kept['staging']}") == [{"target": "erp_dbo_sales", "version": 1, "n_rows": 10}]
+    assert run(f"resume erp_dbo_sales {kept['staging']}")[0]["rows_read"] == 10
 
 
 def test_partial_loads_follow_the_source_under_its_own_column_names(lake, source, run):
@@ -103,6 +104,15 @@ def test_landed_files_are_appended_or_merged(tmp_path, lake, run):
     assert run(f"follow erp_dbo_sales {tmp_path}/feed --progress {tmp_path}/merged --keys ID")[0]["n_rows"] == 17
 
 
+def test_an_erasure_names_the_files_that_are_left_to_remove(spark, tmp_path, run):
+    run("load-all")
+    spark.range(3).write.parquet(f"{tmp_path}/requests")
+    [erased] = run(f"erase erp_dbo_sales {tmp_path}/requests --keys ID")
+    assert (erased["rows_erased"], erased["purge"]["is_complete"]) == (3, False)
+    assert not spark.read.parquet(erased["purge"]["leftovers"]["removal_list"]).isEmpty()
+    assert [version["n_rows"] for version in run("history erp_dbo_sales")] == [7]
+
+
 @pytest.mark.parametrize(
     ("command", "reason"),
     [
