@@ -26,6 +26,14 @@ def timed_runs(load_runs: DataFrame) -> DataFrame:
     return load_runs.where(usable).selectExpr("*", seconds)
 
 
+def predict_durations(training: DataFrame, runs: DataFrame) -> DataFrame:
+    """The actual and the expected duration of some `timed_runs`, as learned from others. Without these, no rows."""
+    model = DurationModel.fit(training)
+    if model is None:
+        return runs.where("false").selectExpr("run_id", "actual_seconds", "DOUBLE(NULL) AS predicted_seconds")
+    return runs.select("run_id", "actual_seconds", model.predicted_seconds().alias("predicted_seconds"))
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """Two least-squares fits of the logarithm of a load's duration.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakehaul.audits import runs, schemas
 from lakehaul.functions.dates import relative_date
 from lakehaul.functions.times import utc_date
-from lakehaul.plans.duration import DurationModel, timed_runs
+from lakehaul.plans.duration import predict_durations, timed_runs
 from lakehaul.queries.billing import NOW, read, read_all
 
 TRAINING_ENDS = datetime(2024, 2, 15, tzinfo=UTC)
@@ -133,11 +133,7 @@ def load_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted duration of the recent runs, from a model trained on the earlier ones."""
     timed = timed_runs(read(spark, data_dir, "load_runs"))
     is_training = F.col("started_at") < TRAINING_ENDS
-    model = DurationModel.fit(timed.where(is_training))
-    if model is None:
-        return timed.where("false").selectExpr("run_id", "actual_seconds", "DOUBLE(NULL) AS predicted_seconds")
-    predicted = model.predicted_seconds().alias("predicted_seconds")
-    return timed.where(~is_training).select("run_id", "actual_seconds", predicted)
+    return predict_durations(timed.where(is_training), timed.where(~is_training))
 
 
 def lake_column_names(spark: SparkSession, data_dir: str) -> DataFrame:

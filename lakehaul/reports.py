@@ -12,6 +12,7 @@ from lakehaul.audits.lineage import trace_lineage
 from lakehaul.lake.inventory import Inventory, list_lake
 from lakehaul.lake.root import Lake
 from lakehaul.plans.compaction import pack_files
+from lakehaul.plans.duration import predict_durations, timed_runs
 
 
 class LakeRecords:
@@ -63,6 +64,7 @@ REPORTS: dict[str, Callable[[LakeRecords], DataFrame]] = {
     "freshness": lambda lake: runs.freshness(lake.runs, lake.now),
     "overlaps": lambda lake: runs.find_overlaps(lake.runs, lake.now),
     "connection-peaks": lambda lake: runs.connection_peaks(lake.runs, lake.now),
+    "durations": lambda lake: predict_durations(timed_runs(lake.runs), timed_runs(lake.runs)),
     "conditions": lambda lake: runs.sent_conditions(lake.runs),
     "mistyped-placeholders": lambda lake: runs.find_mistyped_placeholders(lake.runs),
     "name-collisions": lambda lake: runs.find_name_collisions(lake.runs),

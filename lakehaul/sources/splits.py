@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
@@ -66,7 +67,10 @@ def plan_ranges(table: JdbcTable, key: str, connections: int = 8, balanced: bool
 def plan_chunks(
     table: JdbcTable, key: str, keys_per_chunk: int = 100, connections: int = 8, max_chunks: int = MAX_CHUNKS
 ) -> list[Split]:
-    """Chunks of `keys_per_chunk` distinct keys in key order, followed by one for the null key."""
+    """Chunks of `keys_per_chunk` distinct keys in key order, followed by one for the null key.
+
+    Chunks get fewer keys where so many would leave connections idle, as in a large table with few distinct keys.
+    """
     if keys_per_chunk < 1:
         raise ValueError("a chunk needs at least one key")
     if sorts_like_spark(table, key):
@@ -169,7 +173,23 @@ def _rank_in_spark(
     shares = KeyRange().cut_at(equal_row_cuts(landmarks, connections))
     counts = table.query_all([_key_counts(table.within(key, share), key) for share in shares])
     chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks, in_ranges=True)
-    return sorted(collect_values(chunks.select("lo", "n_rows"))), null_rows
+    starts = sorted(collect_values(chunks.select("lo", "n_rows")))
+    divided = list(_divide_heavy(starts, landmarks, connections))
+    return (divided if len(divided) <= max_chunks else starts), null_rows
+
+
+def _divide_heavy(
+    starts: Sequence[tuple[Any, int]], landmarks: Mapping[Any, int], connections: int
+) -> Iterator[tuple[Any, int]]:
+    """Cut each chunk that is too much for one connection at the landmarks inside it."""
+    most_rows = max(_hot_rows(sum(n_rows for _, n_rows in starts), connections), MIN_ROWS_TO_DIVIDE)
+    for (lo, n_rows), (hi, _) in pairwise([*starts, (None, 0)]):
+        if n_rows <= most_rows:
+            yield lo, n_rows
+        else:
+            inside = {key: rows for key, rows in landmarks.items() if lo <= key and (hi is None or key < hi)}
+            cuts = equal_row_cuts(inside, connections)
+            yield from zip([lo, *cuts], _rows_between(cuts, inside))
 
 
 def _rank_in_database(
@@ -186,9 +206,10 @@ def _rank_in_database(
     count = dialect.count
     totals = f"{count}(DISTINCT {column}) AS n_keys, {count}({column}) AS keyed_rows, {count}(*) AS all_rows"
     n_keys, keyed_rows, all_rows = table.query(table.select(totals)).first()
+    chunk_size = widened_chunk(n_keys, min(keys_per_chunk, max(n_keys // connections, 1)), max_chunks)
 
     numbered = dialect.numbered(_key_counts(table.where(f"{column} IS NOT NULL"), key), "key", "place")
-    place_in_chunk = dialect.remainder(f"{quote('place')} - 1", widened_chunk(n_keys, keys_per_chunk, max_chunks))
+    place_in_chunk = dialect.remainder(f"{quote('place')} - 1", chunk_size)
     is_hot = f"{quote('n_rows')} > {_hot_rows(all_rows, connections)}"
     found = table.query(f"SELECT * FROM ({numbered}) n WHERE {place_in_chunk} = 0 OR {is_hot}").collect()
     starts = sorted((start for start in found if _survives_as_literal(start.key)), key=lambda start: start.place)

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ from lakehaul.testing import EmbeddedDatabase
 from tests import billing_data
 from tests.support import AS_IF_LARGE, FAR_FROM_UTC, Clock, session_settings
 
+# Spark keeps the machine busy in the background, so how long an example takes says nothing about it.
+hypothesis.settings.register_profile("busy", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("busy")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

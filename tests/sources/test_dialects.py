@@ -21,6 +21,7 @@ MOMENT = datetime(1753, 1, 1, 0, 0, 0, 3000)
     [
         (-7, "-7", "-7"),
         (Decimal("1E+3"), "1000", "1000"),
+        # The injection attempt is made up for this test.
         ("O'Brien'; --", "'O''Brien''; --'", "'O''Brien''; --'"),
         ("é", "'é'", "N'é'"),
         (date(1, 1, 1), "DATE '0001-01-01'", "CAST('0001-01-01' AS date)"),

@@ -99,6 +99,17 @@ def test_gaps_and_a_hot_key_do_not_leave_one_connection_with_all_the_work(spark,
     assert largest_partition_share(next(chunked_scan(table, "hot", 2000, spread_key="gapped"))) < 0.2
 
 
+def test_a_table_of_few_or_uneven_keys_still_keeps_all_connections_busy(spark, source):
+    keys = "id % 40 AS FEW", "STRING(id % 40) AS FEW_TEXTS", "IF(id < 20000, id % 40, id) AS HEAVY_START"
+    rows = spark.range(24_000).selectExpr(*keys)
+    source.create_table("Erp.dbo.Coarse", rows, indexes=["HEAVY_START"])
+    table = JdbcTable.open(spark, source.database, "Erp.dbo.Coarse")
+    for key in rows.columns:
+        [batch] = chunked_scan(table, key, keys_per_chunk=100)
+        assert largest_partition_share(batch) < 0.2, key
+        assert bag(batch) == bag(rows), key
+
+
 def test_chunks_are_planned_on_even_shares_of_a_gapped_key(spark, source, monkeypatch):
     source.create_table("Erp.dbo.Gapped", spark.range(40_000).selectExpr("IF(id = 0, 9000000000000000, id) AS ID"))
     planner = Mock(wraps=chunks_by_keys)

@@ -14,6 +14,9 @@ CONFIG = """
 root = "{root}"
 namespace = "{namespace}"
 
+[retention]
+version_minutes = 60
+
 [databases.Erp]
 url = "{url}"
 
