@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.jobs.load import publish_staging
 from lakehaul.lake.root import Lake
-from lakehaul.queries.billing import read, read_all, working_copy
+from lakehaul.queries.billing import read, working_copy
 
 
 def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,18 +19,6 @@ def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGE_BATCH_SQL = "SELECT * FROM products"
 
 
-def staged_union_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An older and a newer extract of the invoices, staged by one run and read as one. Repeats stay."""
-    older, newer = read_all(spark, data_dir, "lake_invoices", "invoices")
-    staging = Lake.temporary(spark).staging("invoices")
-    staging.add(older)
-    staging.add(newer.select(older.columns))
-    return staging.read()
-
-
-STAGED_UNION_SCAN_SQL = "SELECT * FROM lake_invoices UNION ALL SELECT * EXCLUDE (channel) FROM invoices"
-
-
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's copy of the invoices after the source's rows, with one more column, have replaced it."""
     table = working_copy(spark, data_dir, "lake_invoices")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
@@ -124,7 +125,8 @@ class EmbeddedDatabase:
             joined = folder / "all-parts"
             with joined.open("xb") as sink:
                 for part in parts:
-                    sink.write(part.read_bytes())
+                    with part.open("rb") as lines:
+                        shutil.copyfileobj(lines, sink)
             arguments = ", ".join(map(dialect.literal, (name.schema, name.table, str(joined))))
             self.execute(f"CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE({arguments}, NULL, NULL, 'UTF-8', 0)")
 

@@ -6,9 +6,11 @@ from datetime import UTC, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException, ParseException
 
-from lakehaul import IcebergLake
+from lakehaul import IcebergLake, LoadSpec, load_table
 from lakehaul.errors import NameCollision
+from tests.support import bag
 
 NAME = "`glue`.`spark_load`.`erp_dbo_items`"
 
@@ -53,6 +55,29 @@ def test_maintenance_compacts_and_hands_back_the_statements_that_delete(iceberg)
     )
 
 
+def test_spark_can_parse_the_procedure_calls(spark, iceberg):
+    for statement in [*iceberg.maintain("erp_dbo_it'ems"), iceberg.spark.sql.call_args.args[0]]:
+        with pytest.raises(AnalysisException) as without_iceberg:
+            spark.sql(statement)
+        assert not isinstance(without_iceberg.value, ParseException)
+
+
+def test_a_whole_load_hands_its_staged_rows_to_the_catalog(spark, source, iceberg, monkeypatch):
+    handed_over = {}
+
+    def write_to(rows, name):
+        handed_over[name] = bag(rows)
+        return Mock()
+
+    items = spark.range(5)
+    source.create_table("Erp.dbo.Items", items)
+    monkeypatch.setattr(type(items), "writeTo", write_to)
+    type(iceberg.spark).read = property(lambda _recorder: spark.read)
+    result = load_table(iceberg, LoadSpec(source.database, "Erp.dbo.Items", "id", maintain=True))
+    assert handed_over == {NAME: bag(items)}
+    assert (result.rows_read, len(result.maintenance)) == (5, 2)
+
+
 def test_time_travel(iceberg):
     iceberg.table("erp_dbo_items").read(version=42)
     iceberg.spark.sql.assert_called_once_with(f"SELECT * FROM {NAME} VERSION AS OF 42")

@@ -95,6 +95,16 @@ def test_an_expired_version_is_refused_and_shared_files_stay(spark, lake, clock)
             table.read(**request)
 
 
+def test_expiry_first_brings_a_lagging_catalog_up_to_date(spark, lake, clock, monkeypatch):
+    table = lake.table("numbers")
+    table.replace(spark.range(3))
+    with monkeypatch.context() as killed_after_its_commit:
+        killed_after_its_commit.setattr(table, "register", lambda: None)
+        table.replace(spark.range(5))
+    assert expire(table, clock.now + timedelta(hours=1)).versions == (1,)
+    assert bag(spark.table(table.catalog_name)) == bag(spark.range(5))
+
+
 def test_a_table_must_keep_a_version(lake, clock):
     with pytest.raises(ValueError):
         expire(lake.table("numbers"), clock.now, keep=0)

@@ -1,4 +1,4 @@
-"""The SQL text that is sent to each kind of database. Only Derby's is also run, in the other tests."""
+"""The SQL text that is sent to each kind of database. That for SQL Server is run by no other test."""
 
 from __future__ import annotations
 
