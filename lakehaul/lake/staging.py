@@ -46,6 +46,8 @@ class Staging:
 
         The files are only read.
         """
+        if not folder:
+            raise IncompleteStaging("no staging folder was named")
         storage = Storage(spark, folder)
         staging = cls(spark, storage, storage.root, WriteSettings())
         notes = storage.matches(f"{storage.root}/_staged-*.json")

@@ -122,8 +122,9 @@ def test_an_erasure_names_the_files_that_are_left_to_remove(spark, tmp_path, run
         ("load Erp.dbo.Sales --split-key id --condition id<0", "has no rows"),
         ("load-all erp_dbo_other", "no listed table"),
         ("rollback erp_dbo_sales 1", "has no versions"),
+        ("resume erp_dbo_sales ''", "no staging folder"),
     ],
 )
 def test_a_refusal_gives_its_reason_and_a_failing_status(config, capsys, command, reason):
-    assert main(["--config", config, *command.split()]) == 1
+    assert main(["--config", config, *shlex.split(command)]) == 1
     assert reason in capsys.readouterr().err
