@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -13,6 +14,11 @@ from lakehaul.errors import LakehaulError
 _CHOOSING_FOLDER = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
@@ -22,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_local(spark):
                 raise LakehaulError("set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lakehaul-"))
     return context.getCheckpointDir()
@@ -37,3 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, so that every later pass sees the same rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: it is compressed, read by column, and Spark knows its true size."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -75,7 +75,7 @@ class Storage:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_once(self, path: str, text: str) -> bool:
+    def create_once(self, path: str, content: str | bytes) -> bool:
         """Make a file appear whole. Return false, and change nothing, if it is already there.
 
         Between processes this holds where the file system has hard links or a rename that refuses
@@ -86,7 +86,7 @@ class Storage:
         self._made.add(draft)
         try:
             with closing(self._fs.create(self._path(draft), False)) as stream:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             is_posix = os.name == "posix" and self.root.startswith("file:")
             return self._link(draft, path) if is_posix else self._rename(draft, path)
         finally:
