@@ -65,9 +65,10 @@ class ChunkTokenizer:
         if self._can_cut and len(data):
             raw = data.tobytes()
             first, second = (np.frombuffer(raw.translate(table), np.uint8) for table in (_FIRST, _SECOND))
-            shared = first[:-1] & second[1:]
-            is_cut[:-2] = shared == 1
-            is_cut[1:-1] |= shared == 2
+            shared = first & np.roll(second, -1)
+            shared[bounds - 1] = 0
+            is_cut[:-1] = shared == 1
+            is_cut[1:] |= shared == 2
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
