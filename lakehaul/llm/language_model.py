@@ -32,7 +32,7 @@ _END_SYMBOL, _RARE_SYMBOL, _FIRST_WORD_SYMBOL = 0, 1, 2
 _SYMBOL = np.dtype("<u2")
 _SMOOTHING = 0.5
 _TOKENS_PER_TASK = 50_000_000
-_INITIAL_STAY = 0.95
+_INITIAL_STAY = 0.999
 
 
 @dataclass(frozen=True)
@@ -143,11 +143,16 @@ def _train(sequences: DataFrame, vocabulary: _Vocabulary, settings: HmmSettings)
 
 
 def _initial_model(vocabulary: _Vocabulary, settings: HmmSettings) -> HiddenMarkovModel:
-    """States that tend to last, each with a randomly bent unigram. They settle on languages and kinds of text."""
-    n = settings.n_states
-    bends = np.random.default_rng(settings.seed).exponential(size=(len(vocabulary.seen), n))
+    """States that last, each with a randomly bent unigram. They settle on languages and kinds of text.
+
+    The end mark and the rare symbol start alike in all states, or else they would draw every text to the same one.
+    """
+    n, words = settings.n_states, vocabulary.weights[_FIRST_WORD_SYMBOL:, None]
+    emission = np.repeat(vocabulary.weights[:, None], n, axis=1)
+    bends = np.random.default_rng(settings.seed).exponential(size=(len(words), n))
+    emission[_FIRST_WORD_SYMBOL:] = words.sum() * _shares(words * bends, axis=0)
     transition = _INITIAL_STAY * np.eye(n) + (1 - _INITIAL_STAY) / n
-    return HiddenMarkovModel(np.full(n, 1 / n), transition, _shares(vocabulary.weights[:, None] * bends, axis=0))
+    return HiddenMarkovModel(np.full(n, 1 / n), transition, _shares(emission, axis=0))
 
 
 def _maximize(counts: np.ndarray, smoothing: np.ndarray) -> HiddenMarkovModel:
