@@ -16,6 +16,7 @@ _PASSWORD_NAMES = ["password", "passwd", "DB_PASSWORD", "pwd", "passphrase"]
 _HARMLESS_NAMES = ["commit", "sha256", "checksum", "md5", "etag", "id", "request_id", "uuid", "digest", "revision"]
 _SEPARATORS = [' = "', '="', "=", ": ", '": "', " = ", " ", " is "]
 _KEY_PREFIXES = ["ghp_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "hf_", "npm_", "AIza"]
+_PLACEHOLDERS = ["YOUR_API_KEY_HERE", "changeme", "your-token-here", "os.environ.get", "$DB_PASSWORD", "example"]
 _SYLLABLES = "ba con de ex for ge hin ing keit lo ment na or pre qui re sch tion un ver wa zu".split()
 _PATHS = ["", "", "", "crawl", ".env", "config/app.yaml", "src/main.py", "docs/setup.md", "tests/data.py", "go.sum"]
 
@@ -64,13 +65,15 @@ def _kinds() -> list[tuple[bool, str, str]]:
     random_key = f"left(IF({_between(0, 1)} = 0, base64, translate(base64, '+/', '')), {_between(20, 64)})"
     uuid = "regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')"
     digits = "translate(hex, 'abcdef', '')"
-    password = f"initcap(left(syllables, {_between(4, 10)})) || left({digits}, {_between(1, 4)}) || {_any(['!', '#', ''])}"
+    password = f"initcap(left(syllables, {_between(4, 10)})) || left({digits}, {_between(1, 4)})"
+    password += f" || {_any(['!', '#', ''])}"
     word = f"left(syllables, {_between(6, 32)})"
     word = f"CASE {_between(0, 4)} WHEN 0 THEN upper({word}) WHEN 1 THEN initcap({word}) ELSE {word} END"
     name_parts = f"slice(words, 1, {_between(2, 6)})"
     name = f"array_join({name_parts}, {_any(['_', '-', '/', '.'])})"
     camel_name = f"array_join(transform({name_parts}, word -> initcap(word)), '') || {_any(['V2', '64', '', ''])}"
-    placeholder = _any(["YOUR_API_KEY_HERE", "changeme", "your-token-here", "os.environ.get", "$DB_PASSWORD", "example"])
+    placeholder = _any(_PLACEHOLDERS)
+    web_token = "concat('eyJ', left(base64, 33), '.eyJ', reverse(base64), '.', right(base64, 43))"
     return [
         (True, as_credential, digest),
         (True, as_credential, digest),
@@ -79,7 +82,7 @@ def _kinds() -> list[tuple[bool, str, str]]:
         (True, in_prose, random_key),
         (True, _any(["", "key=", "export VALUE="]), f"{_any(_KEY_PREFIXES)} || {random_key}"),
         (True, _any(["", "aws_access_key_id = "]), "'AKIA' || upper(left(translate(base64, '+/', ''), 16))"),
-        (True, _any(["Bearer ", ""]), "concat('eyJ', left(base64, 33), '.eyJ', reverse(base64), '.', right(base64, 43))"),
+        (True, _any(["Bearer ", ""]), web_token),
         (True, in_prose, f"'-----BEGIN PRIVATE KEY-----\\n' || repeat(base64 || '\\n', {_between(1, 20)})"),
         (True, as_password, password),
         (True, as_password, f"left(base64, {_between(10, 20)})"),
