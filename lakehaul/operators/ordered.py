@@ -78,6 +78,20 @@ def scan_groups(
     return scanned.drop("_slice", "_group", "_carried")
 
 
+def scan_small_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    *,
+    totals: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
+    following: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`scan_groups` for groups that are known to fit into a task. It takes one shuffle and stores nothing."""
+    group = Window.partitionBy(*map(quoted, by)).orderBy(*map(quoted, order))
+    return rows.withColumns(_scan(group, totals or {}, previous or {}, following or {}))
+
+
 def _scan(window: WindowSpec, totals: Mapping, previous: Mapping, following: Mapping) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return {
@@ -89,7 +103,9 @@ def _scan(window: WindowSpec, totals: Mapping, previous: Mapping, following: Map
 
 def _carry(sliced: DataFrame, position: Column, totals: Mapping, previous: Mapping, following: Mapping) -> DataFrame:
     """For each part of a group that spans slices, the same scan over summaries of the group's parts."""
-    parts = sliced.groupBy("_slice", "_group").agg(
+    ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("_ends"))
+    at_edges = sliced.join(F.broadcast(ends), "_slice").where("_group <=> _ends[0] OR _group <=> _ends[1]")
+    parts = at_edges.groupBy("_slice", "_group").agg(
         *[F.sum(value).alias(name) for name, value in totals.items()],
         *[F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in previous.items()],
         *[F.min_by(value, position).alias(name) for name, value in following.items()],
