@@ -90,8 +90,11 @@ def _write_settings(max_writers: int = WriteSettings.max_writers, **others) -> W
     return WriteSettings(max_writers=max_writers or None, **others)
 
 
-def _retention(version_minutes: float = 1, keep_versions: int = 1, orphan_days: float = 3) -> Retention:
-    return Retention(timedelta(minutes=version_minutes), keep_versions, timedelta(days=orphan_days))
+def _retention(
+    version_minutes: float = 1, keep_versions: int = 1, orphan_days: float = 3, silent_run_hours: float = 24
+) -> Retention:
+    version_age, orphan_age = timedelta(minutes=version_minutes), timedelta(days=orphan_days)
+    return Retention(version_age, keep_versions, orphan_age, timedelta(hours=silent_run_hours))
 
 
 def _database(password_env: str | None = None, **options) -> Database:

@@ -39,3 +39,11 @@ class CommitConflict(LakehaulError):
 
 class IncompleteStaging(LakehaulError):
     """A staging folder does not hold what was expected: it is unfinished, lacks files, or is another load's."""
+
+
+class DamagedTable(LakehaulError):
+    """A table's files no longer hold the rows that were committed."""
+
+
+class IncompletePurge(LakehaulError):
+    """Erased rows are gone from the table, but files that hold them still await removal."""

@@ -51,5 +51,5 @@ def purge_history(table: LakeTable, erased_in: Version, grace: timedelta = timed
     """
     expiry = expire(table, table.lake.now() - grace)
     leftovers = clear_orphans(table, erased_in.committed_at)
-    files_remain = expiry.files.files_listed or leftovers.files_listed
+    files_remain = expiry.files.files_listed or leftovers.files_listed or leftovers.files_waiting
     return Purge(expiry, leftovers, not files_remain and table.log.retained()[0] >= erased_in.number)

@@ -3,30 +3,24 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from lakehaul.functions.names import quoted, string_literal
 from lakehaul.lake.versions import Version
+from lakehaul.lake.writer import stamped_names
 
-# A metastore limits the length of a view, so beyond this many the names are looked up in the version's record.
-MAX_NAMES_IN_VIEW = 1_000
 
-
-def point_view(spark: SparkSession, view: str, version: Version, data_folder: str, record_path: str) -> None:
-    """Make `view` show one version. Readers see the old rows or the new, never a mix.
-
-    The view names folders less their superseded files, so it stays short however many files there are.
-    """
-    folders_by_width = defaultdict(list)
+def point_view(spark: SparkSession, view: str, version: Version, data_folder: str) -> None:
+    """Make `view` show the folders of one version. Readers see the old rows or the new, never a mix."""
+    by_width = defaultdict(list)
     for segment in version.segments:
-        folders_by_width[segment.n_columns].append(segment.folder)
+        by_width[segment.n_columns].append(segment)
     selects = []
-    in_use = _in_use(version, record_path)
-    for width, folders in folders_by_width.items():
-        pattern = data_folder + "/{" + ",".join(folders) + "}"
-        selects.append(f"{_select(version, width)} FROM parquet.{quoted(pattern)} WHERE {in_use}")
+    for width, segments in by_width.items():
+        folders = quoted(data_folder + "/{" + ",".join(segment.folder for segment in segments) + "}")
+        names = string_literal(stamped_names(segment.stamp for segment in segments))
+        selects.append(f"{_select(version, width)} FROM parquet.{folders} WITH ('pathGlobFilter' = {names})")
     body = " UNION ALL ".join(selects) or f"{_select(version, 0)} WHERE false"
 
     properties = {**version.settings.table_properties, "lakehaul.version": str(version.number)}
@@ -39,18 +33,6 @@ def point_view(spark: SparkSession, view: str, version: Version, data_folder: st
         spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({listed}) AS {body}")
 
 
-def outside_files(names: Sequence[str]) -> str:
-    """A condition under which a scan does not even open the files with these names."""
-    return f"_metadata.file_name NOT IN ({', '.join(map(string_literal, names))})" if names else "true"
-
-
-def _in_use(version: Version, record_path: str) -> str:
-    superseded = [name for segment in version.segments for name in segment.superseded]
-    if len(superseded) <= MAX_NAMES_IN_VIEW:
-        return outside_files(superseded)
-    return f"_metadata.file_name NOT IN (SELECT explode(flatten(segments.superseded)) FROM json.{quoted(record_path)})"
-
-
 def _select(version: Version, n_stored: int) -> str:
     """All the table's columns, for files that hold only the first `n_stored` of them."""
     values = [

@@ -30,9 +30,9 @@ def measure_versions(table: LakeTable, amount: str) -> DataFrame:
 
 
 def changes_between(table: LakeTable, old: int, new: int) -> DataFrame:
-    """The rows removed and added from one version to another. Files that both use are not read."""
+    """The rows removed and added from one version to another. Folders that both use are not read."""
     before = table.version(old)
     after = table.version(new)
-    shared = table.files(before).keys() & table.files(after).keys()
-    (_, only_before), (_, only_after) = table.split(before, shared), table.split(after, shared)
+    shared = set(before.segments) & set(after.segments)
+    (_, only_before), (_, only_after) = (version.divide(shared.__contains__) for version in (before, after))
     return changed_rows(table.scan(before, only_before), table.scan(after, only_after))

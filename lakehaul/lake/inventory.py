@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import TYPE_CHECKING
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import original_name
+from lakehaul.functions.paths import file_key
 from lakehaul.lake.table import LakeTable
+from lakehaul.lake.writer import STAMPED_NAME
 from lakehaul.operators.frames import local_frame
 from lakehaul.storage import Storage
 
@@ -17,8 +20,8 @@ if TYPE_CHECKING:
     from lakehaul.lake.root import Lake
 
 _VERSION = """version_id bigint, target_name string, base_version_id bigint, run_id bigint, committed_at timestamp,
-    operation string, size struct<n_rows: bigint>, segments array<struct<folder: string, superseded: array<string>>>"""
-_WRITTEN = "folder string, name string, size_bytes bigint"
+    operation string, size struct<n_rows: bigint>,
+    segments array<struct<folder: string, stamp: string, size: struct<n_bytes: bigint>>>"""
 _LISTED = "file_path string, size_bytes bigint, modified_at timestamp"
 
 
@@ -28,28 +31,38 @@ class Inventory:
     def __init__(self, lake: Lake, tables: Sequence[LakeTable] | None = None):
         self._lake = lake
         logs = [table.log for table in (lake.tables() if tables is None else tables)]
-        self._versions = self._read([log.path(number) for log in logs for number in log.retained()], _VERSION)
-        self._written = self._read([log.file_lists for log in logs if lake.storage.exists(log.file_lists)], _WRITTEN)
+        paths = [log.path(number) for log in logs for number in log.retained()]
+        if paths:
+            records = lake.spark.read.json(paths, _VERSION, mode="FAILFAST")
+            self._versions = records.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS table_folder")
+        else:
+            self._versions = local_frame(lake.spark, [], f"{_VERSION}, table_folder string")
 
     def table_versions(self) -> DataFrame:
         """One row per retained version."""
-        return self._versions.withColumn("n_rows", F.col("size.n_rows")).drop("size", "segments", "record_path")
+        return self._versions.withColumn("n_rows", F.col("size.n_rows")).drop("size", "segments", "table_folder")
 
-    def version_files(self) -> DataFrame:
-        """One row per retained version and data file, with the size that the file had when committed."""
-        segments = self._versions.selectExpr("version_id", "inline(segments)")
-        superseded = segments.selectExpr("version_id", "folder", "explode(superseded) AS name")
-        in_folders = segments.select("version_id", "folder").join(self._written, "folder")
-        data_folder = F.expr("split_part(record_path, '/', -4) || '/data'")
-        path = F.concat_ws("/", F.lit(f"{self._lake.storage.root}/tables"), data_folder, "folder", "name")
-        used = in_folders.join(superseded, superseded.columns, "anti")
-        return used.select("version_id", path.alias("file_path"), "size_bytes")
+    def version_files(self, listing: DataFrame) -> DataFrame:
+        """One row per retained version and file of the `listing` that it uses."""
+        used = _with_origin(listing).join(self._segments(), ["folder", "stamp"])
+        return used.select("version_id", "file_path", "size_bytes")
 
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
-        spark = self._lake.spark
-        if not paths:
-            return local_frame(spark, [], f"{schema}, record_path string")
-        return spark.read.json(paths, schema, mode="FAILFAST").selectExpr("*", "_metadata.file_path AS record_path")
+    def folder_sizes(self, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The bytes of each used folder as listed, and as committed by each version. Its path is the `file_path`."""
+        tables = F.lit(f"{self._lake.storage.root}/tables")
+        path = F.concat_ws("/", tables, "table_folder", F.lit("data"), "folder").alias("file_path")
+        folders = self._segments().select("folder", "stamp", path).distinct()
+        listed = _with_origin(listing).groupBy("folder", "stamp").agg(F.sum("size_bytes").alias("size_bytes"))
+        committed = self._segments().select("version_id", path, F.col("size.n_bytes").alias("size_bytes"))
+        return listed.join(folders, ["folder", "stamp"]).select("file_path", "size_bytes"), committed
+
+    def _segments(self) -> DataFrame:
+        return self._versions.selectExpr("version_id", "table_folder", "inline(segments)")
+
+
+def _with_origin(listing: DataFrame) -> DataFrame:
+    name, folder = (F.split_part("file_path", F.lit("/"), F.lit(place)) for place in (-1, -2))
+    return listing.withColumns({"folder": folder, "stamp": F.regexp_extract(name, STAMPED_NAME, 1)})
 
 
 def list_lake(lake: Lake) -> DataFrame:
@@ -65,17 +78,29 @@ def list_table(table: LakeTable) -> DataFrame:
 
 
 def _list(spark: SparkSession, storage: Storage, parent: str, folder: str, area: str) -> DataFrame:
-    """Spark lists the data files in parallel, without opening them. It skips empty files and logs.
+    """Spark lists the data files in parallel, without opening them. It skips logs.
 
-    It also skips `_SUCCESS` markers and what killed writers left under `_temporary`. There are few
-    of those, and they are looked up by name.
+    It also skips empty files, `_SUCCESS` markers and what killed writers left under `_temporary`.
+    There are few of those, and they are looked up by name.
     """
-    hidden = [file for match in storage.matches(f"{parent}/{folder or '*'}/*/*/_*") for file in storage.walk(match)]
-    files = local_frame(spark, hidden, _LISTED)
+    skipped = storage.matches(f"{parent}/{folder or '*'}/*/*/_*")
+    files = local_frame(spark, [], _LISTED)
     if storage.exists(f"{parent}/{folder}"):
         visible = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{parent}/{folder}")
         files = files.union(visible.select("path", "length", "modificationTime"))
+        skipped += _empty_files(visible)
+    files = files.union(local_frame(spark, [file for path in skipped for file in storage.walk(path)], _LISTED))
     target = original_name(F.substring_index(F.substr("file_path", F.lit(len(parent) + 2)), "/", 1))
     return files.select(
         "file_path", target.alias("target_name"), F.lit(area).alias("area"), "size_bytes", "modified_at"
     )
+
+
+def _empty_files(scan: DataFrame) -> list[str]:
+    """The files that a scan has in its index but gives no row for. The index stays inside the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    indexed = DataFrame(strings.toDF(), spark).withColumn("key", file_key("value"))
+    empty = indexed.join(scan.select(file_key(F.col("_metadata.file_path")).alias("key")), "key", "anti")
+    return [unquote(row.value) for row in empty.collect()]

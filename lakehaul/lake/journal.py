@@ -25,19 +25,22 @@ _STARTED = """run_id bigint, server_name string, database_name string, schema_na
     started_at timestamp"""
 _ENDED = """run_id bigint, ended_at timestamp, outcome string, rows_read bigint,
     columns array<struct<column_name: string, source_type: string>>"""
+_PROGRESSED = "run_id bigint, progressed_at timestamp"
+_NOTE_INTERVAL = timedelta(minutes=15)
 
 
 @dataclass
 class Run:
     """A load in progress, which fills in what it finds."""
 
+    noted_at: datetime
     run_id: int = field(default_factory=new_id)
     source_schema: StructType | None = None
     rows_read: int | None = None
 
 
 class Journal:
-    """One small file at the start of each run and one at its end, so concurrent runs share nothing."""
+    """Small files at the start of each run, on its way and at its end, so concurrent runs share nothing."""
 
     def __init__(self, spark: SparkSession, storage: Storage, now: Callable[[], datetime]):
         self._spark = spark
@@ -48,9 +51,9 @@ class Journal:
     @contextmanager
     def record(self, arguments: Mapping[str, Any]) -> Iterator[Run]:
         """Note a run's start, and its outcome when the block ends."""
-        run = Run()
+        run = Run(self._now())
         outcome = "failed"
-        self._write("started", run, {**arguments, "started_at": self._now().isoformat()})
+        self._write("started", run, {**arguments, "started_at": run.noted_at.isoformat()})
         try:
             yield run
             outcome = "ok"
@@ -62,20 +65,28 @@ class Journal:
             except (Py4JError, OSError):
                 _log.warning("could not record the end of run %d", run.run_id, exc_info=True)
 
+    def note_progress(self, run: Run) -> None:
+        """Record that a run is getting on, unless that was done in the last quarter of an hour."""
+        if (now := self._now()) - run.noted_at >= _NOTE_INTERVAL:
+            run.noted_at = now
+            self._write("progressed", run, {"progressed_at": now.isoformat()}, suffix=f"-{now:%Y%m%d%H%M}")
+
     def load_runs(self, killed_after: timedelta = timedelta(days=1)) -> DataFrame:
-        """One row per run. One without an end counts as `running`, and as `killed` once it is so old."""
+        """One row per run. One without an end counts as `running`, and as `killed` once it has been silent so long."""
+        progress = self._read("progressed", _PROGRESSED).groupBy("run_id").agg(F.max("progressed_at").alias("heard_at"))
         runs = self._read("started", _STARTED).join(self._read("ended", _ENDED).drop("columns"), "run_id", "left")
-        silent = F.when(F.col("started_at") < self._now() - killed_after, "killed").otherwise("running")
-        return runs.withColumn("outcome", F.coalesce("outcome", silent))
+        is_silent = F.greatest("started_at", "heard_at") < self._now() - killed_after
+        outcome = F.coalesce("outcome", F.when(is_silent, "killed").otherwise("running"))
+        return runs.join(progress, "run_id", "left").withColumn("outcome", outcome).drop("heard_at")
 
     def source_columns(self) -> DataFrame:
         """One row per column that a run found at its source."""
         columns = self._read("ended", _ENDED).selectExpr("run_id", "posexplode(columns)")
         return columns.selectExpr("run_id", "pos + 1 AS column_no", "col.*")
 
-    def _write(self, event: str, run: Run, values: Mapping[str, Any]) -> None:
+    def _write(self, event: str, run: Run, values: Mapping[str, Any], suffix: str = "") -> None:
         record = json.dumps({"run_id": run.run_id, **values})
-        self._storage.create_once(f"{self._folder}/{event}/{run.run_id}.json", record)
+        self._storage.create_once(f"{self._folder}/{event}/{run.run_id}{suffix}.json", record)
 
     def _read(self, event: str, schema: str) -> DataFrame:
         if not self._storage.exists(f"{self._folder}/{event}"):

@@ -1,8 +1,8 @@
 """Compaction, expiry of old versions, and the clearing away of files that no version uses.
 
-Spark decides which files are unused. Of these, the ones that the same run wrote are deleted. Files
-of earlier runs or other programs never are: they go into a Parquet removal list under the table's
-`_removals` folder, for the storage owner's own deletion tool.
+Of the unused files, the ones that the same run wrote are deleted. Files of earlier runs or other
+programs never are: each goes into one Parquet removal list under the table's `_removals` folder,
+for the storage owner's own deletion tool.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehaul.audits.files import find_freed_files, find_orphan_files
-from lakehaul.functions.paths import file_key
+from lakehaul.audits.files import find_orphan_files
 from lakehaul.functions.times import as_utc
 from lakehaul.lake.inventory import Inventory, list_table
 from lakehaul.lake.table import LakeTable
-from lakehaul.lake.writer import Size, write_parquet
+from lakehaul.lake.writer import Size, WriteSettings, stamped_names, write_parquet
 from lakehaul.operators.frames import local_frame
 from lakehaul.scratch import materialize
 
@@ -32,11 +31,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Retention:
-    """How long versions and unused files are kept. `orphan_age` must exceed the longest running write."""
+    """How long versions and unused files are kept. `orphan_age` must exceed the longest running write.
+
+    A load that has staged no batch for `silent_run_age` is reported as killed, and its staging as stale.
+    """
 
     version_age: timedelta = timedelta(minutes=1)
     keep_versions: int = 1
     orphan_age: timedelta = timedelta(days=3)
+    silent_run_age: timedelta = timedelta(days=1)
 
     def __post_init__(self):
         if self.keep_versions < 1:
@@ -53,11 +56,12 @@ class Compaction:
 
 @dataclass(frozen=True)
 class Cleanup:
-    """Unused files: how many were deleted, and how many are still there and named in `removal_list`."""
+    """Unused files: how many were deleted, how many `removal_list` names, and how many wait in earlier lists."""
 
     files_removed: int = 0
     files_listed: int = 0
     removal_list: str | None = None
+    files_waiting: int = 0
 
 
 @dataclass(frozen=True)
@@ -90,20 +94,17 @@ def compact(table: LakeTable, rewrite_all: bool = True) -> Compaction:
     """Rewrite the current files into files of the table's target size, as a new version with the same rows.
 
     Nothing is shuffled: the scan packs small files, and splits large ones, into one task per new file.
-    Without `rewrite_all` only files under half the target size are touched, which is what a very
-    large table needs day to day. Rows that a stream appends meanwhile stay as they are.
+    Without `rewrite_all` only folders whose files average under half the target size are touched, which is
+    what a very large table needs day to day. Rows that a stream appends meanwhile stay as they are. If the
+    files do not hold as many rows as were committed, this raises `DamagedTable`.
     """
     before = table.version()
     target_bytes = before.settings.target_file_bytes
-    chosen = before.segments
-    kept = ()
-    if not rewrite_all:
-        small = {path for path, file in table.files(before).items() if file.size_bytes < target_bytes / 2}
-        if len(small) < 2:
-            return Compaction(before.size, before.size)
-        chosen, kept = table.split(before, small)
+    chosen, kept = before.divide(lambda segment: rewrite_all or segment.size.has_small_files(target_bytes))
+    if not rewrite_all and sum(segment.size.n_files for segment in chosen) < 2:
+        return Compaction(before.size, before.size)
     rows = table.scan(before, chosen, _packing_session(table.spark, target_bytes))
-    return Compaction(before.size, table.swap("compact", before, kept, rows, despite_appends=True).size)
+    return Compaction(before.size, table.swap("compact", before, kept, rows, same_rows=True).size)
 
 
 def expire(table: LakeTable, older_than: datetime, keep: int = 1) -> Expiry:
@@ -111,21 +112,26 @@ def expire(table: LakeTable, older_than: datetime, keep: int = 1) -> Expiry:
     if keep < 1:
         raise ValueError("a table must keep at least one version")
     candidates = map(table.log.read, table.log.retained()[:-keep])
-    expiring = {old.number: old.version_id for old in candidates if old.committed_at < as_utc(older_than)}
+    expiring = [old for old in candidates if old.committed_at < as_utc(older_than)]
     if not expiring:
         return Expiry((), Cleanup())
 
     # A writer that was killed just after its commit has left the catalog showing a version that is about to go.
     table.register()
-    inventory = Inventory(table.lake, [table])
-    for number in expiring:
-        table.log.expire(number)
-    versions = inventory.table_versions().withColumn("expired", F.col("version_id").isin(*expiring.values()))
-    freed = find_freed_files(versions, inventory.version_files())
-    folder = F.lit(table.folder)
-    path = F.concat(folder, F.substr("file_key", F.length(file_key(folder)) + 1))
-    cleanup = _release(table.lake, table.folder, freed.select(path.alias("file_path"), "size_bytes"))
-    return Expiry(tuple(expiring), cleanup)
+    for old in expiring:
+        table.log.expire(old.number)
+    freed = {segment for old in expiring for segment in old.segments}
+    freed -= {segment for version in table.history() for segment in version.segments}
+    removed = {segment for segment in freed if table.lake.storage.discard(f"{table.data_folder}/{segment.folder}")}
+
+    n_listed, removal_list = 0, None
+    if left := freed - removed:
+        folders = table.data_folder + "/{" + ",".join(segment.folder for segment in left) + "}"
+        names = stamped_names(segment.stamp for segment in left)
+        files = table.spark.read.load(folders, "binaryFile", pathGlobFilter=names).select("path", "length")
+        n_listed, removal_list = _list_for_removal(table.lake, table.folder, files.toDF("file_path", "size_bytes"))
+    cleanup = Cleanup(sum(segment.size.n_files for segment in removed), n_listed, removal_list)
+    return Expiry(tuple(old.number for old in expiring), cleanup)
 
 
 def clear_orphans(table: LakeTable, older_than: datetime, dry_run: bool = False) -> Cleanup:
@@ -135,7 +141,7 @@ def clear_orphans(table: LakeTable, older_than: datetime, dry_run: bool = False)
     """
     listing = list_table(table)
     inventory = Inventory(table.lake, [table])
-    orphans = find_orphan_files(listing, inventory.table_versions(), inventory.version_files(), older_than)
+    orphans = find_orphan_files(listing, inventory.table_versions(), inventory.version_files(listing), older_than)
     return _release(table.lake, table.folder, orphans.select("file_path", "size_bytes"), dry_run)
 
 
@@ -171,13 +177,27 @@ def _release(lake: Lake, folder: str, unused: DataFrame, dry_run: bool = False)
     # All files of other runs fall in the null group, so this is no longer than the list of own paths.
     found = dict(marked.groupBy("own_index").count().collect())
 
-    n_listed = found.pop(None, 0)
-    removal_list = None
-    if n_listed:
-        removal_list = storage.new_folder(f"{folder}/_removals")
-        write_parquet(marked.where("own_index IS NULL").drop("own_index"), storage, removal_list, lake.settings)
-        _log.warning("%d unused files remain; they are listed in %s", n_listed, removal_list)
-    return Cleanup(storage.discard_files([own_paths[index] for index in found]), n_listed, removal_list)
+    n_left = found.pop(None, 0)
+    n_listed, removal_list = 0, None
+    if n_left:
+        n_listed, removal_list = _list_for_removal(lake, folder, marked.where("own_index IS NULL").drop("own_index"))
+    n_removed = storage.discard_files([own_paths[index] for index in found])
+    return Cleanup(n_removed, n_listed, removal_list, n_left - n_listed)
+
+
+def _list_for_removal(lake: Lake, folder: str, files: DataFrame) -> tuple[int, str | None]:
+    """Put the files that no list names yet into a new list under `folder`. Return their number, and the list."""
+    storage = lake.storage
+    tables = f"{storage.root}/tables/*" if folder == storage.root else folder
+    if earlier := [*storage.matches(f"{storage.root}/_removals/*"), *storage.matches(f"{tables}/_removals/*")]:
+        files = files.join(lake.spark.read.schema("file_path string").parquet(*earlier), "file_path", "anti")
+    removal_list = storage.new_folder(f"{folder}/_removals")
+    n_listed = Size.of(write_parquet(files, storage, removal_list, WriteSettings())).n_rows
+    if not n_listed:
+        storage.discard(removal_list)
+        return 0, None
+    _log.warning("%d unused files remain; they are listed in %s", n_listed, removal_list)
+    return n_listed, removal_list
 
 
 def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:

@@ -9,7 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehaul.functions.names import portable_name
+from lakehaul.functions.names import portable_name, quoted, string_literal
 from lakehaul.functions.times import as_utc, utc_now
 from lakehaul.lake.journal import Journal
 from lakehaul.lake.maintenance import MaintenanceReport, Retention, maintain
@@ -90,6 +90,20 @@ class Lake(LoadTarget):
         """A new, empty lake in the application's shared folder, for trying a job out."""
         return cls(spark, scratch_path(spark, "lake"), namespace=namespace, **options)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, **options) -> Lake:
+        """An existing lake, with every published table readable under its catalog name. No row is read or written."""
+        lake = cls(spark, root, **options)
+        lake.create_namespace()
+        for table in lake.tables():
+            table.register()
+        return lake
+
+    def create_namespace(self) -> None:
+        if self.namespace:
+            location = string_literal(f"{self.storage.root}/_catalog")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION {location}")
+
     def table(self, name: str) -> LakeTable:
         return LakeTable(self, name)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from dataclasses import asdict
 from typing import Any
 
@@ -21,6 +22,8 @@ from lakehaul.storage import Storage
 
 _log = logging.getLogger(__name__)
 _FINISHED = "finished"
+# What a compressed value is taken to need until the first batch has been measured.
+_VALUE_BYTES = 4
 
 
 class Staging:
@@ -54,7 +57,7 @@ class Staging:
         if not notes or not (unfinished or staging.read_note(_FINISHED)):
             raise IncompleteStaging(f"{folder} does not hold {'any batch' if unfinished else 'a finished extract'}")
         staged = json.loads(storage.read_text(max(notes)))
-        staging.batches = staged["batches"]
+        staging.batches = [_batch(run, number) for number, run in enumerate(Counter(staged["batches"]).elements())]
         staging.size = Size(**staged["size"])
         staging._schema = StructType.fromJson(staged["schema"])
         staging._has_older_batches = True
@@ -73,9 +76,11 @@ class Staging:
         self._schema = self._schema or rows.schema.toNullable()
         if rows.schema.simpleString() != self._schema.simpleString():
             raise SchemaMismatch(f"batch is {rows.schema.simpleString()}, not {self._schema.simpleString()}")
-        batch = f"{self.folder}/batch-{len(self.batches):06d}"
-        files = write_parquet(rows, self._storage, batch, self._settings, self.size.row_bytes, marker=True)
-        self.size += Size.of(files)
+        batch = _batch(self.folder, len(self.batches))
+        if self._storage.names(batch):
+            raise IncompleteStaging(f"{batch} holds what a failed write has left")
+        row_bytes = self.size.row_bytes or _VALUE_BYTES * len(rows.columns)
+        self.size += Size.of(write_parquet(rows, self._storage, batch, self._settings, row_bytes, marker=True))
         self.batches.append(batch)
         self._note_progress()
         return batch
@@ -107,7 +112,8 @@ class Staging:
         return json.loads(self._storage.read_text(path)) if self._storage.exists(path) else None
 
     def _note_progress(self) -> None:
-        staged = {"batches": self.batches, "size": asdict(self.size), "schema": self._schema.jsonValue()}
+        by_run = Counter(batch.rpartition("/")[0] for batch in self.batches)
+        staged = {"batches": by_run, "size": asdict(self.size), "schema": self._schema.jsonValue()}
         self.write_note(f"staged-{len(self.batches):06d}", staged)
 
     def __enter__(self) -> Staging:
@@ -121,3 +127,7 @@ class Staging:
             self._storage.discard(self.folder)
         except Py4JError:
             _log.warning("could not remove the staging folder %s", self.folder, exc_info=True)
+
+
+def _batch(run_folder: str, number: int) -> str:
+    return f"{run_folder}/batch-{number:06d}"

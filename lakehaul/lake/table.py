@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Sequence, Set
+from collections.abc import Callable, Iterable
 from contextlib import suppress
-from dataclasses import replace
 from datetime import datetime
+from itertools import batched, groupby
+from operator import attrgetter
 from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from lakehaul.errors import CommitConflict, NameCollision, SchemaMismatch, UnknownVersion
-from lakehaul.functions.names import portable_name, quoted, string_literal
+from lakehaul.errors import CommitConflict, DamagedTable, NameCollision, SchemaMismatch, UnknownVersion
+from lakehaul.functions.names import portable_name, quoted
 from lakehaul.functions.times import as_utc
-from lakehaul.lake.catalog import outside_files, point_view
+from lakehaul.lake.catalog import point_view
 from lakehaul.lake.versions import Segment, Version, VersionLog, new_id
-from lakehaul.lake.writer import DataFile, Size, WriteSettings, write_parquet
+from lakehaul.lake.writer import Size, WriteSettings, stamped_names, write_parquet
 from lakehaul.operators.frames import local_frame, select_names
 from lakehaul.operators.joins import KeySet
 
@@ -79,44 +80,20 @@ class LakeTable:
         """The rows of a version, chosen as in `version`. Later commits do not alter the result."""
         return self.scan(self.version(version, as_of))
 
-    def scan(self, version: Version, part: Segments | None = None, session: SparkSession | None = None) -> DataFrame:
-        """The rows of a version, or of the `part` of it that `split` gave.
+    def snapshot(self) -> tuple[Version, DataFrame]:
+        """The current version and its rows, for an edit that is worked out from them and names that as its base."""
+        base = self.version()
+        return base, self.scan(base)
 
-        Spark looks up every path by itself, so a folder's files are named only if they are the lesser part of it.
-        """
+    def scan(self, version: Version, part: Segments | None = None, session: SparkSession | None = None) -> DataFrame:
+        """The rows of a version, or of a `part` of its folders. A file that strayed into one is not read."""
         session = session or self.spark
-        paths = []
-        skipped = []
-        for segment in version.segments if part is None else part:
-            folder = f"{self.data_folder}/{segment.folder}"
-            if segment.size.n_files <= len(segment.superseded):
-                paths += [f"{folder}/{file.name}" for file in self.log.files(segment)]
-            else:
-                paths.append(folder)
-                skipped += segment.superseded
-        if not paths:
+        part = version.segments if part is None else part
+        if not part:
             return local_frame(session, [], version.schema)
-        rows = session.read.schema(version.schema).parquet(*paths)
-        return rows.where(outside_files(skipped)) if skipped else rows
-
-    def files(self, version: Version) -> dict[str, DataFile]:
-        """A version's files, by their paths under `data_folder`."""
-        return {f"{part.folder}/{file.name}": file for part in version.segments for file in self.log.files(part)}
-
-    def split(self, version: Version, paths: Set[str]) -> tuple[Segments, Segments]:
-        """The part of a version that lies in the files with these paths, and the rest."""
-        folders = {path.partition("/")[0] for path in paths}
-        inside, outside = [], []
-        for segment in version.segments:
-            if segment.folder not in folders:
-                outside.append(segment)
-                continue
-            named, others = [], []
-            for file in self.log.files(segment):
-                (named if f"{segment.folder}/{file.name}" in paths else others).append(file)
-            inside += _narrowed(segment, named, others)
-            outside += _narrowed(segment, others, named)
-        return tuple(inside), tuple(outside)
+        folders = [f"{self.data_folder}/{segment.folder}" for segment in part]
+        names = stamped_names(segment.stamp for segment in part)
+        return session.read.schema(version.schema).parquet(*folders, pathGlobFilter=names)
 
     def has_applied(self, batch: StreamBatch) -> bool:
         """Whether this micro-batch, or a later one of its stream, has been committed."""
@@ -148,6 +125,8 @@ class LakeTable:
         """
         self.check_source(source_name)
         schema = _plain(rows.schema)
+        if row_bytes is None and (earlier := self.log.newest()) and earlier.schema == schema:
+            row_bytes = earlier.size.row_bytes
         segments = self._write(rows, self.lake.settings, row_bytes)
         while True:
             head = self.log.newest()
@@ -173,20 +152,19 @@ class LakeTable:
         base: Version | None = None,
         batch: StreamBatch | None = None,
     ) -> Version:
-        """Edit the table, rewriting only the files that the edit touches.
+        """Edit the table, rewriting only the folders that the edit touches.
 
         `affected` is a condition on the rows that go or change, or their keys. `change` gets all rows
-        of the files that hold such rows and returns what takes their place, new rows included. It
-        may add columns at the end. A table no larger than one file is rewritten without a search.
+        of the folders that hold such rows and returns what takes their place, new rows included. It
+        may add columns at the end.
 
         An edit that was worked out from a certain version names it as `base`, and raises
         `CommitConflict` if the table has moved on. Any other edit starts over a few times first.
         """
 
         def attempt(version: Version) -> Version:
-            touched, kept = version.segments, ()
-            if version.size.n_bytes > version.settings.target_file_bytes:
-                touched, kept = self.split(version, self._files_holding(version, affected))
+            folders = self._folders_holding(version, affected)
+            touched, kept = version.divide(lambda segment: segment.folder in folders)
             return self.swap(operation, version, kept, change(self.scan(version, touched)), batch=batch)
 
         if base:
@@ -204,24 +182,27 @@ class LakeTable:
         rows: DataFrame,
         *,
         batch: StreamBatch | None = None,
-        despite_appends: bool = False,
+        same_rows: bool = False,
     ) -> Version:
         """Commit the `kept` part of `base` and `rows` as the next version.
 
-        If another writer has committed meanwhile, this raises `CommitConflict`. With
-        `despite_appends`, rows that were only added are no conflict and stay in the table.
+        If another writer has committed meanwhile, this raises `CommitConflict`. `same_rows` says that `rows`
+        are just the rest of `base`: their number is then checked, and rows appended meanwhile are no conflict.
         """
         self._check_schema(rows, base, may_grow=True)
         row_bytes = base.size.row_bytes and base.size.row_bytes / _REWRITE_SLACK
         head = base
         added = self._write(rows, base.settings, row_bytes)
-        while head is base or (despite_appends and head.extends(base)):
+        n_rows = sum(segment.size.n_rows for segment in kept + added)
+        if same_rows and n_rows != base.size.n_rows:
+            self._discard(added)
+            raise DamagedTable(f"the files of {self.name} hold {n_rows} rows, but {base.size.n_rows} were committed")
+        while head is base or (same_rows and head.extends(base)):
             segments = kept + added + head.segments[len(base.segments) :]
             if version := self._commit_after(head, operation, _plain(rows.schema), segments, head, batch):
                 return version
             head = self.version()
-        for segment in added:
-            self.lake.storage.discard(f"{self.data_folder}/{segment.folder}")
+        self._discard(added)
         raise CommitConflict(f"{self.name} changed after version {base.number}; run the {operation} again")
 
     def rollback(self, number: int) -> Version:
@@ -237,11 +218,10 @@ class LakeTable:
         if not self.catalog_name:
             return
         with _REGISTERING:
-            location = string_literal(f"{self.lake.storage.root}/_catalog")
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.lake.namespace)} LOCATION {location}")
+            self.lake.create_namespace()
             shown = None
             while (current := self.version()).number != shown:
-                point_view(self.spark, self.catalog_name, current, self.data_folder, self.log.path(current.number))
+                point_view(self.spark, self.catalog_name, current, self.data_folder)
                 shown = current.number
 
     def _number_as_of(self, moment: datetime, newest: Version) -> int:
@@ -251,15 +231,17 @@ class LakeTable:
                 return number
         raise UnknownVersion(f"{self.name} has no version from {moment} or before")
 
-    def _files_holding(self, version: Version, affected: Column | KeySet) -> set[str]:
-        """The paths of the files with affected rows. Only the columns that decide this are read."""
+    def _folders_holding(self, version: Version, affected: Column | KeySet) -> set[str]:
+        """The folders with affected rows. Only the columns that decide this are read."""
+        if not version.segments:
+            return set()
         rows = self.scan(version).selectExpr("*", "_metadata.file_path AS _file")
         if isinstance(affected, KeySet):
             found = affected.matching(select_names(rows, [*affected.columns, "_file"]))
         else:
             found = rows.where(affected)
-        paths = found.select("_file").distinct().selectExpr("substring_index(_file, '/', -2)")
-        return {path for (path,) in paths.collect()}
+        folders = found.selectExpr("substring_index(substring_index(_file, '/', -2), '/', 1)").distinct()
+        return {folder for (folder,) in folders.collect()}
 
     def _check_schema(self, rows: DataFrame, version: Version, may_grow: bool) -> None:
         given = _plain(rows.schema).fields
@@ -268,25 +250,27 @@ class LakeTable:
             raise SchemaMismatch(f"{self.name} is {version.schema.simpleString()}, not {rows.schema.simpleString()}")
 
     def _write(self, rows: DataFrame, settings: WriteSettings, row_bytes: float | None) -> Segments:
-        """Write rows to a new folder that no version uses yet. Without rows, or on failure, none is left."""
+        """Write rows to new folders of bounded size that no version uses yet. On failure none is left."""
         storage = self.lake.storage
-        folder = storage.new_folder(self.data_folder)
-        files = []
+        draft = storage.new_folder(self.data_folder)
+        segments = []
         try:
-            files = write_parquet(rows, storage, folder, settings, row_bytes)
+            files = sorted(write_parquet(rows, storage, draft, settings, row_bytes), key=attrgetter("stamp"))
+            for stamp, stamped in groupby(files, attrgetter("stamp")):
+                for members in batched(stamped, settings.files_per_folder):
+                    folder = storage.new_folder(self.data_folder)
+                    segments.append(Segment(folder.rpartition("/")[2], stamp, len(rows.columns), Size.of(members)))
+                    storage.move_files([file.name for file in members], draft, folder)
+        except BaseException:
+            self._discard(segments)
+            raise
         finally:
-            if not files:
-                storage.discard(folder)
-        if not files:
-            return ()
-        # The first task writes a file even if it has no rows. Left there, it would later pass for an orphan.
-        names = {file.name for file in files}
-        empty = {path.rpartition("/")[2] for path in storage.matches(f"{folder}/part-00000-*")} - names
-        storage.record_written(folder, names | empty)
-        storage.discard_files([f"{folder}/{name}" for name in empty])
-        segment = Segment(folder.rpartition("/")[2], len(rows.columns), Size.of(files))
-        self.log.record_files(segment.folder, files)
-        return (segment,)
+            storage.discard(draft)
+        return tuple(segments)
+
+    def _discard(self, segments: Iterable[Segment]) -> None:
+        for segment in segments:
+            self.lake.storage.discard(f"{self.data_folder}/{segment.folder}")
 
     def _commit_after(
         self,
@@ -326,12 +310,6 @@ class LakeTable:
         return version
 
 
-def _narrowed(segment: Segment, used: Sequence[DataFile], unused: Sequence[DataFile]) -> list[Segment]:
-    """A segment with only some of its files, or none if no file is left."""
-    superseded = segment.superseded + tuple(file.name for file in unused)
-    return [replace(segment, size=Size.of(used), superseded=superseded)] if used else []
-
-
 def _plain(schema: StructType) -> StructType:
     """Names and types only, as a Parquet scan reports them."""
     return StructType([StructField(column.name, column.dataType) for column in schema.toNullable()])

@@ -1,8 +1,7 @@
 """A table's log: one small JSON record per version, naming the Parquet folders that make it up.
 
-Records and data files are never changed. A commit creates the record with the next number, and of
-two writers that want the same number only one can. A folder's files are listed once, when it is
-written, so a commit costs no more on a table of a million files than on one of ten.
+Records and folders are never changed. A commit creates the record with the next number, and of
+two writers that want the same number only one can.
 """
 
 from __future__ import annotations
@@ -10,13 +9,14 @@ from __future__ import annotations
 import json
 import secrets
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from itertools import filterfalse
 
 from pyspark.sql.types import StructType
 
-from lakehaul.lake.writer import DataFile, Size, WriteSettings
+from lakehaul.lake.writer import Size, WriteSettings
 from lakehaul.storage import Storage
 
 
@@ -27,15 +27,12 @@ def new_id() -> int:
 
 @dataclass(frozen=True)
 class Segment:
-    """What a version uses of the folder that one write made: all files but those `superseded` by edits.
-
-    The files have the table's first `n_columns`.
-    """
+    """A folder of data. Its files have the table's first `n_columns`, and the `stamp` of their write in their names."""
 
     folder: str
+    stamp: str
     n_columns: int
     size: Size
-    superseded: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -60,6 +57,10 @@ class Version:
         """Whether this version is an earlier one with rows added, and no other change."""
         return self.schema == earlier.schema and self.segments[: len(earlier.segments)] == earlier.segments
 
+    def divide(self, is_chosen: Callable[[Segment], bool]) -> tuple[tuple[Segment, ...], tuple[Segment, ...]]:
+        """The chosen folders, and the others."""
+        return tuple(filter(is_chosen, self.segments)), tuple(filterfalse(is_chosen, self.segments))
+
     def to_json(self) -> str:
         plain = replace(self, committed_at=self.committed_at.isoformat(), schema=self.schema.json())
         return json.dumps(asdict(plain))
@@ -71,10 +72,7 @@ class Version:
         record["size"] = Size(**record["size"])
         record["schema"] = StructType.fromJson(json.loads(record["schema"]))
         record["settings"] = WriteSettings(**record["settings"])
-        record["segments"] = tuple(
-            Segment(part["folder"], part["n_columns"], Size(**part["size"]), tuple(part["superseded"]))
-            for part in record["segments"]
-        )
+        record["segments"] = tuple(Segment(**part | {"size": Size(**part["size"])}) for part in record["segments"])
         return cls(**record)
 
 
@@ -84,7 +82,6 @@ class VersionLog:
     def __init__(self, storage: Storage, folder: str):
         self._storage = storage
         self._folder = folder
-        self.file_lists = f"{folder}/files"
 
     def path(self, number: int, suffix: str = "json") -> str:
         return f"{self._folder}/{number:010d}.{suffix}"
@@ -120,15 +117,3 @@ class VersionLog:
     def expire(self, number: int) -> None:
         """Mark a version as no longer readable. Its files are left to the caller."""
         self._storage.create_once(self.path(number, "expired"), "")
-
-    def record_files(self, folder: str, files: Iterable[DataFile]) -> None:
-        """Note the files of a new data folder, before any version uses it."""
-        lines = [json.dumps({"folder": folder, **file._asdict()}) for file in files]
-        self._storage.create_once(f"{self.file_lists}/{folder}.json", "\n".join(lines))
-
-    def files(self, segment: Segment) -> list[DataFile]:
-        """The files that a segment uses."""
-        superseded = set(segment.superseded)
-        records = map(json.loads, self._storage.read_text(f"{self.file_lists}/{segment.folder}.json").splitlines())
-        files = (DataFile(record["name"], record["size_bytes"], record["n_rows"]) for record in records)
-        return [file for file in files if file.name not in superseded]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,8 +15,10 @@ from lakehaul.storage import Storage
 TARGET_FILE_BYTES = 128 * 2**20
 # So few footers are read faster than a Spark job starts.
 _MAX_FOOTERS_WITHOUT_JOB = 32
-# Without an estimate of their size, this many rows still end a file: one connection may read terabytes.
-_MAX_ROWS_UNSIZED = 20_000_000
+# A file of over so many times the target size is written again in parts.
+_OVERSIZE = 1.5
+# Spark puts the id of the writing job into every file's name. That stamp tells a write's files from strays.
+STAMPED_NAME = r"^part-[0-9]+-([0-9a-f-]{36})-c[0-9]+[.]([a-z0-9]+[.])?parquet$"
 
 
 @dataclass(frozen=True)
@@ -24,16 +27,18 @@ class WriteSettings:
 
     `max_writers` limits the tasks that publish a load, which spares a narrow uplink to the object
     store. On a large cluster set it to None. Edits and compaction are never limited.
+    A table's folders hold up to `files_per_folder` files, and an edit rewrites the folders that it touches.
     """
 
     codec: str = "zstd"
     level: int = 3
     target_file_bytes: int = TARGET_FILE_BYTES
     max_writers: int | None = 24
+    files_per_folder: int = 64
 
     def __post_init__(self):
-        if self.target_file_bytes < 1 or (self.max_writers is not None and self.max_writers < 1):
-            raise ValueError("file size and writers must be positive")
+        if min(self.target_file_bytes, self.files_per_folder, 1 if self.max_writers is None else self.max_writers) < 1:
+            raise ValueError("file size, folder size and writers must be positive")
 
     @property
     def table_properties(self) -> dict[str, str]:
@@ -57,6 +62,15 @@ class DataFile(NamedTuple):
     size_bytes: int
     n_rows: int
 
+    @property
+    def stamp(self) -> str:
+        return re.match(STAMPED_NAME, self.name)[1]
+
+
+def stamped_names(stamps: Iterable[str]) -> str:
+    """A glob pattern for the names of the files with these stamps."""
+    return "part-*-{" + ",".join(sorted(set(stamps))) + "}-c*[0-9].{,zstd.,snappy.,gz.,lz*.,br.}parquet"
+
 
 @dataclass(frozen=True)
 class Size:
@@ -78,6 +92,10 @@ class Size:
         """The bytes that a row takes on average; None without rows."""
         return self.n_bytes / self.n_rows if self.n_rows else None
 
+    def has_small_files(self, target_file_bytes: int) -> bool:
+        """Whether the files average under half the target size."""
+        return 2 * self.n_bytes < self.n_files * target_file_bytes
+
 
 def write_parquet(
     rows: DataFrame,
@@ -89,17 +107,34 @@ def write_parquet(
 ) -> list[DataFile]:
     """Write rows to a new folder, without a shuffle, and return the files that hold any.
 
-    Spark can end a file only after so many rows, so aiming at the target size takes an estimate
-    of `row_bytes`. With `marker` the folder gets a `_SUCCESS` file. The rows are counted in the
-    files themselves, so the figures are right even if tasks ran twice.
+    Spark can end a file only after so many rows, so aiming at the target size takes an estimate of
+    `row_bytes`. Files that come out far too large, for want of one or because it was wrong, are written
+    again by their measured size. With `marker` the folder gets a `_SUCCESS` file at the end.
     """
+    files = _add_files(rows, storage, folder, settings, row_bytes)
+    too_large = [file for file in files if file.size_bytes > _OVERSIZE * settings.target_file_bytes and file.n_rows > 1]
+    if too_large:
+        paths = [f"{folder}/{file.name}" for file in too_large]
+        again = rows.sparkSession.read.schema(rows.schema).parquet(*paths)
+        files = sorted({*_add_files(again, storage, folder, settings, Size.of(too_large).row_bytes)} - {*too_large})
+        storage.record_written(folder, [file.name for file in too_large])
+        storage.discard_files(paths)
+    if marker:
+        storage.create_once(f"{folder}/_SUCCESS", "")
+    return files
+
+
+def _add_files(
+    rows: DataFrame, storage: Storage, folder: str, settings: WriteSettings, row_bytes: float | None
+) -> list[DataFile]:
+    """Write, and list the folder. Rows are counted in the files, so the figures are right even if tasks ran twice."""
     options = {
         "compression": settings.codec,
         "parquet.compression.codec.zstd.level": settings.level,
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": marker,
-        "maxRecordsPerFile": int(settings.target_file_bytes / row_bytes) + 1 if row_bytes else _MAX_ROWS_UNSIZED,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        "maxRecordsPerFile": int(settings.target_file_bytes / row_bytes) + 1 if row_bytes else 0,
     }
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**options).parquet(folder, mode="append")
     files = storage.parquet_footers(folder, _MAX_FOOTERS_WITHOUT_JOB)
     if files is None:
         written = rows.sparkSession.read.schema(StructType()).parquet(folder)

@@ -28,7 +28,7 @@ class LakeRecords:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return self._lake.journal.load_runs()
+        return self._lake.journal.load_runs(self._lake.retention.silent_run_age)
 
     @cached_property
     def columns(self) -> DataFrame:
@@ -40,7 +40,7 @@ class LakeRecords:
 
     @cached_property
     def used(self) -> DataFrame:
-        return self._inventory.version_files()
+        return self._inventory.version_files(self.listed)
 
     @cached_property
     def listed(self) -> DataFrame:
@@ -55,6 +55,11 @@ class LakeRecords:
         logs = self.versions, self.used
         return self.listed, *logs
 
+    def folders(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """As `files`, with each data folder in the place of its files. Versions record only the sizes of those."""
+        listed, committed = self._inventory.folder_sizes(self.listed)
+        return listed, self.versions, committed
+
     def flagged_versions(self) -> DataFrame:
         return versions.flag_expired(self.versions, self.expired_before, self.keep_versions)
 
@@ -79,7 +84,7 @@ REPORTS: dict[str, Callable[[LakeRecords], DataFrame]] = {
     "compaction-plan": lambda lake: pack_files(files.current_files(lake.versions, lake.used), lake.file_bytes),
     "freed-files": lambda lake: files.find_freed_files(lake.flagged_versions(), lake.used),
     "orphan-files": lambda lake: files.find_orphan_files(*lake.files(), lake.orphaned_before),
-    "missing-files": lambda lake: files.find_missing_files(*lake.files()),
+    "missing-files": lambda lake: files.find_missing_files(*lake.folders()),
     "staging": lambda lake: files.staged_batches(lake.listed, lake.runs),
 }
 

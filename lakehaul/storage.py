@@ -118,11 +118,20 @@ class Storage:
         return folder
 
     def record_written(self, folder: str, names: Iterable[str]) -> None:
-        """Enter into the ledger the files that were just written to a folder from `new_folder`."""
-        if folder not in self._made:
+        """Enter into the ledger the files that were just written to a folder from `new_folder`, or to one in it."""
+        if self._made.isdisjoint([folder, folder.rpartition("/")[0]]):
             raise ValueError(f"{folder} was not made by this run")
         self._made.update([f"{folder}/{name}" for name in names])
 
+    def move_files(self, names: Iterable[str], source: str, target: str) -> None:
+        """Move files from one folder from `new_folder` to another."""
+        if not {source, target} <= self._made:
+            raise ValueError(f"{source} and {target} were not both made by this run")
+        self._fs.mkdirs(self._path(target))
+        for name in names:
+            if not self._fs.rename(self._path(source, name), self._path(target, name)):
+                raise OSError(f"could not move {name} to {target}")
+
     def made_under(self, folder: str) -> list[str]:
         """The paths under `folder` that are in the ledger."""
         return [path for path in tuple(self._made) if path.startswith(f"{folder}/")]

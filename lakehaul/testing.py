@@ -16,7 +16,7 @@ from lakehaul.errors import LakehaulError
 from lakehaul.functions.names import TableName, quoted
 from lakehaul.functions.times import wall_clock_at
 from lakehaul.operators.frames import spread_if_small
-from lakehaul.scratch import scratch_path
+from lakehaul.scratch import is_local, scratch_path
 from lakehaul.sources.jdbc import Database
 
 _LONGEST_VARCHAR = 32_672
@@ -36,7 +36,7 @@ class EmbeddedDatabase:
 
     def __init__(self, spark: SparkSession):
         master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_local(spark):
             raise LakehaulError(f"executors of {master} cannot see an embedded database; use a local master")
         self._spark = spark
         self._java = spark._jvm.java

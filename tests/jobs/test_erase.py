@@ -5,14 +5,15 @@ import pytest
 
 from lakehaul import Lake, WriteSettings
 from lakehaul.jobs.erase import erase_keys, purge_history
+from lakehaul.lake.maintenance import Cleanup
 from lakehaul.operators.frames import local_frame
 from lakehaul.operators.joins import KeySet
-from tests.support import parquet_files
+from tests.support import local_path, parquet_files
 
 
 @pytest.fixture
 def table(spark, lake):
-    lake.settings = WriteSettings(target_file_bytes=2_000)
+    lake.settings = WriteSettings(files_per_folder=1)
     table = lake.table("sales")
     for _ in range(2):
         table.replace(spark.range(0, 400, numPartitions=4).selectExpr("id", "id DIV 10 AS account"))
@@ -44,4 +45,10 @@ def test_a_purge_is_incomplete_while_files_of_earlier_runs_await_removal(spark,
     clock.advance(hours=1)
     purge = purge_history(in_later_run, erasure.version)
     assert not purge.is_complete
-    assert spark.read.parquet(purge.leftovers.removal_list).count() == 5
+    listed = spark.read.parquet(purge.expiry.files.removal_list).collect()
+    assert (len(listed), purge.leftovers) == (5, Cleanup(files_waiting=5))
+    assert not purge_history(in_later_run, erasure.version).is_complete
+
+    for file in listed:
+        local_path(file.file_path).unlink()
+    assert purge_history(in_later_run, erasure.version).is_complete

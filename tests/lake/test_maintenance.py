@@ -12,7 +12,7 @@ from lakehaul.lake.edits import delete_where
 from lakehaul.lake.inventory import Inventory, list_lake
 from lakehaul.lake.maintenance import Cleanup, clear_orphans, compact, expire, maintain, sweep_orphans
 from lakehaul.lake.table import LakeTable
-from tests.support import bag, local_path, parquet_files
+from tests.support import bag, files_of, local_path, parquet_files
 
 
 def noise(spark, n_rows: int, n_files: int):
@@ -43,7 +43,7 @@ def test_compacted_files_come_close_to_the_target_size(spark, lake):
     table, scan_bytes = lake.table("numbers"), spark.conf.get("spark.sql.files.maxPartitionBytes")
     table.replace(noise(spark, 200_000, 30))
     compact(table)
-    _remainder, *sizes = sorted(file.size_bytes for file in table.files(table.version()).values())
+    _remainder, *sizes = sorted(path.stat().st_size for path in files_of(table))
     assert sizes and all(300_000 < size <= 400_000 for size in sizes)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == scan_bytes
 
@@ -51,10 +51,10 @@ def test_compacted_files_come_close_to_the_target_size(spark, lake):
 def test_well_sized_files_can_be_left_alone(spark, lake):
     lake.settings = WriteSettings(target_file_bytes=100_000)
     table = lake.table("numbers")
-    large = table.files(table.replace(noise(spark, 20_000, 2)))
+    large = files_of(table, table.replace(noise(spark, 20_000, 2)))
     table.append(noise(spark, 50, 5))
     assert compact(table, rewrite_all=False).after.n_files == 3
-    assert large.keys() < table.files(table.version()).keys()
+    assert large < files_of(table)
     assert table.read().count() == 20_050
 
 
@@ -83,7 +83,7 @@ def test_versions_expire_strictly_before_the_cutoff_and_the_newest_stay(spark, l
 
 
 def test_an_expired_version_is_refused_and_shared_files_stay(spark, lake, clock):
-    lake.settings = WriteSettings(target_file_bytes=1_000)
+    lake.settings = WriteSettings(files_per_folder=1)
     table = lake.table("numbers")
     first = table.replace(spark.range(0, 400, numPartitions=4))
     clock.advance(hours=1)
@@ -132,7 +132,7 @@ def test_all_tables_can_be_swept_at_once(spark, lake, clock):
 
     def sweep(**options) -> list[str]:
         listing, logs, tomorrow = list_lake(lake), Inventory(lake), clock.now + timedelta(days=1)
-        found = sweep_orphans(listing, logs.table_versions(), logs.version_files(), tomorrow, **options)
+        found = sweep_orphans(listing, logs.table_versions(), logs.version_files(listing), tomorrow, **options)
         return sorted(file.file_path for file in found.collect())
 
     assert sweep(dry_run=True, lake=lake) == orphans
@@ -142,19 +142,33 @@ def test_all_tables_can_be_swept_at_once(spark, lake, clock):
     assert [table.read().count() for table in tables] == [5, 5]
 
 
-def test_files_of_earlier_runs_are_listed_and_never_deleted(spark, lake, clock):
+def test_files_of_earlier_runs_are_listed_once_and_never_deleted(spark, lake, clock):
     lake.table("numbers").replace(noise(spark, 50, 3))
     uncommitted_upload(lake.table("numbers"))
     earlier_files = parquet_files(lake.storage.root)
 
     clock.advance(days=4)
-    report = maintain(Lake(spark, lake.storage.root, namespace=None, clock=clock).table("numbers"))
-    assert (report.expiry.versions, report.expiry.files.files_listed) == ((1,), 3)
-    listed = spark.read.parquet(report.orphans.removal_list).collect()
+    table = Lake(spark, lake.storage.root, namespace=None, clock=clock).table("numbers")
+    report = maintain(table)
+    assert (report.expiry.versions, report.expiry.files.files_listed, report.orphans.files_listed) == ((1,), 3, 1)
+    listed = spark.read.parquet(report.expiry.files.removal_list, report.orphans.removal_list).collect()
     assert sorted(local_path(file.file_path) for file in listed) == earlier_files
+    assert clear_orphans(table, clock.now) == Cleanup(files_waiting=4)
     assert all(path.exists() for path in earlier_files)
 
 
+@pytest.mark.parametrize("root", ["plain", "preço 100%"])
+def test_strays_in_a_live_folder_are_orphans_even_if_empty(spark, tmp_path, clock, root):
+    table = Lake(spark, str(tmp_path / root), namespace=None, clock=clock).table("numbers")
+    table.replace(noise(spark, 5, 1))
+    [live] = files_of(table)
+    strays = {live.with_name("empty.parquet"): b"", live.with_name("copy.parquet"): live.read_bytes()}
+    for path, content in strays.items():
+        path.write_bytes(content)
+    listed = spark.read.parquet(clear_orphans(table, clock.now + timedelta(days=1)).removal_list).collect()
+    assert {local_path(path): size for path, size in listed} == {path: len(data) for path, data in strays.items()}
+
+
 @pytest.mark.parametrize("root", ["with space", "preço+100%"])
 def test_no_live_file_looks_unused_under_an_odd_root(spark, tmp_path, clock, root):
     table = Lake(spark, str(tmp_path / root), namespace=None, clock=clock).table("numbers")

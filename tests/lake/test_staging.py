@@ -6,7 +6,7 @@ from lakehaul import WriteSettings
 from lakehaul.errors import IncompleteStaging, SchemaMismatch
 from lakehaul.jobs.load import publish_staging
 from lakehaul.lake.staging import Staging
-from tests.support import bag, parquet_files
+from tests.support import bag, files_of, parquet_files
 
 
 def test_a_run_publishes_and_removes_only_its_own_batches(spark, lake):
@@ -25,7 +25,7 @@ def test_publishing_limits_writers_and_aims_at_the_file_size(spark, lake):
     with lake.staging("numbers") as staging:
         staging.add(spark.range(0, 100_000, numPartitions=10).selectExpr("xxhash64(id) AS id"))
         version = publish_staging(lake, "numbers", staging)
-    _remainder, *sizes = sorted(file.size_bytes for file in lake.table("numbers").files(version).values())
+    _remainder, *sizes = sorted(path.stat().st_size for path in files_of(lake.table("numbers"), version))
     assert sizes == pytest.approx([250_000] * 3, rel=0.05)
 
 

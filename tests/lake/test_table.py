@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
@@ -11,18 +12,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakehaul import Lake, WriteSettings
-from lakehaul.errors import CommitConflict, NameCollision, SchemaMismatch, UnknownVersion
+from lakehaul.errors import CommitConflict, DamagedTable, NameCollision, SchemaMismatch, UnknownVersion
 from lakehaul.lake.edits import delete_where, merge_changes, update_where
 from lakehaul.lake.history import changes_between, measure_versions
+from lakehaul.lake.maintenance import compact
 from lakehaul.operators.changes import ChangeSet
 from lakehaul.operators.frames import local_frame
-from tests.support import bag, parquet_files
+from tests.support import bag, files_of, parquet_files
 
 
 @pytest.fixture
 def four_files(spark, lake):
-    """The ids 0 to 399 in four files, in a table large enough for an edit to look for its files."""
-    lake.settings = WriteSettings(target_file_bytes=2_000)
+    """The ids 0 to 399 in four files, each in a folder of its own."""
+    lake.settings = WriteSettings(files_per_folder=1)
     table = lake.table("numbers")
     table.replace(spark.range(0, 400, numPartitions=4).selectExpr("id", "id % 7 AS value"))
     return table
@@ -59,7 +61,7 @@ def test_a_rollback_restores_rows_and_schema_without_copying(spark, lake):
     assert spark.table(table.catalog_name).columns == ["id", "other"]
 
     restored = table.rollback(good.number)
-    assert table.files(restored) == table.files(good)
+    assert files_of(table, restored) == files_of(table, good)
     assert bag(spark.table(table.catalog_name)) == bag(spark.range(3))
     assert bag(measure_versions(table, "id")) == bag(
         [(1, "replace", 1, 3, 3, False), (2, "replace", 2, 0, None, False), (3, "rollback", 1, 3, 3, True)]
@@ -128,14 +130,14 @@ def test_many_files_are_counted_right(spark, lake):
     assert (size.n_files, size.n_bytes, size.n_rows) == (40, sum(path.stat().st_size for path in on_disk), 1000)
 
 
-def test_edits_rewrite_only_the_files_they_touch(spark, four_files):
-    table, original = four_files, four_files.files(four_files.version())
+def test_edits_rewrite_only_the_folders_they_touch(spark, four_files):
+    table, original = four_files, files_of(four_files)
     delete_where(table, F.expr("id = 5"))
     update_where(table, F.expr("id = 6"), {"value": F.lit(-1)})
     changes = local_frame(spark, [(399, None, "D"), (500, 9, "I")], "id bigint, value bigint, op string")
     last = merge_changes(table, ChangeSet(changes, ["id"]))
 
-    assert len(original.keys() & table.files(last).keys()) == 2
+    assert len(original & files_of(table, last)) == 2
     assert bag(changes_between(table, 1, last.number).select("id", "value", "change_type")) == bag(
         [(5, 5, "removed"), (6, 6, "removed"), (6, -1, "added"), (399, 0, "removed"), (500, 9, "added")]
     )
@@ -145,8 +147,8 @@ def test_edits_rewrite_only_the_files_they_touch(spark, four_files):
 
 
 def test_an_edit_that_matches_nothing_keeps_every_file(four_files):
-    before = four_files.files(four_files.version())
-    assert four_files.files(delete_where(four_files, F.expr("id < 0"))) == before
+    before = files_of(four_files)
+    assert files_of(four_files, delete_where(four_files, F.expr("id < 0"))) == before
 
 
 def test_an_edit_of_a_stale_version_is_refused(spark, four_files):
@@ -172,20 +174,71 @@ def test_an_edit_starts_over_if_another_writer_commits_first(spark, four_files):
 
 
 def test_superseded_files_are_not_even_opened(spark, four_files):
-    first_file = parquet_files(four_files.folder)[0]
+    before = files_of(four_files)
     delete_where(four_files, F.expr("id = 0"))
+    [superseded] = before - files_of(four_files)
     # The damage is made up for the test.
-    first_file.write_bytes(b"not Parquet")
-    assert four_files.read().agg(F.sum("id")).first()[0] == sum(range(400))
+    superseded.write_bytes(b"not Parquet")
+    for rows in (four_files.read(), spark.table(four_files.catalog_name)):
+        assert rows.agg(F.sum("id")).first()[0] == sum(range(400))
 
 
-def test_a_view_stays_short_when_many_files_are_superseded(spark, four_files, monkeypatch):
-    monkeypatch.setattr("lakehaul.lake.catalog.MAX_NAMES_IN_VIEW", 1)
-    delete_where(four_files, F.expr("id IN (0, 399)"))
-    assert "part-" not in spark.sql(f"SHOW CREATE TABLE {four_files.catalog_name}").first()[0]
+def test_neither_the_view_nor_the_record_names_a_file(spark, lake, four_files):
+    version = delete_where(four_files, F.expr("id IN (0, 399)"))
+    view = spark.sql(f"SHOW CREATE TABLE {four_files.catalog_name}").first()[0]
+    assert "part-0" not in view + lake.storage.read_text(four_files.log.path(version.number))
     assert bag(spark.table(four_files.catalog_name).select("id")) == bag(spark.range(1, 399))
 
 
+def test_folders_are_of_bounded_size(spark, lake):
+    lake.settings = WriteSettings(files_per_folder=3)
+    version = lake.table("numbers").replace(spark.range(0, 80, numPartitions=8))
+    assert [segment.size.n_files for segment in version.segments] == [3, 3, 2]
+
+
+def test_strays_in_a_live_folder_never_become_rows(spark, lake, four_files):
+    other = lake.table("other")
+    other.replace(four_files.read())
+    expected, own_file = bag(four_files.read()), min(files_of(four_files))
+    # The strays are made up for the test: another write's file, a renamed copy, and one that is not Parquet.
+    shutil.copy(min(files_of(other)), own_file.parent)
+    shutil.copy(own_file, own_file.with_name(f"copy-of-{own_file.name}"))
+    own_file.with_name("a.parquet").write_bytes(b"not Parquet")
+
+    assert bag(four_files.read()) == bag(spark.table(four_files.catalog_name)) == expected
+    compact(four_files)
+    assert bag(four_files.read()) == expected
+
+
+def test_a_compaction_that_would_change_the_rows_is_refused(four_files):
+    min(files_of(four_files)).unlink()
+    with pytest.raises(DamagedTable, match="300 rows, but 400"):
+        compact(four_files)
+    assert (four_files.version().number, len(parquet_files(four_files.folder))) == (1, 3)
+
+
+def test_files_come_close_to_the_target_size_without_an_estimate(spark, lake):
+    lake.settings = WriteSettings(target_file_bytes=250_000)
+    table, rows = lake.table("numbers"), spark.range(0, 200_000, numPartitions=1).selectExpr("xxhash64(id) AS id")
+    for _ in range(2):
+        table.replace(rows)
+        _remainder, *sizes = sorted(path.stat().st_size for path in files_of(table))
+        assert sizes == pytest.approx([250_000] * 6, rel=0.05)
+    assert bag(table.read(1)) == bag(rows)
+
+
+def test_a_later_session_finds_every_table_by_itself(spark, lake):
+    for name in ("first", "second"):
+        Lake(spark, lake.storage.root, namespace=None).table(name).replace(spark.range(len(name)))
+    lake.staging("only_staged").add(spark.range(1))
+    later = spark.newSession()
+    for _ in range(2):
+        opened = Lake.open(later, lake.storage.root, namespace=lake.namespace)
+    assert [view.tableName for view in later.sql(f"SHOW TABLES IN {lake.namespace}").collect()] == ["first", "second"]
+    assert later.sql(f"SELECT count(*) FROM {lake.namespace}.second").first()[0] == 6
+    assert [table.version().number for table in opened.tables()] == [1, 1]
+
+
 def test_appends_that_race_all_land(spark, lake):
     lake.table("numbers").create(spark.range(0).schema)
 

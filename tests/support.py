@@ -16,6 +16,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehaul.lake.table import LakeTable
+from lakehaul.lake.versions import Version
 from lakehaul.scratch import materialize
 
 FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/New_York"}
@@ -84,6 +86,12 @@ def parquet_files(folder: str) -> list[Path]:
     return sorted(local_path(folder).rglob("part-*.parquet"))
 
 
+def files_of(table: LakeTable, version: Version | None = None) -> set[Path]:
+    """The files in the folders of a version, by default the current one."""
+    segments = (version or table.version()).segments
+    return {path for segment in segments for path in parquet_files(f"{table.data_folder}/{segment.folder}")}
+
+
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """Check names and values against what DuckDB makes of `sql` over the Parquet files in `data_dir`."""
     with duckdb.connect() as database:
