@@ -1,7 +1,7 @@
 """Bring a lake table up to date without loading it whole.
 
 Each job reads as little of the source as it can, commits at most one version per step, and can be
-run again after a failure.
+run again after a failure. All of them take a Parquet table or an Iceberg table.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from pyspark.sql.types import TimestampType
 from lakehaul.errors import EmptySource
 from lakehaul.functions.names import find_column, quoted
 from lakehaul.functions.times import utc_date
-from lakehaul.lake.edits import delete_keys, overwrite_where
-from lakehaul.lake.table import LakeTable
+from lakehaul.lake.edits import Table, delete_keys, overwrite_keys, overwrite_where
 from lakehaul.lake.versions import Version
 from lakehaul.operators.compare import compare_by_chunk, control_totals_by_key
-from lakehaul.operators.frames import collect_values, exact_sum, local_frame, select_names, union_all
+from lakehaul.operators.frames import exact_sum, local_frame, select_names, union_all
 from lakehaul.operators.joins import KeySet
 from lakehaul.plans.ranges import KeyRange, key_span
 from lakehaul.plans.windows import DateWindow
@@ -28,26 +27,26 @@ from lakehaul.scratch import materialize
 from lakehaul.sources.partial import FrameSource, Source
 
 
-def reload_range(table: LakeTable, source: Source, column: str, key_range: KeyRange) -> Version:
+def reload_range(table: Table, source: Source, column: str, key_range: KeyRange) -> Version | None:
     """Replace the table's rows in a range of `column` with the source's, and keep all others.
 
     Keys are not matched, so a row whose value moves across the range's edge ends up twice or not
     at all. Where that can happen, use `upsert_modified`. Columns that the table lacks are not read.
     """
-    schema = table.version().schema
+    schema = table.read().schema
     in_range = key_range.as_type(find_column(schema, column).dataType).holds(column)
     return overwrite_where(table, in_range, source.fetch_ranges(column, [key_range], schema.names))
 
 
 def reload_window(
-    table: LakeTable, source: Source, dated_by: str, window: DateWindow, run_date: date | None = None
-) -> Version:
+    table: Table, source: Source, dated_by: str, window: DateWindow, run_date: date | None = None
+) -> Version | None:
     """The daily incremental load: `reload_range` for a window that moves with the run date."""
     return reload_range(table, source, dated_by, window.on(run_date or table.lake.now().date()))
 
 
 def backfill_days(
-    table: LakeTable,
+    table: Table,
     source: Source,
     dated_by: str,
     amount: str,
@@ -65,27 +64,29 @@ def backfill_days(
     first_day = first_run - timedelta(days=1)
     commit_starts = range(days_per_commit, (last_run - first_day).days, days_per_commit)
     days = KeyRange(first_day, last_run)
-    before = table.read()
+    before = materialize(_daily_totals(table.read(), dated_by, amount, days, is_new=False))
     for part in days.cut_at([first_day + timedelta(days=start) for start in commit_starts]):
-        after = reload_range(table, source, dated_by, part)
-    reloaded = FrameSource(table.scan(after)).fetch_ranges(dated_by, [days])
-    return _daily_report(before, reloaded, dated_by, amount, days)
+        reload_range(table, source, dated_by, part)
+    reloaded = FrameSource(table.read()).fetch_ranges(dated_by, [days])
+    return _daily_report(before, _daily_totals(reloaded, dated_by, amount, days, is_new=True), days)
 
 
-def _daily_report(before: DataFrame, reloaded: DataFrame, dated_by: str, amount: str, days: KeyRange) -> DataFrame:
-    """What the runs would have done one by one, from the table before the first and the rows that they brought."""
+def _daily_totals(rows: DataFrame, dated_by: str, amount: str, days: KeyRange, is_new: bool) -> DataFrame:
+    """Rows and sum by the number of the run that reloads them. Those of other days get the number after the last."""
     n_runs = (days.hi - days.lo).days
-    is_instant = isinstance(find_column(before.schema, dated_by).dataType, TimestampType)
+    is_instant = isinstance(find_column(rows.schema, dated_by).dataType, TimestampType)
     day = utc_date(quoted(dated_by)) if is_instant else F.col(quoted(dated_by)).cast("date")
     day_no = F.datediff(day, F.lit(str(days.lo)))
     reloaded_by = F.when(day_no.between(0, n_runs - 1), day_no).otherwise(n_runs).alias("reloaded_by")
     figures = [F.count("*").alias("n"), exact_sum(amount).alias("total")]
-    totals = [
-        before.groupBy(reloaded_by).agg(*figures, F.lit(False).alias("is_new")),
-        reloaded.groupBy(reloaded_by).agg(*figures, F.lit(True).alias("is_new")),
-    ]
+    return rows.groupBy(reloaded_by).agg(*figures, F.lit(is_new).alias("is_new"))
+
+
+def _daily_report(before: DataFrame, reloaded: DataFrame, days: KeyRange) -> DataFrame:
+    """What the runs would have done one by one, from the totals before the first and of the rows that they brought."""
+    n_runs = (days.hi - days.lo).days
     # A total of no rows keeps every run date in the report, even for an empty table.
-    totals.append(local_frame(before.sparkSession, [(0, 0, None, False)], totals[0].schema))
+    totals = [before, reloaded, local_frame(before.sparkSession, [(0, 0, None, False)], before.schema)]
     is_present = "is_new = (reloaded_by <= run_no)"
     return (
         union_all(totals)
@@ -100,72 +101,48 @@ def _daily_report(before: DataFrame, reloaded: DataFrame, dated_by: str, amount:
     )
 
 
-def upsert_modified(table: LakeTable, source: Source, keys: Sequence[str], modified_at: str) -> Version:
+def upsert_modified(table: Table, source: Source, keys: Sequence[str], modified_at: str) -> Version | None:
     """Fetch the rows modified at or after the table's latest `modified_at`, and upsert them by key.
 
     Columns that the source has gained are added, and are null in older rows, whose files stay as
     they are. Deletions go unnoticed; `sync_deletes` is for those.
     """
-    base = table.version()
-    loaded = key_span(table.scan(base), modified_at)
+    base, rows = table.snapshot()
+    loaded = key_span(rows, modified_at)
     fetched = source.fetch_ranges(modified_at, [KeyRange(lo=loaded.hi)]) if loaded else source.fetch()
-    fetched = select_names(fetched, dict.fromkeys([*base.schema.names, *fetched.columns]))
-    changed = KeySet.of(fetched, keys)
-
-    def upsert(rows: DataFrame) -> DataFrame:
-        return changed.others(rows).unionByName(fetched, allowMissingColumns=True)
-
-    return table.rewrite("merge", changed, upsert, base=base)
+    fetched = select_names(fetched, dict.fromkeys([*rows.columns, *fetched.columns]))
+    return overwrite_keys(table, KeySet.of(fetched, keys), fetched, "merge", base)
 
 
-def sync_deletes(table: LakeTable, source: Source, keys: Sequence[str]) -> Version:
+def sync_deletes(table: Table, source: Source, keys: Sequence[str]) -> Version | None:
     """Delete the table's rows whose key the source no longer has. Only keys are read from the source.
 
     An empty source is refused, since that is far more often an outage than the truth.
     """
-    base = table.version()
+    base, rows = table.snapshot()
     present = source.fetch(keys)
     if present.isEmpty():
         raise EmptySource(f"the source of {table.name} has no rows")
-    vanished = select_names(table.scan(base), keys).distinct().join(present.distinct(), list(keys), "anti")
+    vanished = select_names(rows, keys).distinct().join(present.distinct(), list(keys), "anti")
     return delete_keys(table, KeySet(materialize(vanished)), base)
 
 
 def repair_drift(
-    table: LakeTable, source: Source, key: str, amount: str, modified_at: str, keys_per_chunk: int = 100
+    table: Table, source: Source, key: str, amount: str, modified_at: str, keys_per_chunk: int = 100
 ) -> DataFrame:
     """Reload the key chunks whose rows, sum of `amount` or last edit differ from the source's.
 
     Three columns are read for the whole source, and whole rows only for drifted chunks. The result
     lists these chunks with both sides' figures. If there are none, nothing is committed.
     """
-    base = table.version()
+    base, rows = table.snapshot()
     figures = source.fetch(list(dict.fromkeys([key, amount, modified_at])))
-    totals = materialize(control_totals_by_key(figures, table.scan(base), key, amount, modified_at, keys_per_chunk))
+    totals = materialize(control_totals_by_key(figures, rows, key, amount, modified_at, keys_per_chunk))
     drifted = materialize(compare_by_chunk(totals).where("NOT agrees").drop("agrees"))
-    ranges = _covering_ranges(drifted, source.max_ranges)
-    if ranges:
-        in_drifted = KeySet(drifted.select("chunk_id")).matching(totals.select("chunk_id", "key"))
+    chunks = KeySet(drifted.select("chunk_id"))
+    if chunks.n_keys:
+        in_drifted = chunks.matching(totals.select("chunk_id", "key"))
         keys = KeySet(materialize(in_drifted.select(F.col("key").alias(key))))
-        fresh = keys.matching(source.fetch_ranges(key, ranges, base.schema.names))
-        table.rewrite("reload", keys, lambda rows: keys.others(rows).unionByName(fresh), base=base)
+        fresh = source.fetch_keys(keys, drifted.select("lo", "hi", "source_rows"), rows.columns)
+        overwrite_keys(table, keys, fresh, "reload", base)
     return drifted
-
-
-def _covering_ranges(chunks: DataFrame, max_ranges: int) -> list[KeyRange]:
-    """At most `max_ranges` key ranges that hold all these chunks.
-
-    Each run of neighbouring chunks gets a range. Only if there are too many chunks are some fetched
-    together with the sound chunks between them, whose rows the caller then leaves out.
-    """
-    n_chunks, last_id = chunks.selectExpr("count(*)", "coalesce(max(chunk_id), 0)").first()
-    width = 1 if n_chunks <= max_ranges else last_id // max_ranges + 1
-    spans = chunks.groupBy(F.expr(f"chunk_id DIV {width}")).agg(
-        F.min("chunk_id"), F.max("chunk_id"), F.min("lo"), F.max("hi")
-    )
-    ranges = []
-    next_id = None
-    for _, first, last, lo, hi in sorted(collect_values(spans)):
-        ranges.append(KeyRange(ranges.pop().lo if first == next_id else lo, hi, closed=True))
-        next_id = last + 1
-    return ranges

@@ -1,4 +1,8 @@
-"""Row-level changes to a lake table. Each commits one version and rewrites only the files it touches."""
+"""Row-level changes to a table, each as one commit.
+
+A Parquet table rewrites the folders that a change touches and returns its new version. An Iceberg table
+has its catalog carry the change out, and returns nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,32 +10,56 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
+from lakehaul.lake.iceberg import IcebergTable
 from lakehaul.lake.table import LakeTable, StreamBatch
 from lakehaul.lake.versions import Version
 from lakehaul.operators.changes import ChangeSet, with_assignments, without_rows
 from lakehaul.operators.joins import KeySet
 
+Table = LakeTable | IcebergTable
+
 
-def delete_where(table: LakeTable, condition: Column) -> Version:
+def delete_where(table: Table, condition: Column) -> Version | None:
     """Delete the rows for which `condition` is true; those for which it is unknown stay."""
+    if isinstance(table, IcebergTable):
+        return table.delete(condition)
     return table.rewrite("delete", condition, lambda rows: without_rows(rows, condition))
 
 
-def delete_keys(table: LakeTable, keys: KeySet, base: Version | None = None) -> Version:
+def delete_keys(table: Table, keys: KeySet, base: Version | None = None) -> Version | None:
     """Delete every row that has one of the keys."""
+    if isinstance(table, IcebergTable):
+        return table.replace_keys(keys.rows, table.read().where("false"))
     return table.rewrite("delete", keys, keys.others, base=base)
 
 
-def update_where(table: LakeTable, condition: Column, assignments: Mapping[str, Column]) -> Version:
+def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> Version | None:
     """Set columns where `condition` is true. Every assignment sees the old row."""
+    if isinstance(table, IcebergTable):
+        return table.update(condition, assignments)
     return table.rewrite("update", condition, lambda rows: with_assignments(rows, condition, assignments))
 
 
-def merge_changes(table: LakeTable, changes: ChangeSet, batch: StreamBatch | None = None) -> Version:
+def merge_changes(table: Table, changes: ChangeSet, batch: StreamBatch | None = None) -> Version | None:
     """Apply inserts, updates and deletes by key."""
+    if isinstance(table, IcebergTable):
+        return table.replace_keys(changes.keys.rows, changes.written(table.read().columns))
     return table.rewrite("merge", changes.keys, changes.apply, batch=batch)
 
 
-def overwrite_where(table: LakeTable, condition: Column, fresh: DataFrame) -> Version:
+def overwrite_where(table: Table, condition: Column, fresh: DataFrame) -> Version | None:
     """Put `fresh` in the place of the rows for which `condition` is true."""
+    if isinstance(table, IcebergTable):
+        return table.replace_where(condition, fresh)
     return table.rewrite("reload", condition, lambda rows: without_rows(rows, condition).unionByName(fresh))
+
+
+def overwrite_keys(
+    table: Table, keys: KeySet, fresh: DataFrame, operation: str, base: Version | None = None
+) -> Version | None:
+    """Put `fresh` in the place of the rows that have one of the keys. The table gains the columns that it lacks."""
+    if isinstance(table, IcebergTable):
+        return table.replace_keys(keys.rows, fresh)
+    return table.rewrite(
+        operation, keys, lambda rows: keys.others(rows).unionByName(fresh, allowMissingColumns=True), base=base
+    )

@@ -1,15 +1,17 @@
 """Publish loads to an Apache Iceberg catalog that the session has been set up with.
 
-Iceberg brings its own versions, time travel and row-level SQL, so only publishing and upkeep are
-wrapped here. Extraction, staging and the journal are those of any other lake.
+Iceberg brings its own versions, time travel and row-level SQL, so every change is handed to it as one
+statement. Extraction, staging and the journal are those of any other lake.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakehaul.errors import NameCollision
 from lakehaul.functions.names import quoted, string_literal
@@ -25,6 +27,7 @@ ICEBERG_PROPERTIES = {
     "write.merge.mode": "merge-on-read",
 }
 _SOURCE_PROPERTY = "lakehaul.source"
+_ROW_HASH = "_row_hash"
 
 
 class IcebergLake(LoadTarget):
@@ -87,6 +90,37 @@ class IcebergTable:
             writer = writer.tableProperty(name, value)
         writer.createOrReplace()
 
+    def snapshot(self) -> tuple[None, DataFrame]:
+        """The current rows. There is no base to name, since Iceberg checks each statement for conflicts itself."""
+        return None, self.read()
+
+    def delete(self, condition: Column) -> None:
+        self.lake.spark.sql(f"DELETE FROM {self.catalog_name} AS t WHERE {self._as_sql(condition)}")
+
+    def update(self, condition: Column, assignments: Mapping[str, Column]) -> None:
+        listed = ", ".join(f"{quoted(name)} = {self._as_sql(value)}" for name, value in assignments.items())
+        self.lake.spark.sql(f"UPDATE {self.catalog_name} AS t SET {listed} WHERE {self._as_sql(condition)}")
+
+    def replace_keys(self, keys: DataFrame, fresh: DataFrame) -> None:
+        """Delete the rows that have one of the distinct `keys`, and insert `fresh`. New columns are added first."""
+        known = self.read().columns
+        if gained := [column for column in fresh.schema if column.name not in known]:
+            listed = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in gained)
+            self.lake.spark.sql(f"ALTER TABLE {self.catalog_name} ADD COLUMN {listed}")
+        self._exchange(keys, fresh, " AND ".join(f"t.{name} = s.{name}" for name in map(quoted, keys.columns)))
+
+    def replace_where(self, condition: Column, fresh: DataFrame) -> None:
+        """Delete the rows for which `condition` is true, and insert `fresh`.
+
+        Iceberg refuses an overwrite whose condition divides a file, as a date window does in an unpartitioned
+        table. So this is a merge. Matching on a hash of the row spreads its join evenly.
+        """
+        row_hash = f"xxhash64({', '.join(f't.{quoted(name)}' for name in fresh.columns)})"
+        is_going = self._as_sql(condition)
+        going = f"SELECT DISTINCT {row_hash} AS {_ROW_HASH} FROM {self.catalog_name} AS t WHERE {is_going}"
+        hashed = fresh.alias("t").selectExpr("*", f"{row_hash} AS {_ROW_HASH}")
+        self._exchange(self.lake.spark.sql(going), hashed, f"{is_going} AND {row_hash} = s.{_ROW_HASH}")
+
     def compact(self, rewrite_all: bool = True) -> DataFrame:
         """Rewrite data files, keeping finished groups if the job stops. The result is the procedure's report."""
         options = f"map('partial-progress.enabled', 'true', 'rewrite-all', '{str(rewrite_all).lower()}')"
@@ -103,6 +137,26 @@ class IcebergTable:
             self._call("remove_orphan_files", older_than=orphaned_before),
         ]
 
+    def _exchange(self, going: DataFrame, fresh: DataFrame, matches: str) -> None:
+        """One MERGE that deletes the rows `t` for which a row `s` of `going` matches, and inserts `fresh`."""
+        names = [quoted(name) for name in fresh.columns if name != _ROW_HASH]
+        view = f"changes_{uuid.uuid4().hex}"
+        marked = fresh.selectExpr("*", "false AS _goes"), going.selectExpr("*", "true AS _goes")
+        marked[0].unionByName(marked[1], allowMissingColumns=True).createTempView(view)
+        try:
+            self.lake.spark.sql(
+                f"MERGE INTO {self.catalog_name} AS t USING {view} AS s ON s._goes AND {matches}"
+                " WHEN MATCHED THEN DELETE WHEN NOT MATCHED AND NOT s._goes"
+                f" THEN INSERT ({', '.join(names)}) VALUES ({', '.join(f's.{name}' for name in names)})"
+            )
+        finally:
+            fresh.sparkSession.catalog.dropTempView(view)
+
+    def _as_sql(self, value: Column) -> str:
+        """An expression over the table's columns as the SQL text that Spark gives it, with the table called `t`."""
+        plan = self.read().alias("t").select(value.alias("value"))._jdf.queryExecution().analyzed()
+        return plan.expressions().head().child().sql()
+
     def _call(self, procedure: str, **arguments: str) -> str:
         arguments = {"table": string_literal(self.catalog_name), **arguments}
         listed = ", ".join(f"{name} => {value}" for name, value in arguments.items())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC
 from functools import reduce
 
@@ -28,11 +28,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def collect_values(rows: DataFrame) -> list[tuple]:
     """Collect a result of known, small size. Unlike `collect`, this marks instants as UTC."""
-    is_instant = [isinstance(column.dataType, TimestampType) for column in rows.schema]
-    return [
-        tuple(value.astimezone(UTC) if instant and value else value for instant, value in zip(is_instant, row))
-        for row in rows.collect()
-    ]
+    return list(_with_utc_instants(rows.collect(), rows.schema))
+
+
+def iterate_values(rows: DataFrame) -> Iterator[tuple]:
+    """As `collect_values`, but one partition at a time."""
+    return _with_utc_instants(rows.toLocalIterator(), rows.schema)
+
+
+def _with_utc_instants(rows: Iterable[Sequence], schema: StructType) -> Iterator[tuple]:
+    is_instant = [isinstance(column.dataType, TimestampType) for column in schema]
+    for row in rows:
+        yield tuple(value.astimezone(UTC) if instant and value else value for instant, value in zip(is_instant, row))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

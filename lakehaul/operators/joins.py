@@ -84,7 +84,7 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         """Wrap keys that are already distinct and cheap to read again. Otherwise use `of`."""
         self.columns = keys.columns
-        self._keys = keys
+        self.rows = keys
         lengths = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in self.columns]
         key_bytes = " + ".join(f"{length} + {_KEY_OVERHEAD_BYTES}" for length in lengths)
         spanned = quoted(self.columns[0]) if isinstance(keys.schema[0].dataType, IntegralType) else "NULL"
@@ -110,5 +110,5 @@ class KeySet:
         if not self.n_keys:
             return rows if how == "anti" else rows.where("false")
         if self._n_bytes > broadcast_limit(rows.sparkSession):
-            return join_lookup(rows, self._keys, self.columns, how)
-        return select_names(rows.join(F.broadcast(self._keys), self.columns, how), rows.columns)
+            return join_lookup(rows, self.rows, self.columns, how)
+        return select_names(rows.join(F.broadcast(self.rows), self.columns, how), rows.columns)

@@ -21,26 +21,13 @@ def count_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(F.col(quoted(key)).alias("key")).agg(F.count("*").alias("n_rows"))
 
 
-def widened_chunk(n_keys: int, keys_per_chunk: int, max_chunks: int | None) -> int:
-    """The smallest multiple of `keys_per_chunk` that covers `n_keys` in at most `max_chunks` chunks."""
-    if max_chunks is None:
-        return keys_per_chunk
-    return keys_per_chunk * max(1, -(-n_keys // (keys_per_chunk * max_chunks)))
-
-
-def chunks_by_keys(
-    key_counts: DataFrame, keys_per_chunk: int = 100, max_chunks: int | None = None, in_ranges: bool = False
-) -> DataFrame:
-    """Runs of `keys_per_chunk` consecutive keys; only the last may be shorter. Null keys form chunk -1.
-
-    With `max_chunks`, neighbouring runs are joined until no more than so many are left. Counts
-    that were read `in_ranges` of the key need no shuffle to be ranked.
-    """
+def chunks_by_keys(key_counts: DataFrame, keys_per_chunk: int = 100) -> DataFrame:
+    """Runs of `keys_per_chunk` consecutive keys; only the last may be shorter. Null keys form chunk -1."""
     if keys_per_chunk < 1:
         raise ValueError("a chunk needs at least one key")
-    ranked, n_keys = rank_keys(key_counts, "key", "_rank", in_ranges)
-    size = widened_chunk(n_keys, keys_per_chunk, max_chunks)
-    return _summarize(ranked.withColumn("chunk_id", F.expr(f"coalesce(_rank DIV {size:d}, {NULL_KEY_CHUNK})")))
+    ranked, _ = rank_keys(key_counts, "key", "_rank")
+    chunk_id = F.expr(f"coalesce(_rank DIV {keys_per_chunk:d}, {NULL_KEY_CHUNK})")
+    return _summarize(ranked.withColumn("chunk_id", chunk_id))
 
 
 def chunks_by_rows(key_counts: DataFrame, rows_per_chunk: int = 1000) -> DataFrame:

@@ -172,14 +172,17 @@ class JdbcTable:
 
     def key_bounds(self, key: str) -> DataFrame:
         """One row with `lo` and `hi`, the smallest and greatest key, found inside the database."""
+        return self.query(self.bounds_statement(key))
+
+    def bounds_statement(self, key: str) -> str:
         quote = self.database.dialect.quote
         column = self.quoted(key)
         lo = f"MIN({column}) AS {quote('lo')}"
         hi = f"MAX({column}) AS {quote('hi')}"
         if self.conditions:
-            return self.query(self.select(f"{lo}, {hi}"))
+            return self.select(f"{lo}, {hi}")
         # Each bound lies at one end of the key's index, which some databases see only if asked for one at a time.
-        return self.query(f"SELECT * FROM ({self.select(lo)}) low_end, ({self.select(hi)}) high_end")
+        return f"SELECT * FROM ({self.select(lo)}) low_end, ({self.select(hi)}) high_end"
 
     def query(self, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:
         return self.database.query(self.spark, statement, predicates)

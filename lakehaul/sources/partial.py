@@ -6,6 +6,7 @@ import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,24 +14,29 @@ from pyspark.sql import functions as F
 
 from lakehaul.errors import UnsuitableKey
 from lakehaul.functions.names import find_column
-from lakehaul.operators.frames import select_names
+from lakehaul.operators.frames import iterate_values, select_names, union_all
+from lakehaul.operators.joins import KeySet
 from lakehaul.plans.ranges import KeyRange
 from lakehaul.scratch import materialize
 from lakehaul.sources.jdbc import JdbcTable
-from lakehaul.sources.scans import read_splits
-from lakehaul.sources.splits import Split, plan_chunks, plan_ranges, sorts_like_spark
+from lakehaul.sources.scans import range_scan, read_splits, whole_chunked_scan
+from lakehaul.sources.splits import Split, sorts_like_spark
+
+_SPANS_PER_JOB = 1_000
+_TEXT_KEYS_PER_CHUNK = 50_000
 
 
 class Source(Protocol):
     """A table that hands out part of itself, as rows that stay the same however often they are used."""
 
-    max_ranges: int
-
     def fetch(self, columns: Sequence[str] | None = None) -> DataFrame:
         """All rows, with only `columns`."""
 
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose column `by` lies in one of up to `max_ranges` disjoint ranges."""
+        """The rows whose column `by` lies in one of a few disjoint ranges."""
+
+    def fetch_keys(self, keys: KeySet, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows with these keys of one column. `spans` has the first key, last key and rows of each run of them."""
 
 
 @dataclass(frozen=True)
@@ -41,25 +47,39 @@ class JdbcSource:
     split_key: str
     connections: int = 8
     spread_key: str | None = None
-    max_ranges: int = 10_000
 
     def fetch(self, columns: Sequence[str] | None = None) -> DataFrame:
         return self._fetch_all(self.table, columns)
 
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
+        self._check_order(by)
+        parts = [self.table.within(by, part) for part in ranges] or [self.table.where("1 = 0")]
+        return union_all(self._fetch_all(part, columns) for part in parts)
+
+    def fetch_keys(self, keys: KeySet, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
+        [by] = keys.columns
+        self._check_order(by)
+        splits = (
+            Split(self.table.range_condition(by, KeyRange(lo, hi, closed=True)), n_rows)
+            for lo, hi, n_rows in iterate_values(spans)
+        )
+        pages = [
+            materialize(read_splits(self.table, page, self.connections, columns, self.spread_key))
+            for page in batched(splits, _SPANS_PER_JOB)
+        ]
+        return keys.matching(union_all(pages) if pages else self.table.where("1 = 0").read(columns))
+
+    def _check_order(self, by: str) -> None:
         if not sorts_like_spark(self.table, by):
             raise UnsuitableKey(f"the database may order {by!r} differently, so its ranges would not match the lake's")
-        if len(ranges) == 1:
-            return self._fetch_all(self.table.within(by, ranges[0]), columns)
-        splits = [Split(self.table.range_condition(by, part), 0) for part in ranges] or [Split("1 = 0", 0)]
-        return materialize(read_splits(self.table, splits, self.connections, columns))
 
     def _fetch_all(self, table: JdbcTable, columns: Sequence[str] | None) -> DataFrame:
-        if sorts_like_spark(table, self.split_key):
-            splits = plan_ranges(table, self.split_key, self.connections)
+        key, spread_key = self.split_key, self.spread_key
+        if sorts_like_spark(table, key):
+            rows = range_scan(table, key, self.connections, spread_key=spread_key)
         else:
-            splits = plan_chunks(table, self.split_key, 1, self.connections, max_chunks=self.connections)
-        return materialize(read_splits(table, splits, self.connections, columns, self.spread_key))
+            rows = whole_chunked_scan(table, key, _TEXT_KEYS_PER_CHUNK, self.connections, spread_key=spread_key)
+        return materialize(select_names(rows, map(str.lower, columns or rows.columns)))
 
 
 @dataclass(frozen=True)
@@ -67,7 +87,6 @@ class FrameSource:
     """A DataFrame that does not change, such as a Parquet export. Ranges and columns reach its scan."""
 
     rows: DataFrame
-    max_ranges: int = 32
 
     def fetch(self, columns: Sequence[str] | None = None) -> DataFrame:
         return select_names(self.rows, columns or self.rows.columns)
@@ -75,3 +94,6 @@ class FrameSource:
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
         inside = [part.as_type(find_column(self.rows.schema, by).dataType).holds(by) for part in ranges]
         return select_names(self.rows.where(reduce(operator.or_, inside, F.lit(False))), columns or self.rows.columns)
+
+    def fetch_keys(self, keys: KeySet, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return keys.matching(self.fetch(columns))

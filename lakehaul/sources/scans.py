@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from lakehaul.operators.frames import union_all
+from lakehaul.sources.chunk_plan import plan_chunks
 from lakehaul.sources.jdbc import JdbcTable
-from lakehaul.sources.splits import Split, plan_chunks, plan_ranges, spread_heavy
+from lakehaul.sources.splits import Split, plan_ranges, spread_heavy
 
 
 def range_scan(
@@ -41,8 +42,16 @@ def chunked_scan(
 
     Short statements spare the database, and a lost executor repeats only its share of one batch.
     """
-    for batch in batched(plan_chunks(table, key, keys_per_chunk, connections), chunks_per_batch):
-        yield read_splits(table, batch, connections, spread_key=spread_key)
+    plan = plan_chunks(table, key, keys_per_chunk, connections, chunks_per_batch)
+    for number in range(plan.n_batches):
+        yield read_splits(table, plan.batch(table, number, connections), connections, spread_key=spread_key)
+
+
+def whole_chunked_scan(
+    table: JdbcTable, key: str, keys_per_chunk: int = 100, connections: int = 8, *, spread_key: str | None = None
+) -> DataFrame:
+    """All batches of `chunked_scan` as one DataFrame, which still opens no more than `connections` at once."""
+    return union_all(chunked_scan(table, key, keys_per_chunk, connections, spread_key=spread_key)).coalesce(connections)
 
 
 def read_splits(

@@ -1,36 +1,29 @@
-"""Divide a source table into statements that can run side by side: by key ranges, or in key chunks.
+"""Divide a source table into statements that can run side by side, by ranges of a key.
 
-Either way the conditions cover every row exactly once, rows with a null key included. Bounds and
-counts only divide the work, so they may be stale by the time the rows are read.
+The conditions cover every row exactly once, rows with a null key included. Bounds and counts only
+divide the work, so they may be stale by the time the rows are read.
 """
 
 from __future__ import annotations
 
 import logging
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from lakehaul.errors import UnsuitableKey
 from lakehaul.operators.frames import collect_values
-from lakehaul.plans.chunks import chunks_by_keys, widened_chunk
-from lakehaul.plans.ranges import KeyRange, equal_row_cuts, equal_width_cuts
+from lakehaul.plans.ranges import KeyRange, equal_width_cuts
 from lakehaul.sources.dialects import is_time_of_day
 from lakehaul.sources.jdbc import JdbcTable
 
 _log = logging.getLogger(__name__)
-# Beyond this many chunks, neighbours are joined. That bounds the plan and leaves no row out.
-MAX_CHUNKS = 100_000
-# A range with fewer rows is not worth dividing.
-MIN_ROWS_TO_DIVIDE = 1_000
+_ROWS_WORTH_A_WARNING = 1_000
 # Ids that step by 2 or 10 leave only some remainders of 8, unless that of a prime is taken first.
 _PRIME = 997
-# The rows between landmarks. Each stride takes over once a hundred of it lie behind.
-_STRIDES = [10**power for power in range(2, 12)]
+# The parts into which a heavy range is cut, for each connection. Small parts can be dealt out evenly.
+_PARTS_PER_CONNECTION = 3
 
 
 class Split(NamedTuple):
@@ -40,6 +33,15 @@ class Split(NamedTuple):
     n_rows: int
 
 
+class _Measured(NamedTuple):
+    """A range with its rows, and the smallest and greatest key that it really holds."""
+
+    key_range: KeyRange
+    n_rows: int = 0
+    lo: Any = None
+    hi: Any = None
+
+
 def sorts_like_spark(table: JdbcTable, key: str) -> bool:
     """Whether every database orders this column as Spark does. Text follows the database's collation."""
     column = table.column(key)
@@ -50,36 +52,27 @@ def sorts_like_spark(table: JdbcTable, key: str) -> bool:
 def plan_ranges(table: JdbcTable, key: str, connections: int = 8, balanced: bool = True) -> list[Split]:
     """One equal-width range of a number, date or timestamp key per connection.
 
-    A gap in the keys or a placeholder date leaves nearly all rows in one such range. If `balanced`,
-    one pass over the key's index tells whether that is so, and the cuts then move to even out the rows.
+    A gap in the keys or a placeholder date leaves nearly all rows in one such range. If `balanced`, the
+    database counts each range's rows, and a heavy range is cut further between the keys that it really
+    holds, until no part is heavy. The first cuts always stay.
     """
-    cuts = _cuts_between_bounds(table, key, connections)
+    cuts = cuts_between_bounds(table, key, connections)
     if not balanced or connections == 1:
         first, *rest = (table.range_condition(key, part) for part in KeyRange().cut_at(cuts))
         return [Split(condition, 0) for condition in (f"{first} OR {table.null_condition(key)}", *rest)]
 
-    landmarks, null_rows = _landmarks(table, key, cuts, connections)
-    if max(_rows_between(cuts, landmarks)) > max(_hot_rows(landmarks.total(), connections), MIN_ROWS_TO_DIVIDE):
-        cuts = equal_row_cuts(landmarks, connections)
-    return _splits(table, key, cuts, _rows_between(cuts, landmarks), null_rows)
-
+    ranges, null_rows = _measure(table, key, KeyRange(), cuts)
+    most_rows = hot_rows(null_rows + sum(part.n_rows for part in ranges), connections)
 
-def plan_chunks(
-    table: JdbcTable, key: str, keys_per_chunk: int = 100, connections: int = 8, max_chunks: int = MAX_CHUNKS
-) -> list[Split]:
-    """Chunks of `keys_per_chunk` distinct keys in key order, followed by one for the null key.
+    def divide(part: _Measured) -> Iterator[Split]:
+        n_parts = _PARTS_PER_CONNECTION * connections if part.n_rows > most_rows else 1
+        if inner_cuts := equal_width_cuts(part.lo, part.hi, n_parts):
+            for inner in _measure(table.within(key, part.key_range), key, part.key_range, inner_cuts)[0]:
+                yield from divide(inner)
+        else:
+            yield Split(table.range_condition(key, part.key_range), part.n_rows)
 
-    Chunks get fewer keys where so many would leave connections idle, as in a large table with few distinct keys.
-    """
-    if keys_per_chunk < 1:
-        raise ValueError("a chunk needs at least one key")
-    if sorts_like_spark(table, key):
-        starts, null_rows = _rank_in_spark(table, key, keys_per_chunk, connections, max_chunks)
-    elif isinstance(table.column(key).dataType, StringType):
-        starts, null_rows = _rank_in_database(table, key, keys_per_chunk, connections, max_chunks)
-    else:
-        raise UnsuitableKey(f"{key!r} is not a number, date, timestamp or text column")
-    return _splits(table, key, [lo for lo, _ in starts[1:]], [n_rows for _, n_rows in starts] or [0], null_rows)
+    return [*(split for part in ranges for split in divide(part)), Split(table.null_condition(key), null_rows)]
 
 
 def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | None, connections: int) -> list[Split]:
@@ -88,9 +81,9 @@ def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | No
     No range can divide the rows of one hot key, or those with a null key. This can. The column is
     never guessed, since a row whose value in it changes during the load could be missed.
     """
-    most_rows = _hot_rows(sum(split.n_rows for split in splits), connections)
+    most_rows = hot_rows(sum(split.n_rows for split in splits), connections)
     if spread_key is None:
-        if (heaviest := max(split.n_rows for split in splits)) > max(2 * most_rows, MIN_ROWS_TO_DIVIDE):
+        if (heaviest := max(split.n_rows for split in splits)) > max(2 * most_rows, _ROWS_WORTH_A_WARNING):
             _log.warning("one connection reads %d rows of %s; a spread_key would share them", heaviest, table.name)
         return list(splits)
 
@@ -108,119 +101,26 @@ def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | No
     return spread
 
 
-def _hot_rows(n_rows: int, connections: int) -> int:
+def hot_rows(n_rows: int, connections: int) -> int:
     """A split above this size would keep its connection busy well after the others are done."""
     return 5 * n_rows // (4 * connections)
 
 
-def _splits(table: JdbcTable, key: str, cuts: Sequence[Any], sizes: Sequence[int], null_rows: int) -> list[Split]:
-    conditions = [table.range_condition(key, part) for part in KeyRange().cut_at(cuts)]
-    return [*map(Split, conditions, sizes), Split(table.null_condition(key), null_rows)]
-
-
-def _cuts_between_bounds(table: JdbcTable, key: str, n_ranges: int) -> list[Any]:
+def cuts_between_bounds(table: JdbcTable, key: str, n_ranges: int) -> list[Any]:
+    """Where up to `n_ranges` of equal width meet between the smallest and the greatest key."""
     if not sorts_like_spark(table, key):
         raise UnsuitableKey(f"{key!r} has no width to divide; load {table.name} in chunks or by another key")
     [(lo, hi)] = collect_values(table.key_bounds(key))
     return equal_width_cuts(lo, hi, n_ranges)
 
 
-def _landmarks(table: JdbcTable, key: str, cuts: Sequence[Any], connections: int) -> tuple[Counter, int]:
-    """Keys that outline where the rows lie, each with the rows that it stands for; and about how many keys are null.
-
-    The database numbers the rows of each range in key order, the ranges side by side, and returns
-    one key per stride. That is under a thousand keys for each tenfold of rows, and right to 1%.
-    """
-    dialect = table.database.dialect
-    place = dialect.quote("place")
-    on_stride = [f"{dialect.remainder(place, _STRIDES[0])} = 0"]
-    on_stride += [f"({place} <= {100 * stride} OR {dialect.remainder(place, stride)} = 0)" for stride in _STRIDES[1:]]
-
-    def statement(rows: JdbcTable) -> str:
-        numbered = dialect.numbered(rows.select(f"{rows.quoted(key)} AS {dialect.quote('key')}"), "key", "place")
-        return f"SELECT * FROM ({numbered}) n WHERE {' AND '.join(on_stride)}"
-
-    parts = [table.where(table.null_condition(key)), *(table.within(key, part) for part in KeyRange().cut_at(cuts))]
-    landmarks = Counter()
-    for value, number in collect_values(table.query_all(list(map(statement, parts))).coalesce(connections)):
-        landmarks[value] += max((stride for stride in _STRIDES if 100 * stride < number), default=_STRIDES[0])
-    null_rows = landmarks.pop(None, 0)
-    return landmarks, null_rows
-
-
-def _rows_between(cuts: Sequence[Any], landmarks: Mapping[Any, int]) -> list[int]:
-    sizes = [0] * (len(cuts) + 1)
-    for value, n_rows in landmarks.items():
-        sizes[bisect_right(cuts, value)] += n_rows
-    return sizes
-
-
-def _key_counts(table: JdbcTable, key: str) -> str:
-    dialect = table.database.dialect
-    column = table.quoted(key)
-    counted = f"{column} AS {dialect.quote('key')}, {dialect.count}(*) AS {dialect.quote('n_rows')}"
-    return f"{table.select(counted)} GROUP BY {column}"
-
-
-def _rank_in_spark(
-    table: JdbcTable, key: str, keys_per_chunk: int, connections: int, max_chunks: int
-) -> tuple[list[tuple[Any, int]], int]:
-    """First key and rows of each chunk, and the rows with a null key.
-
-    The database counts each key's rows, range by range in parallel, and Spark ranks the keys.
-    """
-    landmarks, null_rows = _landmarks(table, key, _cuts_between_bounds(table, key, connections), connections)
-    shares = KeyRange().cut_at(equal_row_cuts(landmarks, connections))
-    counts = table.query_all([_key_counts(table.within(key, share), key) for share in shares])
-    chunks = chunks_by_keys(counts, keys_per_chunk, max_chunks, in_ranges=True)
-    starts = sorted(collect_values(chunks.select("lo", "n_rows")))
-    divided = list(_divide_heavy(starts, landmarks, connections))
-    return (divided if len(divided) <= max_chunks else starts), null_rows
-
-
-def _divide_heavy(
-    starts: Sequence[tuple[Any, int]], landmarks: Mapping[Any, int], connections: int
-) -> Iterator[tuple[Any, int]]:
-    """Cut each chunk that is too much for one connection at the landmarks inside it."""
-    most_rows = max(_hot_rows(sum(n_rows for _, n_rows in starts), connections), MIN_ROWS_TO_DIVIDE)
-    for (lo, n_rows), (hi, _) in pairwise([*starts, (None, 0)]):
-        if n_rows <= most_rows:
-            yield lo, n_rows
-        else:
-            inside = {key: rows for key, rows in landmarks.items() if lo <= key and (hi is None or key < hi)}
-            cuts = equal_row_cuts(inside, connections)
-            yield from zip([lo, *cuts], _rows_between(cuts, inside))
-
-
-def _rank_in_database(
-    table: JdbcTable, key: str, keys_per_chunk: int, connections: int, max_chunks: int
-) -> tuple[list[tuple[str, int]], int]:
-    """As `_rank_in_spark`, for text keys.
-
-    Ranges planned in one collation and applied in another would overlap or leave gaps, so the
-    database ranks the keys itself. It returns only those that begin a chunk, as every hot key does.
-    """
-    dialect = table.database.dialect
-    column = table.quoted(key)
-    quote = dialect.quote
-    count = dialect.count
-    totals = f"{count}(DISTINCT {column}) AS n_keys, {count}({column}) AS keyed_rows, {count}(*) AS all_rows"
-    n_keys, keyed_rows, all_rows = table.query(table.select(totals)).first()
-    chunk_size = widened_chunk(n_keys, min(keys_per_chunk, max(n_keys // connections, 1)), max_chunks)
-
-    numbered = dialect.numbered(_key_counts(table.where(f"{column} IS NOT NULL"), key), "key", "place")
-    place_in_chunk = dialect.remainder(f"{quote('place')} - 1", chunk_size)
-    is_hot = f"{quote('n_rows')} > {_hot_rows(all_rows, connections)}"
-    found = table.query(f"SELECT * FROM ({numbered}) n WHERE {place_in_chunk} = 0 OR {is_hot}").collect()
-    starts = sorted((start for start in found if _survives_as_literal(start.key)), key=lambda start: start.place)
-    other_rows = (keyed_rows - sum(start.n_rows for start in starts)) // max(len(starts), 1)
-    return [(start.key, start.n_rows + other_rows) for start in starts], all_rows - keyed_rows
-
-
-def _survives_as_literal(text: str) -> bool:
-    """Whether every database reads the quoted text back unchanged.
-
-    Some treat backslashes and control characters specially, and `?` or U+FFFD may stand for a
-    character lost in transport. Such a key just does not begin a chunk; the one before takes its rows.
-    """
-    return text.isprintable() and not any(character in text for character in "\\?\ufffd")
+def _measure(table: JdbcTable, key: str, whole: KeyRange, cuts: Sequence[Any]) -> tuple[list[_Measured], int]:
+    """The parts of a range, and the rows with a null key, from one pass over the keys that sorts nothing."""
+    dialect, column = table.database.dialect, table.quoted(key)
+    below = "".join(f" WHEN {column} < {dialect.literal(cut)} THEN {number}" for number, cut in enumerate(cuts))
+    placed = table.select(f"CASE WHEN {column} IS NULL THEN -1{below} ELSE {len(cuts)} END AS part, {column} AS k")
+    figures = f"part, {dialect.count}(*) AS n_rows, MIN(k) AS lo, MAX(k) AS hi"
+    found = collect_values(table.query(f"SELECT {figures} FROM ({placed}) p GROUP BY part"))
+    by_part = {number: measures for number, *measures in found}
+    parts = [_Measured(part, *by_part.get(number, ())) for number, part in enumerate(whole.cut_at(cuts))]
+    return parts, by_part.get(-1, [0])[0]

@@ -1,10 +1,9 @@
-"""Partial loads from a real database into a table of many files, of which only some are rewritten."""
+"""Partial loads from a real database into a table of several folders, of which only some are rewritten."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import timedelta
-from unittest.mock import Mock
 
 import pytest
 
@@ -12,9 +11,10 @@ from lakehaul import DateWindow, FrameSource, JdbcSource, JdbcTable, WriteSettin
 from lakehaul.errors import EmptySource
 from lakehaul.jobs import refresh
 from lakehaul.lake.table import LakeTable
-from lakehaul.plans.ranges import KeyRange
+from lakehaul.operators.frames import union_all
 from lakehaul.queries import refresh as expected
 from lakehaul.queries.billing import RUN_DATE, read
+from lakehaul.sources import partial
 from lakehaul.testing import EmbeddedDatabase
 from tests.support import assert_matches_sql, bag
 
@@ -35,7 +35,7 @@ def invoices(spark, usual_data) -> Iterator[JdbcSource]:
 
 @pytest.fixture
 def stale(spark, lake, usual_data) -> LakeTable:
-    lake.settings = WriteSettings(target_file_bytes=20_000)
+    lake.settings = WriteSettings(files_per_folder=2)
     table = lake.table("invoices")
     table.replace(read(spark, usual_data, "lake_invoices").repartitionByRange(8, "invoice_id"))
     return table
@@ -67,15 +67,21 @@ def test_an_empty_source_deletes_nothing(stale):
     assert stale.version().number == 1
 
 
-@pytest.mark.parametrize(("max_ranges", "fetched"), [(32, [(10, 29), (70, 79)]), (1, [(10, 79)])])
-def test_only_drifted_chunks_are_reloaded(spark, lake, max_ranges, fetched):
-    rows = spark.range(100).selectExpr("id", "1 AS amount", "0 AS edit", "'source' AS origin")
+@pytest.mark.parametrize("from_database", [False, True])
+def test_only_drifted_chunks_are_fetched_however_many(spark, lake, source, monkeypatch, from_database):
+    rows = spark.range(1000).selectExpr("id", "1 AS amount", "0 AS edit", "'source' AS origin")
     table = lake.table("numbers")
-    table.replace(rows.where("id NOT IN (15, 25, 75)").replace("source", "lake"))
-    source = Mock(wraps=FrameSource(rows), max_ranges=max_ranges)
-
-    report = refresh.repair_drift(table, source, "id", "amount", "edit", keys_per_chunk=10)
-    assert sorted(chunk.chunk_id for chunk in report.collect()) == [1, 2, 7]
-    assert source.fetch_ranges.call_args.args[1] == [KeyRange(*ends, closed=True) for ends in fetched]
-    assert bag(table.read().where("origin = 'source'")) == bag(rows.where("id DIV 10 IN (1, 2, 7)"))
-    assert table.read().count() == 100
+    table.replace(rows.where("id % 20 != 5").replace("source", "lake"))
+    origin, owner, reader = FrameSource(rows), FrameSource, "fetch_keys"
+    if from_database:
+        source.create_table("Erp.dbo.Numbers", rows)
+        origin = JdbcSource(JdbcTable.open(spark, source.database, "Erp.dbo.Numbers"), "id")
+        owner, reader = partial, "read_splits"
+        monkeypatch.setattr(partial, "_SPANS_PER_JOB", 20)
+    fetched, fetch = [], getattr(owner, reader)
+    monkeypatch.setattr(owner, reader, lambda *arguments: fetched.append(fetch(*arguments)) or fetched[-1])
+
+    report = refresh.repair_drift(table, origin, "id", "amount", "edit", keys_per_chunk=10)
+    assert sorted(chunk.chunk_id for chunk in report.collect()) == list(range(0, 100, 2))
+    assert bag(union_all(fetched)) == bag(table.read().where("origin = 'source'")) == bag(rows.where("id % 20 < 10"))
+    assert table.read().count() == 1000

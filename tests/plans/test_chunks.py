@@ -25,8 +25,8 @@ def test_a_chunk_counts_keys_and_neither_rows_nor_width(spark, kind, keys, chunk
     assert bag(chunks_by_keys(counts, keys_per_chunk=2)) == bag(chunks)
 
 
-def test_too_many_chunks_are_widened_and_no_key_is_lost(spark, as_if_large):
-    chunks = chunks_by_keys(count_keys(spark.range(1000), "id"), keys_per_chunk=10, max_chunks=3)
+def test_chunks_run_on_across_partitions(spark, as_if_large):
+    chunks = chunks_by_keys(count_keys(spark.range(1000), "id"), keys_per_chunk=340)
     assert bag(chunks.select("lo", "hi")) == bag([(0, 339), (340, 679), (680, 999)])
 
 

@@ -10,16 +10,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from lakehaul import JdbcSource, JdbcTable
-from lakehaul.errors import NameCollision, UnsuitableKey
+from lakehaul import Database, JdbcSource, JdbcTable
+from lakehaul.errors import IncompleteStaging, NameCollision, UnsuitableKey
 from lakehaul.operators.frames import union_all
-from lakehaul.plans.chunks import chunks_by_keys
-from lakehaul.plans.ranges import KeyRange
+from lakehaul.operators.joins import KeySet
+from lakehaul.operators.ordered import rank_keys
+from lakehaul.plans.ranges import KeyRange, equal_width_cuts
 from lakehaul.queries.billing import read
-from lakehaul.sources.scans import chunked_scan, deal_splits, range_scan, read_splits
-from lakehaul.sources.splits import Split, plan_chunks
+from lakehaul.sources.chunk_plan import plan_chunks
+from lakehaul.sources.scans import chunked_scan, deal_splits, range_scan, whole_chunked_scan
+from lakehaul.sources.splits import Split, plan_ranges
 from lakehaul.testing import EmbeddedDatabase
-from tests.support import bag, largest_partition_share, plan_of
+from tests.support import bag, largest_partition_share, parquet_files, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +54,55 @@ def test_chunks_cover_every_row_once(far_from_utc, table, lines, key, keys_per_c
     assert bag(union_all(batches)) == bag(lines)
 
 
-@pytest.mark.parametrize("key", ["line_id", "branch"])
-def test_a_plan_that_is_too_long_gets_wider_chunks(table, lines, key):
-    splits = plan_chunks(table, key, keys_per_chunk=1, max_chunks=4)
-    assert len(splits) <= 6
-    assert bag(read_splits(table, splits, connections=2)) == bag(lines)
+def test_a_plan_of_any_length_keeps_its_chunk_size_and_connection_limit(spark, source):
+    source.create_table("Erp.dbo.Long", spark.range(120_000).toDF("ID"), indexes=["ID"])
+    table = JdbcTable.open(spark, source.database, "Erp.dbo.Long")
+    plan = plan_chunks(table, "id", keys_per_chunk=1)
+    assert plan.n_batches == 120
+    assert plan.batch(table, 110, 8) == [Split(f'"ID" >= {n} AND "ID" < {n + 1}', 1) for n in range(110_000, 111_000)]
+
+    scan = whole_chunked_scan(table, "id")
+    assert scan.rdd.getNumPartitions() == 8
+    assert scan.count() == 120_000
+
+
+def test_text_chunks_keep_their_boundaries_in_a_small_table(spark, source):
+    rows = spark.range(394).selectExpr("lpad(id, 3, '0') AS CODE")
+    source.create_table("Erp.dbo.Codes", rows)
+    table = JdbcTable.open(spark, source.database, "Erp.dbo.Codes")
+    plan = plan_chunks(table, "code", keys_per_chunk=100)
+    assert [split.n_rows for split in plan.batch(table, 0, connections=4)] == [100, 100, 100, 94, 0]
+    nested = " ".join(split.condition for split in plan.batch(table, 0, connections=8))
+    assert all(f">= '{boundary}'" in nested for boundary in (100, 200, 300))
+
+
+def test_a_plan_that_has_lost_a_file_is_refused(table):
+    plan = plan_chunks(table, "line_id", keys_per_chunk=5)
+    max(parquet_files(plan.path), key=lambda path: path.stat().st_size).unlink()
+    with pytest.raises(IncompleteStaging):
+        plan.batch(table, 0, 8)
+
+
+@pytest.mark.parametrize("n_rows", [400, 40_000])
+def test_equal_width_cuts_stay_while_a_heavy_range_is_shared(spark, source, n_rows):
+    source.create_table("Erp.dbo.Gapped", spark.range(n_rows).selectExpr("IF(id = 0, 3000000000, id) AS ID"))
+    splits = plan_ranges(JdbcTable.open(spark, source.database, "Erp.dbo.Gapped"), "id")
+    starts = {split.condition.partition(" AND ")[0] for split in splits}
+    assert {f'"ID" >= {cut}' for cut in equal_width_cuts(1, 3_000_000_000, 8)} <= starts
+    assert sum(split.n_rows for split in splits) == n_rows
+    assert max(split.n_rows for split in splits) < n_rows / 8
+
+
+def test_planning_on_an_even_key_takes_one_pass_and_numbers_no_rows(spark, source, monkeypatch):
+    source.create_table("Erp.dbo.Even", spark.range(5_000).toDF("ID"))
+    table = JdbcTable.open(spark, source.database, "Erp.dbo.Even")
+    sent, describe = [], Database.describe
+    monkeypatch.setattr(Database, "describe", lambda *arguments: sent.append(arguments[-1]) or describe(*arguments))
+    for plan in (lambda: plan_ranges(table, "id"), lambda: plan_chunks(table, "id").batch(table, 0, 8)):
+        sent.clear()
+        plan()
+        assert sum("GROUP BY" in statement for statement in sent) == 1
+        assert not any("ROW_NUMBER" in statement for statement in sent)
 
 
 @pytest.mark.parametrize("key", ["line_id", "branch"])
@@ -98,6 +144,11 @@ def test_gaps_and_a_hot_key_do_not_leave_one_connection_with_all_the_work(spark,
     assert largest_partition_share(range_scan(table, "hot", spread_key="gapped")) < 0.2
     assert largest_partition_share(next(chunked_scan(table, "hot", 2000, spread_key="gapped"))) < 0.2
 
+    partial = JdbcSource(table, "hot", spread_key="gapped")
+    assert largest_partition_share(partial.fetch_ranges("hot", [KeyRange(0, 9), KeyRange(20, 30)])) < 0.2
+    keys, spans = KeySet(spark.range(7, 8).toDF("hot")), spark.sql("SELECT 7 AS lo, 7 AS hi, 30000 AS n_rows")
+    assert largest_partition_share(partial.fetch_keys(keys, spans, ["hot"])) < 0.2
+
 
 def test_a_table_of_few_or_uneven_keys_still_keeps_all_connections_busy(spark, source):
     keys = "id % 40 AS FEW", "STRING(id % 40) AS FEW_TEXTS", "IF(id < 20000, id % 40, id) AS HEAVY_START"
@@ -112,9 +163,10 @@ def test_a_table_of_few_or_uneven_keys_still_keeps_all_connections_busy(spark, s
 
 def test_chunks_are_planned_on_even_shares_of_a_gapped_key(spark, source, monkeypatch):
     source.create_table("Erp.dbo.Gapped", spark.range(40_000).selectExpr("IF(id = 0, 9000000000000000, id) AS ID"))
-    planner = Mock(wraps=chunks_by_keys)
-    monkeypatch.setattr("lakehaul.sources.splits.chunks_by_keys", planner)
-    splits = plan_chunks(JdbcTable.open(spark, source.database, "Erp.dbo.Gapped"), "id", keys_per_chunk=3000)
+    planner = Mock(wraps=rank_keys)
+    monkeypatch.setattr("lakehaul.sources.chunk_plan.rank_keys", planner)
+    table = JdbcTable.open(spark, source.database, "Erp.dbo.Gapped")
+    splits = plan_chunks(table, "id", keys_per_chunk=3000).batch(table, 0, connections=8)
     assert [split.n_rows for split in splits] == [3000] * 13 + [1000, 0]
     assert largest_partition_share(planner.call_args.args[0]) < 0.2
 

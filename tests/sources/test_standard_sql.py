@@ -27,7 +27,8 @@ def database(awkward_data, monkeypatch) -> Iterator[Database]:
         def open_in_duckdb(_database, spark, statement, predicates=None):
             shares = [f"SELECT * FROM ({statement}\n) src WHERE {predicate}" for predicate in predicates or ["true"]]
             result = pa.concat_tables(pa.table(connection.sql(share)) for share in shares)
-            return spark.createDataFrame(result, from_arrow_schema(result.schema, prefer_timestamp_ntz=True))
+            rows = spark.createDataFrame(result, from_arrow_schema(result.schema, prefer_timestamp_ntz=True))
+            return rows.coalesce(len(shares))
 
         monkeypatch.setattr(Database, "_open", open_in_duckdb)
         yield Database("jdbc:postgresql://unused")
