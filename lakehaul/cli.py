@@ -15,12 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from lakehaul.config import Config
-from lakehaul.errors import InvalidConfig, LakehaulError
+from lakehaul.errors import IncompletePurge, InvalidConfig, LakehaulError
 from lakehaul.functions.dates import RelativeDate
 from lakehaul.functions.names import lake_names
 from lakehaul.jobs import refresh
 from lakehaul.jobs.erase import erase_keys, purge_history
 from lakehaul.jobs.load import LoadResult, LoadSpec, load_table, load_tables, open_source, publish_staging
+from lakehaul.lake.edits import Table
 from lakehaul.lake.root import Lake, LoadTarget
 from lakehaul.lake.staging import Staging
 from lakehaul.lake.table import LakeTable
@@ -34,7 +35,7 @@ from lakehaul.reports import REPORTS, run_report
 from lakehaul.session import build_session
 from lakehaul.sources.partial import JdbcSource
 from lakehaul.streaming.jobs import append_batches, mirror_changes
-from lakehaul.streaming.runner import Progress, landed_files
+from lakehaul.streaming.runner import Progress, follow_batches, landed_files
 
 _SHOWN_ROWS = 100
 _OUTPUT_HELP = f"a new folder for the whole report, as Parquet (default: show {_SHOWN_ROWS} rows)"
@@ -76,7 +77,7 @@ class Commands:
         """Reload one date window of a listed table and keep its other rows."""
         window = DateWindow(self._args.start, self._args.end)
         with self._reading_source() as (table, source):
-            _print_version(refresh.reload_window(table, source, self._args.dated_by, window, self._run_date))
+            _print_change(table, refresh.reload_window(table, source, self._args.dated_by, window, self._run_date))
 
     def backfill(self) -> None:
         """Catch up on the missed daily runs of a listed table, each of which reloads the day before it."""
@@ -89,12 +90,12 @@ class Commands:
     def upsert(self) -> None:
         """Upsert the rows of a listed table that were modified since its last load."""
         with self._reading_source() as (table, source):
-            _print_version(refresh.upsert_modified(table, source, self._args.keys, self._args.modified_at))
+            _print_change(table, refresh.upsert_modified(table, source, self._args.keys, self._args.modified_at))
 
     def sync_deletes(self) -> None:
         """Delete the rows of a listed table whose key is gone from the source or no longer meets its condition."""
         with self._reading_source() as (table, source):
-            _print_version(refresh.sync_deletes(table, source, self._args.keys))
+            _print_change(table, refresh.sync_deletes(table, source, self._args.keys))
 
     def repair(self) -> None:
         """Reload the key chunks of a listed table whose control totals differ from the source's."""
@@ -113,17 +114,18 @@ class Commands:
         self._deliver(profile_keys(self._lake.table(self._args.target).read(), self._args.columns))
 
     def follow(self) -> None:
-        """Append the Parquet files that land in a folder to a table, or with --keys merge them in as a change feed."""
+        """Append the complete batches that land in a folder to a table, or with --keys merge its files in as a feed."""
         table = self._table()
         progress = Progress(self._args.progress, self._args.every)
         schema = table.version().schema
         if self._args.keys:
             layout = FeedLayout(tuple(lake_names(self._args.keys)), self._args.position, self._args.op)
             schema = schema.add(layout.position, "long").add(layout.op, "string")
-            stream = mirror_changes(landed_files(table.spark, self._args.folder, schema), layout, table, progress)
+            feed = landed_files(table.spark, self._args.folder, schema)
+            mirror_changes(feed, layout, table, progress).awaitTermination()
         else:
-            stream = append_batches(landed_files(table.spark, self._args.folder, schema), table, progress)
-        stream.awaitTermination()
+            folder = self._args.folder
+            follow_batches(table.spark, folder, schema, lambda rows, at: append_batches(rows, table, at), progress)
         _print_version(table.version())
 
     def maintain(self) -> None:
@@ -132,12 +134,14 @@ class Commands:
         _print(target=self._args.target, maintenance=report)
 
     def erase(self) -> None:
-        """Delete all rows with certain keys for good: their earlier versions expire at once."""
+        """Delete all rows with certain keys and expire their earlier versions. It fails while files still hold them."""
         table = self._table()
         requests = table.spark.read.parquet(self._args.requests)
         erasure = erase_keys(table, KeySet.of(requests, self._args.keys))
         purge = purge_history(table, erasure.version, grace=timedelta())
         _print(target=table.name, version=erasure.version.number, rows_erased=erasure.rows_erased, purge=purge)
+        if not purge.is_complete:
+            raise IncompletePurge(f"erased rows stay on disk until the files in {table.folder}/_removals are deleted")
 
     def history(self) -> None:
         """List a table's retained versions."""
@@ -167,13 +171,13 @@ class Commands:
         return self._parquet_lake().table(self._args.target)
 
     @contextmanager
-    def _reading_source(self, publish: bool = True) -> Iterator[tuple[LakeTable, JdbcSource]]:
+    def _reading_source(self, publish: bool = True) -> Iterator[tuple[Table, JdbcSource]]:
         """A run in the journal, with the target and the rows that a full load of it would read."""
-        table = self._table()
+        table = self._lake.table(self._args.target)
         spec = replace(self._config.specs([table.name])[0], chunked=False, publish=publish, maintain=False)
         with self._lake.journal.record(spec.journal_entry) as run:
             table.check_source(spec.source_name)
-            rows = open_source(table.spark, spec, self._run_date)
+            rows = open_source(self._lake.spark, spec, self._run_date)
             run.source_schema = rows.schema
             yield table, JdbcSource(rows, spec.split_key, spec.connections, spec.spread_key)
 
@@ -311,6 +315,13 @@ def _print_load(result: LoadResult) -> None:
     )
 
 
+def _print_change(table: Table, version: Version | None) -> None:
+    if version:
+        _print_version(version)
+    else:
+        _print(target=table.name, committed_by=table.catalog_name)
+
+
 def _print_version(version: Version) -> None:
     _print(
         target=version.target_name,

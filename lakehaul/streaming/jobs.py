@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakehaul.lake.edits import merge_changes
+from lakehaul.lake.maintenance import compact
 from lakehaul.lake.table import LakeTable, StreamBatch
 from lakehaul.operators.changes import UPDATE, ChangeSet
 from lakehaul.operators.feeds import FeedLayout, distinct_changes, hourly_lag, latest_changes
@@ -19,13 +20,19 @@ from lakehaul.scratch import materialize
 from lakehaul.streaming.runner import Progress, start
 
 
-def append_batches(staged: DataFrame, table: LakeTable, progress: Progress) -> StreamingQuery:
-    """Append every row of a stream to a table, which is created if need be."""
+def append_batches(staged: DataFrame, table: LakeTable, progress: Progress, compact_at: int = 100) -> StreamingQuery:
+    """Append every row of a stream to a table, which is created if need be.
+
+    Once `compact_at` folders hold small files they are compacted, which keeps the table's versions short.
+    """
     table.create(staged.schema)
 
     def append(rows: DataFrame, batch: StreamBatch) -> None:
         if _is_due(batch, table):
-            table.append(rows, batch=batch)
+            version = table.append(rows, batch=batch)
+            small, _ = version.divide(lambda segment: segment.size.has_small_files(version.settings.target_file_bytes))
+            if len(small) >= compact_at:
+                compact(table, rewrite_all=False)
 
     return start(staged, append, progress)
 

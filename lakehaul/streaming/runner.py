@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakehaul.functions.names import string_literal
 from lakehaul.lake.table import StreamBatch
+from lakehaul.storage import Storage
+
+# No file is passed over for being old.
+_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,37 @@ class Progress:
 def landed_files(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that appear at any depth under `folder`, as a stream with a declared schema.
 
-    Files that are still being written lie under `_temporary` and are not seen. The limit on files
-    keeps a backlog from becoming one huge batch. No file is passed over for being old.
+    Each file is taken as soon as it is there, which suits a change feed, whose copies do no harm. For batches
+    that count only when complete, see `follow_batches`. The limit keeps a backlog from becoming one huge batch.
+    """
+    return spark.readStream.schema(schema).options(**_ALL_FILES, maxFilesPerTrigger=files_per_batch).parquet(folder)
+
+
+def follow_batches(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    job: Callable[[DataFrame, Progress], StreamingQuery],
+    progress: Progress,
+) -> None:
+    """Stream the complete batches of a staging `folder` through `job`, each as one micro-batch, in order of name.
+
+    A batch is a folder with a `_SUCCESS` file: `folder` itself, or one up to two levels below it. Spark's file
+    source can neither see that file nor end a micro-batch with a folder, so the stream is resumed on one batch
+    at a time. Its log of files makes that exactly once; the notes under `taken` only spare it a second look.
     """
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    staged, notes = Storage(spark, folder), Storage(spark, f"{progress.folder}/taken")
+    while True:
+        taken = set(notes.names(notes.root))
+        markers = [marker for depth in range(3) for marker in staged.matches(f"{staged.root}{'/*' * depth}/_SUCCESS")]
+        for batch in sorted(marker.removesuffix("/_SUCCESS") for marker in markers):
+            if (note := sha256(batch.encode()).hexdigest()) not in taken:
+                stream = spark.readStream.schema(schema).options(**_ALL_FILES).parquet(f"{batch}/*.parquet")
+                job(stream, Progress(progress.folder)).awaitTermination()
+                notes.create_once(f"{notes.root}/{note}", batch)
+        if not progress.every:
+            return
+        time.sleep(spark.sql(f"SELECT INTERVAL {string_literal(progress.every)}").first()[0].total_seconds())
 
 
 def start(

@@ -12,25 +12,30 @@ from lakehaul.lake.table import LakeTable
 from lakehaul.operators.feeds import FeedLayout
 from lakehaul.operators.frames import local_frame
 from lakehaul.streaming.jobs import append_batches, land_changes, mirror_changes, track_lag
-from lakehaul.streaming.runner import Progress, landed_files
-from tests.support import bag
+from lakehaul.streaming.runner import Progress, follow_batches, landed_files
+from tests.support import bag, local_path
 
 FEED = "change_id bigint, op string, id bigint, value string"
 LAYOUT = FeedLayout(keys=("id",))
 
 
-@pytest.fixture
-def deliver(spark, lake, tmp_path) -> Callable[..., None]:
+@pytest.fixture(params=["by batch", "by file"])
+def deliver(spark, lake, tmp_path, request) -> Callable[..., None]:
     landing, progress = lake.staging("landing"), Progress(str(tmp_path / "progress"))
 
+    def run(job: Callable, schema: str) -> None:
+        if request.param == "by batch":
+            follow_batches(spark, landing.folder, schema, job, progress)
+        else:
+            job(landed_files(spark, landing.folder, schema), progress).awaitTermination()
+
     def land_and_run(job: Callable, schema: str, rows: list[tuple], crash_after_commit_to: LakeTable | None = None):
         landing.add(local_frame(spark, rows, schema).coalesce(1))
-        stream = landed_files(spark, landing.folder, schema)
         if crash_after_commit_to:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                 patch.setattr(crash_after_commit_to, "register", _crash)
-                job(stream, progress).awaitTermination()
-        job(stream, progress).awaitTermination()
+                run(job, schema)
+        run(job, schema)
 
     return land_and_run
 
@@ -51,6 +56,24 @@ def test_batches_are_appended_exactly_once(spark, lake, deliver):
     assert [version.operation for version in table.history()] == ["create", "append", "append"]
 
 
+def test_each_complete_batch_is_one_version_and_an_unfinished_one_waits(spark, lake, tmp_path):
+    table, landing = lake.table("numbers"), lake.staging("landing")
+    batches = [landing.add(spark.range(0, n_rows, numPartitions=n_rows)) for n_rows in (1, 5, 3)]
+    marker = local_path(batches[1]) / "_SUCCESS"
+
+    def follow() -> list[tuple[str, int]]:
+        def job(stream, progress):
+            return append_batches(stream, table, progress, compact_at=3)
+
+        follow_batches(spark, landing.folder, "id bigint", job, Progress(str(tmp_path / "progress")))
+        return [(version.operation, version.size.n_rows) for version in table.history()[1:]]
+
+    marker.unlink()
+    assert follow() == [("append", 1), ("append", 4)]
+    marker.touch()
+    assert follow() == follow() == [("append", 1), ("append", 4), ("append", 9), ("compact", 9)]
+
+
 def test_a_late_change_neither_overwrites_nor_revives(spark, lake, deliver):
     table = lake.table("items")
     table.replace(local_frame(spark, [(1, "start"), (2, "start"), (3, "start")], "id bigint, value string"))

@@ -107,12 +107,15 @@ def test_landed_files_are_appended_or_merged(tmp_path, lake, run):
     assert run(f"follow erp_dbo_sales {tmp_path}/feed --progress {tmp_path}/merged --keys ID")[0]["n_rows"] == 17
 
 
-def test_an_erasure_names_the_files_that_are_left_to_remove(spark, tmp_path, run):
+def test_an_erasure_fails_and_names_the_files_that_are_left_to_remove(spark, tmp_path, config, capsys, run):
     run("load-all")
     spark.range(3).write.parquet(f"{tmp_path}/requests")
-    [erased] = run(f"erase erp_dbo_sales {tmp_path}/requests --keys ID")
+    assert main(["--config", config, "erase", "erp_dbo_sales", f"{tmp_path}/requests", "--keys", "ID"]) == 1
+    printed = capsys.readouterr()
+    erased = json.loads(printed.out)
     assert (erased["rows_erased"], erased["purge"]["is_complete"]) == (3, False)
-    assert not spark.read.parquet(erased["purge"]["leftovers"]["removal_list"]).isEmpty()
+    assert "erased rows stay on disk" in printed.err
+    assert not spark.read.parquet(erased["purge"]["expiry"]["files"]["removal_list"]).isEmpty()
     assert [version["n_rows"] for version in run("history erp_dbo_sales")] == [7]
 
 
