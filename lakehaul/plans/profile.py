@@ -110,3 +110,17 @@ def estimate_split_points(rows: DataFrame, key: str, n_ranges: int = 8) -> DataF
     quantiles = F.when(F.kll_sketch_get_n_bigint(sketch) > 0, F.kll_sketch_get_quantile_bigint(sketch, fractions))
     cuts = sketched.select(F.posexplode(quantiles).alias("index", "micros"))
     return cuts.select(F.expr("index + 1 AS cut_no"), wall_clock_at(F.col("micros")).alias("cut_at"))
+
+
+def count_nulls(rows: DataFrame) -> DataFrame:
+    """A row per column, with its place from 1, the table's rows and the column's nulls. It takes one scan."""
+    figures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(place).alias("column_no"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count(quoted(name))).alias("n_nulls"),
+        )
+        for place, name in enumerate(rows.columns, 1)
+    ]
+    return rows.agg(F.array(*figures).alias("figures")).selectExpr("inline(figures)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakehaul.functions.times import utc_now
 from lakehaul.jobs.erase import erase_keys, purge_history
-from lakehaul.lake.edits import delete_where, merge_changes, update_where
+from lakehaul.jobs.refresh import reload_window
+from lakehaul.lake.edits import Table, delete_where, merge_changes, update_where
+from lakehaul.lake.iceberg import IcebergLake
 from lakehaul.lake.root import Lake
 from lakehaul.operators.changes import ChangeSet
 from lakehaul.operators.feeds import latest_changes, row_history
@@ -17,6 +20,8 @@ from lakehaul.operators.frames import union_all
 from lakehaul.operators.joins import KeySet
 from lakehaul.plans.windows import DateWindow
 from lakehaul.queries.billing import INVOICE_FEED, RUN_DATE, read, read_all, working_copy
+from lakehaul.scratch import scratch_path
+from lakehaul.sources.partial import FrameSource
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +67,45 @@ SELECT * EXCLUDE (change_id, op, landed_at) FROM latest WHERE op != 'D'
 """
 
 
+def change_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An older state of the invoices after `apply_daily_changes`, in a new namespace of the default catalog.
+
+    If that catalog is Iceberg's, it carries out the changes. Otherwise a Parquet lake stands in for it.
+    """
+    catalog, namespace = spark.conf.get("spark.sql.defaultCatalog"), f"spark_load_{uuid.uuid4().hex[:12]}"
+    if spark.conf.get(f"spark.sql.catalog.{catalog}", "").startswith("org.apache.iceberg."):
+        lake = IcebergLake(spark, scratch_path(spark, "lake"), catalog=catalog, namespace=namespace)
+    else:
+        lake = Lake.temporary(spark, namespace=namespace)
+    invoices, feed = read_all(spark, data_dir, "invoices", "invoice_changes")
+    table = lake.table("invoices")
+    table.replace(invoices.where("modified_at < DATE '2024-03-13'"))
+    apply_daily_changes(table, invoices, feed)
+    return spark.table(table.catalog_name)
+
+
+def apply_daily_changes(table: Table, invoices: DataFrame, feed: DataFrame) -> None:
+    """Reload three days, merge the feed, mark open invoices of earlier months as late, and drop earlier years."""
+    reload_window(table, FrameSource(invoices), "sold_on", DateWindow("{hoje-3d}", "{hoje}"), RUN_DATE)
+    merge_changes(table, ChangeSet(latest_changes(feed, INVOICE_FEED), INVOICE_FEED.keys, check=False))
+    is_overdue = (F.col("status") == "OPEN") & DateWindow(end="{inicio_mes}").holds("sold_on", RUN_DATE)
+    update_where(table, is_overdue, {"status": F.lit("LATE")})
+    delete_where(table, DateWindow(end="{inicio_ano}").holds("sold_on", RUN_DATE))
+
+
+CHANGE_CATALOG_TABLE_SQL = """
+WITH reloaded AS (
+    SELECT * FROM invoices WHERE modified_at < '2024-03-13' OR sold_on BETWEEN '2024-03-12' AND '2024-03-14'),
+latest AS (SELECT * FROM invoice_changes WHERE invoice_id IS NOT NULL AND op IN ('I', 'U', 'D')
+           QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY change_id DESC) = 1),
+merged AS (SELECT * FROM reloaded WHERE invoice_id NOT IN (SELECT invoice_id FROM latest)
+           UNION ALL
+           SELECT * EXCLUDE (change_id, op, landed_at) FROM latest WHERE op != 'D')
+SELECT * REPLACE (IF(status = 'OPEN' AND sold_on < '2024-03-01', 'LATE', status) AS status)
+FROM merged WHERE (sold_on < '2024-01-01') IS NOT TRUE
+"""
+
+
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every state that each invoice passes through under the change feed."""
     invoices, feed = read_all(spark, data_dir, "invoices", "invoice_changes")
