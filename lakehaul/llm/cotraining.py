@@ -12,17 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehaul.llm.documents import doc_id
+from lakehaul.llm.documents import doc_id, whole_text
 from lakehaul.llm.quality_views import as_matrices, metadata_view, text_view
-from lakehaul.llm.workers import Columns, map_partitions, ship_package
+from lakehaul.llm.workers import Columns, map_partitions, map_slices
 from lakehaul.operators.frames import union_all
 from lakehaul.operators.joins import join_lookup
 from lakehaul.scratch import store
 
 _VIEWS = ("text_view", "metadata_view")
+_VIEW_COLUMNS = "text_view array<float>, metadata_view array<int>"
 # The ridge penalty of each view. One-hot metadata needs the stronger one.
 _PENALTIES = (0.02, 10.0)
 _FOLDS = 4
@@ -78,14 +80,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: CoTraining =
     is ignored. With fewer than four examples of either class nothing can be calibrated: all documents then
     get the smoothed share of good labels, which is one half if there are none.
     """
-    ship_package(docs.sparkSession)
     verdicts = (
         labels.select(doc_id(), F.col("quality").cast("int"))
         .where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.expr("IF(min(quality) = max(quality), min(quality), NULL) AS label"))
     )
-    views = docs.select(doc_id(), text_view().alias("text_view"), metadata_view().alias("metadata_view"))
+    views = map_slices(
+        _pages(docs),
+        lambda batch: (batch["doc_id"], text_view(batch["text"]), batch["metadata_view"]),
+        f"doc_id long, {_VIEW_COLUMNS}",
+    )
     rows = join_lookup(store(views, "views"), verdicts, ["doc_id"])
     rows = store(rows.select(F.xxhash64("doc_id", *_VIEWS).alias("lot"), *_VIEWS, "label"), "examples")
 
@@ -113,34 +118,40 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     has no word is never kept. Null metadata is a value of its own. Texts are read whole, repeated rows
     stay repeated, no rows give no rows, and other columns are ignored.
     """
-    scored = docs.select(doc_id(), _scores(docs, model).alias("scores"), _has_word().alias("has_word"))
-    return scored.select("doc_id", "scores.*", (F.col("has_word") & (F.col("scores.score") >= threshold)).alias("kept"))
+    schema = "doc_id long, text_score double, metadata_score double, score double, kept boolean"
+    return map_slices(_pages(docs), lambda batch: (batch["doc_id"], *_judge(model, threshold, batch)), schema)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs`, with all their columns, that `score_quality` keeps. Nothing is shuffled."""
-    return docs.where(_has_word() & (_scores(docs, model)["score"] >= threshold))
 
+    def keep(batch: pa.RecordBatch) -> Columns:
+        *_, kept = _judge(model, threshold, batch)
+        return batch.select(["text", "rest"]).filter(kept).columns
+
+    rest = F.struct("*").withField("text", F.lit("")).alias("rest")
+    pages = docs.where("text IS NOT NULL").select("text", rest, metadata_view().alias("metadata_view"))
+    kept = map_slices(pages, keep, pages.select("text", "rest").schema)
+    return kept.select(F.col("rest").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
-def _has_word() -> Column:
-    return F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
 
+def _pages(docs: DataFrame) -> DataFrame:
+    return docs.select(doc_id(), whole_text(), metadata_view().alias("metadata_view"))
 
-def _scores(docs: DataFrame, model: QualityModel) -> Column:
-    def score(text: pa.Array, metadata: pa.Array) -> pa.Array:
-        by_text, by_metadata = model.log_odds(text, metadata)
-        # The views are taken as independent given the class, so the prior that both hold is counted once.
-        scores = map(_probability, [by_text, by_metadata, by_text + by_metadata - model.prior])
-        return pa.StructArray.from_arrays(list(scores), ["text_score", "metadata_score", "score"])
 
-    ship_package(docs.sparkSession)
-    return F.arrow_udf(score, "text_score double, metadata_score double, score double")(text_view(), metadata_view())
+def _judge(model: QualityModel, threshold: float, batch: pa.RecordBatch) -> Columns:
+    """The score of each view, their combined score, and the verdict."""
+    by_text, by_metadata = model.log_odds(text_view(batch["text"]), batch["metadata_view"])
+    # The views are taken as independent given the class, so the prior that both hold is counted once.
+    scores = [_probability(log_odds) for log_odds in (by_text, by_metadata, by_text + by_metadata - model.prior)]
+    is_blank = pc.or_(pc.ascii_is_space(batch["text"]), pc.equal(batch["text"], ""))
+    return *scores, (scores[-1] >= threshold) & ~np.asarray(is_blank)
 
 
 def _exchange(unlabelled: DataFrame, model: QualityModel, confidence: float, quota: int) -> list[pa.Table]:
     """For each view, the documents that the other one is sure of: up to `quota` per class, drawn by lot."""
     offer = partial(_offer, model, float(np.log(confidence / (1 - confidence))), quota)
-    schema = "lot long, text_view array<float>, metadata_view array<int>, label int, teacher int"
+    schema = f"lot long, {_VIEW_COLUMNS}, label int, teacher int"
     offers = store(map_partitions(unlabelled, partial(map, offer), schema), "pseudo-labels")
     drawn = union_all(
         offers.where(f"teacher = {teacher} AND label = {label}").orderBy("lot").limit(quota)

@@ -8,19 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakehaul.llm.documents import whole_text
 from lakehaul.llm.words import Terms, character_counts
-from lakehaul.llm.workers import slices
 
 _LONGEST_WORD = 14
 _SOURCE_BINS, _LANG_BINS, _SIZE_BINS = 64, 16, 16
 
 
-def text_view() -> Column:
-    """Shares of character classes and word lengths, and measures of repetition, as an array of floats."""
-    return F.arrow_udf(_text_features, "array<float>")(whole_text())
-
-
 def metadata_view() -> Column:
     """The page's source, language, size and line length, as the indexes of one-hot features. It reads no word."""
 
@@ -37,20 +30,8 @@ def metadata_view() -> Column:
     ).cast("array<int>")
 
 
-def as_matrices(text: pa.ListArray, metadata: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Both views of one or more documents, with a row of features per document."""
-    one_hot = np.zeros((len(metadata), _SOURCE_BINS + _LANG_BINS + 2 * _SIZE_BINS))
-    np.put_along_axis(one_hot, metadata.flatten().to_numpy().reshape(len(metadata), -1), 1, axis=1)
-    return text.flatten().to_numpy().reshape(len(text), -1).astype(float), one_hot
-
-
-def _text_features(texts: pa.Array) -> pa.Array:
-    features = np.vstack([_measure(batch["text"]) for batch in slices([pa.record_batch([texts], ["text"])], "text")])
-    bounds = np.arange(0, features.size + 1, features.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, features.astype(np.float32).ravel())
-
-
-def _measure(texts: pa.Array) -> np.ndarray:
+def text_view(texts: pa.Array) -> pa.ListArray:
+    """For each text, the shares of character classes and word lengths, and measures of repetition."""
     words, lines, classes = Terms.words(texts), Terms.lines(texts), character_counts(texts)
     n_words = np.maximum(words.counts(), 1)
     word_lengths = np.clip(pc.utf8_length(words.vocabulary).to_numpy(), 1, _LONGEST_WORD) - 1
@@ -67,4 +48,12 @@ def _measure(texts: pa.Array) -> np.ndarray:
         ]
     )
     # The root evens out the noise of small and large shares.
-    return np.sqrt(shares)
+    features = np.sqrt(shares).astype(np.float32).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(features) + 1, shares.shape[1], dtype=np.int32), features)
+
+
+def as_matrices(text: pa.ListArray, metadata: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of one or more documents, with a row of features per document."""
+    one_hot = np.zeros((len(metadata), _SOURCE_BINS + _LANG_BINS + 2 * _SIZE_BINS))
+    np.put_along_axis(one_hot, metadata.flatten().to_numpy().reshape(len(metadata), -1), 1, axis=1)
+    return text.flatten().to_numpy().reshape(len(text), -1).astype(float), one_hot

@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from lakehaul.llm.words import as_binaries, value_bytes
+from lakehaul.llm.words import as_binaries, positions_in, value_bytes
 
-_MOST_CACHED_CHUNKS = 1_000_000
-_LONGEST_CACHED_CHUNK = 32
+_CACHE_BYTES = 48 * 2**20
 _CHUNKS_PER_CALL = 4_096
 # First bytes of the white space beyond ASCII, and the character that opens special tokens.
 _UNSAFE_AFTER_SPACE = b"\xc2\xe1\xe2\xe3<"
@@ -46,7 +45,7 @@ class ChunkTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self.n_ids: int = self._tokenizer.get_vocab_size()
-        self._cache: dict[str, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
         self._can_cut = True
         self._can_cut = [self.encode(pa.array([_PROBE]), 0)[0][:-1].tobytes()] == self._tokenize([_PROBE])
 
@@ -55,8 +54,7 @@ class ChunkTokenizer:
         data, bounds = value_bytes(texts)
         cuts = self._cuts(data, bounds)
         chunks = as_binaries(data, np.diff(cuts)).dictionary_encode()
-        ids_of_chunks = pa.array(self._look_up(chunks.dictionary.cast(pa.large_string())), pa.large_binary())
-        id_bytes, chunk_bounds = value_bytes(ids_of_chunks.take(chunks.indices))
+        id_bytes, chunk_bounds = value_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         ends = chunk_bounds[np.searchsorted(cuts, bounds)] // 4
         return np.insert(id_bytes.view("<u4"), ends[1:], end_id), np.diff(ends) + 1
 
@@ -72,16 +70,21 @@ class ChunkTokenizer:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._cache) > _MOST_CACHED_CHUNKS:
-            self._cache.clear()
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([chunks[place] for place in missing])):
-            found[place] = ids
-            if len(chunks[place]) <= _LONGEST_CACHED_CHUNK:
-                self._cache[chunks[place]] = ids
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each chunk. The cache is two Arrow arrays, which take a fifth of the memory of a dictionary."""
+        wanted_as = positions_in(self._chunks, distinct)
+        hits = np.flatnonzero(wanted_as >= 0)
+        entries = np.full(len(distinct), -1)
+        entries[wanted_as[hits]] = hits
+
+        missing = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._chunks) + np.arange(len(missing))
+        ids = pa.array(self._tokenize(missing.cast(pa.large_string()).to_pylist()), pa.large_binary())
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, missing]), pa.concat_arrays([self._ids, ids])
+        found = self._ids.take(entries)
+        # Frequent chunks are met early, so the older half is the one worth keeping.
+        while self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._chunks, self._ids = (column[: len(column) // 2] for column in (self._chunks, self._ids))
         return found
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:

@@ -25,6 +25,7 @@ _SHIPPING = threading.Lock()
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
+Schema = StructType | str
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -42,12 +43,18 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(f"{storage.root}/{_ARCHIVE}")
 
 
-def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
-    """Run `work` over the batches of each partition. It yields lists of columns, in the order of `schema`."""
+def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: Schema) -> DataFrame:
+    """Run `work` over the batches of each partition. It yields lists of columns, in the order of `schema`.
+
+    All operators run their Python this way. Spark keeps a pool of idle workers for each kind of
+    Python function, so a job that mixed kinds would hold the memory of several pools.
+    """
     ship_package(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        # Arrow's own allocator keeps what was freed, and a worker outlives its task.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
 
@@ -55,7 +62,7 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]]
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: str = "text"
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: Schema, sized_by: str = "text"
 ) -> DataFrame:
     """Run `work` on each of the `slices` of the rows, so that its memory does not depend on their lengths."""
     return map_partitions(rows, lambda batches: map(work, slices(batches, sized_by)), schema)

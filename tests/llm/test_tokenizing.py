@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lakehaul.llm.tokenizing import ChunkTokenizer, tokenizer_file
+from tests.llm.support import prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 PIECES = [*"  \n\n\t\r.,!?'\"()<>|=#aZsé9Σİ語😀  　\u0085̸́\x00\x1c", "'ll", "the", "<|endoftext|>"]
@@ -34,6 +35,13 @@ def test_chunks_give_the_ids_of_whole_texts(name, specials_as_text, texts):
     assert found == [[*plain.encode(text, add_special_tokens=False).ids, 7] for text in texts]
 
 
+def test_a_full_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr("lakehaul.llm.tokenizing._CACHE_BYTES", 3_000)
+    chunked, plain = tokenizers(FILES[0], False)
+    for text in map(prose, range(10)):
+        assert chunked.encode(pa.array([text]), 0)[0][:-1].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(tmp_path):
     plain = Tokenizer.from_file(tokenizer_file(FILES[0]))
     plain.pre_tokenizer = None
