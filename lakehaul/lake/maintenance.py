@@ -122,14 +122,15 @@ def expire(table: LakeTable, older_than: datetime, keep: int = 1) -> Expiry:
         table.log.expire(old.number)
     freed = {segment for old in expiring for segment in old.segments}
     freed -= {segment for version in table.history() for segment in version.segments}
-    removed = {segment for segment in freed if table.lake.storage.discard(f"{table.data_folder}/{segment.folder}")}
+    storage = table.lake.storage
+    removed = {segment for segment in freed if storage.discard(table.path_of(segment))}
 
     n_listed, removal_list = 0, None
-    if left := freed - removed:
-        folders = table.data_folder + "/{" + ",".join(segment.folder for segment in left) + "}"
+    if left := {segment for segment in freed - removed if storage.exists(table.path_of(segment))}:
         names = stamped_names(segment.stamp for segment in left)
-        files = table.spark.read.load(folders, "binaryFile", pathGlobFilter=names).select("path", "length")
-        n_listed, removal_list = _list_for_removal(table.lake, table.folder, files.toDF("file_path", "size_bytes"))
+        files = table.spark.read.load(list(map(table.path_of, left)), "binaryFile", pathGlobFilter=names)
+        files = files.selectExpr("path AS file_path", "length AS size_bytes")
+        n_listed, removal_list = _list_for_removal(table.lake, table.folder, files)
     cleanup = Cleanup(sum(segment.size.n_files for segment in removed), n_listed, removal_list)
     return Expiry(tuple(old.number for old in expiring), cleanup)
 

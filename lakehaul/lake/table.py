@@ -91,9 +91,11 @@ class LakeTable:
         part = version.segments if part is None else part
         if not part:
             return local_frame(session, [], version.schema)
-        folders = [f"{self.data_folder}/{segment.folder}" for segment in part]
         names = stamped_names(segment.stamp for segment in part)
-        return session.read.schema(version.schema).parquet(*folders, pathGlobFilter=names)
+        return session.read.schema(version.schema).parquet(*map(self.path_of, part), pathGlobFilter=names)
+
+    def path_of(self, segment: Segment) -> str:
+        return f"{self.data_folder}/{segment.folder}"
 
     def has_applied(self, batch: StreamBatch) -> bool:
         """Whether this micro-batch, or a later one of its stream, has been committed."""
@@ -270,7 +272,7 @@ class LakeTable:
 
     def _discard(self, segments: Iterable[Segment]) -> None:
         for segment in segments:
-            self.lake.storage.discard(f"{self.data_folder}/{segment.folder}")
+            self.lake.storage.discard(self.path_of(segment))
 
     def _commit_after(
         self,

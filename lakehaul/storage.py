@@ -15,7 +15,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-_DELETE_THREADS = 8
+_FILE_THREADS = 8
 # Spark's readers take these characters in a path for a pattern.
 _GLOB_CHARACTERS = frozenset("*?[]{}")
 _RENAMING = threading.Lock()
@@ -128,9 +128,10 @@ class Storage:
         if not {source, target} <= self._made:
             raise ValueError(f"{source} and {target} were not both made by this run")
         self._fs.mkdirs(self._path(target))
-        for name in names:
-            if not self._fs.rename(self._path(source, name), self._path(target, name)):
-                raise OSError(f"could not move {name} to {target}")
+        with ThreadPoolExecutor(_FILE_THREADS) as pool:
+            moved = pool.map(lambda name: self._fs.rename(self._path(source, name), self._path(target, name)), names)
+        if not all(moved):
+            raise OSError(f"could not move every file from {source} to {target}")
 
     def made_under(self, folder: str) -> list[str]:
         """The paths under `folder` that are in the ledger."""
@@ -145,7 +146,7 @@ class Storage:
 
     def discard_files(self, paths: Sequence[str]) -> int:
         """Discard many files at once, and then those of their folders that are empty. Return how many went."""
-        with ThreadPoolExecutor(_DELETE_THREADS) as pool:
+        with ThreadPoolExecutor(_FILE_THREADS) as pool:
             n_removed = sum(pool.map(self.discard, paths))
         for folder in {path.rpartition("/")[0] for path in paths}:
             if not self.names(folder):
