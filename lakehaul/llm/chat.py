@@ -3,18 +3,21 @@
 A turn is written as `<|role|>user<|text|>Hello<|end|>`. Prefix sums of the turns' tokens lay a conversation
 out on a line, along which frames slide: each is as wide as the budget less the system turn, and overlaps
 the one before by the history. A turn is new in the first frame that holds its end, so every turn works
-out its window by itself, and no conversation is ever gathered in one place.
+out its window by itself, and a long conversation need not be gathered in one place.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.llm.expressions import let, running_totals
-from lakehaul.operators.ordered import scan_groups
+from lakehaul.operators.joins import KeySet
+from lakehaul.operators.ordered import scan_groups, scan_small_groups
+from lakehaul.scratch import materialize
 
 ROLE_MARK, TEXT_MARK, END_MARK = "<|role|>", "<|text|>", "<|end|>"
 # The three marks and the role.
@@ -39,7 +42,11 @@ def approximate_tokens(text: str = "text") -> Column:
 
 
 def format_windows(
-    turns: DataFrame, budget: int = 2048, history_tokens: int = 512, tokens: Column | None = None
+    turns: DataFrame,
+    budget: int = 2048,
+    history_tokens: int = 512,
+    tokens: Column | None = None,
+    turns_per_task: int = 1_000,
 ) -> DataFrame:
     """Cut conversations (`conv_id`, `turn`, `role`, `text`) between turns into windows of at most `budget` tokens.
 
@@ -55,11 +62,16 @@ def format_windows(
     A later system turn opens a window and replaces the earlier one. A null role or text is empty, and a null
     `conv_id` is one conversation. Null turn numbers come first, ties are ordered by role and text, and
     repeated rows are all kept. No rows give no rows, and other columns are ignored.
+
+    Texts are shuffled once. Only a conversation of over `turns_per_task` turns is sliced among tasks
+    first, which gives the same windows.
     """
     if budget < 1 or history_tokens < 0:
         raise ValueError("the budget must be positive, and the history not negative")
     text_tokens = F.greatest((approximate_tokens() if tokens is None else tokens).cast("long"), F.lit(0))
+    conversation = F.xxhash64("conv_id").alias("conversation")
     rows = turns.select(
+        conversation,
         "conv_id",
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
@@ -67,7 +79,12 @@ def format_windows(
         # This parts the copies of one row, so that even they do not all meet in one task.
         F.spark_partition_id().alias("origin"),
     )
-    return _render(_gather(_lay_out(rows, budget, history_tokens)), budget)
+    sizes = turns.groupBy(conversation).count()
+    long_ones = KeySet(materialize(sizes.where(F.col("count") > turns_per_task).drop("count")))
+    windows = _gather(_lay_out(long_ones.others(rows), scan_small_groups, budget, history_tokens))
+    if long_ones.n_keys:
+        windows = windows.union(_gather(_lay_out(long_ones.matching(rows), scan_groups, budget, history_tokens)))
+    return _render(windows, budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -84,12 +101,12 @@ def read_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _lay_out(rows: DataFrame, budget: int, history_tokens: int) -> DataFrame:
+def _lay_out(rows: DataFrame, scan: Callable[..., DataFrame], budget: int, history_tokens: int) -> DataFrame:
     """Give each turn its `start` and `width` on the line, on which system turns take no room, and its frames' size."""
     is_system = F.col("role") == "system"
     rows = rows.withColumn("width", F.when(is_system, 0).otherwise(F.col("tokens")))
     own_system = F.when(is_system, F.struct("text", "tokens"))
-    scanned = scan_groups(
+    scanned = scan(
         rows,
         ["conv_id"],
         ["turn", "role", "text", "origin"],

@@ -54,10 +54,12 @@ def test_windows_keep_their_laws(spark, as_if_large, budget, history):
         lengths = [draw.choice([3, 8, 15, 30, 30, 70, 130]) for _ in roles]
         conversations[conv_id] = [(role, f"{n}:".ljust(lengths[n], "x")) for n, role in enumerate(roles)]
     rows = [(conv_id, 10 * n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
-    windows = read_windows(format_windows(local_frame(spark, rows, TURNS), budget, history, F.length("text")))
+    arguments = local_frame(spark, rows, TURNS), budget, history, F.length("text")
+    windows, sliced = (sorted(read_windows(format_windows(*arguments, limit)).collect()) for limit in (1_000, 10))
+    assert sliced == windows
 
     seen = defaultdict(list)
-    for window in sorted(windows.collect()):
+    for window in windows:
         turns, earlier = turns_in(window.text), seen[window.conv_id]
         repeated, new = turns[: window.n_repeated], turns[window.n_repeated :]
         assert (window.first_turn, window.n_tokens, window.new_turns) == (len(earlier), cost(turns), new)
@@ -101,5 +103,10 @@ def test_one_huge_conversation_is_spread_over_tasks_without_python(spark, as_if_
     assert not any(step in plan_of(windows) for step in ("Python", "Arrow", "Pandas"))
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    turns = spark.range(100).selectExpr("id DIV 4 AS conv_id", "id AS turn", "'user' AS role", "'ok' AS text")
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(chat_digests(turns)))) == 1
+
+
 def test_no_turns_give_no_windows(spark):
     assert chat_digests(local_frame(spark, [], TURNS)).collect() == []
