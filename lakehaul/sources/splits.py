@@ -64,11 +64,14 @@ def plan_ranges(table: JdbcTable, key: str, connections: int = 8, balanced: bool
     ranges, null_rows = _measure(table, key, KeyRange(), cuts)
     most_rows = hot_rows(null_rows + sum(part.n_rows for part in ranges), connections)
 
-    def divide(part: _Measured) -> Iterator[Split]:
-        n_parts = _PARTS_PER_CONNECTION * connections if part.n_rows > most_rows else 1
-        if inner_cuts := equal_width_cuts(part.lo, part.hi, n_parts):
+    def divide(part: _Measured, outer: _Measured | None = None) -> Iterator[Split]:
+        is_narrower = outer is None or (part.lo, part.hi) != (outer.lo, outer.hi)
+        if part.n_rows > most_rows and part.lo != part.hi and is_narrower:
+            inner_cuts = equal_width_cuts(part.lo, part.hi, _PARTS_PER_CONNECTION * connections)
+            # Keys within one whole number or second are cut at tenths of their span.
+            inner_cuts = inner_cuts or sorted({part.lo + (part.hi - part.lo) * tenth / 10 for tenth in range(1, 10)})
             for inner in _measure(table.within(key, part.key_range), key, part.key_range, inner_cuts)[0]:
-                yield from divide(inner)
+                yield from divide(inner, part)
         else:
             yield Split(table.range_condition(key, part.key_range), part.n_rows)
 

@@ -93,6 +93,14 @@ def test_equal_width_cuts_stay_while_a_heavy_range_is_shared(spark, source, n_ro
     assert max(split.n_rows for split in splits) < n_rows / 8
 
 
+@pytest.mark.parametrize("key", ["id / 1000D", "CAST(id / 1000 AS DECIMAL(9, 3))", "timestamp_micros(id)"])
+def test_keys_within_one_unit_are_still_shared(spark, source, key):
+    source.create_table("Erp.dbo.Narrow", spark.range(800).selectExpr(f"{key} AS K"))
+    splits = plan_ranges(JdbcTable.open(spark, source.database, "Erp.dbo.Narrow"), "k")
+    assert sum(split.n_rows for split in splits) == 800
+    assert max(split.n_rows for split in splits) <= 100
+
+
 def test_planning_on_an_even_key_takes_one_pass_and_numbers_no_rows(spark, source, monkeypatch):
     source.create_table("Erp.dbo.Even", spark.range(5_000).toDF("ID"))
     table = JdbcTable.open(spark, source.database, "Erp.dbo.Even")
