@@ -51,6 +51,11 @@ class Storage:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
 
+    def modification_times(self, pattern: str) -> dict[str, int]:
+        """The paths that match a glob pattern, each with the millisecond in which it was last written."""
+        statuses = self._fs.globStatus(self._path(pattern)) or []
+        return {status.getPath().toString(): status.getModificationTime() for status in statuses}
+
     def walk(self, path: str) -> Iterator[tuple[str, int, datetime]]:
         """Path, size and modification time of every file at or under `path`, hidden ones too."""
         statuses = self._fs.listFiles(self._path(path), True)

@@ -56,10 +56,14 @@ def follow_batches(
     staged, notes = Storage(spark, folder), Storage(spark, f"{progress.folder}/taken")
     while True:
         taken = set(notes.names(notes.root))
-        markers = [marker for depth in range(3) for marker in staged.matches(f"{staged.root}{'/*' * depth}/_SUCCESS")]
-        for batch in sorted(marker.removesuffix("/_SUCCESS") for marker in markers):
-            if (note := sha256(batch.encode()).hexdigest()) not in taken:
-                stream = spark.readStream.schema(schema).options(**_ALL_FILES).parquet(f"{batch}/*.parquet")
+        markers = {}
+        for depth in range(3):
+            markers |= staged.modification_times(f"{staged.root}{'/*' * depth}/_SUCCESS")
+        for marker, written_at in sorted(markers.items()):
+            # A job that appends to a folder writes the marker anew, which makes that another batch.
+            if (note := sha256(f"{marker} {written_at}".encode()).hexdigest()) not in taken:
+                batch = marker.removesuffix("/_SUCCESS")
+                stream = spark.readStream.schema(schema).options(**_ALL_FILES).parquet(batch)
                 job(stream, Progress(progress.folder)).awaitTermination()
                 notes.create_once(f"{notes.root}/{note}", batch)
         if not progress.every:

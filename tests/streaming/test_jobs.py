@@ -74,6 +74,23 @@ def test_each_complete_batch_is_one_version_and_an_unfinished_one_waits(spark, l
     assert follow() == follow() == [("append", 1), ("append", 4), ("append", 9), ("compact", 9)]
 
 
+def test_a_batch_that_completes_or_grows_during_a_stop_is_appended_once(spark, lake, tmp_path, monkeypatch):
+    table, progress = lake.table("numbers"), Progress(str(tmp_path / "progress"))
+    table.create(spark.range(0).schema)
+
+    def land_and_follow(batch: str, first: int) -> None:
+        spark.range(first, first + 2).write.parquet(f"{tmp_path}/landing/{batch}", mode="append")
+        follow_batches(spark, f"{tmp_path}/landing", "id long", lambda s, at: append_batches(s, table, at), progress)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(table, "register", _crash)
+        land_and_follow("b", 0)
+    land_and_follow("a", 2)
+    land_and_follow("a", 4)
+    assert bag(table.read()) == bag(spark.range(6))
+    assert table.version().number == 4
+
+
 def test_a_late_change_neither_overwrites_nor_revives(spark, lake, deliver):
     table = lake.table("items")
     table.replace(local_frame(spark, [(1, "start"), (2, "start"), (3, "start")], "id bigint, value string"))
