@@ -31,7 +31,7 @@ _END = ""
 _END_SYMBOL, _RARE_SYMBOL, _FIRST_WORD_SYMBOL = 0, 1, 2
 _SYMBOL = np.dtype("<u2")
 _SMOOTHING = 0.5
-_TOKENS_PER_TASK = 50_000_000
+_TOKENS_PER_TASK = 6_000_000
 _INITIAL_STAY = 0.999
 
 
