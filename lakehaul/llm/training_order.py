@@ -139,8 +139,9 @@ def write_training_order(
     shards = TokenShards(folder, ShardLayout(n_tokens, sequence_length, sequences_per_shard, id_bytes, end_id, key))
     cut = partial(_cut_fragments, shards.layout)
     fragments = map_partitions(placed.select("start", "ids"), cut, "slot long, place long, packed binary")
-    shard = F.expr(f"CAST(slot DIV {sequences_per_shard} AS INT)")
-    in_order = fragments.repartitionById(max(shards.layout.n_shards, 1), shard).sortWithinPartitions("slot", "place")
+    n_tasks = max(min(shards.layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
+    slot_range = F.expr(f"CAST(slot DIV {sequences_per_shard} * {n_tasks} DIV {max(shards.layout.n_shards, 1)} AS INT)")
+    in_order = fragments.repartitionById(n_tasks, slot_range).sortWithinPartitions("slot", "place")
     written = map_partitions(in_order, partial(_write_shards, shards), "n_bytes long")
     if (written.agg(F.sum("n_bytes")).first()[0] or 0) != shards.layout.n_sequences * shards.layout.stride:
         raise OSError(f"the shards in {folder} do not add up to the corpus")
