@@ -45,8 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, zstd_level: int = 3) -> DataFrame:
     """Like `materialize`, but as a Parquet table: it is compressed, read by column, and Spark knows its true size."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.option("parquet.compression.codec.zstd.level", zstd_level).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
