@@ -20,7 +20,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +132,8 @@ def write_training_order(
     id_bytes = 2 if max(load_tokenizer(tokenizer_path, True).n_ids - 1, end_id) < 2**16 else 4
     tokenize = partial(_tokenize, tokenizer_path, end_id, id_bytes)
     schema = "doc_id long, run long, start_in_run long, n_tokens long, ids binary"
-    tokens = store(map_partitions(docs.select(doc_id(), whole_text()), tokenize, schema), "tokens")
+    # These tokens share the disk with their shuffle and the shards, so they are compressed harder than usual.
+    tokens = store(map_partitions(docs.select(doc_id(), whole_text()), tokenize, schema), "tokens", zstd_level=9)
     placed, n_tokens = _place_in_stream(tokens)
 
     shards = TokenShards(folder, ShardLayout(n_tokens, sequence_length, sequences_per_shard, id_bytes, end_id, key))
