@@ -25,15 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakehaul.llm.bulky_columns import ADDRESS, in_file_order, read_back, set_aside
 from lakehaul.llm.documents import doc_id, whole_text
 from lakehaul.llm.files import create_whole, open_ranges, unused_folder
 from lakehaul.llm.permutation import FeistelPermutation
 from lakehaul.llm.tokenizing import load_tokenizer
 from lakehaul.llm.words import as_binaries, value_bytes
-from lakehaul.llm.workers import SLICE_BYTES, Batches, Columns, equal_runs, map_partitions, slices, starts_of
-from lakehaul.operators.frames import gather_if_few
+from lakehaul.llm.workers import SLICE_BYTES, Batches, Columns, equal_runs, map_partitions, slices
 from lakehaul.operators.ordered import scan_groups
-from lakehaul.scratch import materialize, store
+from lakehaul.scratch import store
 from lakehaul.storage import Storage
 
 
@@ -124,6 +124,8 @@ def write_training_order(
     text is that id alone. With unique ids the files do not depend on how `docs` is partitioned. Rows with
     repeated or null ids are all written, null ones first, and `documents` says where. No rows give no shards.
     Only `doc_id` and `text` are read. A task that runs again writes the same bytes under the same name.
+
+    Tokens are shuffled once, to their slots, whatever the size of the corpus and the order or gaps of its ids.
     """
     if min(sequence_length, sequences_per_shard) < 1:
         raise ValueError("sequences and shards must not be empty")
@@ -131,14 +133,16 @@ def write_training_order(
     folder = unused_folder(spark, folder)
     id_bytes = 2 if max(load_tokenizer(tokenizer_path, True).n_ids - 1, end_id) < 2**16 else 4
     tokenize = partial(_tokenize, tokenizer_path, end_id, id_bytes)
-    schema = "doc_id long, run long, start_in_run long, n_tokens long, ids binary"
+    tokens = map_partitions(docs.select(doc_id(), whole_text()), tokenize, "doc_id long, n_tokens long, ids binary")
     # These tokens share the disk with their shuffle and the shards, so they are compressed harder than usual.
-    tokens = store(map_partitions(docs.select(doc_id(), whole_text()), tokenize, schema), "tokens", zstd_level=9)
-    placed, n_tokens = _place_in_stream(tokens)
+    sizes = set_aside(tokens, "ids", zstd_level=9)
+    placed = store(scan_groups(sizes, [], ["doc_id", *ADDRESS], totals={"start": F.col("n_tokens")}), "places")
+    n_tokens = placed.agg(F.sum("n_tokens")).first()[0] or 0
 
     shards = TokenShards(folder, ShardLayout(n_tokens, sequence_length, sequences_per_shard, id_bytes, end_id, key))
     cut = partial(_cut_fragments, shards.layout)
-    fragments = map_partitions(placed.select("start", "ids"), cut, "slot long, place long, packed binary")
+    starts = in_file_order(placed.select("start", *ADDRESS))
+    fragments = map_partitions(starts, cut, "slot long, place long, packed binary")
     n_tasks = max(min(shards.layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
     slot_range = F.expr(f"CAST(slot DIV {sequences_per_shard} * {n_tasks} DIV {max(shards.layout.n_shards, 1)} AS INT)")
     in_order = fragments.repartitionById(n_tasks, slot_range).sortWithinPartitions("slot", "place")
@@ -152,36 +156,15 @@ def write_training_order(
 
 
 def _tokenize(tokenizer_path: str, end_id: int, id_bytes: int, batches: Batches) -> Iterator[Columns]:
-    """Tokenize, and mark runs of consecutive ids. A run lies in the stream in one piece, so it needs one offset."""
-    first_row = TaskContext.get().partitionId() << 33
     for batch in slices(batches, "text"):
         ids, n_tokens = load_tokenizer(tokenizer_path, True).encode(batch["text"], end_id)
-        doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-        opens_run = np.diff(doc_ids, prepend=doc_ids[0]) != 1
-        runs = np.flatnonzero(opens_run)[np.cumsum(opens_run) - 1]
-        starts = starts_of(n_tokens)
-        packed = as_binaries(ids.astype(f"<u{id_bytes}"), n_tokens)
-        yield batch["doc_id"], first_row + runs, starts - starts[runs], n_tokens, packed
-        first_row += len(batch)
-
-
-def _place_in_stream(tokens: DataFrame) -> tuple[DataFrame, int]:
-    """Add each document's `start` in the stream, and count the tokens.
-
-    The offsets are stored so that Spark broadcasts them if they measure little. A run is never longer
-    than a slice, so the join is balanced otherwise too.
-    """
-    runs = materialize(tokens.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("size")))
-    n_runs, n_tokens = runs.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    offsets = scan_groups(runs, [], ["first_id", "run"], totals={"run_start": F.col("size")})
-    offsets = store(gather_if_few(offsets.select("run", "run_start"), n_runs), "offsets")
-    return tokens.join(offsets, "run").withColumn("start", F.expr("run_start + start_in_run")), n_tokens
+        yield batch["doc_id"], n_tokens, as_binaries(ids.astype(f"<u{id_bytes}"), n_tokens)
 
 
 def _cut_fragments(layout: ShardLayout, batches: Batches) -> Iterator[Columns]:
     """Cut stretches of the stream at the sequence borders, and compress the fragments for the shuffle."""
     compress = zstandard.ZstdCompressor().compress
-    for batch in slices(batches, "ids"):
+    for batch in slices(read_back("ids", batches), "ids"):
         data, bounds = value_bytes(batch["ids"])
         shifts = batch["start"].to_numpy() * layout.id_bytes - bounds[:-1]
         starts, fragments = [], []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark import TaskContext
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakehaul.llm.workers import map_partitions
 from lakehaul.operators.frames import local_frame
+from tests.support import plan_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 COMMON_WORDS = {
@@ -76,6 +78,12 @@ def lower_words(text: str | None) -> list[str]:
     return words_of((text or "").encode().lower().decode())
 
 
+def shuffled_columns(rows: DataFrame) -> Counter[str]:
+    """How many shuffles of the plan each column goes through."""
+    inputs = re.findall(r"\) Exchange\nInput .*", plan_of(rows))
+    return Counter(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def map_with_lost_tasks(rows: DataFrame, work, schema: str) -> DataFrame:
     """As `map_partitions`, but each task's first attempt does all its work and then fails, as on a lost executor."""
 

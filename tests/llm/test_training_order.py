@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from collections import Counter
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -10,7 +13,7 @@ from lakehaul.llm import training_order
 from lakehaul.llm.permutation import FeistelPermutation
 from lakehaul.llm.tokenizing import tokenizer_file
 from lakehaul.llm.training_order import TokenShards, write_training_order
-from tests.llm.support import documents, map_with_lost_tasks, odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, map_with_lost_tasks, odd_rows, prose, shuffled_columns, with_clashing_columns
 from tests.support import bag, local_path, records
 
 LOSSLESS, END = "byte_bpe_50k.json", 50256
@@ -70,6 +73,14 @@ def test_the_files_depend_on_the_key_and_neither_on_partitions_nor_on_lost_tasks
     assert shard_bytes(write(documents(spark, CORPUS, n_partitions=5), tmp_path / "scattered")) == in_order
 
 
+def test_scattered_ids_cost_no_shuffle_of_whole_documents(spark, as_if_large, tmp_path, monkeypatch):
+    watched = Mock(wraps=training_order.map_partitions)
+    monkeypatch.setattr(training_order, "map_partitions", watched)
+    write(documents(spark, CORPUS), tmp_path)
+    shuffled = sum((shuffled_columns(call.args[0]) for call in watched.call_args_list), Counter())
+    assert (shuffled["ids"], shuffled["packed"]) == (0, 1)
+
+
 def test_reading_resumes_at_any_slot_and_a_used_folder_is_refused(spark, tmp_path):
     write(documents(spark, CORPUS), tmp_path)
     shards = TokenShards.open(str(tmp_path))
