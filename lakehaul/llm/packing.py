@@ -8,7 +8,7 @@ from its rank among the pieces of its length.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehaul.functions.names import quoted
+from lakehaul.llm.bulky_columns import ADDRESS, in_file_order, read_back, set_aside
 from lakehaul.llm.documents import doc_id, whole_text
 from lakehaul.llm.tokenizing import load_tokenizer
 from lakehaul.llm.words import as_binaries
-from lakehaul.llm.workers import Columns, map_slices, unroll
+from lakehaul.llm.workers import Batches, Columns, map_partitions, map_slices, unroll
 from lakehaul.operators.frames import local_frame
 from lakehaul.operators.ordered import scan_groups
 from lakehaul.scratch import store
@@ -28,6 +29,18 @@ from lakehaul.scratch import store
 _PLACES = "length long, first_rank long, end_rank long, per_bin long, first_sequence long, first_offset long"
 
 
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Cut, pack and join in one: the rows of `join_sequences`, with odd documents treated as in `cut_pieces`.
+
+    Bins are planned without the token ids, which are stored once and shuffled once, to their sequence.
+    """
+    pieces = cut_pieces(docs, tokenizer_path, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(set_aside(pieces, "ids"), capacity, mixed_by=pieces.drop("ids").columns)
+    placed = store(packed.select("sequence_id", "offset", "doc_id", "length", *ADDRESS), "places")
+    schema = "sequence_id long, offset long, doc_id long, length long, ids binary"
+    return join_sequences(map_partitions(in_file_order(placed), _with_ids, schema))
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize each whole text, add `end_id`, and cut the ids into pieces of `capacity` and a remainder.
 
@@ -42,17 +55,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     return map_slices(docs.select(doc_id(), whole_text()), cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, mixed_by: Sequence[str] | None = None) -> DataFrame:
     """Add to rows with a `length` their `sequence_id` (from 0) and their `offset` there (gapless from 0).
 
-    Every row is placed once, repeated ones too. Rows of equal length take their places in the order of
-    a hash of their values, which mixes the corpus and does not depend on its partitions. Columns of
-    the two new names are replaced, no rows give no rows, and a length outside 1 to `capacity` is refused.
+    Every row is placed once, repeated ones too. Rows of equal length take their places in the order of a hash
+    of the columns `mixed_by`, by default all, which mixes the corpus and does not depend on its partitions. Columns
+    of the two new names are replaced, no rows give no rows, and a length outside 1 to `capacity` is refused.
     """
     kept = pieces.drop("sequence_id", "offset")
-    row = F.struct(*map(quoted, kept.columns))
+    row, mixed = (F.struct(*map(quoted, names)) for names in (kept.columns, mixed_by or kept.columns))
     # The partition number parts the copies of one row, so that even they do not all meet in one task.
-    order = {"row_hash": F.xxhash64(row), "origin": F.spark_partition_id()}
+    order = {"row_hash": F.xxhash64(mixed), "origin": F.spark_partition_id()}
     wrapped = kept.select(F.col("length").cast("long"), row.alias("row"), *(order[name].alias(name) for name in order))
     stored = store(wrapped, "pieces")
 
@@ -143,6 +156,10 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int,
         sequence += n_bins
 
 
+def _with_ids(batches: Batches) -> Iterator[Columns]:
+    return (batch.drop_columns(ADDRESS).columns for batch in read_back("ids", batches))
+
+
 def _cut(tokenizer_path: str, capacity: int, end_id: int, batch: pa.RecordBatch) -> Columns:
     ids, n_ids = load_tokenizer(tokenizer_path).encode(batch["text"], end_id)
     owners, pieces = unroll(-(-n_ids // capacity))

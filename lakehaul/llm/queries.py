@@ -10,7 +10,7 @@ from lakehaul.llm.cotraining import fit_quality_model, score_quality
 from lakehaul.llm.decontamination import find_contamination
 from lakehaul.llm.divergence import fit_references, judge_documents
 from lakehaul.llm.language_model import score_documents
-from lakehaul.llm.packing import cut_pieces, pack_pieces
+from lakehaul.llm.packing import cut_pieces, pack_documents, pack_pieces
 from lakehaul.llm.secret_scan import find_secrets, fit_secret_forest
 from lakehaul.llm.simhash import near_duplicate_groups
 from lakehaul.llm.starter_findings import starter_findings
@@ -75,6 +75,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of `packing_plan`, with their token ids."""
+    return pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH, end_id=0)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give for each the digests of its turns and its loss text as the windows hold them.
 

@@ -9,11 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakehaul.llm.packing import cut_pieces, fullest_subset, join_sequences, pack_pieces, plan_bins
+from lakehaul.llm.packing import cut_pieces, fullest_subset, join_sequences, pack_documents, pack_pieces, plan_bins
 from lakehaul.llm.queries import TOKENIZER
 from lakehaul.llm.tokenizing import tokenizer_file
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
-from tests.support import bag, largest_partition_share, records
+from tests.llm.support import documents, odd_rows, prose, shuffled_columns, with_clashing_columns
+from tests.support import bag, largest_partition_share, plan_of, records
 
 
 def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
@@ -69,6 +69,19 @@ def test_every_token_of_every_document_is_packed_once(spark, as_if_large):
     assert dict(bag(join_sequences(packed).select("sequence_id", "ids")).keys()) == joined
 
 
+def test_packing_in_one_step_keeps_every_piece_and_shuffles_its_ids_once(spark, as_if_large):
+    docs = with_clashing_columns(documents(spark, [*odd_rows(), *((3 * n, prose(n, 1 + n)) for n in range(90))]))
+    sequences = pack_documents(docs, tokenizer_file(TOKENIZER), 128)
+    assert shuffled_columns(sequences)["ids"] == 0
+    assert plan_of(sequences).count(") Exchange") == 2
+
+    found = []
+    for _, doc_ids, lengths, ids in sequences.collect():
+        assert len(ids) == 4 * sum(lengths) <= 4 * 128
+        found += zip(doc_ids, map(bytes, np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths[:-1], dtype=int))))
+    assert bag(found) == bag(cut_pieces(docs, tokenizer_file(TOKENIZER), 128).select("doc_id", "ids"))
+
+
 def test_the_packing_does_not_depend_on_partitions_and_keeps_other_columns(spark, as_if_large):
     pieces = spark.range(300).selectExpr("id AS row", "id % 17 + 1 AS length", "0 AS rank", "-1 AS offset")
     packed = pack_pieces(pieces.coalesce(1), 20)
@@ -84,6 +97,7 @@ def test_copies_of_one_piece_are_spread_over_tasks(spark, as_if_large):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer_file(TOKENIZER))).collect() == []
+    assert pack_documents(documents(spark, []), tokenizer_file(TOKENIZER)).collect() == []
 
 
 @pytest.mark.parametrize("length", ["0", "21", "CAST(NULL AS INT)"])
