@@ -3,24 +3,28 @@
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 The corpus folder holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Each stage works on
-what the one before it kept, which is written as Parquet under `spark.checkpoint.dir`.
+what the one before it kept, which is written as Parquet. The command keeps these results and the training
+sequences in the output folder, and if it is started again, goes on after the last stage that it finished.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakehaul.llm.cotraining import drop_low_quality, fit_quality_model
 from lakehaul.llm.decontamination import drop_contaminated
-from lakehaul.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_plan, read
+from lakehaul.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packed_sequences, packing_plan, read
 from lakehaul.llm.secret_scan import fit_secret_forest, redact_secrets
 from lakehaul.llm.simhash import drop_near_duplicates
 from lakehaul.llm.starter_findings import starter_findings
 from lakehaul.operators.frames import spread_if_small
 from lakehaul.scratch import store
 from lakehaul.session import build_session
+from lakehaul.storage import Storage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +70,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def export(spark: SparkSession, corpus_folder: str, output_folder: str) -> dict[str, str]:
+    """Run the pipeline for a trainer, and give the folder of each stage's result under `output_folder`.
+
+    In place of the packing plan, the last one, `sequences`, holds the token ids as that plan lays them out.
+    A stage that an earlier call finished is not run again, so another corpus needs another output folder.
+    """
+    storage, folders = Storage(spark, output_folder), {}
+    docs = read(spark, corpus_folder, "documents")
+    for name, stage in STAGES[:-1]:
+        folders[name] = _write_once(storage, name, partial(stage, spark, docs, corpus_folder))
+        docs = spark.read.parquet(folders[name])
+    return folders | {"sequences": _write_once(storage, "sequences", partial(packed_sequences, spread_if_small(docs)))}
+
+
+def _write_once(storage: Storage, name: str, compute: Callable[[], DataFrame]) -> str:
+    """The folder of a finished result. Each attempt writes a new one, so what a killed one left is never read."""
+    if finished := storage.matches(f"{storage.root}/{name}/*/_SUCCESS"):
+        return min(finished).removesuffix("/_SUCCESS")
+    folder = storage.new_folder(f"{storage.root}/{name}")
+    compute().write.parquet(folder, compression="zstd")
+    return folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, redact and pack a corpus.")
     parser.add_argument("corpus_folder")
     parser.add_argument("output_folder")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.corpus_folder).write.parquet(arguments.output_folder)
+    results = export(build_session("corpus-pipeline"), arguments.corpus_folder, arguments.output_folder)
+    print(*(f"{name}: {folder}" for name, folder in results.items()), sep="\n")

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 from hashlib import sha1
+from itertools import accumulate
+from unittest.mock import Mock
+from zlib import crc32
 
 import pytest
 
@@ -44,9 +47,33 @@ def test_each_stage_takes_out_what_it_is_for_and_nothing_else(spark, corpus):
         assert bag(docs.select("doc_id", "text")) == bag(rows), name
 
 
-def test_a_run_packs_every_document_that_is_left(spark, corpus):
-    first_pieces = corpus_pipeline.run(spark, corpus).where("piece = 0")
-    assert bag(first_pieces.select("doc_id")) == bag(row[:1] for row in CLEAN + WITH_SECRET)
+@pytest.fixture(scope="module")
+def plan(spark, corpus):
+    return corpus_pipeline.run(spark, corpus)
+
+
+def test_a_run_packs_every_document_that_is_left(plan):
+    assert bag(plan.where("piece = 0").select("doc_id")) == bag(row[:1] for row in CLEAN + WITH_SECRET)
+
+
+def test_a_killed_export_goes_on_and_writes_the_planned_tokens(spark, corpus, plan, tmp_path, monkeypatch):
+    stages, killed = corpus_pipeline.STAGES, Mock(side_effect=InterruptedError)
+    broken = [(name, killed) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.export(spark, corpus, str(tmp_path))
+    # This half-written file is made up for the test.
+    (leftover := tmp_path / stages[2][0] / "0").mkdir(parents=True)
+    (leftover / "part-00000.parquet").write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    sequences = spark.read.parquet(corpus_pipeline.export(spark, corpus, str(tmp_path))["sequences"])
+    pieces = [
+        (sequence_id, doc_id, offset, crc32(ids[4 * offset : 4 * (offset + length)]))
+        for sequence_id, doc_ids, lengths, ids in sequences.collect()
+        for doc_id, length, offset in zip(doc_ids, lengths, accumulate(lengths, initial=0))
+    ]
+    assert bag(pieces) == bag(plan.select("sequence_id", "doc_id", "offset", "ids_crc32"))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
