@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakehaul.llm.files import open_ranges
 from lakehaul.llm.workers import SLICE_BYTES, Batches, equal_runs
@@ -33,7 +34,7 @@ def in_file_order(rows: DataFrame) -> DataFrame:
     """Sort rows by their address, with those of one file in one task, as `read_back` needs them."""
     # The number of tasks is fixed because these narrow rows say nothing about the bytes behind them.
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n_tasks, "stored_file").sortWithinPartitions(*ADDRESS)
+    return rows.repartitionByRange(n_tasks, F.xxhash64("stored_file")).sortWithinPartitions(*ADDRESS)
 
 
 def read_back(column: str, batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -135,8 +135,8 @@ def write_training_order(
     tokenize = partial(_tokenize, tokenizer_path, end_id, id_bytes)
     tokens = map_partitions(docs.select(doc_id(), whole_text()), tokenize, "doc_id long, n_tokens long, ids binary")
     # These tokens share the disk with their shuffle and the shards, so they are compressed harder than usual.
-    sizes = set_aside(tokens, "ids", zstd_level=9)
-    placed = store(scan_groups(sizes, [], ["doc_id", *ADDRESS], totals={"start": F.col("n_tokens")}), "places")
+    sizes = set_aside(tokens, "ids", zstd_level=9).withColumn("tie_break", F.xxhash64(*ADDRESS))
+    placed = store(scan_groups(sizes, [], ["doc_id", "tie_break"], totals={"start": F.col("n_tokens")}), "places")
     n_tokens = placed.agg(F.sum("n_tokens")).first()[0] or 0
 
     shards = TokenShards(folder, ShardLayout(n_tokens, sequence_length, sequences_per_shard, id_bytes, end_id, key))
