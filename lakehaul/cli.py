@@ -209,7 +209,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--condition", help="SQL in the source's dialect; it may hold placeholders such as {hoje-3d}")
     add("--keys-per-chunk", type=int, help="distinct keys per statement (default: 100)")
     add("--connections", type=int, help="the most statements to run at once (default: 8)")
-    add("--spread-key", help="an integer column by which the rows of a hot key are shared among connections")
+    add("--spread-key", help="an integer column that shares a hot key among connections (default: the primary key)")
     add("--one-pass", dest="chunked", action="store_false", help="read key ranges instead of chunks")
     add("--no-publish", dest="publish", action="store_false", help="only stage the extract, and keep it")
     add("--maintain", action="store_true", help="maintain the table afterwards")

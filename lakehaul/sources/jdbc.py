@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from lakehaul.errors import NameCollision
 from lakehaul.functions.names import TableName, find_column, lake_names, quoted
@@ -64,6 +67,12 @@ class Database:
         """The columns that the database reports for a statement, without running it."""
         return self._open(spark, statement).schema
 
+    def primary_key(self, spark: SparkSession, table: TableName) -> list[str]:
+        """The columns of a table's primary key. A view, or a table without one, has none."""
+        with closing(self._connect(spark, table)) as connection:
+            listed = connection.getMetaData().getPrimaryKeys(connection.getCatalog(), table.schema, table.table)
+            return [listed.getString("COLUMN_NAME") for _ in iter(listed.next, False)]
+
     def query(self, spark: SparkSession, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:
         """Have the database evaluate a statement, and read only its result.
 
@@ -91,6 +100,13 @@ class Database:
             received.append(f"{value} AS {quoted(column.name)}")
         return ", ".join(sent), received
 
+    def _connect(self, spark: SparkSession, table: TableName) -> JavaObject:
+        """A `java.sql.Connection`, made as Spark's reader makes its own, so that it signs in the same way."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap({name: str(value) for name, value in self.options.items()})
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, self.dialect.table(table), settings)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
     def _open(self, spark: SparkSession, statement: str, predicates: Sequence[str] | None = None) -> DataFrame:
         options = {"preferTimestampNTZ": "true", "fetchsize": str(FETCH_ROWS)}
         if self.without_locks and self.dialect.unlocked_session:
@@ -137,6 +153,12 @@ class JdbcTable:
         lake_names(schema.names)
         return replace(table, schema=schema)
 
+    @cached_property
+    def integer_key_columns(self) -> list[str]:
+        """The integer columns of the table's primary key."""
+        key = self.database.primary_key(self.spark, self.name)
+        return [part.name for part in self.schema if part.name in key and isinstance(part.dataType, IntegralType)]
+
     def column(self, name: str) -> StructField:
         """A column as the source spells and types it."""
         return find_column(self.schema, name)

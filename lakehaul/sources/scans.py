@@ -23,8 +23,8 @@ def range_scan(
 ) -> DataFrame:
     """Read a table in one parallel pass over ranges of `key`, as planned by `plan_ranges`.
 
-    With `spread_key`, an integer column that does not change, the rows of a hot key are shared
-    among all connections.
+    The rows of a hot key are shared among all connections by `spread_key`, an integer column that
+    does not change, or else by the table's primary key.
     """
     return read_splits(table, plan_ranges(table, key, connections, balanced), connections, columns, spread_key)
 

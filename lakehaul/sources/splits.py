@@ -81,19 +81,25 @@ def plan_ranges(table: JdbcTable, key: str, connections: int = 8, balanced: bool
 def spread_heavy(table: JdbcTable, splits: Sequence[Split], spread_key: str | None, connections: int) -> list[Split]:
     """Share each heavy split among all connections, by the remainder of the integer column `spread_key`.
 
-    No range can divide the rows of one hot key, or those with a null key. This can. The column is
-    never guessed, since a row whose value in it changes during the load could be missed.
+    No range can divide the rows of one hot key, or those with a null key. This can. Without a `spread_key`
+    the integer columns of the primary key serve. No other column is guessed, since a row whose value in it
+    changes during the load could be missed.
     """
+    if spread_key is not None and not isinstance(table.column(spread_key).dataType, IntegralType):
+        raise UnsuitableKey(f"{spread_key!r} is not an integer column")
     most_rows = hot_rows(sum(split.n_rows for split in splits), connections)
-    if spread_key is None:
-        if (heaviest := max(split.n_rows for split in splits)) > max(2 * most_rows, _ROWS_WORTH_A_WARNING):
+    heaviest = max((split.n_rows for split in splits), default=0)
+    if heaviest <= most_rows:
+        return list(splits)
+    columns = table.integer_key_columns if spread_key is None else [spread_key]
+    if not columns:
+        if heaviest > max(2 * most_rows, _ROWS_WORTH_A_WARNING):
             _log.warning("one connection reads %d rows of %s; a spread_key would share them", heaviest, table.name)
         return list(splits)
 
-    if not isinstance(table.column(spread_key).dataType, IntegralType):
-        raise UnsuitableKey(f"{spread_key!r} is not an integer column")
     dialect = table.database.dialect
-    remainder = dialect.remainder(dialect.remainder(f"COALESCE({table.quoted(spread_key)}, 0)", _PRIME), connections)
+    mixed = " + ".join(dialect.remainder(f"COALESCE({table.quoted(column)}, 0)", _PRIME) for column in columns)
+    remainder = dialect.remainder(mixed, connections)
     spread = []
     for condition, n_rows in splits:
         if n_rows > most_rows:

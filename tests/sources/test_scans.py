@@ -158,6 +158,20 @@ def test_gaps_and_a_hot_key_do_not_leave_one_connection_with_all_the_work(spark,
     assert largest_partition_share(partial.fetch_keys(keys, spans, ["hot"])) < 0.2
 
 
+@pytest.mark.parametrize(("primary_key", "is_shared"), [("NUMBER", True), ("SHOP, TILL, SALE", True), ("CODE", False)])
+def test_the_primary_key_shares_hot_and_null_keys_by_default(spark, source, caplog, primary_key, is_shared):
+    keys = "10 * id - 500 AS NUMBER", "hex(id % 2) AS SHOP", "id % 5 AS TILL", "id DIV 10 AS SALE", "hex(id) AS CODE"
+    rows = spark.range(9_000).selectExpr(*keys, "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS HOT")
+    source.create_table("Erp.DBO.SALES", rows)
+    required = [f"ALTER TABLE DBO.SALES ALTER COLUMN {column} NOT NULL" for column in primary_key.split(", ")]
+    source.execute(*required, f"ALTER TABLE DBO.SALES ADD PRIMARY KEY ({primary_key})")
+    table = JdbcTable.open(spark, source.database, "Erp.DBO.SALES")
+    for scan in (range_scan(table, "hot"), whole_chunked_scan(table, "hot", 200)):
+        assert bag(scan) == bag(rows)
+        assert (largest_partition_share(scan) < 0.2) == is_shared
+    assert ("a spread_key would share them" in caplog.text) != is_shared
+
+
 def test_a_table_of_few_or_uneven_keys_still_keeps_all_connections_busy(spark, source):
     keys = "id % 40 AS FEW", "STRING(id % 40) AS FEW_TEXTS", "IF(id < 20000, id % 40, id) AS HEAVY_START"
     rows = spark.range(24_000).selectExpr(*keys)
