@@ -32,19 +32,39 @@ DICTIONARY = """
     storage string system table test text time token type update user value version view with word write your
 """.split()
 
-_ASSIGNMENT = r"[=:][ \t]{0,3}[\x22\x27]?"
+# What leads up to a value: an assignment, the user in a URL, or the gap behind a word, an option or an XML tag.
+_ASSIGNMENT = r"[=:][=>]?+[ \t]{0,24}+[\x22\x27]?+"
+_URL_USER = r"://[^\s/:@]{0,32}+:"
+_MENTION = r"[ >](?:is )?+[\x22\x27]?+"
+_LEAD = f"^(?:{_URL_USER}|{_ASSIGNMENT}|{_MENTION})"
+_PASSWORD_WORD = r"(?i:password|passwd|passphrase|pwd)"
+# A key block and the parts of a URL are candidates of their own, and a value ends before a URL's next parameter.
+_VALUE = (
+    r"(?!-----BEGIN|[\w+:]{0,32}+//(?<=://))"
+    r"(?:(?!&(?:amp;)?[\w.-]{1,40}+=)[!-~&&[^\x22\x27`,;<>(){}\[\]]]){6,}+"
+)
+# Between quotes, a password may also hold the signs that end other values.
+_QUOTED_PASSWORD = rf"(?<=[\x22\x27])(?<={_PASSWORD_WORD}\W{{1,30}})[!-~&&[^\x22\x27]]{{6,128}}+(?=[\x22\x27])"
+_KEY_BLOCK_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_BLOCK = (
+    rf"-----BEGIN {_KEY_BLOCK_NAME}(?:(?:\s|\\[rn])++[\w-]{{1,20}}+: [^\n\\]{{0,200}}+){{0,8}}+"
+    # A block that was cut off ends with its last long run of Base64.
+    rf"(?:[A-Za-z0-9+/=\s\\]*+-----END {_KEY_BLOCK_NAME}|(?:[\s\\]*+[A-Za-z0-9+/=]{{16,}}+)++)"
+)
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        _ASSIGNMENT + r"(?!//)[!-~&&[^\x22\x27`,;<>(){}\[\]]]{6,}+",
-        r"[\w+/-]{16,}+(?:\.[\w+/-]{16,}+){0,2}(?:={1,2}+(?![\w\x22\x27+/-]))?",
+        _KEY_BLOCK,
+        _URL_USER + r"[!-~&&[^\x22\x27/?#]]{3,128}(?=@)",
+        f"{_ASSIGNMENT}(?:{_QUOTED_PASSWORD}|{_VALUE})",
+        f"(?=[ >])(?<=[deDE])(?<={_PASSWORD_WORD}){_MENTION}(?![=:])(?:{_QUOTED_PASSWORD}|{_VALUE})",
+        r"[\w+/-]{16,}+(?:\.[\w+/-]{16,}+){0,2}(?:={1,2}+(?![\w\x22\x27>+/-]))?",
     ]
 )
 # How the keys of well-known services begin.
 _KEY_PREFIX = r"^(-----BEGIN|A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|hf_|npm_|eyJ)"
 _CREDENTIAL_WORD = r"(token|secret|key|pass(word|wd|phrase)?|pwd|credentials?|auth(orization)?|bearer|basic)"
 _HARMLESS_WORD = r"(commit|sha-?\d*|md5|hash|checksum|digest|etag|integrity|revision|version|base64|uuid|\bid|_id)"
-_JUST_BEFORE = r"(\W{1,3}is)?\W{0,6}$"
+_JUST_BEFORE = r"(\W{1,3}is)?( *+[^\w ]){0,5}+ *+$"
 
 
 @dataclass(frozen=True)
@@ -117,7 +137,7 @@ def scan_text(forest: SecretForest, text: str = "text", path: str = "source", th
             filter(transform(_values, (_value, _i) -> {span}), _span -> _span.score >= {threshold}) AS secrets,
             array_join(transform(_values, (_value, _i) -> {cleaned}), '') || element_at(_gaps, -1) AS redacted)""",
         _gaps=f"split({whole}, r'{_CANDIDATE}')",
-        _leads=f"transform(_matches, _match -> regexp_extract(_match, r'^{_ASSIGNMENT}', 0))",
+        _leads=f"transform(_matches, _match -> regexp_extract(_match, r'{_LEAD}', 0))",
         _values="zip_with(_matches, _leads, (_match, _lead) -> substring(_match, length(_lead) + 1))",
         _scores=f"transform(_values, (_value, _i) -> {let(forest.score('_finding'), _finding=finding)})",
         _ends=running_totals("transform(_matches, (_match, _i) -> length(_gaps[_i]) + length(_match))"),
@@ -172,11 +192,13 @@ def _features(finding: str, dictionary: Sequence[str]) -> str:
         has(path, r"(?i)test|example|sample|fixture|docs?/|\.(md|lock|sum)$"),
     ]
     neighbours = [
-        has(before, f"(?i){_CREDENTIAL_WORD}{_JUST_BEFORE}" + r"|://[^\s/:]+:$"),
+        has(before, f"(?i){_CREDENTIAL_WORD}{_JUST_BEFORE}|{_URL_USER}$"),
         has(before, f"(?i){_CREDENTIAL_WORD}"),
         has(before, f"(?i){_HARMLESS_WORD}{_JUST_BEFORE}"),
         has(before, f"{_ASSIGNMENT}$"),
         has(after, "(?i)example|placeholder|dummy|replace"),
+        has(before, r"(://|www\.)[^\s:]*+$|[?&][\w.;-]++=$"),
+        has(f"concat({before}, {value})", "(?i)hooks?[./]"),
     ]
     return f"CAST(array({', '.join(shape + transitions + vocabulary + place + neighbours)}) AS ARRAY<DOUBLE>)"
 

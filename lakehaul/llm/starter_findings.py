@@ -14,8 +14,9 @@ from lakehaul.llm.secret_scan import CONTEXT_CHARS, DICTIONARY
 _CREDENTIAL_NAMES = ["token", "api_key", "apiKey", "secret", "client_secret", "ACCESS_TOKEN", "SECRET_KEY", "auth"]
 _PASSWORD_NAMES = ["password", "passwd", "DB_PASSWORD", "pwd", "passphrase"]
 _HARMLESS_NAMES = ["commit", "sha256", "checksum", "md5", "etag", "id", "request_id", "uuid", "digest", "revision"]
-_SEPARATORS = [' = "', '="', "=", ": ", '": "', " = ", " ", " is "]
+_SEPARATORS = [' = "', '="', "=", ": ", '": "', " = ", " ", " is ", ">", '" => "']
 _KEY_PREFIXES = ["ghp_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "hf_", "npm_", "AIza"]
+_LINK_PARAMETERS = ["v", "list", "ref", "q", "page", "cursor", "gclid", "fbclid", "utm_campaign"]
 _PLACEHOLDERS = ["YOUR_API_KEY_HERE", "changeme", "your-token-here", "os.environ.get", "$DB_PASSWORD", "example"]
 _SYLLABLES = "ba con de ex for ge hin ing keit lo ment na or pre qui re sch tion un ver wa zu".split()
 _PATHS = ["", "", "", "crawl", ".env", "config/app.yaml", "src/main.py", "docs/setup.md", "tests/data.py", "go.sum"]
@@ -59,6 +60,8 @@ def _kinds() -> list[tuple[bool, str, str]]:
     as_password = f"{_any(_PASSWORD_NAMES)} || {_any(_SEPARATORS)}"
     as_harmless = f"{_any(_HARMLESS_NAMES)} || {_any(_SEPARATORS)}"
     as_setting = f"{_any(['name', 'Note', 'contact', 'title', 'href', 'date', 'class'])} || {_any(_SEPARATORS)}"
+    as_url_user = "'postgres://' || words[0] || ':'"
+    in_query = f"concat('https://', words[0], '.example.org/', words[1], {_any(['?', '?page=2&'])})"
     in_prose = "''"
 
     digest = f"left(IF({_between(0, 3)} = 0, upper(hex), hex), 8 * {_between(2, 8)})"
@@ -67,6 +70,9 @@ def _kinds() -> list[tuple[bool, str, str]]:
     digits = "translate(hex, 'abcdef', '')"
     password = f"initcap(left(syllables, {_between(4, 10)})) || left({digits}, {_between(1, 4)})"
     password += f" || {_any(['!', '#', ''])}"
+    with_signs = "translate(base64, 'aeiouAEI', '(,;!$%*_')"
+    random_password = f"left(IF({_between(0, 2)} = 0, {with_signs}, base64), {_between(10, 20)})"
+    public_id = f"left(translate(base64, '+/', '-_'), {_between(8, 48)})"
     word = f"left(syllables, {_between(6, 32)})"
     word = f"CASE {_between(0, 4)} WHEN 0 THEN upper({word}) WHEN 1 THEN initcap({word}) ELSE {word} END"
     name_parts = f"slice(words, 1, {_between(2, 6)})"
@@ -85,8 +91,15 @@ def _kinds() -> list[tuple[bool, str, str]]:
         (True, _any(["Bearer ", ""]), web_token),
         (True, in_prose, f"'-----BEGIN PRIVATE KEY-----\\n' || repeat(base64 || '\\n', {_between(1, 20)})"),
         (True, as_password, password),
-        (True, as_password, f"left(base64, {_between(10, 20)})"),
-        (True, "'postgres://' || words[0] || ':'", f"concat({password}, '@', words[1], '.example.org/', words[2])"),
+        (True, as_password, random_password),
+        (True, as_url_user, f"IF({_between(0, 1)} = 0, {password}, {random_password})"),
+        (True, f"{in_query} || {_any(_CREDENTIAL_NAMES)} || '='", f"IF({_between(0, 2)} = 0, {digest}, {random_key})"),
+        (True, f"{in_query} || {_any(_LINK_PARAMETERS)} || '='", f"{_any(_KEY_PREFIXES)} || {random_key}"),
+        (True, "'https://hooks.example.'", f"concat('org/', words[0], '/', upper(left(hex, 9)), '/', {random_key})"),
+        (False, f"{in_query} || {_any(_LINK_PARAMETERS)} || '='", public_id),
+        (False, "'https://' || words[0] || '.example.'", f"concat('org/', words[1], '/', {public_id})"),
+        (False, as_url_user, _any(["password", "pass", "secret", "<password>", "$DB_PASSWORD", "xxxxxx", "****"])),
+        (False, f"{_any(_PASSWORD_NAMES)} || {_any([' ', ' is '])}", f"{word} || {_any(['', '', '.', '!', '?', ':'])}"),
         (False, as_harmless, digest),
         (False, in_prose, digest),
         (False, as_harmless, uuid),

@@ -21,6 +21,10 @@ def drawn(alphabet: str, length: int) -> str:
     return "".join(_draw.choices(alphabet, k=length))
 
 
+def key_block(name: str, headers: str = "") -> str:
+    return f"-----BEGIN {name}-----\n{headers}{drawn(BASE62, 64)}\n{drawn(BASE62, 10)}==\n-----END {name}-----"
+
+
 HEX, BASE62 = "0123456789abcdef", string.ascii_letters + string.digits
 CREDENTIALS = [
     ('token = "{}"', drawn(HEX, 40)),
@@ -32,6 +36,19 @@ CREDENTIALS = [
     ("password: {}", "Maple73!x"),
     ("Authorization: Bearer {}", drawn(BASE62, 48)),
     ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(BASE62, 64)}\n{drawn(BASE62, 30)}\n-----END RSA PRIVATE KEY-----"),
+    ("https://api.example.org/v1/items?page=2&api_key={}&sort=name", drawn(HEX, 32)),
+    ("DATABASE_URL=postgres://admin:{}@db.example.org/app", drawn(BASE62, 14)),
+    ('url = "jdbc:mysql://root:{}@db.example.org/app"', "Oak@41z"),
+    ("login --password {} --verbose", drawn(BASE62, 12)),
+    ("my password is {}", "Birch58#"),
+    ("<password>{}</password>", drawn(BASE62, 12)),
+    ("'password' => '{}',", drawn(BASE62, 12)),
+    ("password     =     {}", drawn(BASE62, 12)),
+    ('password = "{}"', "k3Z(q,7;Xw9b"),
+    ("{}", key_block("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{drawn(HEX, 32)}\n\n")),
+    ("{}", key_block("PGP PRIVATE KEY BLOCK", "Version: 2\n\n")),
+    ('"private_key": "{}"', key_block("PRIVATE KEY").replace("\n", "\\n")),
+    ("{}\nand here the key breaks off", f"-----BEGIN PRIVATE KEY-----\n{drawn(BASE62, 64)}\n{drawn(BASE62, 64)}"),
 ]
 LOOK_ALIKES = [
     f"commit {drawn(HEX, 40)}",
@@ -44,6 +61,12 @@ LOOK_ALIKES = [
     "see https://example.org/guides/getting-started/installation",
     f"order {drawn(string.digits, 16)}",
     "Note: everything",
+    f"https://video.example.org/watch?v={drawn(BASE62, 11)}",
+    f"https://docs.example.org/document/d/{drawn(BASE62, 44)}/edit",
+    f"https://example.org/?utm_source=news&fbclid={drawn(BASE62, 40)}",
+    "postgres://user:password@localhost/app",
+    "the password is incorrect.",
+    "use a password manager",
 ]
 
 
