@@ -29,6 +29,8 @@ from lakehaul.scratch import store
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**19
 _USUAL_LIST_LENGTH = 32
+# Each list deals its blocks differently, so that a fingerprint meets new partners in each.
+_LOT = "xxhash64(list, fingerprint)"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -64,7 +66,10 @@ def link_fingerprints(
 
     A list of the index is keyed by `key_bytes` positional bytes, and so is the intersection of that many
     one-byte lists. Every value finds every near pair; the default is the least that keeps lists short.
-    A list longer than `block_size` is cut into blocks, and each two of them are compared on their own.
+
+    A list longer than `block_size` is dealt into blocks, which are compared within themselves. That connects
+    most of a large group of near copies in linear time. Only the fingerprints left outside the list's core,
+    its largest connected part, are then compared with the other blocks.
     """
     min_matches = 8 - max_distance
     if key_bytes is None:
@@ -81,14 +86,15 @@ def link_fingerprints(
 
     long_lists = postings.groupBy("list").count().where(f"count > {block_size}").hint("rebalance")
     long_lists = store(long_lists.selectExpr("list", f"ceil(count / {block_size}) AS n_blocks"), "long-lists")
-    tiles = (
-        join_lookup(postings, long_lists, ["list"])
-        .fillna({"n_blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(fingerprint), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other")
-        .selectExpr("xxhash64(list, least(own, other), greatest(own, other)) AS tile", "fingerprint")
+    blocks = join_lookup(postings, long_lists, ["list"]).selectExpr(
+        f"xxhash64(list, pmod({_LOT}, coalesce(n_blocks, 1))) AS tile", "false AS in_core", "fingerprint"
     )
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    return map_partitions(in_order, partial(_link_tiles, max_distance), LINKS)
+    links = _compare(blocks, max_distance)
+    if long_lists.isEmpty():
+        return links
+    roots = connected_components(links)
+    crowded = _with_roots(join_lookup(postings, long_lists, ["list"], "semi"), roots)
+    return _compare(_across_blocks(crowded, block_size), max_distance).union(roots)
 
 
 def simhash(texts: pa.Array, shingle_words: int = 4) -> np.ndarray:
@@ -128,27 +134,54 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
     hashed = store(hashed, "fingerprints")
     distinct = store(hashed.select("fingerprint").distinct(), "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    members = join_lookup(hashed, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
-    return store(members, "members")
+    return _with_roots(hashed, connected_components(link_fingerprints(distinct, max_distance)))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """The stored rows with the `root` of their fingerprint. One without links is its own."""
+    members = join_lookup(rows, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    return store(members.withColumn("root", F.coalesce("root", "fingerprint")), "members")
+
+
+def _across_blocks(postings: DataFrame, block_size: int) -> DataFrame:
+    """Tiles of two blocks each, in which a fingerprint outside its list's core meets all others of the list."""
+    cores = (
+        postings.groupBy("list", "root")
+        .count()
+        .groupBy("list")
+        .agg(
+            F.expr("max_by(root, count) AS core"),
+            F.expr(f"ceil(max(count) / {block_size}) AS core_blocks"),
+            F.expr(f"ceil((sum(count) - max(count)) / {block_size}) AS outer_blocks"),
+        )
+    )
+    own = f"IF(root = core, outer_blocks + pmod({_LOT}, core_blocks), pmod({_LOT}, outer_blocks)) AS own"
+    other = "explode(sequence(0, outer_blocks + IF(root = core, 0, core_blocks) - 1)) AS other"
+    tile = "xxhash64(list, least(own, other), greatest(own, other)) AS tile"
+    unsettled = join_lookup(postings, store(cores.where("outer_blocks > 0"), "cores"), ["list"], "inner")
+    return unsettled.selectExpr("*", own, other).selectExpr(tile, "root = core AS in_core", "fingerprint")
+
+
+def _compare(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Link the near fingerprints of each tile. Two that are both `in_core` are connected already."""
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "in_core")
+    return map_partitions(in_order, partial(_link_tiles, max_distance), LINKS)
 
 
 def _link_tiles(max_distance: int, batches: Batches) -> Iterator[Columns]:
-    """Link the fingerprints within each tile. The last tile of a batch waits for its rest in the next."""
-    tiles = fingerprints = np.zeros(0, np.int64)
+    """Link sorted tiles. The last tile of a batch waits for its rest in the next."""
+    held = np.zeros((3, 0), np.int64)
     for batch in filter(len, batches):
-        tiles = np.concatenate([tiles, batch["tile"].to_numpy()])
-        fingerprints = np.concatenate([fingerprints, batch["fingerprint"].to_numpy()])
-        whole = np.searchsorted(tiles, tiles[-1])
-        yield _link(tiles[:whole], fingerprints[:whole], max_distance)
-        tiles, fingerprints = tiles[whole:], fingerprints[whole:]
-    yield _link(tiles, fingerprints, max_distance)
+        held = np.hstack([held, [np.asarray(batch[name], np.int64) for name in ("tile", "in_core", "fingerprint")]])
+        whole, held = np.hsplit(held, [np.searchsorted(held[0], held[0, -1])])
+        yield _link(*whole, max_distance)
+    yield _link(*held, max_distance)
 
 
-def _link(tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> Columns:
+def _link(tiles: np.ndarray, in_core: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> Columns:
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(nodes))
-    left, tile_ends = np.arange(len(tiles)), np.searchsorted(tiles, tiles, side="right")
+    left, tile_ends = np.flatnonzero(in_core == 0), np.searchsorted(tiles, tiles, side="right")
     for step in count(1):
         left = left[left + step < tile_ends[left]]
         if not len(left):

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
+from lakehaul.llm import simhash as index
 from lakehaul.llm.components import LINKS, connected_components
 from lakehaul.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash
 from lakehaul.operators.frames import local_frame
@@ -81,6 +82,20 @@ def test_the_index_connects_what_all_pairs_would(spark, distance, key_bytes, blo
     assert plain_roots(values, links) == roots_by_all_pairs(values, distance)
 
 
+def test_only_the_fringe_of_a_large_group_is_compared_across_blocks(spark, as_if_large, monkeypatch):
+    # The crowd shares all its lists. Each of the fringe is near just one of its members, and the stranger near none.
+    crowd, stranger = {n << 40 for n in range(512)}, 0x1F << 56
+    fringe = {77 << 40 | 0xF, 300 << 40 | 0xF0, 511 << 40 | 0xF00}
+    values, compared, compare = {*crowd, *fringe, stranger}, [], index._compare
+    monkeypatch.setattr(index, "_compare", lambda tiles, distance: compared.append(tiles) or compare(tiles, distance))
+
+    links = link_fingerprints(local_frame(spark, zip(values), "fingerprint long"), key_bytes=1, block_size=16)
+    assert plain_roots(values, links.collect()) == {**dict.fromkeys(crowd | fringe, 0), stranger: stranger}
+    within_blocks, across_blocks = (tiles.collect() for tiles in compared)
+    assert {stranger} < {row.fingerprint for row in across_blocks if not row.in_core} <= {*fringe, stranger}
+    assert len(across_blocks) < 2 * len(within_blocks)
+
+
 def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark, as_if_large):
     path = random.Random(0).sample(range(-60, 60), 120)
     links = [*pairwise(path), *((2_000, leaf) for leaf in range(1_000, 1_300)), (5_001, 5_000), (5_001, 5_000)]
