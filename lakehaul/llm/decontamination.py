@@ -57,9 +57,10 @@ def find_contamination(
     The columns are `doc_id`, `contaminated`, `n_items`, the least `item_id`, and `leaked_words`: the places
     of the matching words, from 0. Words are compared in lower case, by their letters and digits alone.
 
-    The benchmark is broadcast in blocks of `block_bytes` and one item, and the documents are read once for
-    each block, whole and without a shuffle. Null and empty texts match nothing. Repeated documents stay
-    repeated, a repeated item counts once, an empty benchmark leaves all clean, and other columns are ignored.
+    The benchmark is broadcast in blocks of `block_bytes` and one item, each released before the next. The
+    documents are read once for each block, whole and without a shuffle. Null and empty texts match nothing.
+    Repeated documents stay repeated, a repeated item counts once, an empty benchmark leaves all clean, and
+    other columns are ignored.
     """
     leaks = _leaks(docs, benchmark, rule, block_bytes)
     return join_lookup(docs.select(doc_id(), row_key()), leaks, ["row_key"]).selectExpr(
@@ -89,15 +90,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes
 
     found = []
     for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
-        index = SeedIndex(items.where(F.col("block") == block).toArrow(), rule)
-        search = partial(_search, docs.sparkSession.sparkContext.broadcast(index))
-        found.append(map_slices(texts, search, schema).withColumn("block", F.lit(block)))
+        index = docs.sparkSession.sparkContext.broadcast(SeedIndex(items.where(f"block = {block}").toArrow(), rule))
+        hits = map_slices(texts, partial(_search, index), schema).distinct()
+        found.append(store(hits, "hits"))
+        index.destroy()
     merged = [
         F.sum("n_items").alias("n_items"),
         F.min("item_id").alias("item_id"),
         F.expr("sort_array(array_distinct(flatten(collect_list(leaked_words)))) AS leaked_words"),
     ]
-    return store(union_all(found).distinct().groupBy("row_key").agg(*merged), "leaks")
+    return store(union_all(found).groupBy("row_key").agg(*merged), "leaks")
 
 
 class _WordStream:

@@ -6,8 +6,9 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark import Broadcast
 
-from lakehaul.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
+from lakehaul.llm.decontamination import OverlapRule, SeedIndex, drop_contaminated, find_contamination
 from lakehaul.operators.frames import local_frame
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import bag
@@ -73,6 +74,15 @@ def test_overlaps_match_a_comparison_at_every_shift(spark, benchmark, corpus, bl
     assert bag((*row[:-1], tuple(row[-1])) for row in found) == bag((n, *plain_overlaps(text)) for n, text in corpus)
 
 
+def test_one_block_of_the_benchmark_is_held_at_a_time(spark, benchmark, monkeypatch):
+    events, build, destroy = [], SeedIndex.__init__, Broadcast.destroy
+    monkeypatch.setattr(SeedIndex, "__init__", lambda *arguments: events.append("built") or build(*arguments))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("released") or destroy(shared))
+    found = find_contamination(documents(spark, ITEMS[:1]), benchmark, block_bytes=600)
+    assert events == ["built", "released"] * 2
+    assert found.first().contaminated
+
+
 def test_a_passage_is_found_with_every_fourth_word_replaced_but_not_every_second(spark, benchmark):
     docs = documents(spark, [(nth, with_every(nth, ITEMS[0][1])) for nth in (2, 4)])
     assert bag(find_contamination(docs, benchmark).select("doc_id", "item_id")) == bag([(2, None), (4, 0)])
