@@ -16,6 +16,8 @@ from lakehaul.llm.zip_directory import DamagedArchive
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +([0-9]{3})")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -38,7 +40,10 @@ class Capture:
 
 
 class Record(NamedTuple):
-    """A parsed record. A revisit has no `payload`, but states the size and digest of the one it refers to."""
+    """A parsed record. A revisit has no `payload`, but states the size and digest of the one it refers to.
+
+    The payload is the HTTP body without the framing of a chunked transfer, and still in its `content_encoding`.
+    """
 
     page_id: int | None
     url: str | None
@@ -47,6 +52,9 @@ class Record(NamedTuple):
     payload_digest: str | None
     refers_to: int | None
     payload: bytes | None
+    status: int | None
+    content_type: str | None
+    content_encoding: str | None
 
 
 def encode_record(capture: Capture, payload: bytes, date: str, original: Capture | None = None) -> bytes:
@@ -86,17 +94,42 @@ def decode_record(data: bytes) -> Record:
     if not data.startswith(b"WARC/") or n_block is None or n_block > len(rest):
         raise DamagedArchive("the index does not point at a whole WARC record")
     is_http = headers.get("content-type", "").startswith("application/http")
-    http, payload = _split_headers(rest[:n_block]) if is_http else ({}, rest[:n_block])
+    http, body = _split_headers(rest[:n_block]) if is_http else ({}, rest[:n_block])
 
-    named = _number(headers.get("page-id")), headers.get("warc-target-uri"), headers.get("warc-type", "")
+    status = _STATUS_LINE.match(rest) if is_http else None
+    content_type = (http if is_http else headers).get("content-type")
+    content = status and int(status[1]), content_type, http.get("content-encoding")
+    named = _number(headers.get("page-id")), _target_uri(data, headers), headers.get("warc-type", "")
     stated = _stated_sha256(headers.get("warc-payload-digest", ""))
     if headers.get("warc-type") == "revisit":
         refers_to = _number(headers.get("refers-to-page-id"))
-        return Record(*named, _number(http.get("content-length")), stated, refers_to, None)
+        return Record(*named, _number(http.get("content-length")), stated, refers_to, None, *content)
+    payload = _unchunked(body) if http.get("transfer-encoding", "").lower().endswith("chunked") else body
     digest = hashlib.sha256(payload).hexdigest()
-    if stated not in (None, digest):
+    # Some crawlers state the digest of the body as it was sent, with its framing.
+    if stated not in (None, digest) and stated != hashlib.sha256(body).hexdigest():
         raise DamagedArchive(f"the payload of {headers.get('warc-record-id')} does not match its digest")
-    return Record(*named, len(payload), digest, None, payload)
+    return Record(*named, len(payload), digest, None, payload, *content)
+
+
+def _target_uri(record: bytes, headers: dict[str, str]) -> str | None:
+    """The record's URL, without the angle brackets that version 1.0 of the format allows around it."""
+    url = headers.get("warc-target-uri")
+    return re.sub(r"^<(.*)>$", r"\1", url) if url and record.startswith(b"WARC/1.0") else url
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The data of a chunked body. One that a crawler has joined already, or that breaks off, stays as it is."""
+    chunks, at = [], 0
+    while head := _CHUNK_HEAD.match(body, at):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[head.end() : end])
+        at = end + 2
+    return body
 
 
 def _split_headers(message: bytes) -> tuple[dict[str, str], bytes]:

@@ -39,7 +39,7 @@ _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _RANGE_BYTES, _LONGEST_GAP = 2 * 2**20, 64 * 2**10
 _ROWS_PER_BATCH = 10_000
 _RECORDS = """page_id long, url string, record_type string, payload_bytes long, payload_digest string,
-    refers_to long, payload binary"""
+    refers_to long, payload binary, status int, content_type string, content_encoding string"""
 
 
 def write_archives(

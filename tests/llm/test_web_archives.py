@@ -21,6 +21,7 @@ from tests.llm.support import map_with_lost_tasks, prose, with_clashing_columns
 from tests.support import bag, local_path
 
 PAGES = "page_id long, url string, html string"
+AS_HTML = 200, "text/html; charset=utf-8", None
 MEMBERS = {"archive/é.warc": b"stored " * 50, "indexes/a.cdxj": b"deflated " * 500_000, "empty": b""}
 
 
@@ -68,6 +69,30 @@ def test_a_damaged_record_is_refused():
             decode_record(damaged)
 
 
+CHUNKED = b"4;note=x\r\nthe \r\nA\r\nwhole\r\npag\r\n1\r\ne\r\n0\r\nTrailer: 1\r\n\r\n"
+JOINED = b"the whole\r\npage"
+NOT_FRAMED = [JOINED, CHUNKED[:25], b"f" * 40 + b"\r\n"]
+
+
+@pytest.mark.parametrize(
+    ("body", "digested", "payload"),
+    [(CHUNKED, JOINED, JOINED), (CHUNKED, CHUNKED, JOINED), *((body,) * 3 for body in NOT_FRAMED)],
+)
+def test_a_crawler_s_chunked_response_gives_its_payload_and_says_what_it_is(body, digested, payload):
+    block = b"HTTP/1.1 404 Not Found\r\nTransfer-Encoding: Chunked\r\nContent-Encoding: br\r\n\r\n" + body
+    headers = [
+        "WARC/1.0",
+        "WARC-Type: response",
+        "WARC-Target-URI: <http://example.org/>",
+        f"WARC-Payload-Digest: sha256:{sha256(digested).hexdigest()}",
+        "Content-Type: application/http;msgtype=response",
+        f"Content-Length: {len(block)}",
+    ]
+    record = decode_record("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    assert (record.payload, record.payload_digest) == (payload, sha256(payload).hexdigest())
+    assert (record.url, record.status, record.content_encoding) == ("http://example.org/", 404, "br")
+
+
 def test_pages_come_back_as_responses_and_revisits(spark, as_if_large, tmp_path):
     shared, hostile = "é" * 50, "WARC/1.1\r\nContent-Length: 0\r\n\r\nPK\x05\x06\x00" * 5
     pages = {
@@ -88,7 +113,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, as_if_large, tmp_path)
     for (page_id, _, html), (kind, refers_to) in pages.items():
         payload = (html or "").encode()
         stored = payload if kind == "response" else None
-        expected.append((page_id, kind, len(payload), sha256(payload).hexdigest(), refers_to, stored))
+        expected.append((page_id, kind, len(payload), sha256(payload).hexdigest(), refers_to, stored, *AS_HTML))
     assert bag(read_records(locate_records(packages)).drop("url")) == bag(expected)
 
     assert packages.count() > 2
