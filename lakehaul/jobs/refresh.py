@@ -18,7 +18,7 @@ from lakehaul.functions.names import find_column, quoted
 from lakehaul.functions.times import utc_date
 from lakehaul.lake.edits import Table, delete_keys, overwrite_keys, overwrite_where
 from lakehaul.lake.versions import Version
-from lakehaul.operators.compare import compare_by_chunk, control_totals_by_key
+from lakehaul.operators.compare import align_figures, compare_by_chunk, row_figures
 from lakehaul.operators.frames import exact_sum, local_frame, select_names, union_all
 from lakehaul.operators.joins import KeySet
 from lakehaul.plans.ranges import KeyRange, key_span
@@ -132,12 +132,12 @@ def repair_drift(
 ) -> DataFrame:
     """Reload the key chunks whose rows, sum of `amount` or last edit differ from the source's.
 
-    Three columns are read for the whole source, and whole rows only for drifted chunks. The result
+    A database adds up its own figures, and whole rows are read only for drifted chunks. The result
     lists these chunks with both sides' figures. If there are none, nothing is committed.
     """
     base, rows = table.snapshot()
-    figures = source.fetch(list(dict.fromkeys([key, amount, modified_at])))
-    totals = materialize(control_totals_by_key(figures, rows, key, amount, modified_at, keys_per_chunk))
+    figures = source.fetch_figures(key, amount, modified_at, keys_per_chunk)
+    totals = materialize(align_figures(figures, row_figures(rows, key, amount, modified_at), keys_per_chunk))
     drifted = materialize(compare_by_chunk(totals).where("NOT agrees").drop("agrees"))
     chunks = KeySet(drifted.select("chunk_id"))
     if chunks.n_keys:

@@ -66,6 +66,18 @@ def compare_by_key(source: DataFrame, lake: DataFrame, keys: Sequence[str]) -> D
     ).where("finding IS NOT NULL")
 
 
+def row_figures(rows: DataFrame, key: str, amount: str, modified_at: str) -> DataFrame:
+    """Each row as the figures of a run of keys: `key` to `last_key`, `n_keys`, `n_rows`, `total` and `modified`."""
+    return rows.selectExpr(
+        f"{quoted(key)} AS key",
+        f"{quoted(key)} AS last_key",
+        "1L AS n_keys",
+        "1L AS n_rows",
+        f"CAST({quoted(amount)} AS DECIMAL(38,4)) AS total",
+        f"{quoted(modified_at)} AS modified",
+    )
+
+
 def control_totals_by_key(
     source: DataFrame, lake: DataFrame, key: str, amount: str, modified_at: str, keys_per_chunk: int = 100
 ) -> DataFrame:
@@ -74,21 +86,27 @@ def control_totals_by_key(
     Chunks are runs of the sorted source keys. A key that only the lake has belongs to the chunk of
     the source key before it, or to the first chunk.
     """
+    return align_figures(*(row_figures(side, key, amount, modified_at) for side in (source, lake)), keys_per_chunk)
+
+
+def align_figures(source: DataFrame, lake: DataFrame, keys_per_chunk: int) -> DataFrame:
+    """`control_totals_by_key` from the `row_figures` of both sides.
+
+    The source may have added up neighbouring keys of one chunk already. These stand under the first of them.
+    """
     if keys_per_chunk < 1:
         raise ValueError("a chunk needs at least one key")
-    figures = []
+    figures = ["max(IF(_in_source, n_keys, 0)) AS _source_keys", "max(last_key) AS last_key"]
     for side, on_side in (("source", "_in_source"), ("lake", "NOT _in_source")):
         figures += [
-            f"count_if({on_side}) AS {side}_rows",
-            f"sum(CAST({quoted(amount)} AS DECIMAL(38,4))) FILTER (WHERE {on_side}) AS {side}_total",
-            f"max({quoted(modified_at)}) FILTER (WHERE {on_side}) AS {side}_modified",
+            f"sum(IF({on_side}, n_rows, 0)) AS {side}_rows",
+            f"sum(total) FILTER (WHERE {on_side}) AS {side}_total",
+            f"max(modified) FILTER (WHERE {on_side}) AS {side}_modified",
         ]
-    stacked = _stacked(source, lake, list(dict.fromkeys([key, amount, modified_at])))
-    per_key = stacked.groupBy(F.col(quoted(key)).alias("key")).agg(*map(F.expr, figures))
-    per_key = per_key.withColumn("_is_source_key", F.expr("IF(source_rows > 0, 1, 0)"))
-    ranked = scan_groups(per_key, [], ["key"], totals={"_keys_before": F.col("_is_source_key")})
-    chunk_id = F.expr(f"greatest(_keys_before + _is_source_key - 1, 0) DIV {keys_per_chunk:d}")
-    return ranked.withColumn("chunk_id", chunk_id).drop("_is_source_key", "_keys_before")
+    per_key = _stacked(source, lake, source.columns).groupBy("key").agg(*map(F.expr, figures))
+    ranked = scan_groups(per_key, [], ["key"], totals={"_keys_before": F.col("_source_keys")})
+    chunk_id = F.expr(f"greatest(_keys_before + _source_keys - 1, 0) DIV {keys_per_chunk:d}")
+    return ranked.withColumn("chunk_id", chunk_id).drop("_source_keys", "_keys_before")
 
 
 def compare_by_chunk(totals_by_key: DataFrame) -> DataFrame:
@@ -98,7 +116,7 @@ def compare_by_chunk(totals_by_key: DataFrame) -> DataFrame:
     """
     figures = [
         "min(key) FILTER (WHERE source_rows > 0) AS lo",
-        "max(key) FILTER (WHERE source_rows > 0) AS hi",
+        "max(last_key) FILTER (WHERE source_rows > 0) AS hi",
         *[f"sum({name}) AS {name}" for name in ("source_rows", "lake_rows", "source_total", "lake_total")],
         *[f"max({name}) AS {name}" for name in ("source_modified", "lake_modified")],
     ]

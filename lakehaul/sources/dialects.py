@@ -28,6 +28,7 @@ class Dialect:
     """Standard SQL, as PostgreSQL speaks it. Subclass it for a database that differs."""
 
     count = "COUNT"
+    widest_money = "DECIMAL(38, 4)"
     unlocked_session: str | None = None
     unlocked_hint = ""
 
@@ -127,6 +128,7 @@ class SqlServer(Dialect):
 class Derby(Dialect):
     """Apache Derby, which comes with Spark. It prints timestamps in the JVM's zone, so they travel as numbers."""
 
+    widest_money = "DECIMAL(31, 4)"
     unlocked_session = "SET CURRENT ISOLATION = UR"
 
     def numbered(self, statement: str, by: str, name: str) -> str:

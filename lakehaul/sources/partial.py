@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakehaul.errors import UnsuitableKey
 from lakehaul.functions.names import find_column
+from lakehaul.operators.compare import row_figures
 from lakehaul.operators.frames import iterate_values, select_names, union_all
 from lakehaul.operators.joins import KeySet
 from lakehaul.plans.ranges import KeyRange
@@ -21,6 +22,7 @@ from lakehaul.scratch import materialize
 from lakehaul.sources.jdbc import JdbcTable
 from lakehaul.sources.scans import range_scan, read_splits, whole_chunked_scan
 from lakehaul.sources.splits import Split, sorts_like_spark
+from lakehaul.sources.totals import adds_up_like_spark, chunk_figures
 
 _SPANS_PER_JOB = 1_000
 _TEXT_KEYS_PER_CHUNK = 50_000
@@ -35,8 +37,14 @@ class Source(Protocol):
     def fetch_ranges(self, by: str, ranges: Sequence[KeyRange], columns: Sequence[str] | None = None) -> DataFrame:
         """The rows whose column `by` lies in one of a few disjoint ranges."""
 
+    def fetch_figures(self, key: str, amount: str, modified_at: str, keys_per_chunk: int) -> DataFrame:
+        """The `row_figures` of all rows, added up within chunks as far as the source can do that itself."""
+
     def fetch_keys(self, keys: KeySet, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows with these keys of one column. `spans` has the first key, last key and rows of each run of them."""
+        """The rows of some chunks, which are named in two ways.
+
+        `keys` holds those under which `fetch_figures` gave them, and `spans` the first key, last key and rows of each.
+        """
 
 
 @dataclass(frozen=True)
@@ -56,18 +64,24 @@ class JdbcSource:
         parts = [self.table.within(by, part) for part in ranges] or [self.table.where("1 = 0")]
         return union_all(self._fetch_all(part, columns) for part in parts)
 
+    def fetch_figures(self, key: str, amount: str, modified_at: str, keys_per_chunk: int) -> DataFrame:
+        if adds_up_like_spark(self.table, key, amount, modified_at):
+            return materialize(chunk_figures(self.table, key, amount, modified_at, keys_per_chunk, self.connections))
+        return row_figures(self.fetch(list(dict.fromkeys([key, amount, modified_at]))), key, amount, modified_at)
+
     def fetch_keys(self, keys: KeySet, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
         [by] = keys.columns
         self._check_order(by)
         splits = (
             Split(self.table.range_condition(by, KeyRange(lo, hi, closed=True)), n_rows)
             for lo, hi, n_rows in iterate_values(spans)
+            if lo is not None
         )
         pages = [
             materialize(read_splits(self.table, page, self.connections, columns, self.spread_key))
             for page in batched(splits, _SPANS_PER_JOB)
         ]
-        return keys.matching(union_all(pages) if pages else self.table.where("1 = 0").read(columns))
+        return union_all(pages) if pages else self.table.where("1 = 0").read(columns)
 
     def _check_order(self, by: str) -> None:
         if not sorts_like_spark(self.table, by):
@@ -95,5 +109,8 @@ class FrameSource:
         inside = [part.as_type(find_column(self.rows.schema, by).dataType).holds(by) for part in ranges]
         return select_names(self.rows.where(reduce(operator.or_, inside, F.lit(False))), columns or self.rows.columns)
 
+    def fetch_figures(self, key: str, amount: str, modified_at: str, keys_per_chunk: int) -> DataFrame:
+        return row_figures(self.rows, key, amount, modified_at)
+
     def fetch_keys(self, keys: KeySet, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
         return keys.matching(self.fetch(columns))

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakehaul import Database, LoadSpec, load_table
+from lakehaul import Database, JdbcSource, JdbcTable, LoadSpec, load_table
+from lakehaul.operators.compare import align_figures, compare_by_chunk, control_totals_by_key, row_figures
 from lakehaul.queries.billing import read
 from tests.support import bag
 
@@ -42,3 +43,10 @@ def test_every_row_is_loaded_once(spark, far_from_utc, lake, awkward_data, datab
     options = {"chunked": chunked, "keys_per_chunk": 5, "connections": 3, "spread_key": "change_id"}
     result = load_table(lake, LoadSpec(database, "memory.main.changes", key, **options))
     assert bag(lake.table(result.target).read()) == bag(read(spark, awkward_data, "invoice_changes"))
+
+
+def test_the_database_adds_up_chunks_as_spark_does(spark, far_from_utc, awkward_data, database):
+    rows, columns = read(spark, awkward_data, "invoice_changes"), ("invoice_id", "total", "landed_at")
+    source = JdbcSource(JdbcTable.open(spark, database, "memory.main.changes"), "invoice_id", connections=3)
+    found = align_figures(source.fetch_figures(*columns, 5), row_figures(rows, *columns), 5)
+    assert bag(compare_by_chunk(found)) == bag(compare_by_chunk(control_totals_by_key(rows, rows, *columns, 5)))
