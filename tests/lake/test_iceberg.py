@@ -73,6 +73,7 @@ def test_a_whole_load_hands_its_staged_rows_to_the_catalog(spark, source, iceber
     source.create_table("Erp.dbo.Items", items)
     monkeypatch.setattr(type(items), "writeTo", write_to)
     type(iceberg.spark).read = property(lambda _recorder: spark.read)
+    iceberg.spark._jvm = spark._jvm
     result = load_table(iceberg, LoadSpec(source.database, "Erp.dbo.Items", "id", maintain=True))
     assert handed_over == {NAME: bag(items)}
     assert (result.rows_read, len(result.maintenance)) == (5, 2)
